@@ -1 +1 @@
-"""Column expressions. All are made of Spark's built-in functions and run inside the JVM."""
+"""Column expressions. All but the MinHash keys are made of Spark's built-in functions."""

@@ -1,0 +1,46 @@
+"""MinHash keys of texts, computed a whole Arrow batch at a time."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Odd multipliers with well-spread bits, from the SplitMix64 generator.
+_MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+def minhash_keys(text: Column, n_keys: int, hashes_per_key: int) -> Column:
+    """Give texts of at least three characters an array of independent keys.
+
+    Two texts agree in a key with the Jaccard similarity of their trigrams to the power of ``hashes_per_key``.
+    Spark's higher-order functions could do this too, but they are interpreted and take twenty times as long.
+    """
+    multipliers = np.random.default_rng(0).integers(2**32, size=(n_keys, hashes_per_key), dtype=np.uint32) | 1
+
+    def keys_of(texts: pa.Array) -> pa.Array:
+        grams, starts = _trigram_hashes(texts.to_pylist())
+        keys = np.zeros((n_keys, len(texts)), np.uint64)
+        for key, row in zip(keys, multipliers):
+            for multiplier in row:
+                key[:] = _mixed(key ^ np.minimum.reduceat(grams * multiplier, starts))
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * n_keys
+        return pa.ListArray.from_arrays(offsets, keys.T.ravel().astype(np.int32))
+
+    return F.arrow_udf(keys_of, "array<int>")(text)
+
+
+def _trigram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash the trigrams of all texts into one array, and tell where those of each text start."""
+    letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    in_one_text = owner[:-2] == owner[2:]
+    grams = (letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:])[in_one_text]
+    return _mixed(grams).astype(np.uint32), np.searchsorted(owner[2:][in_one_text], np.arange(len(texts)))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for multiplier in _MIX:
+        values = (values ^ values >> 30) * multiplier
+    return values ^ values >> 31

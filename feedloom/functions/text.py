@@ -57,9 +57,18 @@ def fold(value: Column) -> Column:
     return F.trim(F.regexp_replace(plain, "[^a-z0-9]+", " "))
 
 
-def trigrams(value: Column) -> Column:
-    """List the distinct three-character substrings of a text; a shorter text has none."""
-    return F.array_distinct(F.regexp_extract_all(value, F.lit("(?s)(?=(...))."), 1))
+def ngrams(value: Column, n: int) -> Column:
+    """List the substrings of ``n`` characters, repeats included; a shorter text has none."""
+    return F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
+
+
+def ngram_bits(value: Column, n: int) -> Column:
+    """Set one of 64 bits for each n-gram. Two texts differ in at least as many n-grams as they do in bits."""
+    return F.aggregate(
+        ngrams(value, n),
+        F.lit(0).cast("bigint"),
+        lambda bits, gram: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(gram))),
+    )
 
 
 @functools.cache

@@ -27,15 +27,22 @@ _WORD_BYTES = 8
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, null_safe: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` that has few rows per key.
 
-    The table is computed once and measured. Within ``spark.sql.autoBroadcastJoinThreshold`` it is
-    broadcast and ``rows`` is not shuffled at all; beyond that this is a :func:`salted_join`.
+    The table is computed once, unless it is ``stored`` already, and measured. Within the session's
+    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and ``rows`` is not shuffled at all; beyond
+    that this is a :func:`salted_join`.
     """
     _check_join_type(how)
-    table = materialize(table)
+    table = table if stored else materialize(table)
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, null_safe=null_safe)
     return salted_join(rows, table, keys, how, null_safe=null_safe)

@@ -38,7 +38,7 @@ def learn_rules(training: DataFrame) -> DataFrame:
 
 def apply_rules(rules: DataFrame, rows: DataFrame) -> DataFrame:
     """Add the ``suggested`` category to distinct rows with a ``source`` and a ``nombre``."""
-    matched = lookup(_openings(rows), rules.drop("n_examples"), ["depth", "opening"])
+    matched = lookup(_openings(rows), rules.drop("n_examples"), ["depth", "opening"], stored=True)
     deepest = F.max_by("suggested", F.when(F.col("suggested").isNotNull(), F.col("depth")))
     return matched.groupBy(*rows.columns).agg(deepest.alias("suggested"))
 

@@ -127,5 +127,5 @@ def _with_baseline(cinemas: DataFrame, baselines: DataFrame) -> DataFrame:
     """Add the ``baseline`` of each cinema's sector, or the overall one if training never saw the sector."""
     baselines = materialize(baselines)
     overall = baselines.where("overall").agg(F.max("baseline")).scalar()
-    joined = lookup(cinemas, baselines.where(~F.col("overall")), ["sector"], null_safe=True)
+    joined = lookup(cinemas, baselines.where(~F.col("overall")), ["sector"], null_safe=True, stored=True)
     return joined.withColumn("baseline", F.coalesce("baseline", overall))

@@ -60,7 +60,7 @@ def merge_venues(stored: DataFrame, valid: DataFrame, run_time: dt.datetime) ->
     winners = materialize(last_row_per_key(valid.select(*LOAD_ORDER, *VENUE_COLUMNS), MATCH_KEY, LOAD_ORDER))
     details = [name for name in VENUE_COLUMNS if name not in MATCH_KEY]
     own, incoming = F.struct(*details), F.col("incoming")
-    matched = lookup(stored, winners.select(*MATCH_KEY, own.alias("incoming")), MATCH_KEY, null_safe=True)
+    matched = lookup(stored, winners.select(*MATCH_KEY, own.alias("incoming")), MATCH_KEY, null_safe=True, stored=True)
     action = F.when(incoming.isNull(), "absent").when(incoming == own, "unchanged").otherwise("updated")
     kept = matched.withColumns({"action": action} | {name: F.coalesce(incoming, own)[name] for name in details})
 

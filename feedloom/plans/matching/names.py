@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import fold
 from feedloom.operators.columns import with_column_once
-from feedloom.operators.joins import lookup, shuffle_partitions
+from feedloom.operators.joins import lookup
 from feedloom.operators.similarity import edit_distance_pairs, trigram_pairs
 from feedloom.plans.feeds import read_common_rows, valid_rows
 from feedloom.register import CONTACT_COLUMNS, SOURCES
@@ -32,7 +32,7 @@ def merge_duplicate_venues(spark: SparkSession, data_dir: str, *, target: str |
     merged = materialize(keyed.groupBy(*group).agg(F.min("id").alias("id"), *firsts, F.count("*").alias("n_merged")))
 
     survivors = merged.where(F.col("n_merged") > 1).select(*group, F.col("id").alias("surviving_id"))
-    mapped = lookup(keyed.select("id", *group), survivors, group, null_safe=True)
+    mapped = lookup(keyed.select("id", *group), survivors, group, null_safe=True, stored=True)
     Warehouse(spark, target).publish(SURVIVOR_TABLE, mapped.select("id", F.coalesce("surviving_id", "id").alias("surviving_id")))
     return merged.select("id", "categoria", "cod_localidad", "nombre", *MERGED_DETAILS, "n_merged")
 
@@ -48,11 +48,8 @@ def similar_venue_names(spark: SparkSession, data_dir: str, *, max_distance: int
 def approx_cross_feed_matches(spark: SparkSession, data_dir: str, *, least_similarity: float = 0.75) -> DataFrame:
     """Find places that two feeds list in one town under similar names, by the trigrams that the names share."""
     entries = _folded_names(valid_rows(read_common_rows(spark, data_dir)), "source").drop("n")
-    # An entry seeks partners in the sources that come before its own, so each pair of feeds is searched once.
-    earlier = F.filter(F.lit(list(SOURCES)), lambda source: source < F.col("source"))
-    sought = entries.where(F.col("source") < max(SOURCES)).withColumn("first_source", F.col("source"))
-    seeking = entries.withColumn("first_source", F.explode(earlier))
-    return trigram_pairs(sought, seeking, ["cod_localidad", "first_source"], "name", least_similarity).selectExpr(
+    pairs = trigram_pairs(entries, ["cod_localidad"], "name", "source", sorted(SOURCES), least_similarity)
+    return pairs.selectExpr(
         "left.cod_localidad",
         "left.source AS source_a",
         "left.name AS name_a",
@@ -65,6 +62,4 @@ def approx_cross_feed_matches(spark: SparkSession, data_dir: str, *, least_simil
 def _folded_names(venues: DataFrame, *keys: str) -> DataFrame:
     """Count the venues, as ``n``, per town and non-empty folded ``name``, so that copies are compared only once."""
     named = with_column_once(venues.dropna(subset="cod_localidad"), "name", fold(F.col("nombre")))
-    counts = named.where(F.col("name") != "").groupBy("cod_localidad", *keys, "name").agg(F.count("*").alias("n"))
-    # Each name is about to become dozens of rows, so the partitions must not be merged by their present size.
-    return materialize(counts.repartition(shuffle_partitions(venues.sparkSession), "cod_localidad", "name"))
+    return named.where(F.col("name") != "").groupBy("cod_localidad", *keys, "name").agg(F.count("*").alias("n"))

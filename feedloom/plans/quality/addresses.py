@@ -27,7 +27,7 @@ def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = materialize(_usual_spellings(parts))
     for street in _STREETS:
         usual = spellings.withColumnRenamed("key", f"{street}_key")
-        parts = lookup(parts, usual, ["cod_localidad", f"{street}_key"])
+        parts = lookup(parts, usual, ["cod_localidad", f"{street}_key"], stored=True)
         parts = parts.withColumn(street, F.coalesce("spelling", street)).drop("spelling")
     corner = F.when(F.col("corner").isNotNull(), F.concat_ws(" ", F.lit("y"), "corner_type", "corner"))
     written = F.concat_ws(", ", F.concat_ws(" ", "street_type", "street", "number", corner), "unit")

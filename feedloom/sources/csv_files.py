@@ -82,12 +82,12 @@ def _pieces(files: DataFrame, root: str, chunk_bytes: int) -> DataFrame:
         .withColumn("ends_inside", F.count_if("inside_if_outside").over(since_settled) % 2 == 1)
         .withColumn("start", F.when(begins_inside, F.col("start_if_inside")).otherwise(F.col("start_if_outside")))
         .where(F.col("start") >= 0)
-        .select("file_path", "chunk", "header_end", "start", F.coalesce(F.lead("start").over(in_file), "n_bytes").alias("end"))
+        .select("file_path", "header_end", "start", F.coalesce(F.lead("start").over(in_file), "n_bytes").alias("end"))
     )
 
 
 def _shared_out(chunks: DataFrame) -> DataFrame:
-    return chunks.repartition(shuffle_partitions(chunks.sparkSession), "file_path", "chunk")
+    return chunks.repartition(shuffle_partitions(chunks.sparkSession))
 
 
 def _scan_chunks(root: str, chunk_bytes: int, batches: Batches) -> Batches:

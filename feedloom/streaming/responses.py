@@ -33,7 +33,7 @@ def keep_cinema_summary(responses: DataFrame, manifest: DataFrame, warehouse: Wa
     cinema_urls = materialize(manifest.where(F.col("source") == CINEMA_SOURCE).select("url", "source").distinct())
 
     def update(batch: DataFrame, release: Release) -> None:
-        downloads = lookup(batch, cinema_urls, ["url"], "inner").dropDuplicates(["url", "response_id"])
+        downloads = lookup(batch, cinema_urls, ["url"], "inner", stored=True).dropDuplicates(["url", "response_id"])
         figures = _provincial_figures(downloads).withColumn("bucket", hash_bucket(release, FIGURES_TABLE, ["url"]))
         merge_into(release, FIGURES_TABLE, figures, ["bucket"], lambda rows: last_row_per_key(rows, ["url"], RESPONSE_ORDER))
         contributed = release.read(FIGURES_TABLE).select(F.inline("provinces"))

@@ -75,7 +75,7 @@ def current_venues(warehouse: Warehouse) -> DataFrame:
     That is worked out on reading, or else the first row of a new snapshot would rewrite every venue.
     """
     release = warehouse.current()
-    venues = lookup(release.read(CURRENT_TABLE), release.read(NEWEST_TABLE), ["source"], "inner")
+    venues = lookup(release.read(CURRENT_TABLE), release.read(NEWEST_TABLE), ["source"], "inner", stored=True)
     return venues.withColumn("listed", F.col("last_seen") == F.col("snapshot_date")).drop("bucket", "snapshot_date")
 
 
