@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Locate one input table, which may be a single file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table, which may be a single file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read one input table."""
+    return spark.read.parquet(table_path(data_dir, name))

@@ -10,9 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators.joins import shuffle_partitions
 from feedloom.sources.storage import Storage
-from feedloom.sources.tables import read_table
+from feedloom.sources.tables import read_table, table_path
 from feedloom.sources.transport import RESPONSE_SCHEMA
 from feedloom.sources.warehouse import Warehouse
 
@@ -23,29 +22,35 @@ SNAPSHOT_SCHEMA = (
     "cp string, telefono string, mail string, web string, pantallas int, butacas int, espacio_incaa string"
 )
 
-# The tables that can be replayed: the schema of each, and the order in which its rows once arrived.
-REPLAYS = {
-    "landed_files": (FILE_SCHEMA, ("mtime", "file_path")),
-    "feed_responses": (RESPONSE_SCHEMA, ("response_id",)),
-    "venue_snapshots": (SNAPSHOT_SCHEMA, ("landed_at", "row_id")),
+SCHEMAS = {"landed_files": FILE_SCHEMA, "feed_responses": RESPONSE_SCHEMA, "venue_snapshots": SNAPSHOT_SCHEMA}
+
+# The order in which the rows of each table once arrived.
+ARRIVAL_ORDERS = {
+    "landed_files": ["mtime", "file_path"],
+    "feed_responses": ["response_id"],
+    "venue_snapshots": ["landed_at", "row_id"],
 }
 REPLAY_BATCHES = 3
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse, batches: int) -> DataFrame:
-    """Stream an input table in its order of arrival, cut into about ``batches`` batches of many files each.
+def replay(warehouse: Warehouse, data_dir: str, table: str, batches: int, in_order: bool = False) -> DataFrame:
+    """Stream an input table in about ``batches`` batches of whole files.
 
-    The files are written once per warehouse, so a restarted stream goes on with the same ones.
+    A table of enough files streams as it lies, unless it must come ``in_order`` of arrival. Otherwise it is
+    cut into files in that order, once per warehouse, so that a restarted stream goes on with the same ones.
     """
-    schema, order = REPLAYS[table]
-    arrivals = Storage(spark, f"{warehouse.root}/arrivals/{table}")
-    if not arrivals.exists("complete"):
-        attempt = uuid.uuid4().hex
-        _write_in_order(read_table(spark, data_dir, table), order, batches, f"{arrivals.root}/{attempt}")
-        arrivals.create_text("complete", attempt)
-    folder = Storage(spark, f"{arrivals.root}/{arrivals.read_text('complete')}")
-    files_per_batch = max(1, math.ceil(len(_data_files(folder)) / batches))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.root)
+    spark = warehouse.spark
+    rows = read_table(spark, data_dir, table)
+    path, n_files = table_path(data_dir, table), len(rows.inputFiles())
+    if in_order or n_files < max(batches, 2):
+        copies = Storage(spark, f"{warehouse.root}/arrivals/{table}")
+        if not copies.exists("complete"):
+            attempt = uuid.uuid4().hex
+            _write_in_order(rows, ARRIVAL_ORDERS[table], batches, f"{copies.root}/{attempt}")
+            copies.create_text("complete", attempt)
+        path = f"{copies.root}/{copies.read_text('complete')}"
+        n_files = len(_data_files(Storage(spark, path)))
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(path)
 
 
 def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -69,7 +74,7 @@ def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000)
 
 def _write_in_order(rows: DataFrame, order: Sequence[str], batches: int, path: str) -> None:
     spark = rows.sparkSession
-    rows.repartitionByRange(batches * shuffle_partitions(spark), *order).write.parquet(path)
+    rows.repartitionByRange(batches * rows.rdd.getNumPartitions(), *map(F.expr, order)).write.parquet(path)
     # A file stream goes by modification time, and tasks finish in any order.
     folder, now = Storage(spark, path), int(time.time() * 1000)
     for age, name in enumerate(reversed(_data_files(folder))):

@@ -39,6 +39,6 @@ def stream_load_files(
 ) -> DataFrame:
     """Load every snapshot file into a growing table exactly once, from ``landing_root`` or else ``landed_files``."""
     warehouse = Warehouse(spark, target)
-    files = watch_folder(spark, landing_root) if landing_root else replay(spark, data_dir, "landed_files", warehouse, batches)
+    files = watch_folder(spark, landing_root) if landing_root else replay(warehouse, data_dir, "landed_files", batches)
     drain(keep_loaded_files(files, warehouse))
     return warehouse.read(LOADED_TABLE)

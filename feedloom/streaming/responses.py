@@ -75,7 +75,7 @@ def stream_cinema_summary(
 ) -> DataFrame:
     """Replay the download log through :func:`keep_cinema_summary` and return the provincial cinema summary."""
     warehouse = Warehouse(spark, target)
-    responses = replay(spark, data_dir, "feed_responses", warehouse, batches)
+    responses = replay(warehouse, data_dir, "feed_responses", batches)
     drain(keep_cinema_summary(responses, read_table(spark, data_dir, "feed_manifest"), warehouse))
     return warehouse.read(CINEMA_TABLE)
 
@@ -85,7 +85,7 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Replay the download log through :func:`keep_fetch_health` and return each host's sliding weeks."""
     warehouse = Warehouse(spark, target)
-    drain(keep_fetch_health(replay(spark, data_dir, "feed_responses", warehouse, batches), warehouse))
+    drain(keep_fetch_health(replay(warehouse, data_dir, "feed_responses", batches), warehouse))
     return warehouse.read(HEALTH_TABLE).drop("month")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -111,40 +109,36 @@ def stream_indicators(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Replay the snapshots through :func:`keep_indicators` and return the counts of every download day."""
-    return _replayed(keep_indicators, spark, data_dir, target, batches).read(DAILY_INDICATOR_TABLE).drop("month")
+    warehouse = Warehouse(spark, target)
+    drain(keep_indicators(replay(warehouse, data_dir, "venue_snapshots", batches), warehouse))
+    return warehouse.read(DAILY_INDICATOR_TABLE).drop("month")
 
 
 def stream_current_venues(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Replay the snapshots through :func:`keep_current_venues` and return each venue's latest state."""
-    return current_venues(_replayed(keep_current_venues, spark, data_dir, target, batches))
+    warehouse = Warehouse(spark, target)
+    drain(keep_current_venues(replay(warehouse, data_dir, "venue_snapshots", batches), warehouse))
+    return current_venues(warehouse)
 
 
 def stream_drop_repeats(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Replay the snapshots through :func:`keep_distinct_records` and return each record once."""
-    return _replayed(keep_distinct_records, spark, data_dir, target, batches).read(DISTINCT_TABLE)
+    warehouse = Warehouse(spark, target)
+    drain(keep_distinct_records(replay(warehouse, data_dir, "venue_snapshots", batches), warehouse))
+    return warehouse.read(DISTINCT_TABLE)
 
 
 def stream_late_rows(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Replay the snapshots through :func:`keep_late_rows` and return the rows that call for restated summaries."""
-    return _replayed(keep_late_rows, spark, data_dir, target, batches).read(LATE_TABLE)
-
-
-def _replayed(
-    keep: Callable[[DataFrame, Warehouse], DataStreamWriter],
-    spark: SparkSession,
-    data_dir: str,
-    target: str | None,
-    batches: int,
-) -> Warehouse:
     warehouse = Warehouse(spark, target)
-    drain(keep(replay(spark, data_dir, "venue_snapshots", warehouse, batches), warehouse))
-    return warehouse
+    drain(keep_late_rows(replay(warehouse, data_dir, "venue_snapshots", batches, in_order=True), warehouse))
+    return warehouse.read(LATE_TABLE)
 
 
 def _with_stored(release: Release, table: str, rows: DataFrame) -> DataFrame:
