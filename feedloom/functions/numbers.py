@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def integer_value(text: Column) -> Column:
     """Read text as an ``integer`` column of a database would take it, or give null if it would refuse.
 
-    A sign, leading zeros, surrounding spaces and a fraction are allowed. The fraction rounds half
+    A sign, leading zeros, surrounding spaces and a fraction are allowed. A fraction is rounded half
     away from zero, and the result must fit 32 bits.
     """
     readable = text.rlike(r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedloom.operators.joins import lookup, salted_join
 from feedloom.scratch import materialize_as_table
 
-EDGES_PER_TASK = 250_000
+EDGES_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

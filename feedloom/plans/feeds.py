@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.contacts import compose_phone
 from feedloom.functions.numbers import integer_value
-from feedloom.operators.columns import normalize_null_tokens, rename_columns, union_by_name
+from feedloom.operators.columns import normalize_null_tokens, rename_columns, union_by_name, with_column_once
 from feedloom.operators.conform import conform_source
 from feedloom.register import CINEMA_SOURCE, CODE_COLUMNS, COMMON_COLUMNS, RULES, SOURCES, feed_spec
 from feedloom.sources.csv_files import read_large_csv
@@ -89,10 +89,15 @@ def conformed(common: DataFrame) -> DataFrame:
 
 def valid_rows(common: DataFrame) -> DataFrame:
     """Keep the common rows that the venue table accepts, conformed."""
-    return conformed(common.where(~RULES.refuses(ruled_values())))
+    return conformed(_where_refused(common, False))
 
 
 def invalid_rows(common: DataFrame) -> DataFrame:
     """Keep the common rows that the venue table refuses, with the ``reasons``."""
-    values = ruled_values()
-    return common.where(RULES.refuses(values)).withColumn("reasons", RULES.violations(values))
+    return _where_refused(common, True).withColumn("reasons", RULES.violations(ruled_values()))
+
+
+def _where_refused(common: DataFrame, refused: bool) -> DataFrame:
+    # A plain filter would be copied into every feed, and would look for missing values anew in every rule.
+    judged = with_column_once(common, "_refused", RULES.refuses(ruled_values()))
+    return judged.where(F.col("_refused") == refused).drop("_refused")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from feedloom.operators.columns import stamp_load_time
 from feedloom.operators.ordered import number_by_position
 from feedloom.operators.summaries import sum_or_zero
-from feedloom.plans.feeds import common_rows, invalid_rows, read_feeds, valid_rows
+from feedloom.plans.feeds import common_rows, read_feeds, valid_rows
 from feedloom.plans.history.timeline import SNAPSHOT
-from feedloom.plans.loading.publishing import QUARANTINE_TABLE
+from feedloom.plans.loading.publishing import quarantine
 from feedloom.register import DEFAULT_RUN_TIME
 from feedloom.sources.tables import read_table
 from feedloom.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def store_snapshots(feeds: Mapping[str, DataFrame], warehouse: Warehouse, run_ti
         last_id = staying.agg(F.coalesce(F.max("row_id"), F.lit(0))).first()[0]
         numbered = number_by_position(valid_rows(common), ["feed_no"], "row_no", "row_id", last_id + 1)
         rows = stamp_load_time(numbered, "landed_at", run_time).withColumn("snapshot_date", F.lit(day))
-        release.replace(QUARANTINE_TABLE, invalid_rows(common))
+        quarantine(release, common)
         release.replace_partitions(HISTORY_TABLE, rows.select(*history.columns), SNAPSHOT, [(source, day) for source in feeds])
         return release.read(HISTORY_TABLE)
 

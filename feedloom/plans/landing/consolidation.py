@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.paths import Layout, snapshot_path
+from feedloom.operators.joins import lookup
 from feedloom.operators.latest import last_row_per_key
 from feedloom.operators.periods import months_in_force, per_month_end
 from feedloom.operators.summaries import added_up, by_key
@@ -79,7 +80,7 @@ def backfill_cinema_summary(
     figures = materialize(with_capacity(records).groupBy("portal", *FILE_ORDER, "provincia").agg(*cinema_measures()))
 
     # Portals whose files stand for the same months are added up before the months are spelled out.
-    standing = figures.join(months_in_force(figures, ["portal"], FILE_ORDER), ["portal", *FILE_ORDER])
+    standing = lookup(figures, months_in_force(figures, ["portal"], FILE_ORDER), ["portal", *FILE_ORDER], "inner")
     spans = by_key(standing, ["first_month", "last_month", "provincia"]).agg(
         *added_up(*CINEMA_MEASURES), F.count("*").alias("n_portals")
     )

@@ -1,4 +1,4 @@
-"""What all loads share: the shape of the three tables, and the strict mode."""
+"""What all loads share: the shape of the three tables, the quarantine and the strict mode."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from feedloom.errors import LoadRefused
 from feedloom.operators.columns import stamp_load_time
 from feedloom.operators.ordered import number_by_position
+from feedloom.plans.feeds import invalid_rows
 from feedloom.plans.reports.cinemas import summarize_cinemas
 from feedloom.plans.reports.counts import count_indicators
 from feedloom.register import CINEMA_TABLE, INDICATOR_TABLE, SCHEMAS, VENUE_TABLE
@@ -17,15 +18,22 @@ from feedloom.sources.warehouse import Release
 QUARANTINE_TABLE = "quarantine"
 
 
-def as_declared(table: str, rows: DataFrame) -> DataFrame:
-    """Give ``rows`` the declared columns and types of one of the three tables."""
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in SCHEMAS[table].items()))
+def as_declared(table: str, rows: DataFrame, *extra: str) -> DataFrame:
+    """Give ``rows`` the declared columns and types of one of the three tables, and then the ``extra`` ones."""
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in SCHEMAS[table].items()), *extra)
 
 
-def new_venues(valid: DataFrame, run_time: dt.datetime, first_id: int = 1) -> DataFrame:
+def new_venues(valid: DataFrame, run_time: dt.datetime, *extra: str, first_id: int = 1) -> DataFrame:
     """Make valid feed rows into rows of the venue table, with consecutive ids in load order."""
     numbered = number_by_position(valid, ["feed_no"], "row_no", "id", first_id)
-    return as_declared(VENUE_TABLE, stamp_load_time(numbered, "creado", run_time))
+    return as_declared(VENUE_TABLE, stamp_load_time(numbered, "creado", run_time), *extra)
+
+
+def quarantine(release: Release, common: DataFrame, strict: bool = False) -> None:
+    """Replace the quarantine with the invalid ones of the ``common`` rows. With ``strict`` there must be none."""
+    quarantined = release.replace(QUARANTINE_TABLE, invalid_rows(common))
+    if strict:
+        refuse_any(quarantined.select("source", "row_no", "reasons"), "rows are invalid")
 
 
 def replace_register(release: Release, venues: DataFrame, cinemas: DataFrame) -> None:

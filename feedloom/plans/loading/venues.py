@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.joins import join_on, lookup
 from feedloom.operators.latest import last_row_per_key
-from feedloom.plans.feeds import LOAD_ORDER, common_rows, invalid_rows, read_feeds, valid_rows
-from feedloom.plans.loading.publishing import QUARANTINE_TABLE, as_declared, new_venues, refuse_any
+from feedloom.plans.feeds import LOAD_ORDER, common_rows, read_feeds, valid_rows
+from feedloom.plans.loading.publishing import as_declared, new_venues, quarantine
 from feedloom.register import DEFAULT_RUN_TIME, SOURCES, VENUE_COLUMNS, VENUE_TABLE
 from feedloom.scratch import materialize
 from feedloom.sources.tables import read_table
@@ -34,7 +34,7 @@ def replace_venues(
     """Replace the venue table with the valid rows of ``feeds`` and return it as stored."""
     common = common_rows(feeds)
     with warehouse.release() as release:
-        _quarantine(release, common, strict)
+        quarantine(release, common, strict)
         return release.replace(VENUE_TABLE, new_venues(valid_rows(common), run_time))
 
 
@@ -42,11 +42,13 @@ def append_feeds(
     feeds: Mapping[str, DataFrame], warehouse: Warehouse, run_time: dt.datetime, strict: bool = False
 ) -> DataFrame:
     """Append each feed's valid rows in load order, continuing the ids, and return the whole table."""
+    common = common_rows(feeds)
     with warehouse.release() as release:
-        _quarantine(release, common_rows(feeds), strict)
-        for source in sorted(feeds, key=SOURCES.index):
-            first_id = _next_id(release.read(VENUE_TABLE)) if VENUE_TABLE in release else 1
-            release.append(VENUE_TABLE, new_venues(valid_rows(common_rows({source: feeds[source]})), run_time, first_id))
+        quarantine(release, common, strict)
+        first_id = _next_id(release.read(VENUE_TABLE)) if VENUE_TABLE in release else 1
+        venues = new_venues(valid_rows(common), run_time, "feed_no", first_id=first_id)
+        for feed_no in sorted(map(SOURCES.index, feeds)):
+            release.append(VENUE_TABLE, venues.where(F.col("feed_no") == feed_no).drop("feed_no"))
         return release.read(VENUE_TABLE)
 
 
@@ -65,8 +67,8 @@ def merge_venues(stored: DataFrame, valid: DataFrame, run_time: dt.datetime) ->
     kept = matched.withColumns({"action": action} | {name: F.coalesce(incoming, own)[name] for name in details})
 
     unknown = join_on(winners, stored.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti", null_safe=True)
-    inserted = new_venues(materialize(unknown), run_time, _next_id(stored)).withColumn("action", F.lit("inserted"))
-    return inserted.unionByName(kept.drop("incoming"))
+    inserted = new_venues(materialize(unknown), run_time, first_id=_next_id(stored))
+    return inserted.withColumn("action", F.lit("inserted")).unionByName(kept.drop("incoming"))
 
 
 def unified_venues(
@@ -114,17 +116,11 @@ def upsert_venues(
     """
     common = common_rows(read_feeds(spark, data_dir))
     with Warehouse(spark, target).release() as release:
-        _quarantine(release, common, strict)
+        quarantine(release, common, strict)
         merged = materialize(merge_venues(earlier_venues(release, data_dir), valid_rows(common), run_time))
         release.replace(VENUE_TABLE, merged.drop("action"))
     return merged
 
 
-def _quarantine(release: Release, common: DataFrame, strict: bool) -> None:
-    quarantined = release.replace(QUARANTINE_TABLE, invalid_rows(common))
-    if strict:
-        refuse_any(quarantined.select("source", "row_no", "reasons"), "rows are invalid")
-
-
 def _next_id(venues: DataFrame) -> int:
     return venues.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1

@@ -84,6 +84,7 @@ def towns_without_cinema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find towns with a museum or library but no cinema, and the screens elsewhere in their department."""
     department = F.floor(F.col("cod_localidad") / TOWNS_PER_DEPARTMENT).cast("int")
     towns = town_counts(read_common_rows(spark, data_dir)).withColumn("id_departamento", department)
+    # A department has room for a thousand town codes, which bounds this window.
     towns = towns.withColumn("department_screens", F.sum("screens").over(Window.partitionBy("id_departamento")))
     return towns.where(F.col("n_cines") == 0).select(
         "cod_localidad", "id_departamento", "n_museos", "n_bibliotecas", "department_screens"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
     the other machines could not see such a folder, so the setting is required there.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    named, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if named and (in_use is None or urlsplit(named).path not in in_use):
+        context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise FeedloomError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="feedloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedloom-"))
     return context.getCheckpointDir()
 
 

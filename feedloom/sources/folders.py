@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import shuffle_partitions
-from feedloom.scratch import materialize
+from feedloom.scratch import materialize, materialize_as_table
 from feedloom.sources.storage import Storage
 
 Batches = Iterator[pa.RecordBatch]
@@ -45,7 +45,7 @@ class Folder:
         for step, levels in enumerate(_LISTING_STEPS):
             descend = functools.partial(_descend, self.root, levels)
             entries = (self._shared_out(entries) if step else entries).mapInArrow(descend, _ENTRY_SCHEMA)
-        return materialize(entries.drop("is_folder"))
+        return materialize_as_table(entries.drop("is_folder"))
 
     def with_bodies(self, files: DataFrame) -> DataFrame:
         """Add the bytes of each row's ``file_path`` as ``body``. No other file is opened."""

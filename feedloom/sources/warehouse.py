@@ -62,7 +62,11 @@ class Warehouse:
 
 
 class Release:
-    """One state of all tables. ``marks`` holds progress notes that are published together with them."""
+    """One state of all tables. ``marks`` holds progress notes that are published together with them.
+
+    A table is a schema and a list of loads. A load is the folder of one write, with those of its partition
+    folders that no later write has replaced.
+    """
 
     def __init__(self, spark: SparkSession, storage: Storage, tables: dict[str, dict], marks: dict[str, int]) -> None:
         self.spark = spark
@@ -77,80 +81,73 @@ class Release:
         """Read a table, or only the ``partitions`` with the given values of its partition columns."""
         if name not in self:
             raise KeyError(f"{self._storage.root} has no table {name}")
-        folders = self.tables[name]["folders"]
-        if partitions is not None:
-            wanted = _as_folder_values(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self._read_folders(name, folders)
+        loads = self.tables[name]["loads"]
+        return self._read(name, loads if partitions is None else _restricted(loads, partitions, keep_named=True))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._create(name, rows, partition_by)
-        return self.append(name, rows)
+        self.tables.pop(name, None)
+        return self.append(name, rows, partition_by)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows``, matching columns by name, and return them as stored.
 
         A table that does not exist yet takes their columns and is divided by ``partition_by``.
         """
-        if name not in self:
-            self._create(name, rows, partition_by)
-        folders = self._write(name, rows)
-        self.tables[name]["folders"] += folders
-        return self._read_folders(name, folders)
+        return self._read(name, [self._add_load(name, rows, partition_by)])
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], partitions: Iterable[Partition]
     ) -> None:
         """Empty the given ``partitions`` and add ``rows``. No other partition is rewritten."""
         if name in self:
-            emptied = _as_folder_values(partitions)
-            table = self.tables[name]
-            table["folders"] = [folder for folder in table["folders"] if _partition_of(folder) not in emptied]
-        self.append(name, rows, partition_by)
-
-    def _create(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        schema = StructType([StructField(column.name, column.dataType) for column in rows.schema]).toNullable()
-        self.tables[name] = {"schema": schema.jsonValue(), "partition_by": list(partition_by), "folders": []}
-
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self.tables[name]["schema"])
-
-    def _read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
-        schema, base = self._schema(name), f"{self._storage.root}/{name}"
-        reader = self.spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", base)
-        return project_columns(reader.parquet(*(f"{base}/{folder}" for folder in folders)), schema.names)
-
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
-        """Write a new load and list its innermost folders."""
-        schema, partition_by = self._schema(name), self.tables[name]["partition_by"]
+            self.tables[name]["loads"] = _restricted(self.tables[name]["loads"], partitions, keep_named=False)
+        self._add_load(name, rows, partition_by)
+
+    def _add_load(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> dict:
+        nullable = StructType([StructField(column.name, column.dataType) for column in rows.schema]).toNullable()
+        new_table = {"schema": nullable.jsonValue(), "partition_by": list(partition_by), "loads": []}
+        table = self.tables.setdefault(name, new_table)
+        schema, partition_by = StructType.fromJson(table["schema"]), table["partition_by"]
         if unmatched := sorted(set(rows.columns) ^ set(schema.names)):
             raise LayoutError(f"the rows and the table {name} differ in the columns: {', '.join(unmatched)}")
-        rows = rows.to(schema)
+
+        rows, folder = rows.to(schema), f"{name}/load={uuid.uuid4()}"
         if partition_by:
             # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
             rows = rows.hint("rebalance", *partition_by)
-        folders = [f"load={uuid.uuid4()}"]
-        rows.write.partitionBy(*partition_by).parquet(f"{self._storage.root}/{name}/{folders[0]}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self._storage.root}/{folder}")
+        partitions = [""]
         for column in partition_by:
-            folders = [
-                f"{folder}/{entry}"
-                for folder in folders
-                for entry in self._storage.names(f"{name}/{folder}")
-                if entry.startswith(f"{column}=")
-            ]
-        return folders
+            found = ((path, entry) for path in partitions for entry in self._storage.names(folder + path))
+            partitions = [f"{path}/{entry}" for path, entry in found if entry.startswith(f"{column}=")]
+        table["loads"].append({"folder": folder, "partitions": partitions, "whole": True})
+        return table["loads"][-1]
+
+    def _read(self, name: str, loads: Iterable[dict]) -> DataFrame:
+        root, schema = self._storage.root, StructType.fromJson(self.tables[name]["schema"])
+        paths = [f"{root}/{load['folder']}{path}" for load in loads for path in _paths_within(load)]
+        reader = self.spark.read.schema(schema).option("basePath", f"{root}/{name}")
+        return project_columns(reader.parquet(*paths), schema.names)
 
 
 def _release_file(number: int) -> str:
     return f"_releases/{number:010d}.json"
 
 
-def _partition_of(folder: str) -> tuple[str, ...]:
-    return tuple(unquote(segment.partition("=")[2]) for segment in folder.split("/")[1:])
+def _paths_within(load: dict) -> list[str]:
+    return [""] if load["whole"] else load["partitions"]
+
+
+def _restricted(loads: Iterable[dict], partitions: Iterable[Partition], keep_named: bool) -> list[dict]:
+    """Keep of each load only the named ``partitions``, or only the others."""
+    named = {tuple(map(str, partition)) for partition in partitions}
+    restricted = []
+    for load in loads:
+        if kept := [path for path in load["partitions"] if (_values_in(path) in named) == keep_named]:
+            restricted.append(load | {"partitions": kept, "whole": load["whole"] and kept == load["partitions"]})
+    return restricted
 
 
-def _as_folder_values(partitions: Iterable[Partition]) -> set[tuple[str, ...]]:
-    return {tuple(map(str, partition)) for partition in partitions}
+def _values_in(path: str) -> tuple[str, ...]:
+    return tuple(unquote(segment.partition("=")[2]) for segment in path.split("/")[1:])

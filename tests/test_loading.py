@@ -90,9 +90,10 @@ def test_a_later_download_overwrites_only_its_own_day(spark, frame, tmp_path):
     log = [(n, "u", dt.datetime(2024, 4, day, hour), *answer) for n, (day, hour, *answer) in enumerate(answers)]
     earlier = [(f"p/x/2024-4/x-{day}-4-2024.csv", 0, b"old") for day in (8, 9)]
     landing = Folder(spark, write_files(tmp_path, earlier))
-    failures = land_all_answers(frame(MANIFEST_SCHEMA, [(1, "p", "x", "u")]), ResponseLog(frame(RESPONSE_SCHEMA, log * 2)), landing)
+    manifest = frame(MANIFEST_SCHEMA, [(1, "p", "x", "u"), (2, "p", "x", "silent"), (3, "..", "x", "u")])
+    failures = land_all_answers(manifest, ResponseLog(frame(RESPONSE_SCHEMA, log * 2)), landing)
     assert read_files(tmp_path) == {f"p/x/2024-4/x-{day}-4-2024.csv": body for day, body in [(8, b"old"), (9, b"late"), (10, b"")]}
-    assert rows_of(failures.select("response_id", "outcome")) == [(2, "http_error")]
+    assert rows_of(failures.select("response_id", "outcome")) == [(None, "unfit_name"), (None, "unreachable"), (2, "http_error")]
 
 
 def test_a_real_folder_loads_like_the_table_that_packs_it(spark, odd_dir, tmp_path):
