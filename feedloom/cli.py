@@ -68,7 +68,7 @@ def _option_for(parameter: inspect.Parameter) -> dict:
     if kind.startswith("Mapping"):
         return {"action": _Pairs, "nargs": "+", "metavar": "KEY=VALUE", "default": parameter.default}
     if parameter.name == "run_time":
-        return {"type": _CONVERTERS[kind], "default": dt.datetime.now(dt.UTC).replace(tzinfo=None), "help": "default: now"}
+        return {"type": _CONVERTERS[kind], "default": dt.datetime.now(dt.UTC), "help": "default: now, in UTC"}
     if parameter.default is parameter.empty:
         return {"type": _CONVERTERS[kind], "required": True}
     return {"type": _CONVERTERS[kind], "default": parameter.default, "help": "default: %(default)s"}

@@ -15,7 +15,7 @@ def minhash_keys(text: Column, n_keys: int, hashes_per_key: int) -> Column:
     """Give texts of at least three characters an array of independent keys.
 
     Two texts agree in a key with the Jaccard similarity of their trigrams to the power of ``hashes_per_key``.
-    Spark's higher-order functions could do this too, but they are interpreted and take twenty times as long.
+    Spark's higher-order functions could do this too, but they are interpreted and far slower.
     """
     multipliers = np.random.default_rng(0).integers(2**32, size=(n_keys, hashes_per_key), dtype=np.uint32) | 1
 

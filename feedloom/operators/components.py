@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     steps: list[DataFrame] = []
     for seed in itertools.count():
-        edges = materialize_as_table(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        edges = materialize_as_table(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
         pieces = edges.repartition(tasks, "a", "b").mapInArrow(_name_pieces, "node bigint, piece bigint")
         choice = F.min_by("piece", F.xxhash64("piece", F.lit(seed))).alias("piece")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import SPARK_TYPES, TYPE_TESTS
@@ -20,9 +20,10 @@ def with_inferred_types(rows: DataFrame, keep_as_text: Collection[str] = ()) ->
     texts = {name: F.col(quoted(name)) for name, kind in rows.dtypes if kind == "string" and name not in keep_as_text}
     if not texts:
         return rows
-    choices = (
-        F.coalesce(*(F.when(F.bool_and(F.when(text.isNotNull(), fits(text))), kind) for kind, fits in TYPE_TESTS.items()))
-        for text in texts.values()
-    )
-    kinds = zip(texts, rows.agg(*choices).first())
+    kinds = zip(texts, rows.agg(*map(_fitting_type, texts.values())).first())
     return rows.withColumns({name: texts[name].cast(SPARK_TYPES[kind]) for name, kind in kinds if kind})
+
+
+def _fitting_type(text: Column) -> Column:
+    all_fit = {kind: F.bool_and(F.when(text.isNotNull(), fits(text))) for kind, fits in TYPE_TESTS.items()}
+    return F.coalesce(*(F.when(fit, kind) for kind, fit in all_fit.items()))

@@ -60,6 +60,12 @@ def value_counts_by_key(rows: DataFrame, keys: Sequence[str], value: str, name:
     return count_by_key(rows, [*keys, value], name)
 
 
+def mode_by_key(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Find each key's :func:`commonest` value. Unlike Spark's ``mode``, this holds no key's values in memory."""
+    counts = value_counts_by_key(rows, keys, value, "_count")
+    return counts.groupBy(*keys).agg(commonest(F.col(value), F.col("_count"))["value"].alias(name))
+
+
 def count_flag_by_key(rows: DataFrame, keys: Sequence[str], flag: str, value: str, name: str) -> DataFrame:
     """Give :func:`count_flag` for each key."""
     return by_key(rows, keys).agg(count_flag(F.col(flag), value).alias(name))

@@ -34,8 +34,8 @@ def feed_files(listing: DataFrame) -> DataFrame:
     This adds ``portal``, ``source``, ``file_name`` and, for a file named as a snapshot, ``snapshot_date``.
     """
     path = F.col("file_path")
-    placed = listing.withColumns({"portal": folder_at(path, 0), "source": folder_at(path, 1), "file_name": file_name(path)})
-    known = placed.where(F.col("source").isin(*SOURCES))
+    names = {"portal": folder_at(path, 0), "source": folder_at(path, 1), "file_name": file_name(path)}
+    known = listing.withColumns(names).where(F.col("source").isin(*SOURCES))
     return with_column_once(known, "snapshot_date", date_in_name(F.col("file_name"), F.col("source")))
 
 
@@ -57,9 +57,10 @@ def judge_files(files: DataFrame) -> DataFrame:
     """
     well_formed = F.col("fault").isNull()
     absent = F.array_except(per_source(lambda feed: sorted(feed.required)), F.col("header"))
-    read = read_files(files).withColumn("missing_headers", F.when(well_formed, F.nullif(F.array_join(absent, ","), F.lit(""))))
+    missing_headers = F.when(well_formed & (F.size(absent) > 0), F.array_join(absent, ","))
     complete = well_formed & F.col("missing_headers").isNull()
-    checked = with_column_once(read, "n_invalid", F.when(complete, F.size(F.filter("records", is_refused)).cast("bigint")))
+    n_invalid = F.when(complete, F.size(F.filter("records", is_refused)).cast("bigint"))
+    checked = with_column_once(read_files(files).withColumn("missing_headers", missing_headers), "n_invalid", n_invalid)
     verdict = (
         F.when(~well_formed, "malformed")
         .when(~complete, "missing_columns")

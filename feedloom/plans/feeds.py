@@ -15,7 +15,7 @@ from feedloom.functions.contacts import compose_phone
 from feedloom.functions.numbers import integer_value
 from feedloom.operators.columns import normalize_null_tokens, rename_columns, union_by_name, with_column_once
 from feedloom.operators.conform import conform_source
-from feedloom.register import CINEMA_SOURCE, CODE_COLUMNS, COMMON_COLUMNS, RULES, SOURCES, feed_spec
+from feedloom.register import CAPACITY_COLUMNS, CINEMA_SOURCE, CODE_COLUMNS, COMMON_COLUMNS, RULES, SOURCES, feed_spec
 from feedloom.sources.csv_files import read_large_csv
 from feedloom.sources.folders import Folder
 from feedloom.sources.tables import read_table
@@ -73,7 +73,7 @@ def read_cinemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_capacity(common: DataFrame) -> DataFrame:
     """Turn screens and seats into integers, null where they are unreadable."""
-    return common.withColumns({name: integer_value(F.col(name)) for name in ("pantallas", "butacas")})
+    return common.withColumns({name: integer_value(F.col(name)) for name in CAPACITY_COLUMNS})
 
 
 def ruled_values(common: Mapping[str, Column] | None = None) -> dict[str, Column]:

@@ -35,7 +35,8 @@ def store_snapshots(feeds: Mapping[str, DataFrame], warehouse: Warehouse, run_ti
         numbered = number_by_position(valid_rows(common), ["feed_no"], "row_no", "row_id", last_id + 1)
         rows = stamp_load_time(numbered, "landed_at", run_time).withColumn("snapshot_date", F.lit(day))
         quarantine(release, common)
-        release.replace_partitions(HISTORY_TABLE, rows.select(*history.columns), SNAPSHOT, [(source, day) for source in feeds])
+        snapshots = [(source, day) for source in feeds]
+        release.replace_partitions(HISTORY_TABLE, rows.select(*history.columns), SNAPSHOT, snapshots)
         return release.read(HISTORY_TABLE)
 
 

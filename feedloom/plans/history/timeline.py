@@ -36,7 +36,7 @@ def snapshot_calendar(rows: DataFrame) -> DataFrame:
 
 
 def on_calendar(listings: DataFrame, key: Sequence[str], calendar: DataFrame) -> DataFrame:
-    """Add the calendar's dates to one row per key and snapshot, and when the key was ``seen_before`` and ``seen_after``."""
+    """Add to one row per key and snapshot the calendar's dates, and the key's ``seen_before`` and ``seen_after``."""
     days = by_date(*key)
     sightings = {"seen_before": F.lag("snapshot_date").over(days), "seen_after": F.lead("snapshot_date").over(days)}
     return lookup(listings, calendar, SNAPSHOT, "inner").withColumns(sightings)

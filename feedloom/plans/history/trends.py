@@ -64,14 +64,17 @@ def snapshot_alerts(spark: SparkSession, data_dir: str, *, lookback: int = 5, to
 def indicator_forecast(spark: SparkSession, data_dir: str, *, days_ahead: int = 30, least_points: int = 3) -> DataFrame:
     """Fit a straight line to every provincial venue count and extend it ``days_ahead`` of its last snapshot."""
     series = ["source", "categoria", "provincia"]
-    points = count_by_key(read_table(spark, data_dir, "venue_snapshots"), [*series, "snapshot_date"], "n")
-    day = F.unix_date("snapshot_date")
-    slope = F.regr_slope("n", day)
+    points = count_by_key(read_table(spark, data_dir, "venue_snapshots"), [*series, "snapshot_date"], "venues")
+    # The sums are exact, so the fit does not depend on the order of the rows and a flat series has no slope at all.
+    x, y, n = F.unix_date("snapshot_date").cast("decimal(10,0)"), F.col("venues"), F.count("*")
+    covariation, variation = n * F.sum(x * y) - F.sum(x) * F.sum(y), n * F.sum(x * x) - F.sum(x) * F.sum(x)
+    slope = F.try_divide(covariation.cast("double"), variation.cast("double"))
+    days_from_mean = (F.max(x) + days_ahead).cast("double") - F.sum(x).cast("double") / n
     fits = points.groupBy(*series).agg(
-        F.count("*").alias("n_points"),
+        n.alias("n_points"),
         slope.alias("slope_per_day"),
         F.date_add(F.max("snapshot_date"), days_ahead).alias("forecast_date"),
-        (F.avg("n") + slope * (F.max(day) + days_ahead - F.avg(day))).alias("forecast"),
+        (F.sum(y) / n + slope * days_from_mean).alias("forecast"),
     )
     return fits.where(F.col("n_points") >= least_points)
 

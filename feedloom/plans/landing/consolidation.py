@@ -41,11 +41,13 @@ def compact_snapshots(
     """
     landing = open_landing(spark, data_dir, landing_root)
     origin = ("file_path", *FEED, "snapshot_date")
-    files = materialize(read_files(landing.with_bodies(dated_files(landing.listing()))).select(*origin, "fault", "records"))
-    records = file_records(files.where(F.col("fault").isNull()), *origin)
+    parsed = read_files(landing.with_bodies(dated_files(landing.listing())))
+    files = materialize(parsed.select(*origin, "fault", "records"))
+    well_formed = F.col("fault").isNull()
+    records = file_records(files.where(well_formed), *origin).withColumn("month", F.trunc("snapshot_date", "month"))
     with Warehouse(spark, target).release() as release:
-        release.replace(MALFORMED_FILES_TABLE, files.where(F.col("fault").isNotNull()).drop("records"))
-        raw = release.replace(RAW_TABLE, records.withColumn("month", F.trunc("snapshot_date", "month")), ["source", "month"])
+        release.replace(MALFORMED_FILES_TABLE, files.where(~well_formed).drop("records"))
+        raw = release.replace(RAW_TABLE, records, partition_by=["source", "month"])
     return raw.select("file_path", "record_no", *FEED, "snapshot_date", *COMMON_COLUMNS)
 
 

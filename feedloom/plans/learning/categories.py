@@ -6,7 +6,7 @@ rules, one per feed and opening, and the longest opening of a name that has a ru
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import fold
@@ -29,11 +29,13 @@ LEAST_EXAMPLES = 5
 
 def learn_rules(training: DataFrame) -> DataFrame:
     """Find the commonest category, ``suggested``, for each ``opening`` of the names in ``training``."""
-    counts = _openings(training.select("source", "nombre", "categoria")).groupBy("depth", "opening", "categoria").count()
+    openings = _openings(training.select("source", "nombre", "categoria"))
+    counts = openings.groupBy("depth", "opening", "categoria").count()
     rules = counts.groupBy("depth", "opening").agg(
         commonest(F.col("categoria"), F.col("count"))["value"].alias("suggested"), F.sum("count").alias("n_examples")
     )
-    return rules.where((_words_at(F.col("depth")) <= 1) | (F.col("n_examples") >= LEAST_EXAMPLES))
+    n_words = F.col("depth") - 1
+    return rules.where((n_words <= 1) | (F.col("n_examples") >= LEAST_EXAMPLES))
 
 
 def apply_rules(rules: DataFrame, rows: DataFrame) -> DataFrame:
@@ -64,7 +66,3 @@ def _openings(rows: DataFrame) -> DataFrame:
     words = with_column_once(rows, "words", F.array_prepend(F.split(fold(F.col("nombre")), " "), F.col("source")))
     openings = F.array(*(F.array_join(F.slice("words", 1, depth), " ") for depth in range(LONGEST_OPENING + 2)))
     return words.select(*rows.columns, F.posexplode(openings).alias("depth", "opening"))
-
-
-def _words_at(depth: Column) -> Column:
-    return depth - 1

@@ -59,7 +59,8 @@ def impute_seats(spark: SparkSession, data_dir: str, *, target: str | None = Non
     seats = F.col("butacas")
     cinemas = _model_inputs(read_cinemas(spark, data_dir).where(F.col("pantallas") >= 1))
     cinemas = cinemas.withColumn("butacas", F.when(seats.between(1, MOST_SEATS), seats))
-    cinemas = materialize(cinemas.withColumns({"role": role(seats, "impute"), "per_screen": seats / F.col("pantallas")}))
+    per_screen = seats / F.col("pantallas")
+    cinemas = materialize(cinemas.withColumns({"role": role(seats, "impute"), "per_screen": per_screen}))
     training = in_role(cinemas, "train")
     regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-3)
     model = _fit(regression, training.withColumn("label", F.log("per_screen")), math.log(_USUAL_SEATS_PER_SCREEN))
@@ -82,7 +83,8 @@ def predict_incaa_flag(spark: SparkSession, data_dir: str, *, target: str | None
     sector's share of such venues.
     """
     label = F.col("label")
-    cinemas = _model_inputs(read_cinemas(spark, data_dir)).withColumn("label", (F.col("espacio_incaa") == INCAA_YES).cast("int"))
+    is_institute_venue = F.col("espacio_incaa") == INCAA_YES
+    cinemas = _model_inputs(read_cinemas(spark, data_dir)).withColumn("label", is_institute_venue.cast("int"))
     cinemas = materialize(cinemas.withColumn("role", role(label, "score")))
     training = in_role(cinemas, "train")
     model = _fit(LogisticRegression(family="binomial", weightCol="weight", regParam=5e-3, tol=1e-5), training, 0.0)

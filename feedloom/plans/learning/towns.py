@@ -22,12 +22,15 @@ def town_segments(
     n_venues = sum(F.col(f"n_{source}") for source in SOURCES)
     shares = {f"share_{source}": F.col(f"n_{source}") / F.col("n_venues") for source in SOURCES}
     counts = town_counts(read_common_rows(spark, data_dir)).withColumn("n_venues", n_venues)
-    towns = counts.where(F.col("n_venues") >= least_venues).withColumns(shares).withColumn("features", F.array(*(F.coalesce(name, F.lit(0.0)) for name in shares)))
+    # K-means takes only arrays that are declared free of nulls.
+    features = F.array(*(F.coalesce(name, F.lit(0.0)) for name in shares))
+    towns = counts.where(F.col("n_venues") >= least_venues).withColumns(shares).withColumn("features", features)
     towns = materialize(towns.select("cod_localidad", "n_venues", *shares, "features"))
     mixes = materialize(towns.groupBy("features").count().sortWithinPartitions("features"))
     if mixes.isEmpty():
         return towns.withColumn("segment", F.lit(0)).drop("features")
 
     means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-4)
-    best = min((means.setSeed(seed).fit(mixes) for seed in range(restarts)), key=lambda model: model.summary.trainingCost)
+    models = (means.setSeed(seed).fit(mixes) for seed in range(restarts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(towns).drop("features")

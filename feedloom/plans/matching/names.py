@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import fold
@@ -28,12 +28,13 @@ def merge_duplicate_venues(spark: SparkSession, data_dir: str, *, target: str |
     venues = read_table(spark, data_dir, "stored_venues").withColumn("name", fold(F.col("nombre")))
     keyed = venues.withColumn("alone", F.when(F.col("cod_localidad").isNull() | (F.col("name") == ""), F.col("id")))
     group = ["categoria", "cod_localidad", "name", "alone"]
-    firsts = (F.min_by(name, F.when(F.col(name).isNotNull(), F.col("id"))).alias(name) for name in ("nombre", *MERGED_DETAILS))
-    merged = materialize(keyed.groupBy(*group).agg(F.min("id").alias("id"), *firsts, F.count("*").alias("n_merged")))
+    firsts = map(_first_given, ("id", "nombre", *MERGED_DETAILS))
+    merged = materialize(keyed.groupBy(*group).agg(*firsts, F.count("*").alias("n_merged")))
 
     survivors = merged.where(F.col("n_merged") > 1).select(*group, F.col("id").alias("surviving_id"))
     mapped = lookup(keyed.select("id", *group), survivors, group, null_safe=True, stored=True)
-    Warehouse(spark, target).publish(SURVIVOR_TABLE, mapped.select("id", F.coalesce("surviving_id", "id").alias("surviving_id")))
+    surviving_ids = mapped.select("id", F.coalesce("surviving_id", "id").alias("surviving_id"))
+    Warehouse(spark, target).publish(SURVIVOR_TABLE, surviving_ids)
     return merged.select("id", "categoria", "cod_localidad", "nombre", *MERGED_DETAILS, "n_merged")
 
 
@@ -41,7 +42,12 @@ def similar_venue_names(spark: SparkSession, data_dir: str, *, max_distance: int
     """List, for review, every pair of names in one town that differ by at most ``max_distance`` edits."""
     names = _folded_names(read_table(spark, data_dir, "stored_venues"))
     return edit_distance_pairs(names, ["cod_localidad"], "name", max_distance).selectExpr(
-        "left.cod_localidad", "left.name AS name_a", "right.name AS name_b", "distance", "left.n AS n_a", "right.n AS n_b"
+        "left.cod_localidad",
+        "left.name AS name_a",
+        "right.name AS name_b",
+        "distance",
+        "left.n AS n_a",
+        "right.n AS n_b",
     )
 
 
@@ -59,6 +65,10 @@ def approx_cross_feed_matches(spark: SparkSession, data_dir: str, *, least_simil
     )
 
 
+def _first_given(name: str) -> Column:
+    return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("id"))).alias(name)
+
+
 def _folded_names(venues: DataFrame, *keys: str) -> DataFrame:
     """Count the venues, as ``n``, per town and non-empty folded ``name``, so that copies are compared only once."""
     named = with_column_once(venues.dropna(subset="cod_localidad"), "name", fold(F.col("nombre")))

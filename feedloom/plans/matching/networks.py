@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.contacts import mail_key, phone_key
 from feedloom.operators.components import connected_components
 from feedloom.operators.joins import lookup
+from feedloom.operators.summaries import by_key
 from feedloom.scratch import materialize
 from feedloom.sources.tables import read_table
 
@@ -18,10 +19,9 @@ def contact_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     Every venue gets its network's least id, size and number of towns. An unlinked venue is a network of one.
     """
     venues = read_table(spark, data_dir, "stored_venues")
-    members = materialize(
-        venues.select(F.col("id").alias("node"), "cod_localidad").join(connected_components(_links(venues)), "node", "left")
-    )
-    towns = members.dropna(subset="component").groupBy("component").agg(F.count_distinct("cod_localidad").alias("n_towns"))
+    nodes = venues.select(F.col("id").alias("node"), "cod_localidad")
+    members = materialize(nodes.join(connected_components(_links(venues)), "node", "left"))
+    towns = by_key(members, ["component"]).agg(F.count_distinct("cod_localidad").alias("n_towns"))
     return lookup(members, towns, ["component"]).select(
         F.col("node").alias("id"),
         F.coalesce("component", "node").alias("network_id"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import fold
 from feedloom.operators.joins import lookup
-from feedloom.operators.summaries import commonest, count_by_key, stack_grains
+from feedloom.operators.summaries import commonest, count_by_key, mode_by_key, stack_grains
 from feedloom.scratch import materialize
 from feedloom.sources.tables import read_table
 
@@ -51,8 +51,7 @@ def fill_missing_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["cod_localidad", *TOWN_COLUMNS]
     venues = read_table(spark, data_dir, "stored_venues").select("id", *columns)
     names = ["provincia", "localidad"]
-    codes = count_by_key(venues, [*names, "cod_localidad"], "n").groupBy(*names)
-    codes = codes.agg(commonest(F.col("cod_localidad"), F.col("n"))["value"].alias("voted_code"))
+    codes = mode_by_key(venues, names, "cod_localidad", "voted_code")
 
     n_gaps = sum(F.col(name).isNull().cast("int") for name in columns)
     coded = lookup(venues.withColumn("n_gaps", n_gaps), codes, names)
@@ -67,6 +66,9 @@ def province_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     venues = read_table(spark, data_dir, "stored_venues")
     spellings = materialize(count_by_key(venues, ["id_provincia", "provincia"], "n_rows"))
     spelling, standard = F.col("provincia"), F.col("standard_name")
-    standards = spellings.groupBy("id_provincia").agg(commonest(spelling, F.col("n_rows"))["value"].alias("standard_name"))
-    relation = F.when(spelling == standard, "standard").when(fold(spelling) == fold(standard), "variant").otherwise("conflict")
+    usual = commonest(spelling, F.col("n_rows"))["value"]
+    standards = spellings.groupBy("id_provincia").agg(usual.alias("standard_name"))
+    relation = (
+        F.when(spelling == standard, "standard").when(fold(spelling) == fold(standard), "variant").otherwise("conflict")
+    )
     return lookup(spellings, standards, ["id_provincia"], "inner").withColumn("relation", relation)

@@ -53,7 +53,8 @@ def frequent_values(spark: SparkSession, data_dir: str, *, share: float = 0.005)
     # The sketch's error is at most 3.5 divided by the number of items that it tracks.
     top = F.call_function("approx_top_k", F.col("value"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(3.5 / error)))
     sketched = cells.groupBy("source", "column_name").agg(top.alias("top"), F.count("*").alias("n_values"))
-    items = sketched.select("source", "column_name", F.inline("top").alias("frequent_value", "approx_count"), "n_values")
+    item = F.inline("top").alias("frequent_value", "approx_count")
+    items = sketched.select("source", "column_name", item, "n_values")
     return items.where(F.col("approx_count") >= F.col("n_values") * (share - error))
 
 

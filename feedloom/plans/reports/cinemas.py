@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Mapping
-from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.numbers import integer_value
+from feedloom.operators.constraints import Constraints, Integer
 from feedloom.operators.joins import lookup
 from feedloom.operators.summaries import (
     added_up,
@@ -22,11 +21,11 @@ from feedloom.operators.summaries import (
     value_counts_by_key,
 )
 from feedloom.plans.feeds import read_cinemas, read_common_rows, with_capacity
-from feedloom.register import CINEMA_SOURCE, CINEMA_TABLE, INCAA_YES
+from feedloom.register import CAPACITY_COLUMNS, CINEMA_SOURCE, CINEMA_TABLE, INCAA_YES
 from feedloom.sources.warehouse import Warehouse
 
 # The usual spellings of the film-institute flag, by the column that counts each.
-FLAG_COLUMNS = MappingProxyType({"n_si": "Si", "n_si_upper": "SI", "n_si_lower": "si", "n_no": "No", "n_no_upper": "NO"})
+FLAG_COLUMNS = {"n_si": "Si", "n_si_upper": "SI", "n_si_lower": "si", "n_no": "No", "n_no_upper": "NO"}
 
 CINEMA_MEASURES = ("cant_pantallas", "cant_butacas", "cant_espacios_incaa")
 SEAT_PERCENTAGES = (10, 25, 50, 75, 90, 99)
@@ -49,8 +48,8 @@ def cinema_summary(spark: SparkSession, data_dir: str, *, target: str | None = N
     Screens and seats that cannot be read add nothing; their rows go to ``unreadable_capacity``.
     """
     common = read_common_rows(spark, data_dir, [CINEMA_SOURCE])
-    screens, seats = (F.col(name).isNotNull() & integer_value(F.col(name)).isNull() for name in ("pantallas", "butacas"))
-    unreadable = common.where(screens | seats).select("row_no", "provincia", "pantallas", "butacas")
+    capacity_rules = Constraints(dict.fromkeys(CAPACITY_COLUMNS, Integer()))
+    unreadable = common.where(capacity_rules.refuses(common)).select("row_no", "provincia", *CAPACITY_COLUMNS)
     with Warehouse(spark, target).release() as release:
         release.replace("unreadable_capacity", unreadable)
         return release.replace(CINEMA_TABLE, summarize_cinemas(with_capacity(common)))

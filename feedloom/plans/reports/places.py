@@ -58,7 +58,8 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = materialize(stack_grains(cells, LEVELS, *measures).withColumnRenamed("grain", "level"))
 
     path = F.array_compact(F.array(*codes))
-    parents = areas.where(F.col("level") != "town").select(path.alias("parent"), F.col("cant_registros").alias("n_parent"))
+    enclosing = areas.where(F.col("level") != "town")
+    parents = enclosing.select(path.alias("parent"), F.col("cant_registros").alias("n_parent"))
     children = areas.withColumn("parent", F.when(F.size(path) > 0, F.slice(path, 1, F.size(path) - 1)))
     share = (F.col("cant_registros") / F.col("n_parent")).alias("share_of_parent")
     return lookup(children, parents, ["parent"], stored=True).select(*areas.columns, share)

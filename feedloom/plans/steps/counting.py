@@ -34,7 +34,8 @@ def flag_columns_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def institute_venues_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the film-institute venues of each province, null where no cinema has a flag."""
-    return count_flag_by_key(read_cinemas(spark, data_dir), ["provincia"], "espacio_incaa", INCAA_YES, "cant_espacios_incaa")
+    cinemas = read_cinemas(spark, data_dir)
+    return count_flag_by_key(cinemas, ["provincia"], "espacio_incaa", INCAA_YES, "cant_espacios_incaa")
 
 
 def capacity_beside_venues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def rows_with_newest_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def punctual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the snapshot rows that landed on the day of their download."""
     rows = read_table(spark, data_dir, "venue_snapshots").withColumn("landed_on", F.to_date("landed_at"))
-    return filter_columns_equal(rows, "snapshot_date", "landed_on").select("row_id", "source", "snapshot_date", "landed_at")
+    punctual = filter_columns_equal(rows, "snapshot_date", "landed_on")
+    return punctual.select("row_id", "source", "snapshot_date", "landed_at")
 
 
 def newest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def feed_with_nulls(spark: SparkSession, data_dir: str, *, source: str = "biblio
 
 def feed_in_common_shape(spark: SparkSession, data_dir: str, *, source: str = "cines") -> DataFrame:
     """Show a feed with exactly the common columns and its values untouched."""
-    return conform_source(read_feed(spark, data_dir, source), feed_spec(source).lower_cased(), COMMON_COLUMNS, ["row_no"])
+    spec = feed_spec(source).lower_cased()
+    return conform_source(read_feed(spark, data_dir, source), spec, COMMON_COLUMNS, keep=["row_no"])
 
 
 def stacked_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ CINEMA_SOURCE = "cines"
 INCAA_YES = "Si"
 
 VENUE_COLUMNS = (*CODE_COLUMNS, *_NAMES, "domicilio", "cp", "telefono", "mail", "web")
-CINEMA_COLUMNS = ("pantallas", "butacas", "espacio_incaa")
+CAPACITY_COLUMNS = ("pantallas", "butacas")
+CINEMA_COLUMNS = (*CAPACITY_COLUMNS, "espacio_incaa")
 CONTACT_COLUMNS = ("telefono", "mail", "web")
 
 # Everything that any feed carries, under one name each.
@@ -72,12 +73,12 @@ TEXT_HEADERS = ("cod_area", "cod_tel", "telefono", "cp", "CP")
 
 TEXT_LIMIT = 200
 _REQUIRED = ("categoria", "nombre")
-_INTEGERS = (*CODE_COLUMNS, "pantallas", "butacas")
+_INTEGERS = (*CODE_COLUMNS, *CAPACITY_COLUMNS)
 
 RULES = Constraints(
     {
         name: Integer() if name in _INTEGERS else Varchar(TEXT_LIMIT, required=name in _REQUIRED)
-        for name in (*VENUE_COLUMNS, "pantallas", "butacas")
+        for name in (*VENUE_COLUMNS, *CAPACITY_COLUMNS)
     }
 )
 

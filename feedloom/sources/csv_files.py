@@ -50,13 +50,14 @@ def read_large_csv(
     parallel. A malformed file, or one that lacks a ``required`` header, fails the read and is named.
     """
     files = folder.listing().where(F.col("file_path").rlike(r"(?:^|/)[^/._][^/]*\.csv$"))
-    pieces = _pieces(files, folder.root, chunk_bytes)
-    bodies = _shared_out(pieces).mapInArrow(functools.partial(_read_pieces, folder.root), "file_path string, body binary")
+    pieces = _shared_out(_pieces(files, folder.root, chunk_bytes))
+    bodies = pieces.mapInArrow(functools.partial(_read_pieces, folder.root), "file_path string, body binary")
 
     absent = F.array_except(F.lit(list(required)), F.col("header"))
     problem = F.coalesce("fault", F.when(F.size(absent) > 0, F.concat(F.lit("lacks "), F.array_join(absent, ", "))))
     failure = F.raise_error(F.concat_ws(": ", F.lit("cannot read CSV file"), "file_path", problem))
-    checked = with_column_once(parse_bodies(bodies), "records", F.when(problem.isNull(), F.col("records")).otherwise(failure))
+    records_or_failure = F.when(problem.isNull(), F.col("records")).otherwise(failure)
+    checked = with_column_once(parse_bodies(bodies), "records", records_or_failure)
 
     names = [*required, *optional]
     records = bind_columns(checked, F.lit(names)).select(F.explode("records").alias("record"))

@@ -60,6 +60,12 @@ class Warehouse:
         with self.release() as release:
             return release.replace(name, rows, partition_by)
 
+    def unused_folders(self) -> list[str]:
+        """List the loads of replaced tables and stopped runs. They may be deleted while no job is running."""
+        in_use = {load["folder"] for table in self.current().tables.values() for load in table["loads"]}
+        folders = (f"{name}/{entry}" for name in self._storage.names() for entry in self._storage.names(name))
+        return [f"{self.root}/{folder}" for folder in folders if "/load=" in folder and folder not in in_use]
+
 
 class Release:
     """One state of all tables. ``marks`` holds progress notes that are published together with them.

@@ -50,7 +50,8 @@ def replay(warehouse: Warehouse, data_dir: str, table: str, batches: int, in_ord
             copies.create_text("complete", attempt)
         path = f"{copies.root}/{copies.read_text('complete')}"
         n_files = len(_data_files(Storage(spark, path)))
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", math.ceil(n_files / batches))
+    return reader.parquet(path)
 
 
 def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -83,4 +84,5 @@ def _write_in_order(rows: DataFrame, order: Sequence[str], batches: int, path: s
 
 def _data_files(folder: Storage) -> list[str]:
     """List the files that Spark wrote by the number of their partition."""
-    return sorted((name for name in folder.names() if name.startswith("part-")), key=lambda name: int(name.split("-")[1]))
+    names = [name for name in folder.names() if name.startswith("part-")]
+    return sorted(names, key=lambda name: int(name.split("-")[1]))

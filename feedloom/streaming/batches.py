@@ -40,7 +40,11 @@ def drain(writer: DataStreamWriter) -> None:
 
 
 def merge_into(
-    release: Release, table: str, rows: DataFrame, partition_by: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    release: Release,
+    table: str,
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Rewrite the partitions that ``rows`` touch with what ``combine`` makes of their old rows and the new."""
     rows = materialize(rows)

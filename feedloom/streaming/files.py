@@ -22,8 +22,9 @@ def keep_loaded_files(files: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
     def load(batch: DataFrame, release: Release) -> None:
         judged = materialize(batch)
-        records = conformed(file_records(judged.where(is_loadable()), "file_path", "source", "snapshot_date"))
-        release.append(LOADED_TABLE, records.select("file_path", "record_no", "source", "snapshot_date", *VENUE_COLUMNS))
+        origin = ("source", "snapshot_date")
+        records = conformed(file_records(judged.where(is_loadable()), "file_path", *origin))
+        release.append(LOADED_TABLE, records.select("file_path", "record_no", *origin, *VENUE_COLUMNS))
         release.append(REJECTED_TABLE, rejected_files(judged))
 
     return each_batch_once(judge_files(dated_files(files)), warehouse, LOADED_TABLE, load)

@@ -32,10 +32,13 @@ def keep_cinema_summary(responses: DataFrame, manifest: DataFrame, warehouse: Wa
     """
     cinema_urls = materialize(manifest.where(F.col("source") == CINEMA_SOURCE).select("url", "source").distinct())
 
+    def newest(figures: DataFrame) -> DataFrame:
+        return last_row_per_key(figures, ["url"], RESPONSE_ORDER)
+
     def update(batch: DataFrame, release: Release) -> None:
         downloads = lookup(batch, cinema_urls, ["url"], "inner", stored=True).dropDuplicates(["url", "response_id"])
         figures = _provincial_figures(downloads).withColumn("bucket", hash_bucket(release, FIGURES_TABLE, ["url"]))
-        merge_into(release, FIGURES_TABLE, figures, ["bucket"], lambda rows: last_row_per_key(rows, ["url"], RESPONSE_ORDER))
+        merge_into(release, FIGURES_TABLE, figures, ["bucket"], newest)
         contributed = release.read(FIGURES_TABLE).select(F.inline("provinces"))
         release.replace(CINEMA_TABLE, by_key(contributed, ["provincia"]).agg(*added_up(*CINEMA_MEASURES)))
 
@@ -60,7 +63,8 @@ def keep_fetch_health(responses: DataFrame, warehouse: Warehouse, days: int = 7)
 
     def update(batch: DataFrame, release: Release) -> None:
         unseen = append_unseen(release, COUNTED_TABLE, batch, ["month"])
-        counts = unseen.groupBy("host", F.window("fetched_at", f"{days} days", "1 day")["start"].alias("window_start")).agg(
+        window_start = F.window("fetched_at", f"{days} days", "1 day")["start"]
+        counts = unseen.groupBy("host", window_start.alias("window_start")).agg(
             F.count("*").alias("n_responses"),
             F.count_if(F.col("n_bytes").isNull()).alias("n_failed"),
             sum_or_zero("n_bytes").alias("n_bytes"),

@@ -58,7 +58,8 @@ def keep_current_venues(rows: DataFrame, warehouse: Warehouse) -> DataStreamWrit
         keyless = F.col("cod_localidad").isNull() | F.col("nombre").isNull()
         day = F.col("snapshot_date")
         bucket = hash_bucket(release, CURRENT_TABLE, VENUE_KEY).alias("bucket")
-        states = batch.where(~keyless).select(*VENUE_KEY, *STATE_COLUMNS, day.alias("first_seen"), day.alias("last_seen"), bucket)
+        seen = day.alias("first_seen"), day.alias("last_seen")
+        states = batch.where(~keyless).select(*VENUE_KEY, *STATE_COLUMNS, *seen, bucket)
         merge_into(release, CURRENT_TABLE, states, ["bucket"], latest)
         release.append(KEYLESS_TABLE, batch.where(keyless))
         days = _with_stored(release, NEWEST_TABLE, batch.select(*SNAPSHOT))
@@ -94,11 +95,8 @@ def keep_late_rows(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def append(batch: DataFrame, release: Release) -> None:
         landings = _with_stored(release, FIRST_LANDING_TABLE, batch.drop("row_id"))
-        firsts = release.replace(FIRST_LANDING_TABLE, landings.groupBy(*SNAPSHOT).agg(F.min("landed_at").alias("landed_at")))
-        # A source has one entry per day at most, and the rows themselves are never grouped.
-        calendars = firsts.groupBy("source").agg(F.collect_list(F.struct("snapshot_date", "landed_at")).alias("firsts"))
-        known = F.transform("firsts", lambda first: F.when(first["landed_at"] < F.col("landed_at"), first["snapshot_date"]))
-        judged = lookup(batch, calendars, ["source"], "inner").withColumn("newest_known", F.array_max(known)).drop("firsts")
+        earliest = landings.groupBy(*SNAPSHOT).agg(F.min("landed_at").alias("landed_at"))
+        judged = _with_newest_known(batch, release.replace(FIRST_LANDING_TABLE, earliest))
         behind = judged.withColumn("days_behind", F.datediff("newest_known", "snapshot_date"))
         release.append(LATE_TABLE, behind.where(F.col("days_behind") > 0))
 
@@ -141,5 +139,13 @@ def stream_late_rows(
     return warehouse.read(LATE_TABLE)
 
 
+def _with_newest_known(rows: DataFrame, first_landings: DataFrame) -> DataFrame:
+    """Add the newest snapshot of each row's source that had begun to land before the row did."""
+    # A source's list has at most one entry per day, and the rows themselves are never grouped or sorted.
+    lists = first_landings.groupBy("source").agg(F.collect_list(F.struct("snapshot_date", "landed_at")).alias("firsts"))
+    known = F.filter("firsts", lambda first: first["landed_at"] < F.col("landed_at"))["snapshot_date"]
+    return lookup(rows, lists, ["source"], "inner").withColumn("newest_known", F.array_max(known)).drop("firsts")
+
+
 def _with_stored(release: Release, table: str, rows: DataFrame) -> DataFrame:
     return release.read(table).unionByName(rows) if table in release else rows

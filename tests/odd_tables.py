@@ -23,7 +23,7 @@ FIELDS = {
     "id_provincia": (["5", "05", "4.5", "-0.5", "9", "-2147483648.49", ""], UNREADABLE),
     "id_departamento": (["5003", "9001", "NaN"], ["99999999999"]),
     "categoria": (["Museos", "Museos (Sitio)", "Museos Sitio", "museos", "🎭", "\uff5e"], MISSING),
-    "provincia": (["Neuquén", "Neuque\u0301n", "NEUQUEN", "O'Higgins", "Sur, (Islas)", "P" + " " * 210, None, "NA"], []),
+    "provincia": (["Neuquén", "Neuque\u0301n", "NEUQUEN", "O'Higgins", "Sur, (Islas)", "P".ljust(211), None, "NA"], []),
     "localidad": (["Centro", "centro", "Norte", "None"], ["x" * 200 + "\t"]),
     "nombre": (
         ["Sala Uno", "SALA  UNO!", "Sala Una", "Sala Unos", 'El "Dos", S.A.', "🎭" * 200, "ñ" * 200 + "  ", "na", "***"],
@@ -82,7 +82,8 @@ def _feed(draw, feed):
     positions = draw.sample([*range(-20, 150), 65535, 65536, 2**40, 2**63 - 1, -(2**63)], 170)
     schema = ", ".join(["row_no bigint", *(f"{header.lower()} string" for header in feed.headers.values())])
     rows = [(position, *_record(draw, feed, 0.04)) for position in positions]
-    own_town = (1000, str(5003010 + FEEDS.index(feed)), *[None] * 3, f"Solo {feed.name}", *[None] * (len(feed.headers) - 5))
+    town, province = str(5003010 + FEEDS.index(feed)), f"Solo {feed.name}"
+    own_town = (1000, town, None, None, None, province, *[None] * (len(feed.headers) - 5))
     return table_of(schema, [*rows, own_town])
 
 
@@ -93,7 +94,9 @@ def _venue(draw):
 def _snapshots(draw):
     rows = []
     for source in ["museos", "cines", "teatros/../x=1", ""]:
-        venues = [[*_venue(draw), draw.choice([1, 2, None]), draw.choice([2_000_000_000, None]), "Si"] for _ in range(12)]
+        venues = [
+            [*_venue(draw), draw.choice([1, 2, None]), draw.choice([2_000_000_000, None]), "Si"] for _ in range(12)
+        ]
         for day in sorted(draw.sample(DAYS, 4)):
             for venue in venues:
                 changed = draw.choice([3, 6, 6, 7, 7, 11, 14, *[8] * 5])
@@ -147,7 +150,8 @@ def _landed_files(draw):
 
 
 def _downloads(draw):
-    urls = {feed: [f"{start}/{feed}" for start in ("https://a.example", "x://B.example:1/://c", "://", "")] for feed in range(3)}
+    starts = ("https://a.example", "x://B.example:1/://c", "://", "")
+    urls = {feed: [f"{start}/{feed}" for start in starts] for feed in range(3)}
     entries = [
         (portal, source, draw.choice([*urls[feed % 3] * 2, None, "https://silent.example", "1 + 1"]))
         for portal in [*PORTALS, "", "..", "a/b"]
@@ -156,7 +160,12 @@ def _downloads(draw):
     ]
     times = [dt.datetime(2023, 9, 3), dt.datetime(2024, 4, 6, 23, 59, 59, 999999), dt.datetime(2024, 4, 7, 0, 0, 1, 5)]
     answers = [
-        (url, draw.choice(times), draw.choice([*[200] * 8, 404, None]), draw.choice([*[_body(draw, FEEDS[feed])] * 9, None]))
+        (
+            url,
+            draw.choice(times),
+            draw.choice([200] * 8 + [404, None]),
+            draw.choice([_body(draw, FEEDS[feed])] * 9 + [None]),
+        )
         for feed in urls
         for url in urls[feed] * 7
     ]

@@ -25,7 +25,8 @@ ARROW_TYPES = {
 def table_of(schema, rows):
     fields = [column.split() for column in schema.split(",")]
     rows = list(rows)
-    return pa.table({name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+    columns = {name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)}
+    return pa.table(columns)
 
 
 def frame_of(spark, schema, rows):

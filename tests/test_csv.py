@@ -94,7 +94,8 @@ def test_a_feed_is_read_from_csv_in_the_shape_of_its_table(spark, tmp_path):
     body = ",".join(["row_no", *feed_spec("museos").required]) + "\n7,06.0,s/d,,Museos,,,Uno,,0410,011\n"
     folder = Folder(spark, write_files(tmp_path, [("museos.csv", 0, body.encode())]))
     feed = with_integer_codes(read_feed_csv(folder, "museos"), "museos")
-    assert rows_of(feed.select("row_no", "cod_loc", "idprovincia", "cp", "cod_area", "fuente")) == [(7, 6, None, "0410", "011", None)]
+    chosen = feed.select("row_no", "cod_loc", "idprovincia", "cp", "cod_area", "fuente")
+    assert rows_of(chosen) == [(7, 6, None, "0410", "011", None)]
 
 
 def test_reading_with_inference_keeps_quotes_breaks_and_chosen_zeros(spark, tmp_path):

@@ -26,7 +26,8 @@ def exact(folder, statement):
 def test_distinct_venues_are_estimated_closely(spark, folder, warehouse):
     truth = exact(
         folder,
-        """SELECT provincia, date_trunc('month', snapshot_date)::DATE, count(*), count(DISTINCT (source, cod_localidad, nombre))
+        """SELECT provincia, date_trunc('month', snapshot_date)::DATE,
+                  count(*), count(DISTINCT (source, cod_localidad, nombre))
            FROM venue_snapshots WHERE provincia IS NOT NULL AND cod_localidad IS NOT NULL AND nombre IS NOT NULL
            GROUP BY ROLLUP (1, 2) ORDER BY 1 NULLS FIRST, 2 NULLS FIRST""",
     )
@@ -37,7 +38,8 @@ def test_distinct_venues_are_estimated_closely(spark, folder, warehouse):
 
 def test_seat_quantiles_lie_near_their_ranks(spark, folder):
     seats = collections.defaultdict(list)
-    for province, value in exact(folder, "SELECT provincia, butacas FROM typed_rows WHERE butacas IS NOT NULL ORDER BY 2"):
+    seated = exact(folder, "SELECT provincia, butacas FROM typed_rows WHERE butacas IS NOT NULL ORDER BY butacas")
+    for province, value in seated:
         for group in {province, None}:
             seats[group].append(value)
     quantiles = rows_of(approx_seat_quantiles(spark, folder))
@@ -73,7 +75,8 @@ def test_cross_feed_matches_are_true_and_nearly_complete(spark, folder):
                WHERE length(name) >= 3)
             SELECT cod_localidad, a.source, a.name, b.source, b.name,
                    len(list_intersect(a.grams, b.grams)) / len(list_distinct(a.grams || b.grams)) AS similarity
-            FROM entries AS a JOIN entries AS b USING (cod_localidad) WHERE a.source < b.source AND similarity >= 0.75""",
+            FROM entries AS a JOIN entries AS b USING (cod_localidad)
+            WHERE a.source < b.source AND similarity >= 0.75""",
     )
     found = rows_of(approx_cross_feed_matches(spark, folder))
     assert {pair for pair in truth if pair[2] == pair[4]} <= set(found) <= set(truth)
@@ -81,7 +84,8 @@ def test_cross_feed_matches_are_true_and_nearly_complete(spark, folder):
 
 
 def test_the_audit_sample_is_complete_and_fair(spark, data_dir):
-    strata = {row[:2]: row[2] for row in exact(data_dir, "SELECT categoria, provincia, list(id ORDER BY id) FROM stored_venues GROUP BY ALL")}
+    listed = exact(data_dir, "SELECT categoria, provincia, list(id ORDER BY id) FROM stored_venues GROUP BY ALL")
+    strata = {(category, province): ids for category, province, ids in listed}
     sample = rows_of(audit_sample(spark, data_dir))
     assert collections.Counter(row[1:3] for row in sample) == {key: min(5, len(ids)) for key, ids in strata.items()}
     assert sum(row[5] for row in sample) == pytest.approx(sum(map(len, strata.values())))
@@ -92,4 +96,5 @@ def test_the_audit_sample_is_complete_and_fair(spark, data_dir):
 def test_the_audit_sample_depends_on_the_seed_and_not_on_row_order(spark, odd_dir, tmp_path):
     backwards = write_tables(tmp_path, {"stored_venues": odd_tables()["stored_venues"][::-1]})
     sample = rows_of(audit_sample(spark, odd_dir, size=2))
-    assert rows_of(audit_sample(spark, backwards, size=2)) == sample != rows_of(audit_sample(spark, odd_dir, size=2, seed=2))
+    assert rows_of(audit_sample(spark, backwards, size=2)) == sample
+    assert rows_of(audit_sample(spark, odd_dir, size=2, seed=2)) != sample

@@ -84,7 +84,8 @@ def test_names_that_would_leave_the_root_cannot_land(apply):
 
 def test_only_exact_names_with_real_dates_are_dated(apply):
     undated = ["cines-30-2-2024.csv", "museos-1-1-2024.csv", "cines-1-1-24.csv", "cines-1-1-2024.csv\n", "cines", ""]
-    expected = dict.fromkeys(undated) | dict.fromkeys(["cines-9-4-2024.csv", "cines-09-04-2024.csv"], dt.date(2024, 4, 9))
+    dated = ["cines-9-4-2024.csv", "cines-09-04-2024.csv"]
+    expected = dict.fromkeys(undated) | dict.fromkeys(dated, dt.date(2024, 4, 9))
     assert apply(lambda name: date_in_name(name, F.lit("cines")), expected) == expected
 
 

@@ -45,7 +45,12 @@ def entries(tmp_path):
 
 def test_a_refresh_lands_loads_reports_and_can_be_repeated(spark, frame, warehouse, tmp_path, entries):
     cinema_url = entries[1][3]
-    bad = [(7, "p", "museos", "file:///absent"), (8, "q", "museos", cinema_url), (9, "..", "cines", cinema_url), (10, "p", "x", None)]
+    bad = [
+        (7, "p", "museos", "file:///absent"),
+        (8, "q", "museos", cinema_url),
+        (9, "..", "cines", cinema_url),
+        (10, "p", "x", None),
+    ]
     manifest, landing = frame(MANIFEST_SCHEMA, entries + bad), Folder(spark, str(tmp_path / "landing"))
     landed = {f"p/{source}/Abril-2024/{source}-09-04-2024.csv": text.encode() for source, text in FEED_TEXTS.items()}
     landed["q/museos/Abril-2024/museos-09-04-2024.csv"] = FEED_TEXTS["cines"].encode()
@@ -79,9 +84,14 @@ def test_every_url_gets_a_status_and_none_is_evaluated(frame, tmp_path):
     urls = [f"https://x.example/{name}" for name in ("good", "good", "gone", "slow", "refused")]
     urls += [None, f"file://{__file__}", f"open({str(tmp_path / 'evaluated')!r}, 'w')"]
     manifest = frame(MANIFEST_SCHEMA, [(ordinal, "p", "cines", url) for ordinal, url in enumerate(urls)])
-    statuses = fetch_statuses(manifest, HttpTransport(opener=opener)).select("ordinal", "outcome", "http_status", "n_bytes")
-    expected = [("ok", 200, 3)] * 2 + [("http_error", 404, None), ("timeout", None, None)] + [("unreachable", None, None)] * 4
-    assert [row[1:] for row in rows_of(statuses)] == expected
+    statuses = fetch_statuses(manifest, HttpTransport(opener=opener))
+    assert rows_of(statuses.select("ordinal", "outcome", "http_status", "n_bytes")) == [
+        (0, "ok", 200, 3),
+        (1, "ok", 200, 3),
+        (2, "http_error", 404, None),
+        (3, "timeout", None, None),
+        *((ordinal, "unreachable", None, None) for ordinal in range(4, 8)),
+    ]
     assert read_files(tmp_path) == {}
 
 
@@ -92,8 +102,10 @@ def test_a_later_download_overwrites_only_its_own_day(spark, frame, tmp_path):
     landing = Folder(spark, write_files(tmp_path, earlier))
     manifest = frame(MANIFEST_SCHEMA, [(1, "p", "x", "u"), (2, "p", "x", "silent"), (3, "..", "x", "u")])
     failures = land_all_answers(manifest, ResponseLog(frame(RESPONSE_SCHEMA, log * 2)), landing)
-    assert read_files(tmp_path) == {f"p/x/2024-4/x-{day}-4-2024.csv": body for day, body in [(8, b"old"), (9, b"late"), (10, b"")]}
-    assert rows_of(failures.select("response_id", "outcome")) == [(None, "unfit_name"), (None, "unreachable"), (2, "http_error")]
+    by_day = {8: b"old", 9: b"late", 10: b""}
+    assert read_files(tmp_path) == {f"p/x/2024-4/x-{day}-4-2024.csv": body for day, body in by_day.items()}
+    reported = rows_of(failures.select("response_id", "outcome"))
+    assert reported == [(None, "unfit_name"), (None, "unreachable"), (2, "http_error")]
 
 
 def test_a_real_folder_loads_like_the_table_that_packs_it(spark, odd_dir, tmp_path):

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from feedloom.definitions import definition
+from feedloom.plans.history.trends import indicator_forecast
 from feedloom.plans.learning.categories import apply_rules, suggest_category
 from feedloom.plans.learning.cinema_gaps import impute_seats, predict_flag, predict_incaa_flag, predict_seats
 from feedloom.plans.learning.towns import town_segments
@@ -19,7 +20,8 @@ LATER_FEED = "sector string, categoria string, pantallas int", [("never seen", N
 
 
 def with_feed_columns(result, folder, source=None):
-    rows = run_sql(folder, f"WITH {definition('feed_rows')} SELECT source, row_no, nombre, sector FROM common_rows").to_pandas()
+    statement = f"WITH {definition('feed_rows')} SELECT source, row_no, nombre, sector FROM common_rows"
+    rows = run_sql(folder, statement).to_pandas()
     rows = result.toPandas().merge(rows[rows.source == source] if source else rows).fillna({"sector": ""})
     return rows[rows.role == "train"], rows[rows.role == "test"]
 
@@ -42,14 +44,16 @@ def test_flags_are_predicted_about_as_well_as_by_sector_shares(spark, frame, dat
     error = ((test.probability - test.label) ** 2).mean()
     assert error <= 1.05 * baseline
     assert warehouse.read("incaa_model").first()[:3] == pytest.approx((len(test), error, baseline))
-    assert all(0 <= row.probability <= 1 for row in predict_flag(load_model(warehouse, "incaa_model"), frame(*LATER_FEED)).collect())
+    later = predict_flag(load_model(warehouse, "incaa_model"), frame(*LATER_FEED))
+    assert all(0 <= row.probability <= 1 for row in later.collect())
     assert rows_of(predict_incaa_flag(spark, data_dir)) == rows_of(predicted)
 
 
 def test_categories_are_suggested_better_than_by_the_first_word(spark, frame, data_dir, warehouse):
     train, test = with_feed_columns(suggest_category(spark, data_dir, target=warehouse.root), data_dir)
-    by_first_word = train.groupby(train.source + train.nombre.str.split(" ").str[0]).categoria.agg(lambda c: c.mode()[0])
-    baseline = ((test.source + test.nombre.str.split(" ").str[0]).map(by_first_word) == test.categoria).mean()
+    seen, held_back = (rows.source + rows.nombre.str.split(" ").str[0] for rows in (train, test))
+    by_first_word = train.categoria.groupby(seen).agg(lambda categories: categories.mode()[0])
+    baseline = (held_back.map(by_first_word) == test.categoria).mean()
     accuracy = (test.suggested == test.categoria).mean()
     assert accuracy >= baseline
     assert warehouse.read("category_quality").first()[:] == pytest.approx((len(test), accuracy))
@@ -57,6 +61,15 @@ def test_categories_are_suggested_better_than_by_the_first_word(spark, frame, da
     assert later.first().suggested == train.categoria.mode()[0]
 
 
+def test_forecasts_follow_the_least_squares_line(spark, data_dir):
+    keys = ["source", "categoria", "provincia"]
+    series = run_sql(data_dir, "FROM venue_snapshots").to_pandas().groupby([*keys, "snapshot_date"]).size()
+    for fit in indicator_forecast(spark, data_dir).collect():
+        counts = series[fit[:3]]
+        line = np.polyfit([(day - fit.forecast_date).days for day in counts.index], counts, 1)
+        assert (fit.slope_per_day, fit.forecast) == pytest.approx(tuple(line), abs=1e-8)
+
+
 def test_towns_lie_nearest_to_the_mean_of_their_own_segment(spark, data_dir):
     towns = town_segments(spark, data_dir).toPandas()
     shares = towns.filter(like="share_")
@@ -93,14 +106,16 @@ def test_linkage_finds_changed_venues_and_leaves_new_ones_unlinked(frame):
     stored, incoming, truth = [venue() for _ in range(700)], [], []
     for venue_id, old in enumerate(stored[:600]):
         new = list(old)
-        field, value = draw.choice([(2, old[2].upper()), (2, old[2][:-1]), (2, word()), (3, word()), (4, None), *[(6, None)] * 5])
+        changes = [(2, old[2].upper()), (2, old[2][:-1]), (2, word()), (3, word()), (4, None)]
+        field, value = draw.choice(changes + [(6, None)] * 5)
         new[field] = value
         incoming.append(new)
         truth.append(venue_id)
     incoming += [venue() for _ in range(100)] + [incoming[0]] * 300 + [[None, "Cines", "***", None, None, None, None]]
     truth += [None] * 100 + [0] * 300 + [None]
 
-    columns = "cod_localidad int, categoria string, nombre string, domicilio string, telefono string, mail string, web string"
+    texts = ("categoria", "nombre", "domicilio", "telefono", "mail", "web")
+    columns = ", ".join(["cod_localidad int", *(f"{name} string" for name in texts)])
     links, model = link_venues(
         frame(f"source string, row_no bigint, {columns}", [("museos", n, *row) for n, row in enumerate(incoming)]),
         frame(f"id bigint, {columns}", [(n, *row) for n, row in enumerate(stored)]),
@@ -114,7 +129,14 @@ def test_linkage_finds_changed_venues_and_leaves_new_ones_unlinked(frame):
 
 
 def test_a_street_gets_the_spelling_that_its_town_uses_most(spark, tmp_path):
-    written = [(1, "Av. Güemes 10"), (1, "AVDA GUEMES 12 BIS, PB"), (1, "Sol y Güemes"), (2, "guemes s/n"), (None, "GUEMES 1"), (1, "s/d")]
+    written = [
+        (1, "Av. Güemes 10"),
+        (1, "AVDA GUEMES 12 BIS, PB"),
+        (1, "Sol y Güemes"),
+        (2, "guemes s/n"),
+        (None, "GUEMES 1"),
+        (1, "s/d"),
+    ]
     venues = table_of("id bigint, cod_localidad int, domicilio string", [(n, *row) for n, row in enumerate(written)])
     standardized = standardize_addresses(spark, write_tables(tmp_path, {"stored_venues": venues}))
     assert [row[3:] for row in rows_of(standardized)] == [

@@ -35,7 +35,8 @@ def test_files_are_parsed_once_and_inside_the_jvm(spark, data_dir):
 
 
 def test_finding_the_latest_files_reads_no_bodies(spark, data_dir):
-    assert "ReadSchema: struct<file_path:string,mtime:double>" in plan_of(jobs()["latest_snapshot_files"](spark, data_dir))
+    plan = plan_of(jobs()["latest_snapshot_files"](spark, data_dir))
+    assert "ReadSchema: struct<file_path:string,mtime:double>" in plan
 
 
 def test_the_audit_sample_is_cut_down_before_the_shuffle(spark, data_dir):

@@ -58,7 +58,8 @@ def test_null_keys_form_no_group_and_empty_sums_are_zero(frame):
 def test_a_flag_count_is_zero_for_other_flags_and_null_for_none(frame):
     table = frame("k string, f string", [("a", "Si"), ("a", "SI"), ("b", "No"), ("c", None)])
     assert rows_of(count_flag_by_key(table, ["k"], "f", "Si", "n")) == [("a", 1), ("b", 0), ("c", None)]
-    assert rows_of(pivot_counts(table, ["k"], "f", {"si": "Si", "upper": "SI"}, "rest")) == [("a", 1, 1, 0), ("b", 0, 0, 1)]
+    spread = pivot_counts(table, ["k"], "f", {"si": "Si", "upper": "SI"}, "rest")
+    assert rows_of(spread) == [("a", 1, 1, 0), ("b", 0, 0, 1)]
 
 
 def test_a_row_counts_in_each_grain_whose_keys_it_has(frame):

@@ -11,7 +11,8 @@ from tests.worked_example import FEED_TEXTS
 
 def test_unreadable_screens_and_seats_are_reported(spark, odd_dir, warehouse):
     cinema_summary(spark, odd_dir, target=warehouse.root)
-    expected = f"SELECT DISTINCT row_no FROM ({definition('rule_violations')}) WHERE column_name IN ('pantallas', 'butacas')"
+    violations = definition("rule_violations")
+    expected = f"SELECT DISTINCT row_no FROM ({violations}) WHERE column_name IN ('pantallas', 'butacas')"
     assert_matches_sql(warehouse.read("unreadable_capacity").select("row_no"), odd_dir, expected)
 
 
@@ -48,7 +49,8 @@ def test_the_salvage_report_tells_what_was_allowed_and_dropped(spark, warehouse,
     salvaged = salvage_files(spark, "unused", landing_root=root, target=warehouse.root)
     assert rows_of(salvaged.select("record_no", "nombre")) == [(1, "Ñandú")]
     report = warehouse.read("salvage_report").first()
-    assert (report.latin1, report.separator, report.cut_off, report.respelled_headers) == (True, ";", True, ["categoria"])
+    assert (report.latin1, report.separator, report.cut_off) == (True, ";", True)
+    assert report.respelled_headers == ["categoria"]
     assert (report.n_recovered, report.n_too_long, report.n_dropped, len(report.absent_headers)) == (1, 1, 3, 11)
 
 

@@ -38,7 +38,9 @@ def largest_share(frame):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize(("how", "null_safe"), [("inner", True), ("left", False), ("left_semi", False), ("left_anti", True)])
+@pytest.mark.parametrize(
+    ("how", "null_safe"), [("inner", True), ("left", False), ("left_semi", False), ("left_anti", True)]
+)
 def test_a_salted_join_equals_a_plain_one(frame, skewed, how, null_safe):
     rows = frame("k int, o int, v int", skewed)
     table = frame("k bigint, w int", [(0, 1), (0, 2), (None, 3), (7, 4)])
@@ -77,20 +79,23 @@ def test_running_values_carry_across_ranges(frame, skewed):
         if value == 7:
             lasts[key] = order
     sequences = Sequences.of(frame("k int, o int, v int", skewed), ["k"], ["o"])
-    marked = sequences.with_sum_before("total", F.col("v")).with_last_before("last", F.when(F.col("v") == 7, F.col("o")))
+    seven = F.when(F.col("v") == 7, F.col("o"))
+    marked = sequences.with_sum_before("total", F.col("v")).with_last_before("last", seven)
     assert rows_of(marked.rows) == in_order(expected)
     assert largest_share(sequences.rows) < 0.2
 
 
 def test_numbers_are_allotted_without_gaps(frame):
     sizes = [random.Random(n).randrange(4) for n in range(500)]
-    allotted = allot_numbers(frame("o int, n int", enumerate(sizes)).repartition(5), ["o"], F.col("n"), "first", start=10)
+    table = frame("o int, n int", enumerate(sizes)).repartition(5)
+    allotted = allot_numbers(table, ["o"], F.col("n"), "first", start=10)
     assert [first for _, _, first in rows_of(allotted)] == list(itertools.accumulate(sizes, initial=10))[:-1]
 
 
 def test_positions_with_any_gaps_are_numbered_in_order(frame):
     draw = random.Random(2)
-    rows = sorted({(draw.randrange(3), draw.randrange(-(2**bits), 2**bits)) for bits in (4, 18, 62) for _ in range(300)})
+    spans = [2**4, 2**18, 2**62]
+    rows = sorted({(draw.randrange(3), draw.randrange(-span, span)) for span in spans for _ in range(300)})
     numbered = number_by_position(frame("g int, p bigint", rows).repartition(3), ["g"], "p", "id", start=2**31)
     assert rows_of(numbered) == [(*row, number) for number, row in enumerate(rows, start=2**31)]
 
@@ -119,12 +124,15 @@ def test_components_of_a_chain_a_star_and_scattered_edges(frame, edges_per_task)
 
 def test_edit_distance_pairs_survive_the_division_of_large_blocks(frame):
     draw = random.Random(4)
-    names = {(draw.randrange(2), draw.choice(["", "sala "]) + "".join(draw.choices("abñ", k=draw.randrange(8)))) for _ in range(700)}
+    names = {
+        (draw.randrange(2), draw.choice(["", "sala "]) + "".join(draw.choices("abñ", k=draw.randrange(8))))
+        for _ in range(700)
+    }
     table = frame("town int, name string", names)
     found = edit_distance_pairs(table, ["town"], "name", 2, largest_block=8)
     every_pair = table.join(table.toDF("town", "other"), "town").withColumn("distance", F.levenshtein("name", "other"))
     expected = every_pair.where("name < other AND distance <= 2")
-    assert rows_of(found.select("left.town", "left.name", F.col("right.name").alias("other"), "distance")) == rows_of(expected)
+    assert rows_of(found.selectExpr("left.town", "left.name", "right.name AS other", "distance")) == rows_of(expected)
 
 
 @pytest.mark.parametrize(("largest_block", "least_recall"), [(1000, 1.0), (1, 0.95)])

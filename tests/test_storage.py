@@ -47,6 +47,7 @@ def test_a_reader_of_the_old_table_survives_its_replacement(spark, frame, wareho
     old = warehouse.publish("a", frame("n int", [(1,)]))
     warehouse.publish("a", old.selectExpr("n + 1 AS n"))
     assert (rows_of(old), rows_of(Warehouse(spark, warehouse.root).read("a"))) == ([(1,)], [(2,)])
+    assert rows_of(spark.read.parquet(*warehouse.unused_folders())) == [(1,)]
 
 
 def test_appending_matches_columns_by_name(frame, warehouse):
@@ -78,7 +79,8 @@ def test_the_second_of_two_writers_is_refused(spark, frame, warehouse):
 def test_a_listing_has_hidden_empty_and_deep_files(spark, tmp_path):
     files = [(".top", 1.5, b""), ("p/s/_LISTO", 2.0, b"x"), ("p/s/a/b/año 100%/c.csv.gz", 1714439000.125, b"not gzip")]
     folder = Folder(spark, write_files(tmp_path, files))
-    assert rows_of(folder.with_bodies(folder.listing())) == [(path, mtime, len(body), body) for path, mtime, body in files]
+    expected = [(path, mtime, len(body), body) for path, mtime, body in files]
+    assert rows_of(folder.with_bodies(folder.listing())) == expected
 
 
 def test_writing_replaces_files_and_leaves_no_drafts(spark, frame, tmp_path):
