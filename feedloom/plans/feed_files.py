@@ -13,6 +13,7 @@ from feedloom.operators.conform import SourceSpec
 from feedloom.plans.feeds import ruled_values
 from feedloom.register import COMMON_COLUMNS, FEEDS, RULES, SOURCES
 from feedloom.sources.csv_bodies import bind_columns, parse_bodies
+from feedloom.sources.csv_files import parse_files
 from feedloom.sources.folders import Folder, PackedFolder
 from feedloom.sources.tables import read_table
 
@@ -44,31 +45,28 @@ def dated_files(listing: DataFrame) -> DataFrame:
     return feed_files(listing).where(F.col("snapshot_date").isNotNull())
 
 
-def read_files(files: DataFrame) -> DataFrame:
+def read_bodies(files: DataFrame) -> DataFrame:
     """Parse each ``body`` by its own header into ``records`` of the common columns of its ``source``."""
     return bind_columns(parse_bodies(files), common_headers())
 
 
-def judge_files(files: DataFrame) -> DataFrame:
-    """Read files and decide on each as a whole; one bad record fails the file.
+def judge_bodies(files: DataFrame) -> DataFrame:
+    """Read bodies and decide on each as a whole; one bad record fails the file.
 
     ``verdict`` is ``malformed``, ``missing_columns``, ``invalid_rows`` or ``ok``. The columns ``fault``,
-    ``missing_headers`` and ``n_invalid`` tell more, as far as the check got.
+    ``n_records``, ``missing_headers`` and ``n_invalid`` tell more, as far as the check got.
     """
-    well_formed = F.col("fault").isNull()
-    absent = F.array_except(per_source(lambda feed: sorted(feed.required)), F.col("header"))
-    missing_headers = F.when(well_formed & (F.size(absent) > 0), F.array_join(absent, ","))
-    complete = well_formed & F.col("missing_headers").isNull()
-    n_invalid = F.when(complete, F.size(F.filter("records", is_refused)).cast("bigint"))
-    checked = with_column_once(read_files(files).withColumn("missing_headers", missing_headers), "n_invalid", n_invalid)
-    verdict = (
-        F.when(~well_formed, "malformed")
-        .when(~complete, "missing_columns")
-        .when(F.col("n_invalid") > 0, "invalid_rows")
-        .otherwise("ok")
-    )
-    n_records = F.when(well_formed, F.size("records").cast("bigint"))
-    return checked.withColumns({"verdict": verdict, "n_records": n_records}).drop("header")
+    return _with_verdict(_check_bodies(files))
+
+
+def judge_files(landing: Landing, files: DataFrame) -> DataFrame:
+    """Do as :func:`judge_bodies` for listed files of any size. A large one comes in pieces that share its verdict."""
+    return _with_verdict(parse_files(landing, files, _check_bodies, counts=["n_records", "n_invalid"]))
+
+
+def one_row_per_file(parsed: DataFrame) -> DataFrame:
+    """Keep only the first piece of each file, for reports on whole files."""
+    return parsed.where("is_first") if "is_first" in parsed.columns else parsed
 
 
 def is_loadable() -> Column:
@@ -82,9 +80,9 @@ def rejection_reason() -> Column:
     return F.concat_ws(": ", "verdict", detail).alias("reason")
 
 
-def rejected_files(judged: DataFrame) -> DataFrame:
-    """List the judged files that may not load, with the reason."""
-    return judged.where(~is_loadable()).select("file_path", *FEED, rejection_reason())
+def rejected_files(judged: DataFrame, columns: Sequence[str] = ("file_path", *FEED)) -> DataFrame:
+    """List the judged files that may not load, with the ``reason``."""
+    return one_row_per_file(judged).where(~is_loadable()).select(*columns, rejection_reason())
 
 
 def is_refused(record: Column) -> Column:
@@ -103,9 +101,10 @@ def file_records(files: DataFrame, *keep: str, keep_empty: bool = False) -> Data
     With ``keep_empty``, a file without records gives one row of nulls.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    records = files.select(*keep, explode("records").alias("_position", "_record"))
+    before = F.col("records_before") if "records_before" in files.columns else F.lit(0)
+    records = files.select(*keep, before.alias("_before"), explode("records").alias("_position", "_record"))
     fields = (f"_record[{position}] AS {name}" for position, name in enumerate(COMMON_COLUMNS))
-    return records.selectExpr(*keep, "_position + 1L AS record_no", *fields)
+    return records.selectExpr(*keep, "_before + _position + 1L AS record_no", *fields)
 
 
 def common_headers() -> Column:
@@ -116,3 +115,28 @@ def common_headers() -> Column:
 def per_source(headers: Callable[[SourceSpec], Sequence[str | None]]) -> Column:
     """Choose a constant list of headers by the row's ``source``."""
     return F.coalesce(*(F.when(F.col("source") == feed.name, F.lit(list(headers(feed)))) for feed in FEEDS))
+
+
+def _check_bodies(files: DataFrame) -> DataFrame:
+    absent = F.array_except(per_source(lambda feed: sorted(feed.required)), F.col("header"))
+    findings = {"n_records": F.size("records").cast("bigint"), "missing_headers": F.array_join(absent, ",")}
+    n_invalid = F.size(F.filter("records", is_refused)).cast("bigint")
+    return with_column_once(read_bodies(files).withColumns(findings).drop("header"), "n_invalid", n_invalid)
+
+
+def _with_verdict(checked: DataFrame) -> DataFrame:
+    well_formed, complete = F.col("fault").isNull(), F.col("missing_headers") == ""
+    verdict = (
+        F.when(~well_formed, "malformed")
+        .when(~complete, "missing_columns")
+        .when(F.col("n_invalid") > 0, "invalid_rows")
+        .otherwise("ok")
+    )
+    return checked.withColumns(
+        {
+            "verdict": verdict,
+            "n_records": F.when(well_formed, F.col("n_records")),
+            "missing_headers": F.when(well_formed & ~complete, F.col("missing_headers")),
+            "n_invalid": F.when(well_formed & complete, F.col("n_invalid")),
+        }
+    )

@@ -17,13 +17,15 @@ from feedloom.plans.feed_files import (
     file_records,
     is_loadable,
     judge_files,
+    one_row_per_file,
     open_landing,
-    read_files,
+    read_bodies,
 )
 from feedloom.plans.feeds import with_capacity
 from feedloom.plans.reports.cinemas import CINEMA_MEASURES, cinema_measures
 from feedloom.register import CINEMA_SOURCE, COMMON_COLUMNS
 from feedloom.scratch import materialize, new_folder
+from feedloom.sources.csv_files import parse_files
 from feedloom.sources.folders import Folder
 from feedloom.sources.warehouse import Warehouse
 
@@ -41,12 +43,12 @@ def compact_snapshots(
     """
     landing = open_landing(spark, data_dir, landing_root)
     origin = ("file_path", *FEED, "snapshot_date")
-    parsed = read_files(landing.with_bodies(dated_files(landing.listing())))
-    files = materialize(parsed.select(*origin, "fault", "records"))
+    parsed = parse_files(landing, dated_files(landing.listing()), read_bodies)
+    files = materialize(parsed.select(*origin, "fault", "records", "records_before", "is_first"))
     well_formed = F.col("fault").isNull()
     records = file_records(files.where(well_formed), *origin).withColumn("month", F.trunc("snapshot_date", "month"))
     with Warehouse(spark, target).release() as release:
-        release.replace(MALFORMED_FILES_TABLE, files.where(~well_formed).drop("records"))
+        release.replace(MALFORMED_FILES_TABLE, one_row_per_file(files).where(~well_formed).select(*origin, "fault"))
         raw = release.replace(RAW_TABLE, records, partition_by=["source", "month"])
     return raw.select("file_path", "record_no", *FEED, "snapshot_date", *COMMON_COLUMNS)
 
@@ -76,9 +78,9 @@ def backfill_cinema_summary(
     At each month end a portal contributes its last loadable snapshot so far, however old.
     """
     landing = open_landing(spark, data_dir, landing_root)
-    files = landing.with_bodies(dated_files(landing.listing()).where(F.col("source") == CINEMA_SOURCE))
+    files = judge_files(landing, dated_files(landing.listing()).where(F.col("source") == CINEMA_SOURCE))
     # A file without records keeps one row, because it still replaces the portal's earlier file.
-    records = file_records(judge_files(files).where(is_loadable()), "portal", *FILE_ORDER, keep_empty=True)
+    records = file_records(files.where(is_loadable()), "portal", *FILE_ORDER, keep_empty=True)
     figures = materialize(with_capacity(records).groupBy("portal", *FILE_ORDER, "provincia").agg(*cinema_measures()))
 
     # Portals whose files stand for the same months are added up before the months are spelled out.

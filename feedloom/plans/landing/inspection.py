@@ -7,23 +7,31 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import TYPE_TESTS
 from feedloom.operators.ordered import Sequences
-from feedloom.plans.feed_files import FEED, FILE_ORDER, dated_files, feed_files, judge_files, open_landing
+from feedloom.plans.feed_files import (
+    FEED,
+    FILE_ORDER,
+    dated_files,
+    feed_files,
+    judge_files,
+    one_row_per_file,
+    open_landing,
+)
 from feedloom.register import TEXT_HEADERS
 from feedloom.scratch import materialize
-from feedloom.sources.csv_bodies import parse_bodies
+from feedloom.sources.csv_files import parse_files
 
 
 def file_load_gate(spark: SparkSession, data_dir: str, *, landing_root: str | None = None) -> DataFrame:
     """Decide for every landed file whether it may load. One bad record fails its file and no other."""
     landing = open_landing(spark, data_dir, landing_root)
-    judged = judge_files(landing.with_bodies(feed_files(landing.listing())))
+    judged = one_row_per_file(judge_files(landing, feed_files(landing.listing())))
     return judged.select("file_path", "source", "verdict", "n_records", "missing_headers", "n_invalid")
 
 
 def header_drift(spark: SparkSession, data_dir: str, *, landing_root: str | None = None) -> DataFrame:
     """Report the snapshots that added, lost or reordered columns since the feed's last well-formed one."""
     landing = open_landing(spark, data_dir, landing_root)
-    well_formed = parse_bodies(landing.with_bodies(dated_files(landing.listing()))).where(F.col("fault").isNull())
+    well_formed = one_row_per_file(parse_files(landing, dated_files(landing.listing()))).where(F.col("fault").isNull())
     headers = Sequences.of(materialize(well_formed.select(*FEED, *FILE_ORDER, "header")), FEED, FILE_ORDER)
     pairs = headers.with_last_before("previous", F.struct("file_path", "header")).rows
     now, before = F.col("header"), F.col("previous.header")
@@ -42,24 +50,19 @@ def csv_inferred_types(spark: SparkSession, data_dir: str, *, landing_root: str
     ``read_type`` differs from ``inferred_type`` where phone numbers and postcodes must stay text.
     """
     landing = open_landing(spark, data_dir, landing_root)
-    well_formed = parse_bodies(landing.with_bodies(feed_files(landing.listing()))).where(F.col("fault").isNull())
-    columns = well_formed.select(
-        "file_path", F.size("records").alias("n_records"), F.inline(F.transform("header", _column_of_file))
+    pieces = parse_files(landing, feed_files(landing.listing())).where(F.col("fault").isNull())
+    found = pieces.select("file_path", F.size("records").alias("n_records"), F.inline(F.transform("header", _column)))
+    columns = found.groupBy("file_path", "column_no", "column_name").agg(
+        F.sum(F.size("values")).alias("n_values"),
+        F.sum(F.col("n_records") - F.size("values")).alias("n_missing"),
+        *(F.bool_and(F.forall("values", fits)).alias(kind) for kind, fits in TYPE_TESTS.items()),
     )
-    n_values = F.size("values").cast("bigint")
-    fitting = (F.when(F.forall("values", fits), name) for name, fits in TYPE_TESTS.items())
-    typed = columns.select(
-        "file_path",
-        "column_no",
-        "column_name",
-        n_values.alias("n_values"),
-        (F.col("n_records") - n_values).alias("n_missing"),
-        F.coalesce(F.when(n_values == 0, "empty"), *fitting, F.lit("text")).alias("inferred_type"),
-    )
-    forced = F.col("column_name").isin(*TEXT_HEADERS)
-    return typed.withColumn("read_type", F.when(forced, "text").otherwise(F.col("inferred_type")))
+    fitting = (F.when(F.col(kind), kind) for kind in TYPE_TESTS)
+    inferred = F.coalesce(F.when(F.col("n_values") == 0, "empty"), *fitting, F.lit("text"))
+    read = F.when(F.col("column_name").isin(*TEXT_HEADERS), "text").otherwise(inferred)
+    return columns.withColumns({"inferred_type": inferred, "read_type": read}).drop(*TYPE_TESTS)
 
 
-def _column_of_file(name: Column, position: Column) -> Column:
+def _column(name: Column, position: Column) -> Column:
     values = F.array_compact(F.transform("records", lambda record: F.get(record, position)))
     return F.struct((position + 1).alias("column_no"), name.alias("column_name"), values.alias("values"))

@@ -112,7 +112,7 @@ def feed_freshness(
     landing = open_landing(spark, data_dir, landing_root)
     listing = landing.listing()
     manifest = read_table(spark, data_dir, "feed_manifest").where(F.col("source").isin(*SOURCES))
-    good_files = judge_files(landing.with_bodies(dated_files(listing))).where(is_loadable())
+    good_files = judge_files(landing, dated_files(listing)).where(is_loadable())
     measures = [
         count_by_key(manifest, FEED, "n_entries"),
         count_by_key(feed_files(listing), FEED, "n_files"),

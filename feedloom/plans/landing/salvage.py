@@ -12,7 +12,7 @@ from feedloom.plans.feed_files import (
     file_records,
     is_loadable,
     is_refused,
-    judge_files,
+    judge_bodies,
     open_landing,
     per_source,
     rejection_reason,
@@ -37,7 +37,7 @@ def salvage_files(
     """
     landing = open_landing(spark, data_dir, landing_root)
     files = landing.with_bodies(feed_files(landing.listing())).withColumn("original", F.col("body"))
-    rejected = judge_files(files).where(~is_loadable()).withColumnRenamed("original", "body")
+    rejected = judge_bodies(files).where(~is_loadable()).withColumnRenamed("original", "body")
     reread = materialize(_reread(rejected.select("file_path", "source", rejection_reason(), "body")))
     Warehouse(spark, target).publish(REPORT_TABLE, _report(reread))
     return valid_rows(file_records(reread, "file_path")).select("file_path", "record_no", *VENUE_COLUMNS)

@@ -1,34 +1,22 @@
-"""Reading one feed from CSV files. Columns bind by header name and missing values become null."""
+"""Reading CSV files of any size. Columns bind by header name and missing values become null."""
 
 from __future__ import annotations
 
-import codecs
-import functools
-import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.columns import normalize_null_tokens, with_column_once
 from feedloom.operators.inference import with_inferred_types
-from feedloom.operators.joins import shuffle_partitions
+from feedloom.operators.joins import lookup
+from feedloom.scratch import materialize
 from feedloom.sources.csv_bodies import bind_columns, parse_bodies
-from feedloom.sources.folders import Batches, Folder, open_root
+from feedloom.sources.csv_pieces import cut_into_pieces
+from feedloom.sources.folders import Folder, PackedFolder
 
-CHUNK_BYTES = 4 << 20
-
-# A quote opens a quoted field only at the start of a field.
-_QUOTE = rb'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
-_ENDS_OUTSIDE_QUOTES = re.compile(rb'(?:[^"]++|%b)*+\Z' % _QUOTE)
-_FIRST_RECORD = re.compile(rb'[\r\n]*+(?:[^"\r\n]++|%b)++[\r\n]' % _QUOTE)
-_FIRST_LINE = re.compile(rb"[^\r\n]*+[\r\n]")
-
-_SCANNED_CHUNK = (
-    "file_path string, n_bytes bigint, chunk bigint, header_end bigint, "
-    "start_if_outside bigint, start_if_inside bigint, inside_if_outside boolean, inside_if_inside boolean"
-)
+# A file larger than this is shared between tasks, in pieces of about this size.
+PIECE_BYTES = 4 << 20
 
 
 def read_csv(spark: SparkSession, path: str, keep_as_text: Collection[str] = ()) -> DataFrame:
@@ -41,91 +29,52 @@ def read_csv(spark: SparkSession, path: str, keep_as_text: Collection[str] = ())
     return with_inferred_types(normalize_null_tokens(rows, rows.columns), keep_as_text)
 
 
-def read_large_csv(
-    folder: Folder, required: Sequence[str], optional: Sequence[str] = (), chunk_bytes: int = CHUNK_BYTES
-) -> DataFrame:
+def read_large_csv(folder: Folder, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """Read the named columns, as text, from all ``.csv`` files below a folder, whatever their column order.
 
-    Files of any size are cut at record ends into pieces of about ``chunk_bytes``, which are read in
-    parallel. A malformed file, or one that lacks a ``required`` header, fails the read and is named.
+    Each file is read in parallel. A malformed file, or one that lacks a ``required`` header, fails the read
+    and is named.
     """
     files = folder.listing().where(F.col("file_path").rlike(r"(?:^|/)[^/._][^/]*\.csv$"))
-    pieces = _shared_out(_pieces(files, folder.root, chunk_bytes))
-    bodies = pieces.mapInArrow(functools.partial(_read_pieces, folder.root), "file_path string, body binary")
+    parsed = parse_bodies(cut_into_pieces(files, folder.root, PIECE_BYTES))
 
     absent = F.array_except(F.lit(list(required)), F.col("header"))
     problem = F.coalesce("fault", F.when(F.size(absent) > 0, F.concat(F.lit("lacks "), F.array_join(absent, ", "))))
     failure = F.raise_error(F.concat_ws(": ", F.lit("cannot read CSV file"), "file_path", problem))
-    records_or_failure = F.when(problem.isNull(), F.col("records")).otherwise(failure)
-    checked = with_column_once(parse_bodies(bodies), "records", records_or_failure)
+    checked = with_column_once(parsed, "records", F.when(problem.isNull(), F.col("records")).otherwise(failure))
 
     names = [*required, *optional]
     records = bind_columns(checked, F.lit(names)).select(F.explode("records").alias("record"))
     return records.select(*(F.col("record")[position].alias(name) for position, name in enumerate(names)))
 
 
-def _pieces(files: DataFrame, root: str, chunk_bytes: int) -> DataFrame:
-    """Cut files into byte ranges from ``start`` to ``end`` that hold whole records.
+def parse_files(
+    folder: Folder | PackedFolder,
+    files: DataFrame,
+    parse: Callable[[DataFrame], DataFrame] = parse_bodies,
+    counts: Sequence[str] = (),
+) -> DataFrame:
+    """Apply ``parse``, which is :func:`parse_bodies` or builds on it, to ``files`` from a folder's listing.
 
-    A chunk cannot know whether it begins inside a quoted field, so it works out both cases. The true case
-    then follows from the chunks before it, by a window over one small row per chunk.
+    A small file gives one row, without a shuffle of its bytes. A large one gives a row per piece, with the
+    number of ``records_before`` it and whether it ``is_first``. Every row has the ``fault`` of its whole
+    file, and in the columns ``counts`` the sums over its whole file.
     """
-    n_chunks = F.greatest(F.ceil(F.col("n_bytes") / chunk_bytes), F.lit(1))
-    chunks = files.select("file_path", "n_bytes", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk"))
-    cases = _shared_out(chunks).mapInArrow(functools.partial(_scan_chunks, root, chunk_bytes), _SCANNED_CHUNK)
-
-    # A chunk either ends the same way in both cases, which settles the state, or keeps or flips the state.
-    in_file = Window.partitionBy("file_path").orderBy("chunk")
-    since_settled = Window.partitionBy("file_path", "n_settled").orderBy("chunk")
-    begins_inside = F.lag("ends_inside", default=False).over(in_file)
-    return (
-        cases.withColumn("n_settled", F.count_if(F.col("inside_if_outside") == F.col("inside_if_inside")).over(in_file))
-        .withColumn("ends_inside", F.count_if("inside_if_outside").over(since_settled) % 2 == 1)
-        .withColumn("start", F.when(begins_inside, F.col("start_if_inside")).otherwise(F.col("start_if_outside")))
-        .where(F.col("start") >= 0)
-        .select("file_path", "header_end", "start", F.coalesce(F.lead("start").over(in_file), "n_bytes").alias("end"))
+    as_one_piece = {"records_before": F.lit(0).cast("bigint"), "is_first": F.lit(True)}
+    is_large = F.col("n_bytes") > PIECE_BYTES
+    if isinstance(folder, PackedFolder) or files.where(is_large).isEmpty():
+        return parse(folder.with_bodies(files)).withColumns(as_one_piece)
+
+    pieces = materialize(parse(cut_into_pieces(files.where(is_large), folder.root, PIECE_BYTES)))
+    file = Window.partitionBy("file_path")
+    so_far = file.orderBy("start")
+    of_files = pieces.select("file_path", "start", "fault", *counts, F.size("records").alias("size")).select(
+        "file_path",
+        "start",
+        F.min("fault").over(file).alias("fault"),
+        *(F.sum(name).over(file).alias(name) for name in counts),
+        (F.sum("size").over(so_far) - F.col("size")).alias("records_before"),
+        (F.row_number().over(so_far) == 1).alias("is_first"),
     )
-
-
-def _shared_out(chunks: DataFrame) -> DataFrame:
-    return chunks.repartition(shuffle_partitions(chunks.sparkSession))
-
-
-def _scan_chunks(root: str, chunk_bytes: int, batches: Batches) -> Batches:
-    storage, base = open_root(root)
-    for chunk in (row for batch in batches for row in batch.to_pylist()):
-        with storage.open_input_file(f"{base}/{chunk['file_path']}") as file:
-            marked = file.read_at(len(codecs.BOM_UTF8), 0) == codecs.BOM_UTF8
-            header_end = _end_of(_FIRST_RECORD, file, len(codecs.BOM_UTF8) if marked else 0)
-            offset = header_end + chunk["chunk"] * chunk_bytes
-            start = _end_of(_FIRST_LINE, file, offset) if chunk["chunk"] else header_end
-            lines = file.read_at(_end_of(_FIRST_LINE, file, offset + chunk_bytes) - start, start)
-        as_if_inside = b'"' + lines
-        rest_of_record = _FIRST_RECORD.match(as_if_inside)
-        cases = {
-            "header_end": header_end,
-            "start_if_outside": start,
-            "start_if_inside": start + rest_of_record.end() - 1 if rest_of_record else -1,
-            "inside_if_outside": not _ENDS_OUTSIDE_QUOTES.match(lines),
-            "inside_if_inside": not _ENDS_OUTSIDE_QUOTES.match(as_if_inside),
-        }
-        yield pa.RecordBatch.from_pylist([chunk | cases])
-
-
-def _end_of(pattern: re.Pattern, file: pa.NativeFile, offset: int) -> int:
-    """Find where a match that starts at ``offset`` ends, or else where the file does."""
-    size, length = file.size(), 0
-    while offset + length < size:
-        length = 2 * length or 4096
-        if match := pattern.match(file.read_at(length, offset)):
-            return offset + match.end()
-    return size
-
-
-def _read_pieces(root: str, batches: Batches) -> Batches:
-    """Read each piece with its file's header in front, which makes it a CSV body of its own."""
-    storage, base = open_root(root)
-    for piece in (row for batch in batches for row in batch.to_pylist()):
-        with storage.open_input_file(f"{base}/{piece['file_path']}") as file:
-            body = file.read_at(piece["header_end"], 0) + file.read_at(piece["end"] - piece["start"], piece["start"])
-        yield pa.RecordBatch.from_pylist([{"file_path": piece["file_path"], "body": body}])
+    large = lookup(pieces.drop("fault", *counts), of_files, ["file_path", "start"], "inner").drop("start")
+    return parse(folder.with_bodies(files.where(~is_large))).withColumns(as_one_piece).unionByName(large)

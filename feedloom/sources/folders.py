@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import functools
 import posixpath
-import re
+import shutil
 import uuid
 from collections.abc import Iterator
 
@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.joins import shuffle_partitions
 from feedloom.scratch import materialize, materialize_as_table
-from feedloom.sources.storage import Storage
-
-Batches = Iterator[pa.RecordBatch]
+from feedloom.sources.storage import BLOCK_BYTES, Batches, Storage, connect
 
 _ENTRY = pa.schema({"file_path": pa.string(), "mtime": pa.float64(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
 _ENTRY_SCHEMA = "file_path string, mtime double, n_bytes bigint, is_folder boolean"
@@ -55,7 +53,8 @@ class Folder:
     def write(self, files: DataFrame) -> DataFrame:
         """Store each row's ``body`` under its ``file_path``, now, and return the rows without their bodies.
 
-        A file appears whole or not at all and replaces any file of that path, so retries do no harm.
+        A binary ``body`` is the content itself; a text one is the address of a file to copy. A file appears
+        whole or not at all and replaces any file of that path, so retries do no harm.
         """
         self._storage.create_root()
         return materialize(files.mapInArrow(functools.partial(_write_files, self.root), files.drop("body").schema))
@@ -83,15 +82,8 @@ class PackedFolder:
         return files.repartition(cores, "file_path") if len(self._table.inputFiles()) < cores else files
 
 
-def open_root(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Connect from inside a task to the storage of a fully qualified folder, and give the folder's path there."""
-    if root.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), re.sub("^file:/*", "/", root)
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root))
-
-
 def _descend(root: str, levels: float, batches: Batches) -> Batches:
-    storage, base = open_root(root)
+    storage, base = connect(root)
 
     def below(entry: dict, depth: float) -> Iterator[dict]:
         if not entry["is_folder"] or depth == 0:
@@ -113,7 +105,7 @@ def _descend(root: str, levels: float, batches: Batches) -> Batches:
 
 
 def _read_files(root: str, batches: Batches) -> Batches:
-    storage, base = open_root(root)
+    storage, base = connect(root)
     for batch in batches:
         bodies, size = [], 0
         for done, path in enumerate(batch["file_path"].to_pylist(), start=1):
@@ -126,7 +118,7 @@ def _read_files(root: str, batches: Batches) -> Batches:
 
 
 def _write_files(root: str, batches: Batches) -> Batches:
-    storage, base = open_root(root)
+    storage, base = connect(root)
     for batch in batches:
         for path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
             if {"", ".", ".."} & set(path.split("/")):
@@ -134,7 +126,16 @@ def _write_files(root: str, batches: Batches) -> Batches:
             # Drafts lie at the top, where one left by a stopped task is not taken for a file of some feed.
             draft, target = f"{base}/.{uuid.uuid4().hex}.draft", f"{base}/{path}"
             with storage.open_output_stream(draft, compression=None) as stream:
-                stream.write(body.as_buffer())
+                _pour(body, stream)
             storage.create_dir(posixpath.dirname(target))
             storage.move(draft, target)
         yield batch.drop_columns("body")
+
+
+def _pour(body: pa.Scalar, stream: pa.NativeFile) -> None:
+    if isinstance(content := body.as_py(), bytes):
+        stream.write(content)
+        return
+    storage, path = connect(content)
+    with storage.open_input_file(path) as original:
+        shutil.copyfileobj(original, stream, BLOCK_BYTES)

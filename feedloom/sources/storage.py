@@ -1,11 +1,27 @@
-"""Small file operations on any storage that the Spark session can reach."""
+"""Reaching shared storage: from the application through Spark's own client, and from tasks through PyArrow."""
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+Batches = Iterator[pa.RecordBatch]
+
+# Files are streamed in blocks of this size.
+BLOCK_BYTES = 1 << 20
+
+
+def connect(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Connect from inside a task to the storage of a fully qualified address, and give the path there."""
+    if address.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), re.sub("^file:/*", "/", address)
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
+
 
 class Storage:
     """A folder as Spark's own file system client sees it. Paths are relative to ``root``."""

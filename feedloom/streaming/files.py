@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedloom.plans.feed_files import dated_files, file_records, is_loadable, judge_files, rejected_files
+from feedloom.plans.feed_files import dated_files, file_records, is_loadable, judge_bodies, rejected_files
 from feedloom.plans.feeds import conformed
 from feedloom.register import VENUE_COLUMNS
 from feedloom.scratch import materialize
@@ -27,7 +27,7 @@ def keep_loaded_files(files: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         release.append(LOADED_TABLE, records.select("file_path", "record_no", *origin, *VENUE_COLUMNS))
         release.append(REJECTED_TABLE, rejected_files(judged))
 
-    return each_batch_once(judge_files(dated_files(files)), warehouse, LOADED_TABLE, load)
+    return each_batch_once(judge_bodies(dated_files(files)), warehouse, LOADED_TABLE, load)
 
 
 def stream_load_files(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedloom.operators.joins import lookup
 from feedloom.operators.latest import last_row_per_key
 from feedloom.operators.summaries import added_up, by_key, sum_or_zero
-from feedloom.plans.feed_files import file_records, is_loadable, judge_files
+from feedloom.plans.feed_files import file_records, is_loadable, judge_bodies
 from feedloom.plans.feeds import with_capacity
 from feedloom.plans.reports.cinemas import CINEMA_MEASURES, cinema_measures
 from feedloom.register import CINEMA_SOURCE, CINEMA_TABLE
@@ -96,7 +96,7 @@ def stream_fetch_health(
 def _provincial_figures(downloads: DataFrame) -> DataFrame:
     """Reduce each loadable download, even one without records, to one row with the measures of its ``provinces``."""
     download = ["url", *RESPONSE_ORDER]
-    cinemas = with_capacity(file_records(judge_files(downloads).where(is_loadable()), *download, keep_empty=True))
+    cinemas = with_capacity(file_records(judge_bodies(downloads).where(is_loadable()), *download, keep_empty=True))
     provinces = cinemas.groupBy(*download, "provincia").agg(*cinema_measures())
     return provinces.groupBy(*download).agg(F.collect_list(F.struct("provincia", *CINEMA_MEASURES)).alias("provinces"))
 

@@ -12,7 +12,9 @@ from tests.support import frame_of, write_tables
 def spark(tmp_path_factory):
     """A session whose clock is far from UTC, so that a result that depends on the zone shows."""
     folder = tmp_path_factory.mktemp("spark")
-    java_options = f"-Duser.timezone=America/Santiago -Dderby.stream.error.file={folder}/derby.log"
+    # The tests are too short to repay the optimising compiler.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    java_options = f"{quick_start} -Duser.timezone=America/Santiago -Dderby.stream.error.file={folder}/derby.log"
     session = build_session(
         "local[*]",
         {

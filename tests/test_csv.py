@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedloom.plans.feeds import read_feed_csv, with_integer_codes
 from feedloom.register import feed_spec
+from feedloom.sources import csv_files
 from feedloom.sources.csv_bodies import bind_columns, parse_bodies, parse_bodies_leniently
 from feedloom.sources.csv_files import read_csv, read_large_csv
 from feedloom.sources.folders import Folder
@@ -57,8 +58,9 @@ def test_lenient_reading_keeps_the_places_of_dropped_records(frame):
     assert (row.latin1, row.separator, row.cut_off, row.records) == (True, ";", True, [["ñ;", "1,2"], None, ["x"]])
 
 
-@pytest.mark.parametrize("chunk_bytes", [23, 400, 1 << 20])
-def test_large_files_are_cut_only_between_records(spark, tmp_path, chunk_bytes):
+@pytest.mark.parametrize("piece_bytes", [23, 400, 1 << 20])
+def test_large_files_are_cut_only_between_records(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(csv_files, "PIECE_BYTES", piece_bytes)
     draw = random.Random(2)
     pieces = [",", '"', '"\n"', "\n", "\r\n", "\r", "0410", " ", "\\", "ñ", "\n1,2,3\n" * 9]
     rows = [(str(n), *("".join(draw.choices(pieces, k=draw.randrange(4))) or None for _ in "ab")) for n in range(300)]
@@ -77,17 +79,18 @@ def test_large_files_are_cut_only_between_records(spark, tmp_path, chunk_bytes):
     }
     folder = Folder(spark, write_files(tmp_path, [(path, 0, content) for path, content in files.items()]))
     expected = in_order([*rows, ("300", '5" disc', "x"), ("301", None, None)])
-    assert rows_of(read_large_csv(folder, ["n", "a"], ["b"], chunk_bytes)) == expected
+    assert rows_of(read_large_csv(folder, ["n", "a"], ["b"])) == expected
 
 
 @pytest.mark.parametrize(
     ("body", "problem"),
     [(b"a,b\n1,2\n1,2,\n", "long_record"), (b'a,b\n1,"2\n3,4\n', "bad_quoting"), (b"a\n1\n", "lacks b")],
 )
-def test_a_bad_large_file_fails_even_a_count(spark, tmp_path, body, problem):
+def test_a_bad_large_file_fails_even_a_count(spark, tmp_path, monkeypatch, body, problem):
+    monkeypatch.setattr(csv_files, "PIECE_BYTES", 4)
     folder = Folder(spark, write_files(tmp_path, [("feed.csv", 0, body)]))
     with pytest.raises(PySparkException, match=f"feed.csv: {problem}"):
-        read_large_csv(folder, ["a", "b"], chunk_bytes=4).count()
+        read_large_csv(folder, ["a", "b"]).count()
 
 
 def test_a_feed_is_read_from_csv_in_the_shape_of_its_table(spark, tmp_path):

@@ -8,11 +8,10 @@ import uuid
 
 import pytest
 
-from feedloom.definitions import definition
 from feedloom.errors import LayoutError, LoadRefused
 from feedloom.plans.fetching.downloads import fetch_statuses, land_all_answers
 from feedloom.plans.history.recording import record_snapshot
-from feedloom.plans.loading.refresh import load_latest_snapshots, refresh_from_manifest, reload_from_landing
+from feedloom.plans.loading.refresh import refresh_from_manifest, reload_from_landing
 from feedloom.plans.loading.relational import publish_feeds
 from feedloom.plans.loading.resumable import refresh_in_stages
 from feedloom.plans.loading.venues import replace_venues, upsert_venues
@@ -21,8 +20,7 @@ from feedloom.sources.database import Database
 from feedloom.sources.folders import Folder
 from feedloom.sources.transport import RESPONSE_SCHEMA, HttpTransport, ResponseLog
 from feedloom.sources.warehouse import Warehouse
-from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, read_files, rows_of, tuples_of, write_files
+from tests.support import read_files, rows_of, write_files
 from tests.worked_example import CINEMAS, FEED_TEXTS, INDICATORS, VENUES, feed_tables
 
 RUN_TIME = dt.datetime(2024, 4, 9, 15, 30)
@@ -79,9 +77,10 @@ def test_every_url_gets_a_status_and_none_is_evaluated(frame, tmp_path):
             raise urllib.error.URLError(TimeoutError())
         if url.endswith("refused"):
             raise ConnectionRefusedError
-        return urllib.response.addinfourl(io.BytesIO(b"abc"), {}, url, 200)
+        headers = {"Content-Length": "9" if url.endswith("cut") else "3"}
+        return urllib.response.addinfourl(io.BytesIO(b"abc"), headers, url, 200)
 
-    urls = [f"https://x.example/{name}" for name in ("good", "good", "gone", "slow", "refused")]
+    urls = [f"https://x.example/{name}" for name in ("good", "good", "gone", "slow", "refused", "cut")]
     urls += [None, f"file://{__file__}", f"open({str(tmp_path / 'evaluated')!r}, 'w')"]
     manifest = frame(MANIFEST_SCHEMA, [(ordinal, "p", "cines", url) for ordinal, url in enumerate(urls)])
     statuses = fetch_statuses(manifest, HttpTransport(opener=opener))
@@ -90,7 +89,7 @@ def test_every_url_gets_a_status_and_none_is_evaluated(frame, tmp_path):
         (1, "ok", 200, 3),
         (2, "http_error", 404, None),
         (3, "timeout", None, None),
-        *((ordinal, "unreachable", None, None) for ordinal in range(4, 8)),
+        *((ordinal, "unreachable", None, None) for ordinal in range(4, 9)),
     ]
     assert read_files(tmp_path) == {}
 
@@ -108,12 +107,6 @@ def test_a_later_download_overwrites_only_its_own_day(spark, frame, tmp_path):
     assert reported == [(None, "unfit_name"), (None, "unreachable"), (2, "http_error")]
 
 
-def test_a_real_folder_loads_like_the_table_that_packs_it(spark, odd_dir, tmp_path):
-    files = [file for file in tuples_of(odd_tables()["landed_files"]) if file[0].count("/") > 1]
-    venues = load_latest_snapshots(spark, "unused", landing_root=write_files(tmp_path, files))
-    assert_matches_sql(venues, odd_dir, definition("load_latest_snapshots"))
-
-
 def test_no_older_file_stands_in_for_a_rejected_one(spark, warehouse, tmp_path):
     museums, cinemas = FEED_TEXTS["museos"].encode(), FEED_TEXTS["cines"].encode()
     files = [("p/museos/old.csv", 1, museums), ("p/museos/.new", 2, b""), ("p/cines/a.csv", 1, cinemas)]
