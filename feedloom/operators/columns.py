@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedloom.errors import LayoutError
 from feedloom.functions.dates import timestamp_literal
@@ -69,6 +70,11 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def schema_with(rows: DataFrame, added: Mapping[str, str]) -> StructType:
+    """Give the schema of ``rows`` followed by the ``added`` columns, each with its type."""
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables that have the same columns in any order. Repeated rows stay."""
     return functools.reduce(DataFrame.unionByName, frames)

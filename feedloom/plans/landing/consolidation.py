@@ -65,9 +65,9 @@ def unify_landing_layouts(
     winners = last_row_per_key(files, [*FEED, "snapshot_date"], FILE_ORDER, F.count("*").alias("n_candidates"))
     new_path = snapshot_path(F.col("portal"), F.col("source"), F.col("snapshot_date"), Layout.MONTH_NAME)
     kept = ("old_path", "snapshot_date", "n_candidates")
-    originals = old.with_bodies(winners).withColumnRenamed("file_path", "old_path")
-    copies = new.with_bodies(new.write(originals.select(new_path.alias("file_path"), *kept, "body")))
-    return copies.select(F.col("file_path").alias("new_path"), *kept, F.sha2("body", 256).alias("sha256"))
+    originals = old.for_copying(winners).withColumnRenamed("file_path", "old_path")
+    copies = new.with_digests(new.write(originals.select(new_path.alias("file_path"), *kept, "body")))
+    return copies.select(F.col("file_path").alias("new_path"), *kept, "sha256")
 
 
 def backfill_cinema_summary(

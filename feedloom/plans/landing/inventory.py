@@ -83,12 +83,12 @@ def snapshot_retention(
 def unchanged_snapshots(spark: SparkSession, data_dir: str, *, landing_root: str | None = None) -> DataFrame:
     """Find runs of a feed's snapshots that hold the same bytes, and the storage that they waste."""
     landing = open_landing(spark, data_dir, landing_root)
-    files = landing.with_bodies(dated_files(landing.listing()))
-    digests = materialize(files.select(*FEED, *FILE_ORDER, "n_bytes", F.sha2("body", 256).alias("digest")))
-    opener = F.when(~F.col("digest").eqNullSafe(F.col("digest_before")), F.col("file_path"))
+    files = landing.with_digests(dated_files(landing.listing()))
+    digests = materialize(files.select(*FEED, *FILE_ORDER, "n_bytes", "sha256"))
+    opener = F.when(~F.col("sha256").eqNullSafe(F.col("sha256_before")), F.col("file_path"))
     marked = (
         Sequences.of(digests, FEED, FILE_ORDER)
-        .with_last_before("digest_before", F.col("digest"))
+        .with_last_before("sha256_before", F.col("sha256"))
         .with_last_before("opener_before", opener)
     )
     runs = marked.rows.groupBy(F.coalesce(opener, "opener_before").alias("first_path"), *FEED).agg(

@@ -13,8 +13,8 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from feedloom.operators.columns import schema_with
 from feedloom.operators.joins import shuffle_partitions
 from feedloom.sources.storage import Batches, connect
 
@@ -43,9 +43,9 @@ def cut_into_pieces(files: DataFrame, root: str, piece_bytes: int) -> DataFrame:
     partitions = shuffle_partitions(files.sparkSession)
     n_chunks = F.greatest(F.ceil(F.col("n_bytes") / piece_bytes), F.lit(1))
     chunks = files.withColumn("chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1))).repartition(partitions)
-    findings = chunks.mapInArrow(functools.partial(_scan_chunks, root, piece_bytes), _widened(chunks, _FINDINGS))
+    findings = chunks.mapInArrow(functools.partial(_scan_chunks, root, piece_bytes), schema_with(chunks, _FINDINGS))
     ranges = _record_ranges(findings).select(*files.columns, "start", "end", "header_end").repartition(partitions)
-    pieces = ranges.mapInArrow(functools.partial(_read_pieces, root), _widened(ranges, {"body": "binary"}))
+    pieces = ranges.mapInArrow(functools.partial(_read_pieces, root), schema_with(ranges, {"body": "binary"}))
     return pieces.drop("end", "header_end")
 
 
@@ -67,10 +67,6 @@ def _record_ranges(findings: DataFrame) -> DataFrame:
     )
 
 
-def _widened(rows: DataFrame, added: dict[str, str]) -> StructType:
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
-
-
 def _scan_chunks(root: str, chunk_bytes: int, batches: Batches) -> Batches:
     storage, base = connect(root)
     for batch in batches:

@@ -7,6 +7,7 @@ and Spark's writers cannot name a file. Here a listing is a table, and tasks ope
 from __future__ import annotations
 
 import functools
+import hashlib
 import posixpath
 import shutil
 import uuid
@@ -17,6 +18,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.operators.columns import schema_with
 from feedloom.operators.joins import shuffle_partitions
 from feedloom.scratch import materialize, materialize_as_table
 from feedloom.sources.storage import BLOCK_BYTES, Batches, Storage, connect
@@ -47,8 +49,17 @@ class Folder:
 
     def with_bodies(self, files: DataFrame) -> DataFrame:
         """Add the bytes of each row's ``file_path`` as ``body``. No other file is opened."""
-        schema = files.withColumn("body", F.lit(None).cast("binary")).schema
-        return self._shared_out(files).mapInArrow(functools.partial(_read_files, self.root), schema)
+        read = functools.partial(_read_files, self.root)
+        return self._shared_out(files).mapInArrow(read, schema_with(files, {"body": "binary"}))
+
+    def with_digests(self, files: DataFrame) -> DataFrame:
+        """Add the ``sha256`` of each row's file, which may be of any size."""
+        digest = functools.partial(_digest_files, self.root)
+        return self._shared_out(files).mapInArrow(digest, schema_with(files, {"sha256": "string"}))
+
+    def for_copying(self, files: DataFrame) -> DataFrame:
+        """Add a ``body`` with which :meth:`write` copies each row's file, which may be of any size."""
+        return self._shared_out(files).withColumn("body", F.concat(F.lit(f"{self.root}/"), "file_path"))
 
     def write(self, files: DataFrame) -> DataFrame:
         """Store each row's ``body`` under its ``file_path``, now, and return the rows without their bodies.
@@ -81,6 +92,14 @@ class PackedFolder:
         cores = files.sparkSession.sparkContext.defaultParallelism
         return files.repartition(cores, "file_path") if len(self._table.inputFiles()) < cores else files
 
+    def with_digests(self, files: DataFrame) -> DataFrame:
+        """Add the ``sha256`` of each row's file."""
+        return self.with_bodies(files).withColumn("sha256", F.sha2("body", 256)).drop("body")
+
+    def for_copying(self, files: DataFrame) -> DataFrame:
+        """Add a ``body`` with which :meth:`Folder.write` copies each row's file."""
+        return self.with_bodies(files)
+
 
 def _descend(root: str, levels: float, batches: Batches) -> Batches:
     storage, base = connect(root)
@@ -117,6 +136,16 @@ def _read_files(root: str, batches: Batches) -> Batches:
                 bodies, size = [], 0
 
 
+def _digest_files(root: str, batches: Batches) -> Batches:
+    storage, base = connect(root)
+    for batch in batches:
+        digests = []
+        for path in batch["file_path"].to_pylist():
+            with storage.open_input_file(f"{base}/{path}") as stream:
+                digests.append(hashlib.file_digest(stream, "sha256").hexdigest())
+        yield batch.append_column("sha256", pa.array(digests, pa.string()))
+
+
 def _write_files(root: str, batches: Batches) -> Batches:
     storage, base = connect(root)
     for batch in batches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -20,7 +21,7 @@ def connect(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Connect from inside a task to the storage of a fully qualified address, and give the path there."""
     if address.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), re.sub("^file:/*", "/", address)
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), safe=":/@"))
 
 
 class Storage:
