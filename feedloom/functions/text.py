@@ -57,6 +57,12 @@ def fold(value: Column) -> Column:
     return F.trim(F.regexp_replace(plain, "[^a-z0-9]+", " "))
 
 
+def undo_double_encoding(value: Column) -> Column:
+    """Restore UTF-8 text that was once read as Latin-1, so ``CÃ³rdoba`` gives ``Córdoba``; null for other text."""
+    could_be = value.rlike(r"\A[\x00-\x7F]*+[\x80-\xFF][\x00-\xFF]*+\z")
+    return F.when(could_be, F.try_validate_utf8(F.encode(value, "ISO-8859-1").cast("string")))
+
+
 def ngrams(value: Column, n: int) -> Column:
     """List the substrings of ``n`` characters, repeats included; a shorter text has none."""
     return F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{{n}}}))."), 1)

@@ -84,17 +84,21 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return allot_numbers(rows, order, F.lit(1), name, start)
 
 
-def number_by_position(rows: DataFrame, groups: Sequence[str], position: str, name: str, start: int = 1) -> DataFrame:
+def number_by_position(
+    rows: DataFrame, groups: Sequence[str], position: str, name: str, start: int = 1, tally: DataFrame | None = None
+) -> DataFrame:
     """Number the rows without gaps by ``groups``, then by a whole number that is unique in its group.
 
     This is :func:`number_rows` for large tables. Only the sizes of blocks of neighbouring positions are
-    sorted and stored, and the rows themselves cross one shuffle.
+    sorted and stored, and the rows themselves cross one shuffle. To spare a pass over costly rows, the sizes
+    can come from a ``tally``, whose column ``count`` adds up to 1 at the position of each row and to 0 elsewhere.
     """
-    block = [*groups, "_block"]
-    blocked = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
-    starts = allot_numbers(blocked.groupBy(*block).count(), block, F.col("count"), "_first", start)
-    ranked = blocked.withColumn("_rank", F.row_number().over(Window.partitionBy(*block).orderBy(position)))
-    numbered = join_on(ranked, starts.drop("count"), block, "inner")
+    block, block_of_row = [*groups, "_block"], F.shiftright(position, BLOCK_BITS)
+    tally = rows.withColumn("count", F.lit(1)) if tally is None else tally
+    sizes = tally.withColumn("_block", block_of_row).groupBy(*block).agg(F.sum("count").alias("_size"))
+    starts = allot_numbers(sizes, block, F.col("_size"), "_first", start).drop("_size")
+    rank = F.row_number().over(Window.partitionBy(*block).orderBy(position))
+    numbered = join_on(rows.withColumn("_block", block_of_row).withColumn("_rank", rank), starts, block, "inner")
     return numbered.withColumn(name, F.col("_first") + F.col("_rank") - 1).drop("_block", "_rank", "_first")
 
 

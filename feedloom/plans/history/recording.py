@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.columns import stamp_load_time
-from feedloom.operators.ordered import number_by_position
 from feedloom.operators.summaries import sum_or_zero
-from feedloom.plans.feeds import common_rows, read_feeds, valid_rows
+from feedloom.plans.feeds import common_rows, read_feeds
 from feedloom.plans.history.timeline import SNAPSHOT
-from feedloom.plans.loading.publishing import quarantine
+from feedloom.plans.loading.publishing import admit
 from feedloom.register import DEFAULT_RUN_TIME
 from feedloom.sources.tables import read_table
 from feedloom.sources.warehouse import Warehouse
@@ -27,14 +26,14 @@ def store_snapshots(feeds: Mapping[str, DataFrame], warehouse: Warehouse, run_ti
     Only those snapshots are written, and they replace any earlier ones of that date. Row ids continue
     after those of the snapshots that stay, so storing the same feeds again gives the same rows.
     """
-    common, day = common_rows(feeds), run_time.date()
+    day = run_time.date()
     with warehouse.release() as release:
         history = release.read(HISTORY_TABLE)
         staying = history.where(~(F.col("source").isin(*feeds) & (F.col("snapshot_date") == day)))
         last_id = staying.agg(F.coalesce(F.max("row_id"), F.lit(0))).first()[0]
-        numbered = number_by_position(valid_rows(common), ["feed_no"], "row_no", "row_id", last_id + 1)
-        rows = stamp_load_time(numbered, "landed_at", run_time).withColumn("snapshot_date", F.lit(day))
-        quarantine(release, common)
+        numbered = admit(release, common_rows(feeds), strict=False, first_id=last_id + 1)
+        rows = stamp_load_time(numbered, "landed_at", run_time)
+        rows = rows.withColumns({"row_id": F.col("id"), "snapshot_date": F.lit(day)})
         snapshots = [(source, day) for source in feeds]
         release.replace_partitions(HISTORY_TABLE, rows.select(*history.columns), SNAPSHOT, snapshots)
         return release.read(HISTORY_TABLE)

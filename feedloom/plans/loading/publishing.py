@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedloom.errors import LoadRefused
 from feedloom.operators.columns import stamp_load_time
 from feedloom.operators.ordered import number_by_position
-from feedloom.plans.feeds import invalid_rows
+from feedloom.plans.feeds import LOAD_ORDER, invalid_rows, valid_rows
 from feedloom.plans.reports.cinemas import summarize_cinemas
 from feedloom.plans.reports.counts import count_indicators
 from feedloom.register import CINEMA_TABLE, INDICATOR_TABLE, SCHEMAS, VENUE_TABLE
@@ -23,17 +24,32 @@ def as_declared(table: str, rows: DataFrame, *extra: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in SCHEMAS[table].items()), *extra)
 
 
-def new_venues(valid: DataFrame, run_time: dt.datetime, *extra: str, first_id: int = 1) -> DataFrame:
-    """Make valid feed rows into rows of the venue table, with consecutive ids in load order."""
-    numbered = number_by_position(valid, ["feed_no"], "row_no", "id", first_id)
+def as_venues(numbered: DataFrame, run_time: dt.datetime, *extra: str) -> DataFrame:
+    """Make conformed rows that have an ``id`` into rows of the venue table."""
     return as_declared(VENUE_TABLE, stamp_load_time(numbered, "creado", run_time), *extra)
 
 
-def quarantine(release: Release, common: DataFrame, strict: bool = False) -> None:
+def with_ids(valid: DataFrame, first_id: int = 1, tally: DataFrame | None = None) -> DataFrame:
+    """Give feed rows a consecutive ``id`` in load order."""
+    return number_by_position(valid, ["feed_no"], "row_no", "id", first_id, tally)
+
+
+def quarantine(release: Release, common: DataFrame, strict: bool) -> DataFrame:
     """Replace the quarantine with the invalid ones of the ``common`` rows. With ``strict`` there must be none."""
     quarantined = release.replace(QUARANTINE_TABLE, invalid_rows(common))
     if strict:
         refuse_any(quarantined.select("source", "row_no", "reasons"), "rows are invalid")
+    return quarantined
+
+
+def admit(release: Release, common: DataFrame, strict: bool, first_id: int = 1) -> DataFrame:
+    """:func:`quarantine` the invalid rows, and return the valid ones conformed and :func:`with_ids`.
+
+    The valid rows are counted as all less the quarantined, which reads nothing of the feeds but ``row_no``.
+    """
+    refused = quarantine(release, common, strict).select(*LOAD_ORDER, F.lit(-1).alias("count"))
+    tally = common.select(*LOAD_ORDER, F.lit(1).alias("count")).unionByName(refused)
+    return with_ids(valid_rows(common), first_id, tally)
 
 
 def replace_register(release: Release, venues: DataFrame, cinemas: DataFrame) -> None:

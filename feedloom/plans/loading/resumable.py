@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.columns import union_by_name
 from feedloom.plans.feeds import LOAD_ORDER, common_rows, invalid_rows, read_feeds, valid_rows
-from feedloom.plans.loading.publishing import QUARANTINE_TABLE, new_venues, replace_register
+from feedloom.plans.loading.publishing import QUARANTINE_TABLE, as_venues, replace_register, with_ids
 from feedloom.register import CINEMA_COLUMNS, CINEMA_SOURCE, DEFAULT_RUN_TIME, VENUE_COLUMNS, VENUE_TABLE
 from feedloom.sources.warehouse import Warehouse
 
@@ -39,9 +39,10 @@ def refresh_in_stages(
 
     staged = staging.current()
     valid = union_by_name(staged.read(source) for source in feeds)
+    cinemas = valid.where(F.col("source") == CINEMA_SOURCE)
     with warehouse.release() as release:
         release.replace(QUARANTINE_TABLE, union_by_name(staged.read(f"{source}_invalid") for source in feeds))
-        replace_register(release, new_venues(valid, run_time), valid.where(F.col("source") == CINEMA_SOURCE))
+        replace_register(release, as_venues(with_ids(valid), run_time), cinemas)
 
 
 def id_ranges(venues: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedloom.operators.joins import join_on, lookup
 from feedloom.operators.latest import last_row_per_key
 from feedloom.plans.feeds import LOAD_ORDER, common_rows, read_feeds, valid_rows
-from feedloom.plans.loading.publishing import as_declared, new_venues, quarantine
+from feedloom.plans.loading.publishing import admit, as_declared, as_venues, quarantine, with_ids
 from feedloom.register import DEFAULT_RUN_TIME, SOURCES, VENUE_COLUMNS, VENUE_TABLE
 from feedloom.scratch import materialize
 from feedloom.sources.tables import read_table
@@ -32,23 +32,19 @@ def replace_venues(
     feeds: Mapping[str, DataFrame], warehouse: Warehouse, run_time: dt.datetime, strict: bool = False
 ) -> DataFrame:
     """Replace the venue table with the valid rows of ``feeds`` and return it as stored."""
-    common = common_rows(feeds)
     with warehouse.release() as release:
-        quarantine(release, common, strict)
-        return release.replace(VENUE_TABLE, new_venues(valid_rows(common), run_time))
+        return release.replace(VENUE_TABLE, as_venues(admit(release, common_rows(feeds), strict), run_time))
 
 
 def append_feeds(
     feeds: Mapping[str, DataFrame], warehouse: Warehouse, run_time: dt.datetime, strict: bool = False
 ) -> DataFrame:
     """Append each feed's valid rows in load order, continuing the ids, and return the whole table."""
-    common = common_rows(feeds)
     with warehouse.release() as release:
-        quarantine(release, common, strict)
         first_id = _next_id(release.read(VENUE_TABLE)) if VENUE_TABLE in release else 1
-        venues = new_venues(valid_rows(common), run_time, "feed_no", first_id=first_id)
+        admitted = admit(release, common_rows(feeds), strict, first_id)
         for feed_no in sorted(map(SOURCES.index, feeds)):
-            release.append(VENUE_TABLE, venues.where(F.col("feed_no") == feed_no).drop("feed_no"))
+            release.append(VENUE_TABLE, as_venues(admitted.where(F.col("feed_no") == feed_no), run_time))
         return release.read(VENUE_TABLE)
 
 
@@ -67,7 +63,7 @@ def merge_venues(stored: DataFrame, valid: DataFrame, run_time: dt.datetime) ->
     kept = matched.withColumns({"action": action} | {name: F.coalesce(incoming, own)[name] for name in details})
 
     unknown = join_on(winners, stored.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti", null_safe=True)
-    inserted = new_venues(materialize(unknown), run_time, first_id=_next_id(stored))
+    inserted = as_venues(with_ids(materialize(unknown), _next_id(stored)), run_time)
     return inserted.withColumn("action", F.lit("inserted")).unionByName(kept.drop("incoming"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.text import fold
 from feedloom.operators.joins import lookup
 from feedloom.operators.summaries import commonest, count_by_key, mode_by_key, stack_grains
+from feedloom.plans.reports.places import parent_code
 from feedloom.scratch import materialize
 from feedloom.sources.tables import read_table
 
@@ -61,6 +62,23 @@ def fill_missing_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("id", *columns, (F.col("n_gaps") - n_gaps).alias("n_filled"))
 
 
+def code_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find venues whose town, department and province codes do not nest in each other.
+
+    Where two of the three codes agree, the third is named as the ``suspect``.
+    """
+    town, department, province = F.col("cod_localidad"), F.col("id_departamento"), F.col("id_provincia")
+    # For each code, whether the two others agree.
+    others_agree = {
+        "id_provincia": parent_code(town) == department,
+        "id_departamento": parent_code(parent_code(town)) == province,
+        "cod_localidad": parent_code(department) == province,
+    }
+    suspect = F.coalesce(*(F.when(agree, name) for name, agree in others_agree.items()))
+    contradictory = read_table(spark, data_dir, "stored_venues").where(~F.least(*others_agree.values()))
+    return contradictory.select("id", town, department, province, suspect.alias("suspect"))
+
+
 def province_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class each spelling of a province code's name as its ``standard``, a ``variant`` of it, or a ``conflict``."""
     venues = read_table(spark, data_dir, "stored_venues")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import integer_value
 from feedloom.operators.joins import align_measures, lookup
 from feedloom.operators.summaries import by_key, count_by_key, stack_grains, sum_or_zero
 from feedloom.plans.feeds import read_common_rows, with_capacity
-from feedloom.register import CINEMA_SOURCE, SOURCES
+from feedloom.register import CINEMA_SOURCE, CODE_BASE, SOURCES
 from feedloom.scratch import materialize
 from feedloom.sources.tables import read_table
 
@@ -21,8 +21,10 @@ LEVELS = {
     "town": ("id_provincia", "id_departamento", "cod_localidad"),
 }
 
-# A town's code is that of its department followed by three digits.
-TOWNS_PER_DEPARTMENT = 1000
+
+def parent_code(code: Column) -> Column:
+    """Give the code of a town's department, or of a department's province."""
+    return F.floor(code / CODE_BASE).cast("int")
 
 
 def town_counts(common: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def top_towns(spark: SparkSession, data_dir: str, *, ranks: int = 3) -> DataFram
 
 def towns_without_cinema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find towns with a museum or library but no cinema, and the screens elsewhere in their department."""
-    department = F.floor(F.col("cod_localidad") / TOWNS_PER_DEPARTMENT).cast("int")
+    department = parent_code(F.col("cod_localidad"))
     towns = town_counts(read_common_rows(spark, data_dir)).withColumn("id_departamento", department)
     # A department has room for a thousand town codes, which bounds this window.
     towns = towns.withColumn("department_screens", F.sum("screens").over(Window.partitionBy("id_departamento")))

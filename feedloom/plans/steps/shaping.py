@@ -17,8 +17,8 @@ from feedloom.operators.columns import (
     stamp_load_time,
 )
 from feedloom.operators.conform import conform_source
-from feedloom.operators.ordered import number_by_position
 from feedloom.plans.feeds import common_rows, read_common_rows, read_feed, read_feeds, valid_rows
+from feedloom.plans.loading.publishing import with_ids
 from feedloom.plans.loading.venues import earlier_venues
 from feedloom.register import COMMON_COLUMNS, DEFAULT_RUN_TIME, RULES, VENUE_COLUMNS, feed_spec
 from feedloom.sources.warehouse import Warehouse
@@ -77,8 +77,7 @@ def venue_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def venue_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ``id`` that a refresh gives each accepted row, to trace a venue back to its feed."""
-    valid = valid_rows(read_common_rows(spark, data_dir))
-    return number_by_position(valid, ["feed_no"], "row_no", "id").select("id", "source", "row_no")
+    return with_ids(valid_rows(read_common_rows(spark, data_dir))).select("id", "source", "row_no")
 
 
 def stamped_rows(spark: SparkSession, data_dir: str, *, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:

@@ -71,6 +71,9 @@ COMMON_COLUMNS = (
 # Headers that look numeric but must be read as text to keep their leading zeros.
 TEXT_HEADERS = ("cod_area", "cod_tel", "telefono", "cp", "CP")
 
+# A department's code is that of its province followed by three digits, and likewise a town's code.
+CODE_BASE = 1000
+
 TEXT_LIMIT = 200
 _REQUIRED = ("categoria", "nombre")
 _INTEGERS = (*CODE_COLUMNS, *CAPACITY_COLUMNS)

@@ -32,12 +32,11 @@ class Warehouse:
         self.spark = spark
         self._storage = Storage(spark, root or new_folder(spark, "warehouse"))
         self.root = self._storage.root
-        self._number = sum(name.endswith(".json") for name in self._storage.names("_releases"))
+        self._number = 0
 
     def current(self) -> Release:
         """Return the latest release, in which all tables agree with each other."""
-        while self._storage.exists(_release_file(self._number + 1)):
-            self._number += 1
+        self._find_latest()
         state = json.loads(self._storage.read_text(_release_file(self._number))) if self._number else {}
         return Release(self.spark, self._storage, state.get("tables", {}), state.get("marks", {}))
 
@@ -60,12 +59,26 @@ class Warehouse:
         with self.release() as release:
             return release.replace(name, rows, partition_by)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have scattered into one load of well-sized files."""
+        with self.release() as release:
+            release.replace(name, release.read(name).hint("rebalance"), release.tables[name]["partition_by"])
+
     def unused_folders(self) -> list[str]:
         """List the loads of replaced tables and stopped runs. They may be deleted while no job is running."""
         in_use = {load["folder"] for table in self.current().tables.values() for load in table["loads"]}
         folders = (f"{name}/{entry}" for name in self._storage.names() for entry in self._storage.names(name))
         return [f"{self.root}/{folder}" for folder in folders if "/load=" in folder and folder not in in_use]
 
+    def _find_latest(self) -> None:
+        """Releases are numbered without gaps, so growing and shrinking steps find the last without a listing."""
+        step = 1
+        while step:
+            if self._storage.exists(_release_file(self._number + step)):
+                self._number, step = self._number + step, 2 * step
+            else:
+                step //= 2
+
 
 class Release:
     """One state of all tables. ``marks`` holds progress notes that are published together with them.

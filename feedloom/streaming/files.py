@@ -19,15 +19,7 @@ REJECTED_TABLE = "rejected_arrivals"
 
 def keep_loaded_files(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each arriving snapshot to ``loaded_records``, or with the reason to ``rejected_arrivals``."""
-
-    def load(batch: DataFrame, release: Release) -> None:
-        judged = materialize(batch)
-        origin = ("source", "snapshot_date")
-        records = conformed(file_records(judged.where(is_loadable()), "file_path", *origin))
-        release.append(LOADED_TABLE, records.select("file_path", "record_no", *origin, *VENUE_COLUMNS))
-        release.append(REJECTED_TABLE, rejected_files(judged))
-
-    return each_batch_once(judge_bodies(dated_files(files)), warehouse, LOADED_TABLE, load)
+    return each_batch_once(judge_bodies(dated_files(files)), warehouse, LOADED_TABLE, _load)
 
 
 def stream_load_files(
@@ -42,4 +34,15 @@ def stream_load_files(
     warehouse = Warehouse(spark, target)
     files = watch_folder(spark, landing_root) if landing_root else replay(warehouse, data_dir, "landed_files", batches)
     drain(keep_loaded_files(files, warehouse))
+    if LOADED_TABLE not in warehouse.current():
+        # A folder in which nothing has landed yet gives no batch at all.
+        with warehouse.release() as release:
+            _load(judge_bodies(dated_files(spark.createDataFrame([], files.schema))), release)
     return warehouse.read(LOADED_TABLE)
+
+
+def _load(batch: DataFrame, release: Release) -> None:
+    judged, origin = materialize(batch), ("source", "snapshot_date")
+    records = conformed(file_records(judged.where(is_loadable()), "file_path", *origin))
+    release.append(LOADED_TABLE, records.select("file_path", "record_no", *origin, *VENUE_COLUMNS))
+    release.append(REJECTED_TABLE, rejected_files(judged))

@@ -50,7 +50,7 @@ STORED = {
     "id_departamento": [5003, 5003, 9001, None],
     "categoria": FIELDS["categoria"][0],
     "provincia": ["Neuquén", "Neuquén", "Neuque\u0301n", "NEUQUEN", "O'Higgins", "", "NA", None],
-    "localidad": ["Centro", "Centro", "Centro", "centro", None],
+    "localidad": ["Centro", "Centro", "Centro", "CÃ©ntro", None],
     "nombre": ["Sala Uno", "SALA  UNO!", "Sala Úno", "Sala Una", "Sal Un", "İ", "a", "ab", "***", ""],
     "domicilio": ["Av. Sol 1", "Calle 2", "Luna 3", "Mar 4", None],
     "cp": ["0410", None],

@@ -12,7 +12,7 @@ from feedloom.functions.dates import epoch_to_timestamp, month_end, month_number
 from feedloom.functions.minhash import minhash_keys
 from feedloom.functions.numbers import integer_value
 from feedloom.functions.paths import Layout, can_land, date_in_name, snapshot_path
-from feedloom.functions.text import fold, null_if_missing, report_label, strip_literals
+from feedloom.functions.text import fold, null_if_missing, report_label, strip_literals, undo_double_encoding
 
 
 @pytest.fixture
@@ -60,6 +60,13 @@ def test_stripped_literals_are_not_patterns(apply):
     assert apply(lambda text: strip_literals(text, "./"), ["./cines/a"]) == {"./cines/a": "cines/a"}
 
 
+def test_only_text_that_was_encoded_twice_is_repaired(apply):
+    # The first two texts are garbled on purpose.
+    garbled = {text.encode().decode("latin-1"): text for text in ["Córdoba", "ÑANDÚ 🎭"]}
+    expected = garbled | dict.fromkeys(["Córdoba", "Salta", "SÃO", "CÃ³rdoba 🎭", "", None])
+    assert apply(undo_double_encoding, expected) == expected
+
+
 def test_folding_agrees_with_unicode_decomposition(apply):
     def folded(text):
         letters = "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.category(c).startswith("M"))

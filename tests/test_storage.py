@@ -59,6 +59,15 @@ def test_appending_matches_columns_by_name(frame, warehouse):
     assert rows_of(warehouse.read("t")) == [(1, 2), (1, 2)]
 
 
+def test_compacting_gathers_many_releases_into_one_file(spark, frame, warehouse):
+    for n in range(5):
+        with warehouse.release() as release:
+            release.append("t", frame("n int", [(n,)]))
+    Warehouse(spark, warehouse.root).compact("t")
+    assert rows_of(warehouse.read("t")) == [(n,) for n in range(5)]
+    assert (len(warehouse.read("t").inputFiles()), len(warehouse.unused_folders())) == (1, 5)
+
+
 def test_replacing_partitions_leaves_the_others_files_alone(frame, warehouse):
     schema = "part string, n int"
     before = warehouse.publish("t", frame(schema, [("a/b=*", 1), ("007", 2), ("gone", 3)]), ["part"])

@@ -43,7 +43,7 @@ def test_a_watched_folder_loads_each_new_file_once(spark, warehouse, tmp_path):
         [("p/cines/2024-4/cines-9-4-2024.csv", 1.7e9, body), ("p/cines/notes.txt", 1.7e9, body)],
         [("año 1/cines/cines-1-1-2020.csv", 1e9, body), ("p/museos/museos-9-4-2024.csv", 1.7e9, b'"')],
     ]
-    for wave in waves:
+    for wave in [[], *waves]:
         root = write_files(tmp_path / "landing", wave)
         loaded = stream_load_files(spark, "unused", landing_root=root, target=warehouse.root)
     assert rows_of(loaded.groupBy("file_path").count()) == [(waves[1][0][0], 5), (waves[0][0][0], 5)]
