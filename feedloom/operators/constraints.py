@@ -1,6 +1,6 @@
 """The column types and constraints of a relational table, checked and applied as expressions.
 
-Values come as a mapping from column name to text expression, so the same constraints judge the rows of
+Values come as a mapping from column name to text expression, so the same constraints check the rows of
 a table and the records inside an array.
 """
 

@@ -77,7 +77,7 @@ def with_capacity(common: DataFrame) -> DataFrame:
 
 
 def ruled_values(common: Mapping[str, Column] | None = None) -> dict[str, Column]:
-    """Give the texts that the rules judge, from common values or else from the columns of a common row."""
+    """Give the texts that the rules apply to, from common values or else from the columns of a common row."""
     values = dict(common or {name: F.col(name) for name in COMMON_COLUMNS})
     return values | {"telefono": compose_phone(values["cod_area"], values["telefono"])}
 

@@ -14,6 +14,8 @@ from feedloom.plans.loading.publishing import QUARANTINE_TABLE, as_venues, repla
 from feedloom.register import CINEMA_COLUMNS, CINEMA_SOURCE, DEFAULT_RUN_TIME, VENUE_COLUMNS, VENUE_TABLE
 from feedloom.sources.warehouse import Warehouse
 
+_FINISHED_RUNS = "staged_refreshes"
+
 
 def refresh_in_stages(
     feeds: Mapping[str, DataFrame],
@@ -23,11 +25,12 @@ def refresh_in_stages(
 ) -> None:
     """Validate and stage the feeds one by one, then replace the three tables together.
 
-    ``run_time`` identifies the run: started again with the same time, it finds the feeds that are staged
+    An unfinished run that is started again with the same ``run_time`` finds the feeds that are staged
     already in storage and goes on from there. Readers see the old tables until the very end.
     ``on_staged`` is told of each feed as it is finished.
     """
-    staging = Warehouse(warehouse.spark, f"{warehouse.root}/_runs/{run_time:%Y%m%dT%H%M%S%f}")
+    run_no = warehouse.current().marks.get(_FINISHED_RUNS, 0) + 1
+    staging = Warehouse(warehouse.spark, f"{warehouse.root}/_runs/{run_no}-{run_time:%Y%m%dT%H%M%S%f}")
     for source, rows in feeds.items():
         if source in staging.current():
             continue
@@ -43,6 +46,7 @@ def refresh_in_stages(
     with warehouse.release() as release:
         release.replace(QUARANTINE_TABLE, union_by_name(staged.read(f"{source}_invalid") for source in feeds))
         replace_register(release, as_venues(with_ids(valid), run_time), cinemas)
+        release.marks[_FINISHED_RUNS] = run_no
 
 
 def id_ranges(venues: DataFrame) -> DataFrame:

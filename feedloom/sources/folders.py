@@ -59,7 +59,7 @@ class Folder:
 
     def for_copying(self, files: DataFrame) -> DataFrame:
         """Add a ``body`` with which :meth:`write` copies each row's file, which may be of any size."""
-        return self._shared_out(files).withColumn("body", F.concat(F.lit(f"{self.root}/"), "file_path"))
+        return files.withColumn("body", F.concat(F.lit(f"{self.root}/"), "file_path"))
 
     def write(self, files: DataFrame) -> DataFrame:
         """Store each row's ``body`` under its ``file_path``, now, and return the rows without their bodies.
@@ -68,6 +68,9 @@ class Folder:
         whole or not at all and replaces any file of that path, so retries do no harm.
         """
         self._storage.create_root()
+        if ("body", "string") in files.dtypes:
+            # Rows that only name their bytes look like little work, and Spark would give them all to one task.
+            files = self._shared_out(files)
         return materialize(files.mapInArrow(functools.partial(_write_files, self.root), files.drop("body").schema))
 
     def _shared_out(self, files: DataFrame) -> DataFrame:

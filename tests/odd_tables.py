@@ -73,6 +73,10 @@ def odd_tables():
     return tables
 
 
+def feed_schema(feed):
+    return ", ".join(["row_no bigint", *(f"{header.lower()} string" for header in feed.headers.values())])
+
+
 def _record(draw, feed, share_bad):
     pools = (FIELDS[name] for name in feed.headers)
     return [draw.choice(bad if bad and draw.random() < share_bad else good) for good, bad in pools]
@@ -80,11 +84,10 @@ def _record(draw, feed, share_bad):
 
 def _feed(draw, feed):
     positions = draw.sample([*range(-20, 150), 65535, 65536, 2**40, 2**63 - 1, -(2**63)], 170)
-    schema = ", ".join(["row_no bigint", *(f"{header.lower()} string" for header in feed.headers.values())])
     rows = [(position, *_record(draw, feed, 0.04)) for position in positions]
     town, province = str(5003010 + FEEDS.index(feed)), f"Solo {feed.name}"
     own_town = (1000, town, None, None, None, province, *[None] * (len(feed.headers) - 5))
-    return table_of(schema, [*rows, own_town])
+    return table_of(feed_schema(feed), [*rows, own_town])
 
 
 def _venue(draw):

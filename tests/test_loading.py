@@ -152,6 +152,9 @@ def test_a_stopped_refresh_shows_nothing_and_resumes_from_storage(spark, frame,
     assert staged == ["cines", "bibliotecas"]
     assert_holds_the_example(warehouse)
 
+    refresh_in_stages({"museos": feed_tables(spark)["museos"].where("row_no = 1")}, warehouse, RUN_TIME)
+    assert rows_of(warehouse.read(VENUE_TABLE)) == [(*VENUES[0], RUN_TIME)]
+
 
 def test_publishing_twice_to_a_database_equals_publishing_once(spark, warehouse):
     database = Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")

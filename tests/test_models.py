@@ -14,8 +14,11 @@ from feedloom.plans.learning.towns import town_segments
 from feedloom.plans.learning.training import load_model
 from feedloom.plans.matching.linkage import learned_record_linkage, link_venues
 from feedloom.plans.quality.addresses import standardize_addresses
+from feedloom.register import FEEDS
+from tests.odd_tables import feed_schema
 from tests.support import rows_of, run_sql, table_of, write_tables
 
+SEATS_PER_SCREEN = {"Privado": 100, "Público": 400, None: 250}
 LATER_FEED = "sector string, categoria string, pantallas int", [("never seen", None, 2_000_000_000), (None, "x", 1)]
 
 
@@ -80,6 +83,40 @@ def test_towns_lie_nearest_to_the_mean_of_their_own_segment(spark, data_dir):
     assert (distances.argmin(axis=1) == towns.segment).mean() >= 0.99
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    """Feeds in which the sector decides seats and flag, the name the category, and the code a town's mix."""
+    draw, tables = random.Random(2), {}
+    for place, feed in enumerate(FEEDS):
+        records = [{}, {"nombre": "🎭", "pantallas": "dos", "butacas": "2000000000", "cod_localidad": "s/d"}]
+        for town in range(40):
+            for _ in range((20 if town % 4 in (place, 3) else 1) + draw.randrange(2)):
+                sector, kind, screens = draw.choice(list(SEATS_PER_SCREEN)), draw.choice("AB"), draw.randrange(1, 9)
+                record = {"cod_localidad": town, "nombre": f"Sala {kind} {draw.random()}", "categoria": kind}
+                record |= {"sector": sector, "pantallas": screens, "butacas": screens * SEATS_PER_SCREEN[sector]}
+                records.append(record | {"espacio_incaa": "Si" if sector == "Público" else "No"})
+        rows = [(n, *(str(record.get(name)) for name in feed.headers)) for n, record in enumerate(records)]
+        tables[f"feed_{feed.name}"] = table_of(feed_schema(feed), rows)
+    return write_tables(tmp_path_factory.mktemp("planted"), tables)
+
+
+@pytest.mark.parametrize(
+    ("job", "is_right"),
+    [
+        (impute_seats, "abs(predicted_butacas / butacas - 1) < 0.01"),
+        (predict_incaa_flag, "abs(probability - label) < 0.05"),
+        (suggest_category, "suggested = categoria"),
+    ],
+)
+def test_a_planted_rule_is_found_and_holds_on_the_held_back_rows(spark, planted_dir, job, is_right):
+    assert rows_of(job(spark, planted_dir).where("role = 'test'").selectExpr(is_right).distinct()) == [(True,)]
+
+
+def test_planted_types_of_town_become_the_segments(spark, planted_dir):
+    pairs = rows_of(town_segments(spark, planted_dir).selectExpr("cod_localidad % 4", "segment").distinct())
+    assert sorted(segment for _, segment in pairs) == [0, 1, 2, 3]
+
+
 @pytest.mark.parametrize("job", [impute_seats, predict_incaa_flag, suggest_category, town_segments])
 def test_every_odd_row_gets_an_answer(spark, odd_dir, job):
     answers = [row[-1] for row in job(spark, odd_dir).collect()]
