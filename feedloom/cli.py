@@ -1,4 +1,4 @@
-"""Run a job on the tables in a data folder. Arguments can also come from a file named as ``@FILE``."""
+"""Run a job on the tables in a data folder. Arguments can also come from a file named as @FILE."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.add_argument("data_dir", nargs="?", default=".", help="the folder that holds the input tables")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--master", help="the Spark master, if spark-submit does not set one")
         for parameter in inspect.signature(job).parameters.values():

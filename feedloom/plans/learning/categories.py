@@ -22,6 +22,7 @@ RULE_TABLE = "category_rules"
 QUALITY_TABLE = "category_quality"
 
 LONGEST_OPENING = 3
+_DEPTHS = range(LONGEST_OPENING + 2)
 
 # An opening of several words needs this many examples; with fewer it is mostly one venue's own name.
 LEAST_EXAMPLES = 5
@@ -29,8 +30,8 @@ LEAST_EXAMPLES = 5
 
 def learn_rules(training: DataFrame) -> DataFrame:
     """Find the commonest category, ``suggested``, for each ``opening`` of the names in ``training``."""
-    openings = _openings(training.select("source", "nombre", "categoria"))
-    counts = openings.groupBy("depth", "opening", "categoria").count()
+    examples = _with_openings(training).select("categoria", F.posexplode("openings").alias("depth", "opening"))
+    counts = examples.groupBy("depth", "opening", "categoria").count()
     rules = counts.groupBy("depth", "opening").agg(
         commonest(F.col("categoria"), F.col("count"))["value"].alias("suggested"), F.sum("count").alias("n_examples")
     )
@@ -39,10 +40,12 @@ def learn_rules(training: DataFrame) -> DataFrame:
 
 
 def apply_rules(rules: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the ``suggested`` category to distinct rows with a ``source`` and a ``nombre``."""
-    matched = lookup(_openings(rows), rules.drop("n_examples"), ["depth", "opening"], stored=True)
-    deepest = F.max_by("suggested", F.when(F.col("suggested").isNotNull(), F.col("depth")))
-    return matched.groupBy(*rows.columns).agg(deepest.alias("suggested"))
+    """Add the category ``suggested`` by stored ``rules`` to rows with a ``source`` and a ``nombre``."""
+    matched, deepest_first = _with_openings(rows), _DEPTHS[::-1]
+    for depth in deepest_first:
+        level = rules.where(F.col("depth") == depth).select("opening", F.col("suggested").alias(f"at_{depth}"))
+        matched = lookup(matched.withColumn("opening", F.col("openings")[depth]), level, ["opening"], stored=True)
+    return matched.select(*rows.columns, F.coalesce(*(f"at_{depth}" for depth in deepest_first)).alias("suggested"))
 
 
 def suggest_category(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -61,8 +64,8 @@ def suggest_category(spark: SparkSession, data_dir: str, *, target: str | None =
     return suggestions
 
 
-def _openings(rows: DataFrame) -> DataFrame:
-    """Repeat each row by ``depth``: for nothing, for its feed, and for its feed with ever more of its first words."""
+def _with_openings(rows: DataFrame) -> DataFrame:
+    """List each row's ``openings`` by depth: nothing, its feed, and its feed with ever more of its first words."""
     words = with_column_once(rows, "words", F.array_prepend(F.split(fold(F.col("nombre")), " "), F.col("source")))
-    openings = F.array(*(F.array_join(F.slice("words", 1, depth), " ") for depth in range(LONGEST_OPENING + 2)))
-    return words.select(*rows.columns, F.posexplode(openings).alias("depth", "opening"))
+    openings = F.array(*(F.array_join(F.slice("words", 1, depth), " ") for depth in _DEPTHS))
+    return words.select(*rows.columns, openings.alias("openings"))

@@ -9,7 +9,7 @@ from feedloom.functions.addresses import ADDRESS_PARTS, split_address, standard_
 from feedloom.functions.text import ascii_lower, fold
 from feedloom.operators.columns import union_by_name, with_column_once
 from feedloom.operators.joins import lookup
-from feedloom.operators.summaries import mode_by_key
+from feedloom.operators.summaries import commonest, count_by_key
 from feedloom.scratch import materialize
 from feedloom.sources.tables import read_table
 
@@ -46,8 +46,11 @@ def _parts(venues: DataFrame) -> DataFrame:
 
 
 def _usual_spellings(parts: DataFrame) -> DataFrame:
+    """Find the commonest spelling of just those streets that have several, which keeps the table small."""
     mentions = union_by_name(
         parts.select("cod_localidad", F.col(f"{street}_key").alias("key"), F.col(street).alias("spelling"))
         for street in _STREETS
     )
-    return mode_by_key(mentions, ["cod_localidad", "key"], "spelling", "spelling")
+    streets = count_by_key(mentions, mentions.columns, "n").groupBy("cod_localidad", "key")
+    usual = commonest(F.col("spelling"), F.col("n"))["value"]
+    return streets.agg(F.when(F.count("*") > 1, usual).alias("spelling")).dropna(subset="spelling")

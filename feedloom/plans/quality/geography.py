@@ -55,11 +55,14 @@ def fill_missing_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = mode_by_key(venues, names, "cod_localidad", "voted_code")
 
     n_gaps = sum(F.col(name).isNull().cast("int") for name in columns)
-    coded = lookup(venues.withColumn("n_gaps", n_gaps), codes, names)
+    counted = venues.withColumn("n_gaps", n_gaps)
+    # Most venues have no gaps, and those stay out of the joins.
+    coded = lookup(counted.where("n_gaps > 0"), codes, names)
     coded = coded.withColumn("cod_localidad", F.coalesce("cod_localidad", "voted_code"))
     filled = lookup(coded, town_votes(venues), ["cod_localidad"])
     filled = filled.withColumns({name: F.coalesce(name, f"{name}_vote.value") for name in TOWN_COLUMNS})
-    return filled.select("id", *columns, (F.col("n_gaps") - n_gaps).alias("n_filled"))
+    every_venue = counted.where("n_gaps = 0").unionByName(filled.select(*counted.columns))
+    return every_venue.select("id", *columns, (F.col("n_gaps") - n_gaps).alias("n_filled"))
 
 
 def code_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:

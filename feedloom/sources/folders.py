@@ -18,6 +18,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.errors import FeedloomError
 from feedloom.operators.columns import schema_with
 from feedloom.operators.joins import shuffle_partitions
 from feedloom.scratch import materialize, materialize_as_table
@@ -41,6 +42,8 @@ class Folder:
 
     def listing(self) -> DataFrame:
         """List every file at any depth: ``file_path`` relative to the root, ``mtime`` and ``n_bytes``."""
+        if not self._storage.exists("."):
+            raise FeedloomError(f"there is no folder {self.root}")
         entries = self._spark.sql("SELECT '' AS file_path, true AS is_folder")
         for step, levels in enumerate(_LISTING_STEPS):
             descend = functools.partial(_descend, self.root, levels)

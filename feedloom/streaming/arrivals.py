@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import time
 import uuid
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,16 @@ ARRIVAL_ORDERS = {
 REPLAY_BATCHES = 3
 
 
-def replay(warehouse: Warehouse, data_dir: str, table: str, batches: int, in_order: bool = False) -> DataFrame:
-    """Stream an input table in about ``batches`` batches of whole files.
+def replay(
+    warehouse: Warehouse,
+    data_dir: str,
+    table: str,
+    batches: int,
+    *,
+    columns: Sequence[str] = ("*",),
+    in_order: bool = False,
+) -> DataFrame:
+    """Stream the ``columns`` of an input table in about ``batches`` batches of whole files.
 
     A table of enough files streams as it lies, unless it must come ``in_order`` of arrival. Otherwise it is
     cut into files in that order, once per warehouse, so that a restarted stream goes on with the same ones.
@@ -43,15 +52,16 @@ def replay(warehouse: Warehouse, data_dir: str, table: str, batches: int, in_ord
     rows = read_table(spark, data_dir, table)
     path, n_files = table_path(data_dir, table), len(rows.inputFiles())
     if in_order or n_files < max(batches, 2):
-        copies = Storage(spark, f"{warehouse.root}/arrivals/{table}")
+        copies = Storage(spark, f"{warehouse.root}/arrivals/{table}-{zlib.crc32(','.join(columns).encode()):08x}")
         if not copies.exists("complete"):
+            ranges = rows.repartitionByRange(batches * rows.rdd.getNumPartitions(), *map(F.expr, ARRIVAL_ORDERS[table]))
             attempt = uuid.uuid4().hex
-            _write_in_order(rows, ARRIVAL_ORDERS[table], batches, f"{copies.root}/{attempt}")
+            _write_in_order(ranges.select(*columns), f"{copies.root}/{attempt}")
             copies.create_text("complete", attempt)
         path = f"{copies.root}/{copies.read_text('complete')}"
         n_files = len(_data_files(Storage(spark, path)))
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", math.ceil(n_files / batches))
-    return reader.parquet(path)
+    return reader.parquet(path).select(*columns)
 
 
 def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -73,11 +83,10 @@ def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000)
     )
 
 
-def _write_in_order(rows: DataFrame, order: Sequence[str], batches: int, path: str) -> None:
-    spark = rows.sparkSession
-    rows.repartitionByRange(batches * rows.rdd.getNumPartitions(), *map(F.expr, order)).write.parquet(path)
+def _write_in_order(ranges: DataFrame, path: str) -> None:
+    ranges.write.parquet(path)
     # A file stream goes by modification time, and tasks finish in any order.
-    folder, now = Storage(spark, path), int(time.time() * 1000)
+    folder, now = Storage(ranges.sparkSession, path), int(time.time() * 1000)
     for age, name in enumerate(reversed(_data_files(folder))):
         folder.set_modified(name, now - 1000 * age)
 

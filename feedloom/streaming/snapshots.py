@@ -23,6 +23,7 @@ DISTINCT_TABLE = "distinct_records"
 LATE_TABLE = "late_rows"
 FIRST_LANDING_TABLE = "first_landings"
 
+LANDING_COLUMNS = ("row_id", *SNAPSHOT, "landed_at")
 STATE_COLUMNS = ("row_id", "categoria", "provincia", "domicilio", *CONTACT_COLUMNS, "pantallas", "butacas")
 
 
@@ -36,6 +37,7 @@ def keep_indicators(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     labelled = counts.withColumns({"descripcion": indicator_label(), "month": F.trunc("snapshot_date", "month")})
 
     def newest(counts: DataFrame) -> DataFrame:
+        # A running count only grows.
         return counts.groupBy(*keys).agg(F.max("cant_registros").alias("cant_registros"))
 
     def update(changed: DataFrame, release: Release) -> None:
@@ -100,7 +102,7 @@ def keep_late_rows(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         behind = judged.withColumn("days_behind", F.datediff("newest_known", "snapshot_date"))
         release.append(LATE_TABLE, behind.where(F.col("days_behind") > 0))
 
-    return each_batch_once(rows.select("row_id", *SNAPSHOT, "landed_at"), warehouse, LATE_TABLE, append)
+    return each_batch_once(rows.select(*LANDING_COLUMNS), warehouse, LATE_TABLE, append)
 
 
 def stream_indicators(
@@ -108,7 +110,8 @@ def stream_indicators(
 ) -> DataFrame:
     """Replay the snapshots through :func:`keep_indicators` and return the counts of every download day."""
     warehouse = Warehouse(spark, target)
-    drain(keep_indicators(replay(warehouse, data_dir, "venue_snapshots", batches), warehouse))
+    rows = replay(warehouse, data_dir, "venue_snapshots", batches, columns=["snapshot_date", "categoria", "provincia"])
+    drain(keep_indicators(rows, warehouse))
     return warehouse.read(DAILY_INDICATOR_TABLE).drop("month")
 
 
@@ -135,7 +138,8 @@ def stream_late_rows(
 ) -> DataFrame:
     """Replay the snapshots through :func:`keep_late_rows` and return the rows that call for restated summaries."""
     warehouse = Warehouse(spark, target)
-    drain(keep_late_rows(replay(warehouse, data_dir, "venue_snapshots", batches, in_order=True), warehouse))
+    rows = replay(warehouse, data_dir, "venue_snapshots", batches, columns=LANDING_COLUMNS, in_order=True)
+    drain(keep_late_rows(rows, warehouse))
     return warehouse.read(LATE_TABLE)
 
 

@@ -26,6 +26,12 @@ def test_a_refused_load_fails_the_command(spark, odd_dir, warehouse, caplog):
     assert VENUE_TABLE not in warehouse.current()
 
 
+def test_a_mistyped_landing_root_does_not_empty_the_tables(warehouse, tmp_path, caplog):
+    assert main(["load_latest_snapshots", "--landing-root", str(tmp_path / "typo"), "--target", warehouse.root]) == 1
+    assert "there is no folder" in caplog.text
+    assert VENUE_TABLE not in warehouse.current()
+
+
 def test_the_readme_names_every_job():
     readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
     assert [name for name in jobs() if f"`{name}`" not in readme] == []
