@@ -1,7 +1,9 @@
-"""Reading numbers and other typed values from text."""
+"""Numbers: reading them from text, and small arrays of them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ TYPE_TESTS = {"integer": fits_integer, "float": fits_float, "boolean": fits_bool
 SPARK_TYPES = {"integer": "bigint", "float": "double", "boolean": "boolean"}
 
 
+def integer_array(values: Iterable[int]) -> Column:
+    """Make a constant ``array<bigint>`` from one literal, where ``lit`` would make one per element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 def array_median(values: Column) -> Column:
     """Take the middle value of an array, or the mean of the middle two; null for an empty array."""
     ordered, size = F.sort_array(values), F.size(values)

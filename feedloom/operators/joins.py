@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedloom.functions.numbers import integer_array
 from feedloom.scratch import materialize
 
 # A key with fewer rows than this is not worth spreading, whatever its share.
@@ -59,14 +60,14 @@ def salted_join(
     """
     _check_join_type(how)
     partitions = shuffle_partitions(rows.sparkSession)
-    slot = F.pmod(F.xxhash64(*keys), F.lit(max(_FEWEST_SLOTS, _SLOTS_PER_PARTITION * partitions)))
+    n_slots = max(_FEWEST_SLOTS, _SLOTS_PER_PARTITION * partitions)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(n_slots))
     sizes = dict(rows.groupBy(slot).count().collect())
     piece = max(SMALLEST_HOT_KEY, sum(sizes.values()) / (_PIECES_PER_PARTITION * partitions))
-    crowded = {index: math.ceil(size / piece) for index, size in sizes.items() if size > piece}
-    if not crowded:
+    if all(size <= piece for size in sizes.values()):
         return join_on(rows, table.hint("merge"), keys, how, null_safe=null_safe)
 
-    n_salts = F.coalesce(F.try_element_at(integer_map(crowded), slot), F.lit(1))
+    n_salts = integer_array(math.ceil(sizes.get(index, 1) / piece) for index in range(n_slots))[slot]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
     # Equal numbers of different types hash differently, so the keys take the types they have in the rows.
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
@@ -104,12 +105,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def integer_map(values: dict[int, int]) -> Column:
-    """Make a constant ``map<bigint, bigint>``."""
-    entries = ", ".join(f"{key:d}, {value:d}" for key, value in values.items())
-    return F.expr(f"CAST(map({entries}) AS map<bigint, bigint>)")
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()

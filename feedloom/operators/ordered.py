@@ -13,7 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedloom.operators.joins import integer_map, join_on
+from feedloom.functions.numbers import integer_array
+from feedloom.operators.joins import join_on
 from feedloom.scratch import materialize
 
 _RANGE = "_range"
@@ -73,10 +74,10 @@ class Sequences:
 def allot_numbers(rows: DataFrame, order: Sequence[str], size: Column, name: str, start: int = 1) -> DataFrame:
     """Reserve ``size`` consecutive numbers for each row, in ``order``, and add the first of them."""
     ranged = _cut_into_ranges(rows, order)
-    totals = dict(sorted(ranged.groupBy(_RANGE).agg(F.sum(size)).collect()))
-    starts = dict(zip(totals, itertools.accumulate(totals.values(), initial=start)))
+    totals = dict(ranged.groupBy(_RANGE).agg(F.sum(size)).collect())
+    starts = itertools.accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=start)
     within = F.coalesce(F.sum(size).over(_earlier([_RANGE], order)), F.lit(0))
-    return ranged.withColumn(name, integer_map(starts)[F.col(_RANGE)] + within).drop(_RANGE)
+    return ranged.withColumn(name, integer_array(starts)[F.col(_RANGE)] + within).drop(_RANGE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:

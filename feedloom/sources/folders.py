@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import posixpath
 import shutil
 import uuid
@@ -29,6 +30,7 @@ _ENTRY_SCHEMA = "file_path string, mtime double, n_bytes bigint, is_folder boole
 
 # A listing descends this many levels at a time, and shares out the folders it found between the steps.
 _LISTING_STEPS = (1, 2, float("inf"))
+_BATCH_ENTRIES = 10_000
 _BATCH_BYTES = 16 << 20
 
 
@@ -124,9 +126,9 @@ def _descend(root: str, levels: float, batches: Batches) -> Batches:
             if info.is_file or child["is_folder"]:
                 yield from below(child, depth - 1)
 
-    for batch in batches:
-        found = [child for entry in batch.to_pylist() for child in below(entry, levels)]
-        yield pa.RecordBatch.from_pylist(found, _ENTRY)
+    found = (child for batch in batches for entry in batch.to_pylist() for child in below(entry, levels))
+    while entries := list(itertools.islice(found, _BATCH_ENTRIES)):
+        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
 def _read_files(root: str, batches: Batches) -> Batches:
@@ -158,15 +160,23 @@ def _write_files(root: str, batches: Batches) -> Batches:
         for path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
             if {"", ".", ".."} & set(path.split("/")):
                 raise ValueError(f"{path!r} is not a plain path below the root")
-            # Drafts lie at the top, where one left by a stopped task is not taken for a file of some feed.
-            draft, target = f"{base}/.{uuid.uuid4().hex}.draft", f"{base}/{path}"
-            with storage.open_output_stream(draft, compression=None) as stream:
-                _pour(body, stream)
-            storage.create_dir(posixpath.dirname(target))
-            storage.move(draft, target)
+            # Drafts lie at the top, where one left by a killed task is not taken for a file of some feed.
+            _write_whole(storage, body, draft=f"{base}/.{uuid.uuid4().hex}.draft", target=f"{base}/{path}")
         yield batch.drop_columns("body")
 
 
+def _write_whole(storage: pyarrow.fs.FileSystem, body: pa.Scalar, draft: str, target: str) -> None:
+    stream = storage.open_output_stream(draft, compression=None)
+    try:
+        with stream:
+            _pour(body, stream)
+        storage.create_dir(posixpath.dirname(target))
+        storage.move(draft, target)
+    except OSError:
+        storage.delete_file(draft)
+        raise
+
+
 def _pour(body: pa.Scalar, stream: pa.NativeFile) -> None:
     if isinstance(content := body.as_py(), bytes):
         stream.write(content)

@@ -98,6 +98,13 @@ def test_writing_replaces_files_and_leaves_no_drafts(spark, frame, tmp_path):
     assert read_files(tmp_path) == {"p/old.csv": b"old", "p/same.csv": b"\xff\r\n", "q/empty.gz": b""}
 
 
+def test_a_write_that_fails_keeps_the_old_file_and_leaves_no_draft(spark, frame, tmp_path):
+    folder = Folder(spark, write_files(tmp_path, [("p/a.csv", 0, b"old")]))
+    with pytest.raises(PySparkException, match="absent"):
+        folder.write(frame("file_path string, body string", [("p/a.csv", f"{folder.root}/absent")]))
+    assert read_files(tmp_path) == {"p/a.csv": b"old"}
+
+
 def test_nothing_is_written_outside_the_root(spark, frame, tmp_path):
     with pytest.raises(PySparkException, match="not a plain path"):
         Folder(spark, str(tmp_path / "root")).write(frame("file_path string, body binary", [("../escaped", b"x")]))
