@@ -49,6 +49,7 @@ def keep_indicators(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def keep_current_venues(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``current_venues``, each venue's latest state, which a late old row never overwrites.
 
+    A batch rewrites the hash buckets that it touches. That suits snapshots, which list nearly every venue anew.
     Rows without a venue key are set aside in ``rows_without_venue``. Read with :func:`current_venues`.
     """
 
