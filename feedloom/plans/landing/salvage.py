@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import ascii_lower
 from feedloom.plans.feed_files import (
+    Landing,
     common_headers,
     feed_files,
     file_records,
-    is_loadable,
     is_refused,
-    judge_bodies,
+    judge_files,
     open_landing,
     per_source,
-    rejection_reason,
+    rejected_files,
 )
 from feedloom.plans.feeds import valid_rows
 from feedloom.register import VENUE_COLUMNS
@@ -35,14 +35,20 @@ def salvage_files(
     invalid records are dropped, as is everything from a record with bad quoting on. The table
     ``salvage_report`` tells per file what was allowed and what was dropped.
     """
-    landing = open_landing(spark, data_dir, landing_root)
-    files = landing.with_bodies(feed_files(landing.listing())).withColumn("original", F.col("body"))
-    rejected = judge_bodies(files).where(~is_loadable()).withColumnRenamed("original", "body")
-    reread = materialize(_reread(rejected.select("file_path", "source", rejection_reason(), "body")))
+    reread = materialize(_reread(_rejected_bodies(open_landing(spark, data_dir, landing_root))))
     Warehouse(spark, target).publish(REPORT_TABLE, _report(reread))
     return valid_rows(file_records(reread, "file_path")).select("file_path", "record_no", *VENUE_COLUMNS)
 
 
+def _rejected_bodies(landing: Landing) -> DataFrame:
+    files, kept = feed_files(landing.listing()), []
+    if "body" in files.columns:
+        # Carrying a body that came with the listing is cheaper than joining it in again.
+        files, kept = files.withColumn("original", F.col("body")), ["original"]
+    rejected = rejected_files(judge_files(landing, files), ["file_path", "source", *kept])
+    return landing.with_bodies(rejected.withColumnRenamed("original", "body"))
+
+
 def _reread(files: DataFrame) -> DataFrame:
     required = per_source(lambda feed: feed.required)
     written = F.coalesce("header", F.array())

@@ -33,6 +33,9 @@ _USUAL_SEATS_PER_SCREEN = 200
 _FEATURES = ("sector_key", "sector_again", "category_key", "log_screens")
 _HASH_SIZE = 256
 
+# Larger cinemas count as this large, so that a mistyped number of screens cannot bend the fit.
+_MOST_SCREENS = 30
+
 # Sums over tasks differ in their last bits from run to run; rounding keeps the predictions repeatable.
 _DIGITS = 4
 
@@ -106,8 +109,9 @@ def _model_inputs(cinemas: DataFrame) -> DataFrame:
 
 def _with_features(cinemas: DataFrame) -> DataFrame:
     sector = F.coalesce("sector", F.lit(""))
+    screens = F.least(F.greatest("pantallas", F.lit(1)), F.lit(_MOST_SCREENS))
     # The sector matters most, so it is hashed twice: two sectors hardly ever collide both times.
-    values = sector, sector, F.coalesce("categoria", F.lit("")), F.log(F.greatest("pantallas", F.lit(1)))
+    values = sector, sector, F.coalesce("categoria", F.lit("")), F.log(screens)
     return cinemas.withColumns(dict(zip(_FEATURES, values)))
 
 
