@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,7 @@ def replace_register(release: Release, venues: DataFrame, cinemas: DataFrame) ->
 
 
 def refuse_any(problems: DataFrame, what: str) -> None:
-    """Raise :class:`LoadRefused` with an example if there are ``problems``."""
+    """Raise :class:`LoadRefused` if a stored report lists any ``problems``, with its folder and an example."""
     if example := problems.first():
-        raise LoadRefused(f"{problems.count()} {what}, for example {example.asDict(recursive=True)}")
+        folder = posixpath.dirname(problems.inputFiles()[0])
+        raise LoadRefused(f"{problems.count()} {what}, listed in {folder}; one is {example.asDict(recursive=True)}")

@@ -43,6 +43,11 @@ def test_the_audit_sample_is_cut_down_before_the_shuffle(spark, data_dir):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(jobs()["audit_sample"](spark, data_dir)))
 
 
+@pytest.mark.parametrize("name", ["similar_venue_names", "approx_cross_feed_matches"])
+def test_unlike_names_are_ruled_out_inside_the_join(spark, odd_dir, name):
+    assert re.search("Join condition: .*bit_count", plan_of(jobs()[name](spark, odd_dir)))
+
+
 @pytest.mark.parametrize("name", ["venue_ids", "ordered_report", "fetch_outages", "top_towns", "similar_venue_names"])
 def test_nothing_gathers_in_one_task_or_is_joined_to_everything(spark, data_dir, name):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan_of(jobs()[name](spark, data_dir)))
