@@ -43,6 +43,19 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return lookup(members, components, ["piece"], "inner").drop("piece")
 
 
+def unite(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Add the edges in the two rows of ``ends`` to a forest in which each node points at the least of its tree."""
+    root = root.copy()
+    while True:
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return root
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, further := root[root]):
+            root = further
+
+
 def _follow(rows: DataFrame, column: str, step: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` with the pieces that they joined, where they joined any."""
     joined = salted_join(rows, step.select(F.col("node").alias(column), F.col("piece").alias("_joined")), [column])
@@ -55,11 +68,4 @@ def _name_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not parts:
         return
     nodes, ends = np.unique(np.concatenate(parts, axis=1).ravel(), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, further := root[root]):
-            root = further
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "piece": nodes[root]})
+    yield pa.record_batch({"node": nodes, "piece": nodes[unite(np.arange(len(nodes)), ends.reshape(2, -1))]})
