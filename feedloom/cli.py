@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from feedloom.catalog import jobs
 from feedloom.errors import FeedloomError
+from feedloom.scratch import scratch_scope
 from feedloom.session import build_session
 
 # How the text of an option becomes a value, by the annotation of the job's parameter.
@@ -49,15 +50,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     job, output, master = jobs()[options.pop("job")], options.pop("output"), options.pop("master")
-    try:
-        result = job(build_session(master), **options)
-    except FeedloomError as error:
-        logging.error("%s", error)
-        return 1
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    spark = build_session(master)
+    with scratch_scope(spark):
+        try:
+            result = job(spark, **options)
+        except FeedloomError as error:
+            logging.error("%s", error)
+            return 1
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show()
     return 0
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -13,6 +14,9 @@ from pyspark.sql import SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
+# Reads the bytes of a file from one offset up to another.
+ReadRange = Callable[[str, int, int], bytes]
+
 # Files are streamed in blocks of this size.
 BLOCK_BYTES = 1 << 20
 
@@ -24,6 +28,17 @@ def connect(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), safe=":/@"))
 
 
+def range_reader(root: str) -> ReadRange:
+    """Connect from inside a task to the files below ``root``."""
+    storage, base = connect(root)
+
+    def read(path: str, begin: int, end: int) -> bytes:
+        with storage.open_input_file(f"{base}/{path}") as file:
+            return file.read_at(end - begin, begin)
+
+    return read
+
+
 class Storage:
     """A folder as Spark's own file system client sees it. Paths are relative to ``root``."""
 
@@ -41,6 +56,10 @@ class Storage:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def file_size(self, name: str) -> int | None:
+        """Give the size of a file; none for a folder, or if there is nothing of that name."""
+        return self._fs.getFileStatus(self._path(name)).getLen() if self._fs.isFile(self._path(name)) else None
+
     def create_root(self) -> None:
         self._fs.mkdirs(self._path("."))
 
@@ -59,10 +78,29 @@ class Storage:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        return not self.exists(name) and self._fs.rename(draft, self._path(name))
+        try:
+            return self._claim(draft, self._path(name)) and self.read_text(name) == text
+        finally:
+            self._fs.delete(draft, False)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a folder a name that is still free."""
+        self._fs.mkdirs(self._path(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"cannot move {self.root}/{name} to {new_name}")
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._fs.setTimes(self._path(name), epoch_millis, -1)
 
+    def _claim(self, draft, path) -> bool:
+        """HDFS refuses to rename onto a file. A mounted folder would overwrite it, but refuses a second link."""
+        if not self.root.startswith("file:"):
+            return not self._fs.exists(path) and self._fs.rename(draft, path)
+        try:
+            os.link(draft.toUri().getPath(), path.toUri().getPath())
+        except FileExistsError:
+            return False
+        return True
+
     def _path(self, name: str):
         return self._path_class(f"{self.root}/{name}")
