@@ -26,6 +26,10 @@ _FEWEST_SLOTS = 1024
 _PIECES_PER_PARTITION = 4
 _WORD_BYTES = 8
 
+# A Bloom filter has at most this many words of 64 bits, and sets this many bits of one word for each key.
+_FILTER_WORDS = 1 << 21
+_FILTER_BITS = 3
+
 
 def lookup(
     rows: DataFrame,
@@ -75,6 +79,22 @@ def salted_join(
     return join_on(salted, copies.hint("merge"), [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
 
 
+def thinned(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, nearly all ``rows`` whose ``keys`` are not among the ``wanted``, and no others.
+
+    This goes before a join that would otherwise move wide rows only to discard them. The wanted keys are
+    broadcast as a Bloom filter, whose size is bounded however many they are.
+    """
+    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(digest, 6 * _FILTER_BITS), F.lit(_FILTER_WORDS))
+    places = (F.pmod(F.shiftright(digest, 6 * bit), F.lit(64)).cast("int") for bit in range(_FILTER_BITS))
+    one = F.lit(1).cast("bigint")
+    bits = functools.reduce(lambda bits, at: bits.bitwiseOR(F.call_function("shiftleft", one, at)), places, F.lit(0))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, null_safe: bool = False) -> DataFrame:
     """Join on equally named keys, keeping the left side's columns in place.
 

@@ -86,20 +86,26 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
 
 
 def number_by_position(
-    rows: DataFrame, groups: Sequence[str], position: str, name: str, start: int = 1, tally: DataFrame | None = None
+    rows: DataFrame, groups: Sequence[str], position: str, name: str, start: int = 1, without: DataFrame | None = None
 ) -> DataFrame:
     """Number the rows without gaps by ``groups``, then by a whole number that is unique in its group.
 
     This is :func:`number_rows` for large tables. Only the sizes of blocks of neighbouring positions are
-    sorted and stored, and the rows themselves cross one shuffle. To spare a pass over costly rows, the sizes
-    can come from a ``tally``, whose column ``count`` adds up to 1 at the position of each row and to 0 elsewhere.
+    sorted and stored, and the rows themselves cross one shuffle. The rows whose groups and positions stand in
+    ``without`` are left out in that same shuffle, where each meets a marker that cancels it.
     """
-    block, block_of_row = [*groups, "_block"], F.shiftright(position, BLOCK_BITS)
-    tally = rows.withColumn("count", F.lit(1)) if tally is None else tally
-    sizes = tally.withColumn("_block", block_of_row).groupBy(*block).agg(F.sum("count").alias("_size"))
+    block, count = [*groups, "_block"], F.col("_count")
+    rows = rows.withColumn("_count", F.lit(1))
+    if without is not None:
+        rows = rows.unionByName(without.select(*groups, position, F.lit(-1).alias("_count")), allowMissingColumns=True)
+    rows = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
+    sizes = rows.groupBy(*block).agg(F.sum(count).alias("_size"))
     starts = allot_numbers(sizes, block, F.col("_size"), "_first", start).drop("_size")
-    rank = F.row_number().over(Window.partitionBy(*block).orderBy(position))
-    numbered = join_on(rows.withColumn("_block", block_of_row).withColumn("_rank", rank), starts, block, "inner")
+    in_block = Window.partitionBy(*block).orderBy(position, count)
+    rank = F.sum(count).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    stays = count + F.lag(count, default=1).over(in_block) == 2
+    ranked = rows.withColumns({"_rank": rank, "_stays": stays}).where("_stays").drop("_count", "_stays")
+    numbered = join_on(ranked, starts, block, "inner")
     return numbered.withColumn(name, F.col("_first") + F.col("_rank") - 1).drop("_block", "_rank", "_first")
 
 
