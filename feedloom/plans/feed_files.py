@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from feedloom.functions.paths import date_in_name, file_name, folder_at
 from feedloom.operators.columns import with_column_once
 from feedloom.operators.conform import SourceSpec
-from feedloom.plans.feeds import ruled_values
+from feedloom.plans.feeds import invalid_rows, ruled_values
 from feedloom.register import COMMON_COLUMNS, FEEDS, RULES, SOURCES
 from feedloom.sources.csv_bodies import bind_columns, parse_bodies
 from feedloom.sources.csv_files import parse_files
-from feedloom.sources.folders import Folder, PackedFolder
+from feedloom.sources.folders import Folder, PackedFolder, ReadableFolder
 from feedloom.sources.tables import read_table
 
-Landing = Folder | PackedFolder
+Landing = ReadableFolder | PackedFolder
 
 # A feed is one source of one portal.
 FEED = ("portal", "source")
@@ -85,6 +85,12 @@ def rejected_files(judged: DataFrame, columns: Sequence[str] = ("file_path", *FE
     return one_row_per_file(judged).where(~is_loadable()).select(*columns, rejection_reason())
 
 
+def invalid_values(judged: DataFrame) -> DataFrame:
+    """List each value that made a judged file ``invalid_rows``, with its file, record, column and broken rule."""
+    records = file_records(judged.where(F.col("verdict") == "invalid_rows"), "file_path")
+    return invalid_rows(records).select("file_path", "record_no", F.inline("reasons"))
+
+
 def is_refused(record: Column) -> Column:
     """Tell whether the venue table would refuse one of a file's ``records``."""
     return RULES.refuses(ruled_values(record_fields(record)))

@@ -16,16 +16,23 @@ from feedloom.functions.numbers import integer_value
 from feedloom.operators.columns import normalize_null_tokens, rename_columns, union_by_name, with_column_once
 from feedloom.operators.conform import conform_source
 from feedloom.register import CAPACITY_COLUMNS, CINEMA_SOURCE, CODE_COLUMNS, COMMON_COLUMNS, RULES, SOURCES, feed_spec
-from feedloom.sources.csv_files import read_large_csv
+from feedloom.sources.csv_files import data_files, first_header, read_large_csv
 from feedloom.sources.folders import Folder
-from feedloom.sources.tables import read_table
+from feedloom.sources.storage import Storage
+from feedloom.sources.tables import read_table, table_path
 
 LOAD_ORDER = ("feed_no", "row_no")
 
 
 def read_feed(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """Read a feed's table as it is: ``row_no`` and the CSV headers in lower case."""
-    return read_table(spark, data_dir, f"feed_{feed_spec(source).name}")
+    """Read a feed as it is: ``row_no`` and the CSV headers in lower case.
+
+    It comes from the table ``feed_<source>`` or, where that is absent, from a folder of CSV files of that name.
+    """
+    name, storage = f"feed_{feed_spec(source).name}", Storage(spark, data_dir)
+    if storage.exists(name) and not storage.exists(table_path(".", name)):
+        return read_feed_csv(Folder(spark, f"{data_dir}/{name}"), source)
+    return read_table(spark, data_dir, name)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, sources: Sequence[str] = SOURCES) -> dict[str, DataFrame]:
@@ -34,9 +41,15 @@ def read_feeds(spark: SparkSession, data_dir: str, sources: Sequence[str] = SOUR
 
 
 def read_feed_csv(folder: Folder, source: str) -> DataFrame:
-    """Read a feed that lies in CSV files of any size, with ``row_no`` and its headers, in the shape of its table."""
-    spec = feed_spec(source)
-    feed = read_large_csv(folder, ["row_no", *spec.required], spec.optional)
+    """Read a feed that lies in CSV files of any size in the shape of its table.
+
+    Records are numbered by path and then in their file's order, unless the files bring a ``row_no`` of their own.
+    """
+    spec, files = feed_spec(source), data_files(folder)
+    if "row_no" in first_header(folder, files):
+        feed = read_large_csv(folder, ["row_no", *spec.required], spec.optional, files=files)
+    else:
+        feed = read_large_csv(folder, spec.required, spec.optional, files=files, number_as="row_no")
     feed = feed.withColumn("row_no", F.col("row_no").cast("bigint"))
     return rename_columns(feed, {header: header.lower() for header in feed.columns})
 

@@ -21,6 +21,7 @@ from feedloom.plans.feeds import valid_rows
 from feedloom.register import VENUE_COLUMNS
 from feedloom.scratch import materialize
 from feedloom.sources.csv_bodies import bind_columns, parse_bodies_leniently
+from feedloom.sources.csv_files import parse_files
 from feedloom.sources.warehouse import Warehouse
 
 REPORT_TABLE = "salvage_report"
@@ -33,20 +34,21 @@ def salvage_files(
 
     Latin-1, semicolons and headers that are absent or in another case are allowed for. Over-long and
     invalid records are dropped, as is everything from a record with bad quoting on. The table
-    ``salvage_report`` tells per file what was allowed and what was dropped.
+    ``salvage_report`` tells per file what was allowed and what was dropped. Large files are read in pieces.
     """
-    reread = materialize(_reread(_rejected_bodies(open_landing(spark, data_dir, landing_root))))
+    landing = open_landing(spark, data_dir, landing_root)
+    reread = materialize(parse_files(landing, _rejected(landing), _reread, semicolons=True))
     Warehouse(spark, target).publish(REPORT_TABLE, _report(reread))
     return valid_rows(file_records(reread, "file_path")).select("file_path", "record_no", *VENUE_COLUMNS)
 
 
-def _rejected_bodies(landing: Landing) -> DataFrame:
-    files, kept = feed_files(landing.listing()), []
-    if "body" in files.columns:
-        # Carrying a body that came with the listing is cheaper than joining it in again.
-        files, kept = files.withColumn("original", F.col("body")), ["original"]
-    rejected = rejected_files(judge_files(landing, files), ["file_path", "source", *kept])
-    return landing.with_bodies(rejected.withColumnRenamed("original", "body"))
+def _rejected(landing: Landing) -> DataFrame:
+    files, kept = feed_files(landing.listing()), ["file_path", "source", "n_bytes"]
+    if "body" not in files.columns:
+        return materialize(rejected_files(judge_files(landing, files), kept))
+    # Carrying a body that came with the listing is cheaper than joining it in again.
+    judged = judge_files(landing, files.withColumn("original", F.col("body")))
+    return rejected_files(judged, [*kept, "original"]).withColumnRenamed("original", "body")
 
 
 def _reread(files: DataFrame) -> DataFrame:
@@ -67,10 +69,11 @@ def _reread(files: DataFrame) -> DataFrame:
 
 def _report(reread: DataFrame) -> DataFrame:
     """Count what became of each file's records. All that follows bad quoting counts as one dropped record."""
+    of_file = ["file_path", "source", "reason", "latin1", "separator", "absent_headers", "respelled_headers"]
     counted = reread.withColumn("n_refused", F.size(F.filter("records", is_refused)))
-    return counted.withColumns(
-        {
-            "n_recovered": F.size("records") - F.col("n_refused"),
-            "n_dropped": F.col("n_refused") + F.col("cut_off").cast("int"),
-        }
-    ).drop("records", "n_refused")
+    return counted.groupBy(*of_file).agg(
+        F.bool_or("cut_off").alias("cut_off"),
+        F.sum("n_too_long").alias("n_too_long"),
+        F.sum(F.size("records") - F.col("n_refused")).alias("n_recovered"),
+        (F.sum("n_refused") + F.count_if("cut_off")).alias("n_dropped"),
+    )

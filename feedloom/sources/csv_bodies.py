@@ -15,6 +15,9 @@ from feedloom.functions.csv_text import guess_separator, is_broken_record, split
 from feedloom.functions.text import null_if_missing
 from feedloom.operators.columns import with_column_once
 
+# What can be wrong with a file. Of several faults the first is reported.
+FAULTS = ("not_utf8", "bad_quoting", "oversized_record", "no_header", "long_record")
+
 
 def parse_bodies(files: DataFrame) -> DataFrame:
     """Replace ``body`` with ``header``, ``records`` and ``fault``.
@@ -38,11 +41,13 @@ def parse_bodies_leniently(files: DataFrame) -> DataFrame:
 
     A body that is not UTF-8 is read as ``latin1``, and the ``separator`` may be a semicolon. A record
     longer than the header becomes null, so the others keep their places. ``cut_off`` tells that reading
-    stopped at a record with bad quoting.
+    stopped at a record with bad quoting. A piece of a file brings ``is_utf8`` and ``separator`` along.
     """
-    decoded = with_column_once(files, "latin1", ~F.is_valid_utf8(_content().cast("string")))
+    is_utf8 = F.col("is_utf8") if "is_utf8" in files.columns else F.is_valid_utf8(_content().cast("string"))
+    decoded = with_column_once(files, "latin1", ~is_utf8)
     text = F.when(F.col("latin1"), F.decode(_content(), "ISO-8859-1")).otherwise(_content().cast("string"))
-    parsed = _parse(with_column_once(decoded, "separator", guess_separator(text)), text, F.col("separator"))
+    separator = F.col("separator") if "separator" in files.columns else guess_separator(text)
+    parsed = _parse(with_column_once(decoded, "separator", separator), text, F.col("separator"))
     return parsed.withColumn("records", F.transform("records", lambda record: F.when(~_is_long(record), record)))
 
 

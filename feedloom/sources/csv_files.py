@@ -2,79 +2,142 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.operators.columns import normalize_null_tokens, with_column_once
+from feedloom.errors import LayoutError
+from feedloom.operators.columns import with_column_once
 from feedloom.operators.inference import with_inferred_types
 from feedloom.operators.joins import lookup
+from feedloom.operators.ordered import allot_numbers
 from feedloom.scratch import materialize
-from feedloom.sources.csv_bodies import bind_columns, parse_bodies
+from feedloom.sources.csv_bodies import FAULTS, bind_columns, parse_bodies
 from feedloom.sources.csv_pieces import cut_into_pieces
-from feedloom.sources.folders import Folder, PackedFolder
+from feedloom.sources.folders import Folder, PackedFolder, ReadableFolder
+from feedloom.sources.storage import Storage
 
 # A file larger than this is shared between tasks, in pieces of about this size.
 PIECE_BYTES = 4 << 20
 
+# What Spark's writers leave beside the data: success markers, checksums and the drafts of unfinished tasks.
+_BOOKKEEPING = r"(?:\A|/)(?:_SUCCESS\z|\.[^/]*\.crc\z|_temporary/)"
+
 
 def read_csv(spark: SparkSession, path: str, keep_as_text: Collection[str] = ()) -> DataFrame:
-    """Read files that share one header with Spark's own reader, inferring the types but for ``keep_as_text``.
+    """Read a file, or all files below a folder, inferring the types of all columns but ``keep_as_text``.
 
-    It takes compressed files and fails on a file with another header. But it reads each file in one task,
-    because fields may hold line breaks, and it overlooks surplus fields; :func:`read_large_csv` does neither.
+    The files must have the same headers, in any order. This is :func:`read_large_csv`, and as strict.
     """
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
-    return with_inferred_types(normalize_null_tokens(rows, rows.columns), keep_as_text)
-
-
-def read_large_csv(folder: Folder, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
-    """Read the named columns, as text, from all ``.csv`` files below a folder, whatever their column order.
+    storage = Storage(spark, path)
+    if (size := storage.file_size(".")) is None:
+        folder = Folder(spark, path)
+        files = data_files(folder)
+    else:
+        parent, name = posixpath.split(storage.root)
+        folder = Folder(spark, parent)
+        files = spark.range(1).select(F.lit(name).alias("file_path"), F.lit(size).cast("bigint").alias("n_bytes"))
+    rows = read_large_csv(folder, first_header(folder, files), files=files, other_headers=False)
+    return with_inferred_types(rows, keep_as_text)
+
+
+def read_large_csv(
+    folder: ReadableFolder,
+    required: Sequence[str],
+    optional: Sequence[str] = (),
+    *,
+    files: DataFrame | None = None,
+    other_headers: bool = True,
+    number_as: str | None = None,
+) -> DataFrame:
+    """Read the named columns, as text, from listed ``files`` or else all :func:`data_files`, in any column order.
 
-    Each file is read in parallel. A malformed file, or one that lacks a ``required`` header, fails the read
-    and is named.
+    Each file is read in parallel. A malformed file, such as one with an over-long record or an unclosed quote,
+    fails the read and is named. So does one that lacks a ``required`` header or, without ``other_headers``, has
+    one too many. A column ``number_as`` numbers the records from 1, by path and then as they stand in the file.
     """
-    files = folder.listing().where(F.col("file_path").rlike(r"(?:^|/)[^/._][^/]*\.csv$"))
-    parsed = parse_bodies(cut_into_pieces(files, folder.root, PIECE_BYTES))
-
+    names = [*required, *optional]
+    parsed = _parsed_pieces(folder, data_files(folder) if files is None else files)
     absent = F.array_except(F.lit(list(required)), F.col("header"))
-    problem = F.coalesce("fault", F.when(F.size(absent) > 0, F.concat(F.lit("lacks "), F.array_join(absent, ", "))))
+    surplus = F.array().cast("array<string>") if other_headers else F.array_except(F.col("header"), F.lit(names))
+    problem = F.coalesce("fault", _complaint("lacks ", absent), _complaint("also has ", surplus))
     failure = F.raise_error(F.concat_ws(": ", F.lit("cannot read CSV file"), "file_path", problem))
     checked = with_column_once(parsed, "records", F.when(problem.isNull(), F.col("records")).otherwise(failure))
 
-    names = [*required, *optional]
-    records = bind_columns(checked, F.lit(names)).select(F.explode("records").alias("record"))
-    return records.select(*(F.col("record")[position].alias(name) for position, name in enumerate(names)))
+    pieces = bind_columns(checked, F.lit(names))
+    fields = [F.col("record")[position].alias(name) for position, name in enumerate(names)]
+    if number_as is None:
+        return pieces.select(F.explode("records").alias("record")).select(*fields)
+    piece = ["file_path", "start"]
+    pieces = materialize(pieces.select(*piece, "records", F.size("records").alias("size")))
+    firsts = allot_numbers(pieces.drop("records"), piece, F.col("size"), "first").drop("size")
+    records = lookup(pieces, firsts, piece, "inner").select("first", F.posexplode("records").alias("place", "record"))
+    return records.select((F.col("first") + F.col("place")).alias(number_as), *fields)
+
+
+def data_files(folder: ReadableFolder) -> DataFrame:
+    """List every file below a folder, whatever its name, but for the bookkeeping of Spark's writers."""
+    return folder.listing().where(~F.col("file_path").rlike(_BOOKKEEPING))
+
+
+def first_header(folder: ReadableFolder, files: DataFrame) -> list[str]:
+    """Give the distinct header names of the listed file whose path comes first."""
+    first_file = files.orderBy("file_path").limit(1)
+    piece = _parsed_pieces(folder, first_file).where("start = 0").select("file_path", "header", "fault").collect()
+    if not piece:
+        raise LayoutError(f"there is no CSV file in {folder.root}")
+    if piece[0].header is None or piece[0].fault == "not_utf8":
+        raise LayoutError(f"cannot read CSV file: {piece[0].file_path}: {piece[0].fault}")
+    return list(dict.fromkeys(piece[0].header))
 
 
 def parse_files(
-    folder: Folder | PackedFolder,
+    folder: ReadableFolder | PackedFolder,
     files: DataFrame,
     parse: Callable[[DataFrame], DataFrame] = parse_bodies,
     counts: Sequence[str] = (),
+    *,
+    semicolons: bool = False,
 ) -> DataFrame:
-    """Apply ``parse``, which is :func:`parse_bodies` or builds on it, to ``files`` from a folder's listing.
+    """Apply ``parse``, which turns each ``body`` into ``records``, to ``files`` from a folder's listing.
 
     A small file gives one row, without a shuffle of its bytes. A large one gives a row per piece, with the
-    number of ``records_before`` it and whether it ``is_first``. Every row has the ``fault`` of its whole
-    file, and in the columns ``counts`` the sums over its whole file.
+    number of ``records_before`` it and whether it ``is_first``. Where ``parse`` reports a ``fault``, every row has
+    that of its whole file, and in the columns ``counts`` the sums over its whole file.
     """
     as_one_piece = {"records_before": F.lit(0).cast("bigint"), "is_first": F.lit(True)}
     is_large = F.col("n_bytes") > PIECE_BYTES
     if isinstance(folder, PackedFolder) or files.where(is_large).isEmpty():
         return parse(folder.with_bodies(files)).withColumns(as_one_piece)
 
-    pieces = materialize(parse(cut_into_pieces(files.where(is_large), folder.root, PIECE_BYTES)))
+    pieces = parse(cut_into_pieces(files.where(is_large), folder.connector(), PIECE_BYTES, semicolons=semicolons))
     file = Window.partitionBy("file_path")
+    of_file = {name: F.sum(name).over(file) for name in counts}
+    if "fault" in pieces.columns:
+        pieces = pieces.withColumn("fault", _fault_of_piece())
+        of_file["fault"] = F.min_by("fault", F.array_position(F.lit(list(FAULTS)), F.col("fault"))).over(file)
+    pieces = materialize(pieces.drop("is_utf8", "damage"))
     so_far = file.orderBy("start")
-    of_files = pieces.select("file_path", "start", "fault", *counts, F.size("records").alias("size")).select(
+    summaries = pieces.select("file_path", "start", *of_file, F.size("records").alias("size")).select(
         "file_path",
         "start",
-        F.min("fault").over(file).alias("fault"),
-        *(F.sum(name).over(file).alias(name) for name in counts),
+        *(value.alias(name) for name, value in of_file.items()),
         (F.sum("size").over(so_far) - F.col("size")).alias("records_before"),
-        (F.row_number().over(so_far) == 1).alias("is_first"),
+        (F.col("start") == 0).alias("is_first"),
     )
-    large = lookup(pieces.drop("fault", *counts), of_files, ["file_path", "start"], "inner").drop("start")
+    large = lookup(pieces.drop(*of_file), summaries, ["file_path", "start"], "inner").drop("start")
     return parse(folder.with_bodies(files.where(~is_large))).withColumns(as_one_piece).unionByName(large)
+
+
+def _parsed_pieces(folder: ReadableFolder, files: DataFrame) -> DataFrame:
+    return parse_bodies(cut_into_pieces(files, folder.connector(), PIECE_BYTES)).withColumn("fault", _fault_of_piece())
+
+
+def _fault_of_piece() -> Column:
+    return F.coalesce(F.when(~F.col("is_utf8"), "not_utf8"), "damage", "fault")
+
+
+def _complaint(words: str, headers: Column) -> Column:
+    return F.when(F.size(headers) > 0, F.concat(F.lit(words), F.array_join(headers, ", ")))

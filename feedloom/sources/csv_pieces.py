@@ -1,7 +1,8 @@
 """Cutting large CSV files into pieces of whole records, so that many tasks can share one file.
 
 Spark splits a CSV file only if no field holds a line break. Here a first pass finds out which line breaks
-end records, after Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019.
+end records, after Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019. That
+pass also sees bad quoting, so a quote that never closes does not make the rest of the file one piece.
 """
 
 from __future__ import annotations
@@ -9,109 +10,172 @@ from __future__ import annotations
 import codecs
 import functools
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.columns import schema_with
 from feedloom.operators.joins import shuffle_partitions
-from feedloom.sources.storage import Batches, connect
+from feedloom.sources.storage import Batches, ReadRange
 
-# A quote opens a quoted field only at the start of a field.
-_QUOTE = rb'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
-_ENDS_OUTSIDE_QUOTES = re.compile(rb'(?:[^"]++|%b)*+\Z' % _QUOTE)
-_FIRST_RECORD = re.compile(rb'[\r\n]*+(?:[^"\r\n]++|%b)++[\r\n]' % _QUOTE)
-_FIRST_LINE = re.compile(rb"[^\r\n]*+[\r\n]")
+# No task could hold a record much longer than this, so a file that has one is reported as damaged.
+LONGEST_RECORD_BYTES = 128 << 20
 
-# What a chunk finds: where its first record starts and whether it ends inside quotes, for both ways it may begin.
+# In these patterns the comma stands for the separator. A quote opens a quoted field only at the start of a field.
+_OPEN_FIELD = rb'"(?:[^"]++|"")*+'
+_QUOTE = rb'(?<![^,\r\n])%b"(?![^,\r\n])|(?<=[^,\r\n])"' % _OPEN_FIELD
+_WELL_QUOTED = rb'(?:[^"]++|%b)*+' % _QUOTE
+_REST_OF_RECORD = rb'(?:[^"\r\n]++|%b|(?<=[\r\n])[\r\n])*+[\r\n]' % _QUOTE
+
+# A chunk may begin after anything but a quote, and anywhere but inside a character.
+_CHUNK_BORDER = re.compile(rb'[^"](?=[^\x80-\xbf])|[\x80-\xbf]{4}')
+_LOOKAHEAD_BYTES = 1 << 16
+
+# What a chunk finds. Where its first record ends, and in what ``state`` it does, depends on how it begins.
 _FINDINGS = {
-    "header_end": "bigint",
-    "start_if_outside": "bigint",
-    "start_if_inside": "bigint",
-    "inside_if_outside": "boolean",
-    "inside_if_inside": "boolean",
+    "separator": "string",
+    "is_utf8": "boolean",
+    "chunk_end": "bigint",
+    "record_end_if_outside": "bigint",
+    "state_if_outside": "string",
+    "record_end_if_inside": "bigint",
+    "state_if_inside": "string",
 }
-_NO_START = -1
+_NO_END = -1
 
 
-def cut_into_pieces(files: DataFrame, root: str, piece_bytes: int) -> DataFrame:
+def cut_into_pieces(
+    files: DataFrame, connect: Callable[[], ReadRange], piece_bytes: int, *, semicolons: bool = False
+) -> DataFrame:
     """Repeat each listed file's row for every piece of about ``piece_bytes``, with its ``start`` and ``body``.
 
     The body has the file's header in front of the piece's records, which makes it a CSV file of its own.
+    ``is_utf8`` speaks for the whole file. The first piece with ``damage``, which is ``bad_quoting`` or
+    ``oversized_record``, is the file's last: it holds the records before the damage, and then a stub with
+    bad quoting. With ``semicolons``, a header that has more of them than commas makes them the file's ``separator``.
     """
     partitions = shuffle_partitions(files.sparkSession)
     n_chunks = F.greatest(F.ceil(F.col("n_bytes") / piece_bytes), F.lit(1))
     chunks = files.withColumn("chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1))).repartition(partitions)
-    findings = chunks.mapInArrow(functools.partial(_scan_chunks, root, piece_bytes), schema_with(chunks, _FINDINGS))
-    ranges = _record_ranges(findings).select(*files.columns, "start", "end", "header_end").repartition(partitions)
-    pieces = ranges.mapInArrow(functools.partial(_read_pieces, root), schema_with(ranges, {"body": "binary"}))
-    return pieces.drop("end", "header_end")
+    scan = functools.partial(_scan_chunks, connect, piece_bytes, semicolons)
+    ranges = _record_ranges(chunks.mapInArrow(scan, schema_with(chunks, _FINDINGS)), piece_bytes)
+    ranges = ranges.select(*files.columns, "start", "end", "header_end", "separator", "is_utf8", "damage")
+    read = functools.partial(_read_pieces, connect)
+    pieces = ranges.repartition(partitions).mapInArrow(read, schema_with(ranges, {"body": "binary"}))
+    return pieces.drop("end", "header_end", *([] if semicolons else ["separator"]))
+
+
+def _record_ranges(findings: DataFrame, piece_bytes: int) -> DataFrame:
+    """Work out how each chunk really begins, by windows over one small row per chunk."""
+    file = Window.partitionBy("file_path")
+    in_file = file.orderBy("chunk")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+
+    # A chunk either settles the state, or it keeps or flips it. After damage the state no longer matters.
+    if_outside, if_inside = F.col("state_if_outside"), F.col("state_if_inside")
+    settles = (if_outside == if_inside) | (if_outside == "damaged") | (if_inside == "damaged")
+    opens = F.when(if_outside == "damaged", if_inside).otherwise(if_outside) == "inside"
+    since_settled = Window.partitionBy("file_path", "n_settled").orderBy("chunk")
 
+    def real(finding: str) -> Column:
+        return F.when(F.col("begins_inside"), F.col(f"{finding}_if_inside")).otherwise(F.col(f"{finding}_if_outside"))
 
-def _record_ranges(findings: DataFrame) -> DataFrame:
-    """Work out how each chunk really begins, by a window over one small row per chunk."""
-    in_file = Window.partitionBy("file_path").orderBy("chunk")
-    # A chunk either ends the same way however it begins, which settles the state, or it keeps or flips the state.
-    settles = F.col("inside_if_outside") == F.col("inside_if_inside")
-    since_settled = Window.partitionBy("file_path", "n_settled").orderBy("chunk")
-    begins_inside = F.lag("ends_inside", default=False).over(in_file)
-    return (
+    # Damage lies after the first record end of its chunk, if there is one, and so in the last piece begun.
+    chunks = (
         findings.withColumn("n_settled", F.count_if(settles).over(in_file))
-        .withColumn("ends_inside", F.count_if("inside_if_outside").over(since_settled) % 2 == 1)
-        .withColumn("start", F.when(begins_inside, F.col("start_if_inside")).otherwise(F.col("start_if_outside")))
-        .where(F.col("start") != _NO_START)
-        .withColumn("end", F.lead("start").over(in_file))
-        .where(~F.col("start").eqNullSafe(F.col("end")))
-        .withColumn("end", F.coalesce("end", "n_bytes"))
+        .withColumn("ends_inside", F.count_if(opens).over(since_settled) % 2 == 1)
+        .withColumn("begins_inside", F.lag("ends_inside", default=False).over(in_file))
+        .withColumn("damaged", real("state") == "damaged")
+        .withColumn("record_end", F.nullif(real("record_end"), F.lit(_NO_END)))
+        .withColumns({"n_damaged": F.count_if("damaged").over(earlier), "is_utf8": F.bool_and("is_utf8").over(file)})
+        .where("n_damaged = 0")
+        .withColumns({"header_end": F.min("record_end").over(file), "damaged": F.bool_or("damaged").over(file)})
+    )
+    end = F.coalesce("next_start", "n_bytes")
+    damage = F.when(F.col("damaged") & F.col("next_start").isNull(), "bad_quoting").when(
+        end - F.col("start") > piece_bytes + LONGEST_RECORD_BYTES, "oversized_record"
+    )
+    return (
+        chunks.withColumn("start", F.when(F.col("chunk") == 0, 0).otherwise(F.col("record_end")))
+        .where("chunk = 0 OR start < n_bytes")
+        .withColumn("next_start", F.lead("start").over(in_file))
+        .withColumn("damage", damage)
+        .withColumn("n_damaged", F.count("damage").over(earlier))
+        .where("n_damaged = 0")
+        .withColumn("end", F.when(F.col("damage").isNull(), end).otherwise(F.col("chunk_end")))
     )
 
 
-def _scan_chunks(root: str, chunk_bytes: int, batches: Batches) -> Batches:
-    storage, base = connect(root)
-    for batch in batches:
+def _scan_chunks(connect: Callable[[], ReadRange], chunk_bytes: int, semicolons: bool, batches: Batches) -> Batches:
+    read_range = connect()
+    for batch in filter(len, batches):
         findings = []
-        for path, chunk in zip(batch["file_path"].to_pylist(), batch["chunk"].to_pylist()):
-            with storage.open_input_file(f"{base}/{path}") as file:
-                findings.append(_scan_chunk(file, chunk, chunk_bytes))
+        for path, size, chunk in zip(*(batch[name].to_pylist() for name in ("file_path", "n_bytes", "chunk"))):
+            read = functools.partial(_read_within, read_range, path, size)
+            begin, end = (_border_after(read, size, number * chunk_bytes) for number in (chunk, chunk + 1))
+            findings.append(_scan_chunk(read, begin, end, end == size, _separator(read) if semicolons else b","))
         for name, values in zip(_FINDINGS, zip(*findings)):
             batch = batch.append_column(name, pa.array(values))
         yield batch
 
 
-def _scan_chunk(file: pa.NativeFile, chunk: int, chunk_bytes: int) -> tuple[int, int, int, bool, bool]:
-    """Give the :data:`_FINDINGS` of a chunk, which is made to begin and end with a line."""
-    marked = file.read_at(len(codecs.BOM_UTF8), 0) == codecs.BOM_UTF8
-    header_end = _end_of(_FIRST_RECORD, file, len(codecs.BOM_UTF8) if marked else 0)
-    offset = header_end + chunk * chunk_bytes
-    start = _end_of(_FIRST_LINE, file, offset) if chunk else header_end
-    lines = file.read_at(_end_of(_FIRST_LINE, file, offset + chunk_bytes) - start, start)
-    as_if_inside = b'"' + lines
-    rest_of_record = _FIRST_RECORD.match(as_if_inside)
-    return (
-        header_end,
-        start,
-        start + rest_of_record.end() - 1 if rest_of_record else _NO_START,
-        not _ENDS_OUTSIDE_QUOTES.match(lines),
-        not _ENDS_OUTSIDE_QUOTES.match(as_if_inside),
-    )
+def _scan_chunk(read: Callable[[int, int], bytes], begin: int, end: int, is_last: bool, separator: bytes) -> tuple:
+    """Give the :data:`_FINDINGS` of a chunk."""
+    content = read(begin, end)
+    previous = b"\n" if begin == _content_start(read) else read(begin - 1, begin)
+    templates = _REST_OF_RECORD, _WELL_QUOTED, _OPEN_FIELD
+    patterns = (re.compile(template.replace(b",", separator)) for template in templates)
+    rest_of_record, well_quoted, open_field = patterns
 
+    def after(opening: bytes) -> tuple[int, str]:
+        text = opening + content
+        record, stop = rest_of_record.match(text, 1), well_quoted.match(text, 1).end()
+        still_open = not is_last and open_field.fullmatch(text, stop)
+        state = "outside" if stop == len(text) else "inside" if still_open else "damaged"
+        return begin + record.end() - len(opening) if record else _NO_END, state
 
-def _end_of(pattern: re.Pattern, file: pa.NativeFile, offset: int) -> int:
-    """Find where a match that starts at ``offset`` ends, or else where the file does."""
-    size, length = file.size(), 0
-    while offset + length < size:
-        length = 2 * length or 4096
-        if match := pattern.match(file.read_at(length, offset)):
-            return offset + match.end()
+    return separator.decode(), _is_utf8(content), end, *after(previous), *after(b'\n"')
+
+
+def _border_after(read: Callable[[int, int], bytes], size: int, offset: int) -> int:
+    """Find where the chunk begins that would lie ``offset`` bytes into a file's content."""
+    if not offset:
+        return _content_start(read)
+    for at in range(_content_start(read) + offset - 1, size, _LOOKAHEAD_BYTES):
+        if border := _CHUNK_BORDER.search(read(at, at + _LOOKAHEAD_BYTES + 4)):
+            return at + border.end()
     return size
 
 
-def _read_pieces(root: str, batches: Batches) -> Batches:
-    storage, base = connect(root)
+def _content_start(read: Callable[[int, int], bytes]) -> int:
+    return len(codecs.BOM_UTF8) if read(0, len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else 0
+
+
+def _separator(read: Callable[[int, int], bytes]) -> bytes:
+    line = re.match(rb"[\r\n]*([^\r\n]*)", read(_content_start(read), _LOOKAHEAD_BYTES))[1]
+    return b";" if line.count(b";") > line.count(b",") else b","
+
+
+def _is_utf8(content: bytes) -> bool:
+    try:
+        content.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _read_within(read_range: ReadRange, path: str, size: int, begin: int, end: int) -> bytes:
+    return read_range(path, min(begin, size), min(end, size))
+
+
+def _read_pieces(connect: Callable[[], ReadRange], batches: Batches) -> Batches:
+    read_range = connect()
     for batch in batches:
         for index, piece in enumerate(batch.to_pylist()):
-            with storage.open_input_file(f"{base}/{piece['file_path']}") as file:
-                header = file.read_at(piece["header_end"], 0)
-                records = file.read_at(piece["end"] - piece["start"], piece["start"])
-            yield batch.slice(index, 1).append_column("body", pa.array([header + records]))
+            header = read_range(piece["file_path"], 0, piece["header_end"]) if piece["start"] else b""
+            records = read_range(piece["file_path"], piece["start"], piece["end"])
+            # Whether the piece was cut inside quotes or outside, this breaks its last record.
+            stub = f'{piece["separator"]}"x'.encode() if piece["damage"] else b""
+            yield batch.slice(index, 1).append_column("body", pa.array([header + records + stub]))

@@ -6,13 +6,14 @@ and Spark's writers cannot name a file. Here a listing is a table, and tasks ope
 
 from __future__ import annotations
 
+import abc
 import functools
 import hashlib
 import itertools
 import posixpath
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.fs
@@ -20,43 +21,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.errors import FeedloomError
-from feedloom.operators.columns import schema_with
-from feedloom.operators.joins import shuffle_partitions
+from feedloom.operators.columns import schema_with, union_by_name
+from feedloom.operators.joins import shuffle_partitions, thinned
 from feedloom.scratch import materialize, materialize_as_table
-from feedloom.sources.storage import BLOCK_BYTES, Batches, Storage, connect
+from feedloom.sources.storage import BLOCK_BYTES, Batches, ReadRange, Storage, connect, range_reader
 
 _ENTRY = pa.schema({"file_path": pa.string(), "mtime": pa.float64(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
 _ENTRY_SCHEMA = "file_path string, mtime double, n_bytes bigint, is_folder boolean"
 
 # A listing descends this many levels at a time, and shares out the folders it found between the steps.
-_LISTING_STEPS = (1, 2, float("inf"))
+# The steps are repeated for as long as there are deeper folders.
+_LISTING_STEPS = (1, 2, 2)
 _BATCH_ENTRIES = 10_000
 _BATCH_BYTES = 16 << 20
 
 
-class Folder:
-    """A folder on storage that all executors share."""
+class ReadableFolder(abc.ABC):
+    """Files of which any executor can read any range."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self._storage = Storage(spark, root)
-        self.root = self._storage.root
+        self.root = root
 
+    @abc.abstractmethod
     def listing(self) -> DataFrame:
         """List every file at any depth: ``file_path`` relative to the root, ``mtime`` and ``n_bytes``."""
-        if not self._storage.exists("."):
-            raise FeedloomError(f"there is no folder {self.root}")
-        entries = self._spark.sql("SELECT '' AS file_path, true AS is_folder")
-        for step, levels in enumerate(_LISTING_STEPS):
-            descend = functools.partial(_descend, self.root, levels)
-            entries = (self._shared_out(entries) if step else entries).mapInArrow(descend, _ENTRY_SCHEMA)
-        return materialize_as_table(entries.drop("is_folder"))
+
+    @abc.abstractmethod
+    def connector(self) -> Callable[[], ReadRange]:
+        """Give a function with which a task connects to the files."""
 
     def with_bodies(self, files: DataFrame) -> DataFrame:
-        """Add the bytes of each row's ``file_path`` as ``body``. No other file is opened."""
-        read = functools.partial(_read_files, self.root)
+        """Add the bytes of each listed file as ``body``. No other file is opened."""
+        read = functools.partial(_read_files, self.connector())
         return self._shared_out(files).mapInArrow(read, schema_with(files, {"body": "binary"}))
 
+    def _shared_out(self, files: DataFrame) -> DataFrame:
+        return files.repartition(shuffle_partitions(self._spark), "file_path")
+
+
+class Folder(ReadableFolder):
+    """A folder on storage that all executors share."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._storage = Storage(spark, root)
+        super().__init__(spark, self._storage.root)
+
+    def listing(self) -> DataFrame:
+        if not self._storage.exists("."):
+            raise FeedloomError(f"there is no folder {self.root}")
+        folders, files = self._spark.sql("SELECT '' AS file_path, true AS is_folder"), []
+        while not files or not folders.isEmpty():
+            for levels in _LISTING_STEPS:
+                descend = functools.partial(_descend, self.root, levels)
+                folders = self._shared_out(folders).mapInArrow(descend, _ENTRY_SCHEMA)
+            entries = materialize_as_table(folders)
+            files.append(entries.where("NOT is_folder").drop("is_folder"))
+            folders = entries.where("is_folder")
+        return union_by_name(files)
+
+    def connector(self) -> Callable[[], ReadRange]:
+        return functools.partial(range_reader, self.root)
+
     def with_digests(self, files: DataFrame) -> DataFrame:
         """Add the ``sha256`` of each row's file, which may be of any size."""
         digest = functools.partial(_digest_files, self.root)
@@ -78,9 +104,6 @@ class Folder:
             files = self._shared_out(files)
         return materialize(files.mapInArrow(functools.partial(_write_files, self.root), files.drop("body").schema))
 
-    def _shared_out(self, files: DataFrame) -> DataFrame:
-        return files.repartition(shuffle_partitions(self._spark), "file_path")
-
 
 class PackedFolder:
     """A folder kept as a table of ``file_path``, ``mtime`` and ``body``. It reads like a :class:`Folder`."""
@@ -93,9 +116,11 @@ class PackedFolder:
         return self._table.select("file_path", "mtime", F.octet_length("body").cast("bigint").alias("n_bytes"), "body")
 
     def with_bodies(self, files: DataFrame) -> DataFrame:
-        """Make sure that rows taken from the listing have their ``body``."""
+        """Make sure that rows taken from the listing have their ``body``. Hardly any other body is shuffled."""
         if "body" not in files.columns:
-            files = files.join(self._table.select("file_path", "body"), "file_path")
+            files = materialize_as_table(files.drop("n_bytes"))
+            bodies = thinned(self._table.select("file_path", "body"), files, ["file_path"])
+            files = files.join(bodies, "file_path").withColumn("n_bytes", F.octet_length("body").cast("bigint"))
         # Work on bodies is costly enough to repay a shuffle if the table has too few files to keep all cores busy.
         cores = files.sparkSession.sparkContext.defaultParallelism
         return files.repartition(cores, "file_path") if len(self._table.inputFiles()) < cores else files
@@ -131,13 +156,12 @@ def _descend(root: str, levels: float, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
-def _read_files(root: str, batches: Batches) -> Batches:
-    storage, base = connect(root)
+def _read_files(connect_to_files: Callable[[], ReadRange], batches: Batches) -> Batches:
+    read = connect_to_files()
     for batch in batches:
         bodies, size = [], 0
-        for done, path in enumerate(batch["file_path"].to_pylist(), start=1):
-            with storage.open_input_file(f"{base}/{path}") as stream:
-                bodies.append(stream.read())
+        for done, file in enumerate(batch.select(["file_path", "n_bytes"]).to_pylist(), start=1):
+            bodies.append(read(file["file_path"], 0, file["n_bytes"]))
             size += len(bodies[-1])
             if size >= _BATCH_BYTES or done == batch.num_rows:
                 yield batch[done - len(bodies) : done].append_column("body", pa.array(bodies, pa.binary()))

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import random
 
 import pytest
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from feedloom.plans.feeds import read_feed_csv, with_integer_codes
 from feedloom.register import feed_spec
-from feedloom.sources import csv_files
+from feedloom.sources import csv_files, csv_pieces
 from feedloom.sources.csv_bodies import bind_columns, parse_bodies, parse_bodies_leniently
-from feedloom.sources.csv_files import read_csv, read_large_csv
+from feedloom.sources.csv_files import parse_files, read_csv, read_large_csv
 from feedloom.sources.folders import Folder
 from tests.support import in_order, rows_of, write_files
 
@@ -104,3 +105,69 @@ def test_a_feed_is_read_from_csv_in_the_shape_of_its_table(spark, tmp_path):
 def test_reading_with_inference_keeps_quotes_breaks_and_chosen_zeros(spark, tmp_path):
     path = write_files(tmp_path, [("feed.csv", 0, b'n,code,name\n01,011,"El ""Dos"",\nSur"\nN/A,0221\n')])
     assert rows_of(read_csv(spark, path, keep_as_text=["code"])) == [(None, "0221", None), (1, "011", 'El "Dos",\nSur')]
+
+
+@pytest.mark.parametrize(
+    ("body", "problem"),
+    [
+        (b"a,b\n3,4,LOST\n", "long_record"),
+        (b'a,b\n1,"2\n3,4\n', "bad_quoting"),
+        (b"b,a,c\n", "also has c"),
+        (b"", "no_header"),
+    ],
+)
+def test_reading_with_inference_drops_nothing_silently(spark, tmp_path, body, problem):
+    path = write_files(tmp_path, [("a.csv", 0, b"a,b\n1,2"), ("b.csv", 0, body)])
+    with pytest.raises(PySparkException, match=f"b.csv: {problem}"):
+        read_csv(spark, path)
+
+
+def test_every_data_file_is_read_whatever_its_name(spark, tmp_path):
+    names = ["f.csv", "G.CSV", "_h.csv", ".old/i.txt"]
+    bookkeeping = [(name, 0, b"\xff") for name in ("_SUCCESS", ".f.csv.crc", "_temporary/0/part")]
+    path = write_files(tmp_path, [*((name, 0, f"name\n{name}".encode()) for name in names), *bookkeeping])
+    assert rows_of(read_csv(spark, path)) == sorted(zip(names))
+    assert rows_of(read_csv(spark, f"{path}/G.CSV")) == [("G.CSV",)]
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7])
+def test_damaged_files_give_in_pieces_what_they_give_whole(spark, tmp_path, monkeypatch, piece_bytes):
+    draw = random.Random(piece_bytes)
+    bits = [b",", b";", b'"', b'""', b',"a\nb",', b';"c;\r"\n', b"\n", b"\n", b"\r\n", b"aaaaa", "🎭".encode()]
+    starts = [b"", b"a,b,c\n", b"a;b;c\n", b'\xef\xbb\xbf\n\n"a",b,c\n']
+    ends = [b"", b"", b"\n", b"\xf1\xa1\xa1\xa1\xa1\xa1"]
+    middles = (b"".join(draw.choices(bits, k=draw.randrange(12))) for _ in itertools.count())
+    bodies = [draw.choice(starts) + next(middles) + draw.choice(ends) for _ in range(400)]
+    folder = Folder(spark, write_files(tmp_path, [(str(n), 0, body) for n, body in enumerate(bodies)]))
+    files = folder.listing()
+
+    def outcomes(parse, **options):
+        merged = {}
+        for row in parse_files(folder, files, parse, **options).orderBy("records_before").collect():
+            records, cut_off, *_ = merged.get(row.file_path, ([], False))
+            fault = row.asDict().get("fault")
+            found = records + row.records, cut_off or row.asDict().get("cut_off"), row.header
+            merged[row.file_path] = ([], False, fault) if fault else found
+        return merged
+
+    whole = outcomes(parse_bodies), outcomes(parse_bodies_leniently)
+    monkeypatch.setattr(csv_files, "PIECE_BYTES", piece_bytes)
+    assert outcomes(parse_bodies) == whole[0]
+    assert outcomes(parse_bodies_leniently, semicolons=True) == whole[1]
+
+
+def test_no_piece_of_a_damaged_file_is_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "LONGEST_RECORD_BYTES", 50_000)
+    records = b"1,2\n" * 10_000
+    bodies = {
+        "clean": b"a,b\n" + records,
+        "never closed": b'a,b\n1,"2\n' + records,
+        "closed badly": b"a,b\n" + records + b'1,"2\n' + records + b'"x\n' + records,
+        "open header": b'"a,b\n' + records,
+        "one endless line": b"a" * 100_000,
+    }
+    folder = Folder(spark, write_files(tmp_path, [(name, 0, body) for name, body in bodies.items()]))
+    pieces = csv_pieces.cut_into_pieces(folder.listing(), folder.connector(), 1000)
+    files = rows_of(pieces.groupBy("file_path").agg(F.max("damage"), F.max(F.length("body"))))
+    assert [damage for _, damage, _ in files] == [None, "bad_quoting", "bad_quoting", "oversized_record", "bad_quoting"]
+    assert max(largest for *_, largest in files) < 1020
