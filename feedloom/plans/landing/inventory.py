@@ -4,17 +4,27 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import epoch_to_timestamp
+from feedloom.operators.columns import union_by_name
 from feedloom.operators.joins import align_measures, lookup
 from feedloom.operators.latest import filter_columns_equal, join_group_max
 from feedloom.operators.ordered import Sequences
 from feedloom.operators.summaries import count_by_key
-from feedloom.plans.feed_files import FEED, FILE_ORDER, dated_files, feed_files, is_loadable, judge_files, open_landing
+from feedloom.plans.feed_files import (
+    FEED,
+    FILE_ORDER,
+    Landing,
+    dated_files,
+    feed_files,
+    is_loadable,
+    judge_files,
+    open_landing,
+)
 from feedloom.register import DEFAULT_RUN_TIME, SOURCES
-from feedloom.scratch import materialize
+from feedloom.scratch import materialize, materialize_as_table
 from feedloom.sources.tables import read_table
 
 
@@ -112,11 +122,10 @@ def feed_freshness(
     landing = open_landing(spark, data_dir, landing_root)
     listing = landing.listing()
     manifest = read_table(spark, data_dir, "feed_manifest").where(F.col("source").isin(*SOURCES))
-    good_files = judge_files(landing, dated_files(listing)).where(is_loadable())
     measures = [
         count_by_key(manifest, FEED, "n_entries"),
         count_by_key(feed_files(listing), FEED, "n_files"),
-        good_files.groupBy(*FEED).agg(F.max(F.struct(*FILE_ORDER)).alias("last_good")),
+        _last_good_files(landing, dated_files(listing).select(*FEED, *FILE_ORDER, "n_bytes")),
     ]
     age_days = F.datediff(F.lit(run_time.date()), "last_good.snapshot_date")
     status = (
@@ -133,3 +142,18 @@ def feed_freshness(
         age_days.alias("age_days"),
         status.alias("status"),
     )
+
+
+def _last_good_files(landing: Landing, files: DataFrame) -> DataFrame:
+    """Judge each feed's last file, and go back, eight times as far each time, only in feeds that have no good one."""
+    place, newest_first = F.struct(*FILE_ORDER), Window.partitionBy(*FEED).orderBy(*map(F.desc, FILE_ORDER))
+    found, depth = [], 1
+    while not found or not files.isEmpty():
+        newest = files.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= depth)
+        outcomes = F.max(F.when(is_loadable(), place)).alias("last_good"), F.min(place).alias("reached")
+        feeds = materialize_as_table(judge_files(landing, newest).groupBy(*FEED).agg(*outcomes))
+        found.append(feeds.dropna(subset="last_good").drop("reached"))
+        open_feeds = feeds.where(F.col("last_good").isNull()).drop("last_good")
+        older = lookup(files, open_feeds, FEED, "inner", stored=True).where(place < F.col("reached"))
+        files, depth = materialize_as_table(older.drop("reached")), 8 * depth
+    return union_by_name(found)
