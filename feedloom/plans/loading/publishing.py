@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import posixpath
+from collections.abc import Mapping
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from feedloom.errors import LoadRefused
 from feedloom.operators.columns import stamp_load_time
 from feedloom.operators.ordered import number_by_position
-from feedloom.plans.feeds import LOAD_ORDER, invalid_rows, valid_rows
+from feedloom.plans.feeds import conformed, invalid_rows
 from feedloom.plans.reports.cinemas import summarize_cinemas
 from feedloom.plans.reports.counts import count_indicators
 from feedloom.register import CINEMA_TABLE, INDICATOR_TABLE, SCHEMAS, VENUE_TABLE
@@ -20,6 +23,13 @@ from feedloom.sources.warehouse import Release
 QUARANTINE_TABLE = "quarantine"
 
 
+class Draft(Protocol):
+    """New contents for some tables, which readers will see all at once: a warehouse release or a database load."""
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored."""
+
+
 def as_declared(table: str, rows: DataFrame, *extra: str) -> DataFrame:
     """Give ``rows`` the declared columns and types of one of the three tables, and then the ``extra`` ones."""
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in SCHEMAS[table].items()), *extra)
@@ -30,9 +40,9 @@ def as_venues(numbered: DataFrame, run_time: dt.datetime, *extra: str) -> DataFr
     return as_declared(VENUE_TABLE, stamp_load_time(numbered, "creado", run_time), *extra)
 
 
-def with_ids(valid: DataFrame, first_id: int = 1, tally: DataFrame | None = None) -> DataFrame:
-    """Give feed rows a consecutive ``id`` in load order."""
-    return number_by_position(valid, ["feed_no"], "row_no", "id", first_id, tally)
+def with_ids(rows: DataFrame, first_id: int = 1, without: DataFrame | None = None) -> DataFrame:
+    """Give feed rows a consecutive ``id`` in load order, leaving out those in ``without``."""
+    return number_by_position(rows, ["feed_no"], "row_no", "id", first_id, without)
 
 
 def quarantine(release: Release, common: DataFrame, strict: bool) -> DataFrame:
@@ -46,20 +56,24 @@ def quarantine(release: Release, common: DataFrame, strict: bool) -> DataFrame:
 def admit(release: Release, common: DataFrame, strict: bool, first_id: int = 1) -> DataFrame:
     """:func:`quarantine` the invalid rows, and return the valid ones conformed and :func:`with_ids`.
 
-    The valid rows are counted as all less the quarantined, which reads nothing of the feeds but ``row_no``.
+    Each row is judged once. The valid rows are then all but the quarantined ones.
     """
-    refused = quarantine(release, common, strict).select(*LOAD_ORDER, F.lit(-1).alias("count"))
-    tally = common.select(*LOAD_ORDER, F.lit(1).alias("count")).unionByName(refused)
-    return with_ids(valid_rows(common), first_id, tally)
+    return with_ids(conformed(common), first_id, without=quarantine(release, common, strict))
 
 
-def replace_register(release: Release, venues: DataFrame, cinemas: DataFrame) -> None:
+def replace_register(release: Draft, venues: DataFrame, cinemas: DataFrame) -> None:
     """Replace the three tables. The indicators are counted from the venue table as it was stored."""
     stored = release.replace(VENUE_TABLE, venues)
     release.replace(CINEMA_TABLE, as_declared(CINEMA_TABLE, summarize_cinemas(cinemas)))
     release.replace(INDICATOR_TABLE, as_declared(INDICATOR_TABLE, count_indicators(stored)))
 
 
+def side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack tables into one result, with ``tabla`` naming each row's table and null in the columns that it lacks."""
+    named = (rows.select(F.lit(table).alias("tabla"), "*") for table, rows in tables.items())
+    return functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def refuse_any(problems: DataFrame, what: str) -> None:
     """Raise :class:`LoadRefused` if a stored report lists any ``problems``, with its folder and an example."""
     if example := problems.first():

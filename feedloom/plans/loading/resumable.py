@@ -15,6 +15,7 @@ from feedloom.register import CINEMA_COLUMNS, CINEMA_SOURCE, DEFAULT_RUN_TIME, V
 from feedloom.sources.warehouse import Warehouse
 
 _FINISHED_RUNS = "staged_refreshes"
+_RUN_TIME = "run_time"
 
 
 def refresh_in_stages(
@@ -25,12 +26,13 @@ def refresh_in_stages(
 ) -> None:
     """Validate and stage the feeds one by one, then replace the three tables together.
 
-    An unfinished run that is started again with the same ``run_time`` finds the feeds that are staged
-    already in storage and goes on from there. Readers see the old tables until the very end.
-    ``on_staged`` is told of each feed as it is finished.
+    If storage holds an unfinished run, this goes on from the feeds that it has staged, and keeps that run's
+    time in place of ``run_time``. Readers see the old tables until the very end. ``on_staged`` is told of each
+    feed as it is finished.
     """
     run_no = warehouse.current().marks.get(_FINISHED_RUNS, 0) + 1
-    staging = Warehouse(warehouse.spark, f"{warehouse.root}/_runs/{run_no}-{run_time:%Y%m%dT%H%M%S%f}")
+    staging = Warehouse(warehouse.spark, f"{warehouse.root}/_runs/{run_no}")
+    run_time = dt.datetime.fromisoformat(staging.current().marks.get(_RUN_TIME, run_time.isoformat()))
     for source, rows in feeds.items():
         if source in staging.current():
             continue
@@ -38,6 +40,7 @@ def refresh_in_stages(
         with staging.release() as stage:
             stage.replace(source, valid_rows(common).select("source", *LOAD_ORDER, *VENUE_COLUMNS, *CINEMA_COLUMNS))
             stage.replace(f"{source}_invalid", invalid_rows(common))
+            stage.marks[_RUN_TIME] = run_time.isoformat()
         on_staged(source)
 
     staged = staging.current()

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from feedloom.operators.joins import join_on, lookup
 from feedloom.operators.latest import last_row_per_key
 from feedloom.plans.feeds import LOAD_ORDER, common_rows, read_feeds, valid_rows
+from feedloom.plans.fetching.downloads import open_transport
 from feedloom.plans.loading.publishing import admit, as_declared, as_venues, quarantine, with_ids
+from feedloom.plans.loading.refresh import download_and_judge, numbered_records
 from feedloom.register import DEFAULT_RUN_TIME, SOURCES, VENUE_COLUMNS, VENUE_TABLE
-from feedloom.scratch import materialize
+from feedloom.scratch import materialize, new_folder
+from feedloom.sources.folders import Folder
 from feedloom.sources.tables import read_table
+from feedloom.sources.transport import Transport
 from feedloom.sources.warehouse import Release, Warehouse
 
 # Feed rows carry no identifier, so these columns decide which stored venue a row describes.
@@ -44,7 +48,27 @@ def append_feeds(
         first_id = _next_id(release.read(VENUE_TABLE)) if VENUE_TABLE in release else 1
         admitted = admit(release, common_rows(feeds), strict, first_id)
         for feed_no in sorted(map(SOURCES.index, feeds)):
-            release.append(VENUE_TABLE, as_venues(admitted.where(F.col("feed_no") == feed_no), run_time))
+            release.extend(VENUE_TABLE, as_venues(admitted.where(F.col("feed_no") == feed_no), run_time))
+        return release.read(VENUE_TABLE)
+
+
+def append_from_manifest(
+    manifest: DataFrame,
+    transport: Transport,
+    landing: Folder,
+    warehouse: Warehouse,
+    run_time: dt.datetime,
+    strict: bool = False,
+) -> DataFrame:
+    """Download and land every listed feed, append the records of the good files, and return the whole table.
+
+    New rows continue the ids and name their ``file_path`` and ``record_no``. All files go in together or none does.
+    """
+    with warehouse.release() as release:
+        files = download_and_judge(manifest, transport, landing, release, run_time.date(), strict)
+        first_id = _next_id(release.read(VENUE_TABLE)) if VENUE_TABLE in release else 1
+        records = numbered_records(files, "ordinal", "file_path", first_id=first_id)
+        release.extend(VENUE_TABLE, as_venues(records, run_time, "file_path", "record_no"))
         return release.read(VENUE_TABLE)
 
 
@@ -91,10 +115,27 @@ def append_venues(
     strict: bool = False,
 ) -> DataFrame:
     """Append the feeds to the venue table. A target that has none starts from ``stored_venues``."""
-    warehouse = Warehouse(spark, target)
-    if VENUE_TABLE not in warehouse.current():
-        warehouse.publish(VENUE_TABLE, earlier_venues(warehouse.current(), data_dir))
-    return append_feeds(read_feeds(spark, data_dir), warehouse, run_time, strict)
+    return append_feeds(read_feeds(spark, data_dir), _with_venues(Warehouse(spark, target), data_dir), run_time, strict)
+
+
+def append_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_root: str | None = None,
+    target: str | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
+    strict: bool = False,
+    online: bool = False,
+) -> DataFrame:
+    """Download the feeds of ``feed_manifest`` and append them to the venue table, tracing each row to its record.
+
+    A target that has no venue table starts from ``stored_venues``. Nothing is matched, so each run adds its rows.
+    """
+    manifest, transport = read_table(spark, data_dir, "feed_manifest"), open_transport(spark, data_dir, online)
+    landing = Folder(spark, landing_root or new_folder(spark, "landing"))
+    warehouse = _with_venues(Warehouse(spark, target), data_dir)
+    return append_from_manifest(manifest, transport, landing, warehouse, run_time, strict)
 
 
 def upsert_venues(
@@ -118,5 +159,11 @@ def upsert_venues(
     return merged
 
 
+def _with_venues(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    if VENUE_TABLE not in warehouse.current():
+        warehouse.publish(VENUE_TABLE, earlier_venues(warehouse.current(), data_dir))
+    return warehouse
+
+
 def _next_id(venues: DataFrame) -> int:
     return venues.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1

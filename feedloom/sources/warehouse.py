@@ -64,6 +64,13 @@ class Warehouse:
         with self.release() as release:
             release.replace(name, release.read(name).hint("rebalance"), release.tables[name]["partition_by"])
 
+    def plain_folder(self, name: str) -> str:
+        """Give a folder that holds just the table's rows as Parquet files, rewriting the table if it has none."""
+        table = self.current().tables[name]
+        if len(table["loads"]) != 1 or table["partition_by"]:
+            self.publish(name, self.read(name).hint("rebalance"))
+        return f"{self.root}/{self.current().tables[name]['loads'][0]['folder']}"
+
     def unused_folders(self) -> list[str]:
         """List the loads of replaced tables and stopped runs. They may be deleted while no job is running."""
         in_use = {load["folder"] for table in self.current().tables.values() for load in table["loads"]}
@@ -87,7 +94,7 @@ class Release:
     folders that no later write has replaced.
     """
 
-    def __init__(self, spark: SparkSession, storage: Storage, tables: dict[str, dict], marks: dict[str, int]) -> None:
+    def __init__(self, spark: SparkSession, storage: Storage, tables: dict[str, dict], marks: dict) -> None:
         self.spark = spark
         self._storage = storage
         self.tables = tables
@@ -115,6 +122,15 @@ class Release:
         """
         return self._read(name, [self._add_load(name, rows, partition_by)])
 
+    def extend(self, name: str, rows: DataFrame) -> DataFrame:
+        """:meth:`append` rows that may have other columns than the table. What either side lacks is null."""
+        if name in self:
+            rows = self.read(name).limit(0).unionByName(rows, allowMissingColumns=True)
+            known = StructType.fromJson(self.tables[name]["schema"])
+            added = (StructField(column.name, column.dataType) for column in rows.schema[len(known) :])
+            self.tables[name]["schema"] = StructType([*known, *added]).jsonValue()
+        return self.append(name, rows)
+
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], partitions: Iterable[Partition]
     ) -> None:

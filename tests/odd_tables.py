@@ -70,6 +70,7 @@ def odd_tables():
     tables["venue_snapshots"] = _snapshots(draw)
     tables["landed_files"] = _landed_files(draw)
     tables["feed_manifest"], tables["feed_responses"] = _downloads(draw)
+    tables["large_file_blocks"] = _blocks(draw, tables["landed_files"])
     return tables
 
 
@@ -152,6 +153,16 @@ def _landed_files(draw):
     return table_of(FILE_SCHEMA, [(path, draw.choice(times), body) for path, body in files.items()])
 
 
+def _blocks(draw, files):
+    blocks = []
+    for file in files.to_pylist():
+        cuts = sorted(draw.choices(range(len(file["body"]) + 1), k=draw.randrange(4)))
+        parts = (file["body"][begin:end] for begin, end in zip([0, *cuts], [*cuts, None]))
+        blocks += [(place, file["file_path"], part) for place, part in enumerate(parts)]
+    numbered = [(3 * number, path, part) for number, (_, path, part) in enumerate(sorted(blocks))]
+    return table_of("block_id bigint, file_path string, content binary", draw.sample(numbered, len(numbered)))
+
+
 def _downloads(draw):
     starts = ("https://a.example", "x://B.example:1/://c", "://", "")
     urls = {feed: [f"{start}/{feed}" for start in starts] for feed in range(3)}

@@ -12,9 +12,15 @@ from feedloom.errors import LayoutError, LoadRefused
 from feedloom.plans.fetching.downloads import fetch_statuses, land_all_answers
 from feedloom.plans.history.recording import record_snapshot
 from feedloom.plans.loading.refresh import refresh_from_manifest, reload_from_landing
-from feedloom.plans.loading.relational import publish_feeds
+from feedloom.plans.loading.relational import publish_feeds, refresh_database
 from feedloom.plans.loading.resumable import refresh_in_stages
-from feedloom.plans.loading.venues import replace_venues, upsert_venues
+from feedloom.plans.loading.venues import (
+    append_feeds,
+    append_from_manifest,
+    replace_venues,
+    unified_venues,
+    upsert_venues,
+)
 from feedloom.register import CINEMA_TABLE, INDICATOR_TABLE, VENUE_TABLE
 from feedloom.sources.database import Database
 from feedloom.sources.folders import Folder
@@ -148,7 +154,7 @@ def test_a_stopped_refresh_shows_nothing_and_resumes_from_storage(spark, frame,
     assert rows_of(warehouse.read(VENUE_TABLE)) == [(99,)]
 
     staged = []
-    refresh_in_stages(feed_tables(spark), Warehouse(spark, warehouse.root), RUN_TIME, on_staged=staged.append)
+    refresh_in_stages(feed_tables(spark), Warehouse(spark, warehouse.root), dt.datetime.now(), on_staged=staged.append)
     assert staged == ["cines", "bibliotecas"]
     assert_holds_the_example(warehouse)
 
@@ -163,6 +169,45 @@ def test_publishing_twice_to_a_database_equals_publishing_once(spark, warehouse)
         assert_holds_the_example(database)
 
 
+def test_a_refresh_goes_from_the_manifest_to_all_three_database_tables_or_none(
+    spark, frame, warehouse, tmp_path, entries, monkeypatch
+):
+    database = Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+    landing = Folder(spark, str(tmp_path / "landing"))
+    refresh_database(frame(MANIFEST_SCHEMA, entries), FILES, landing, database, warehouse, RUN_TIME)
+    assert_holds_the_example(database)
+
+    monkeypatch.setattr("feedloom.plans.loading.publishing.count_indicators", lambda venues: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        refresh_database(frame(MANIFEST_SCHEMA, entries[:1]), FILES, landing, database, warehouse, RUN_TIME)
+    with pytest.raises(ZeroDivisionError):
+        publish_feeds({"museos": feed_tables(spark)["museos"]}, database, warehouse, RUN_TIME)
+    assert_holds_the_example(database)
+
+
+def test_downloads_are_appended_with_their_origin_and_bad_values_are_traced(spark, frame, warehouse, tmp_path, entries):
+    site = write_files(tmp_path / "other", [("bad", 0, (FEED_TEXTS["cines"] + "s/d,,,Cines,,,Cine F\n").encode())])
+    manifest = frame(MANIFEST_SCHEMA, [entries[1], (5, "q", "cines", f"file://{site}/bad")])
+    append_feeds({"museos": feed_tables(spark)["museos"]}, warehouse, RUN_TIME)
+    append_from_manifest(manifest, FILES, Folder(spark, str(tmp_path / "landing")), warehouse, RUN_TIME)
+    venues = append_feeds({"bibliotecas": feed_tables(spark)["bibliotecas"]}, warehouse, RUN_TIME)
+
+    name, unknown = "cines/Abril-2024/cines-09-04-2024.csv", (None, None)
+    origins = [*[unknown] * 3, *((f"p/{name}", record_no) for record_no in range(1, 6)), *[unknown] * 2]
+    assert rows_of(venues) == [(*venue, RUN_TIME, *origin) for venue, origin in zip(VENUES, origins)]
+    assert rows_of(warehouse.read("invalid_values")) == [(f"q/{name}", 6, "cod_localidad", "not_integer", "s/d")]
+
+
+def test_the_feed_jobs_read_csv_files_that_have_no_row_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedloom.sources.csv_files.PIECE_BYTES", 100)
+    header, *cinemas = FEED_TEXTS["cines"].encode().splitlines(keepends=True)
+    files = [(f"feed_{source}/today.csv", 0, FEED_TEXTS[source].encode()) for source in ("museos", "bibliotecas")]
+    parts = enumerate([cinemas[:3], cinemas[3:]])
+    files += [(f"feed_cines/{number}.csv", 0, b"".join([header, *part])) for number, part in parts]
+    venues = unified_venues(spark, write_files(tmp_path, files), run_time=RUN_TIME)
+    assert rows_of(venues) == [(*venue, RUN_TIME) for venue in VENUES]
+
+
 def test_merging_the_same_feeds_again_changes_nothing(spark, odd_dir, warehouse):
     first = upsert_venues(spark, odd_dir, target=warehouse.root)
     second = upsert_venues(spark, odd_dir, target=warehouse.root, run_time=RUN_TIME)

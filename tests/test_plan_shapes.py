@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedloom.catalog import jobs
 from feedloom.plans.feeds import read_cinemas
@@ -16,6 +17,38 @@ def nodes(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+@pytest.fixture
+def plans_of_steps(spark, monkeypatch):
+    """Run a job without automatic broadcasts, and list the plan of every result that it stores on the way."""
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    frame_class = type(session.range(0))
+    checkpoint, write = frame_class.checkpoint, DataFrameWriter.parquet
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda out, to: plans.append(plan_of(out._df)) or write(out, to))
+
+    def run(name, folder):
+        jobs()[name](session, folder)
+        return plans
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "name", ["full_refresh", "land_snapshots", "download_and_land", "load_latest_snapshots", "feed_freshness"]
+)
+def test_winners_are_chosen_without_bodies_and_only_their_bodies_move(plans_of_steps, odd_dir, name):
+    moving = [plan for plan in plans_of_steps(name, odd_dir) if re.search(r"\) (Exchange|Sort)\nInput .*\bbody#", plan)]
+    assert moving
+    for plan in moving:
+        assert not re.search(r"max_by|max\(mtime|row_number", plan)
+        assert re.search(r"BroadcastHashJoin LeftSemi[^\n]*\n([^\n]*(Filter|Project)[^\n]*\n)*[^\n]*Scan parquet", plan)
+
+
+def test_a_load_judges_each_row_once(plans_of_steps, odd_dir):
+    assert sum("rtrim(" in plan for plan in plans_of_steps("unified_venues", odd_dir)) == 1
+
+
 def test_the_indicators_read_two_columns_and_shuffle_once(spark, data_dir):
     plan = plan_of(count_indicators(read_table(spark, data_dir, "stored_venues")))
     assert "ReadSchema: struct<categoria:string,provincia:string>" in plan

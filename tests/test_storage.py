@@ -1,5 +1,6 @@
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from feedloom.errors import FeedloomError, LayoutError, ReleaseConflict
-from feedloom.scratch import new_folder, shared_folder
+from feedloom.scratch import materialize_as_table, new_folder, scratch_scope, shared_folder
 from feedloom.sources.database import Database, DatabaseTable
 from feedloom.sources.folders import Folder
+from feedloom.sources.storage import Storage
 from feedloom.sources.warehouse import Warehouse
 from tests.support import read_files, rows_of, write_files
 
@@ -27,6 +29,25 @@ def test_scratch_lies_below_the_sessions_checkpoint_folder(spark):
     assert new_folder(spark, "x").removeprefix("file:").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_nothing_else(spark, warehouse):
+    scratch, earlier = Storage(spark, shared_folder(spark)), materialize_as_table(spark.range(2))
+    before = set(scratch.names())
+    with pytest.raises(InterruptedError), scratch_scope(spark):
+        warehouse.publish("t", materialize_as_table(earlier))
+        assert len(set(scratch.names()) - before) == 1
+        raise InterruptedError
+    assert set(scratch.names()) <= before
+    assert rows_of(warehouse.read("t")) == rows_of(earlier) == [(0,), (1,)]
+
+
+def test_of_writers_that_race_for_a_file_exactly_one_wins(spark, tmp_path):
+    storage = Storage(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda writer: storage.create_text(str(writer // 8), str(writer)), range(160)))
+    assert sum(won) == 20
+    assert read_files(tmp_path) == {str(writer // 8): str(writer).encode() for writer in range(160) if won[writer]}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(FeedloomError, match="spark.checkpoint.dir"):
@@ -137,5 +158,6 @@ def test_tasks_that_run_twice_load_their_rows_once(frame, database, monkeypatch)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
     rows = [(1, "same", None), (1, "same", None), (2, None, None)]
-    database.replace([(NOTES, frame(NOTE_SCHEMA, rows))])
+    with database.load([NOTES]) as load:
+        assert rows_of(load.replace("notes", frame(NOTE_SCHEMA, rows))) == rows
     assert rows_of(database.read("notes")) == rows
