@@ -1,97 +1,121 @@
-"""Streams to feed the writers: a stored table replayed, or a landing folder watched."""
+"""Streams to feed the writers: a stored table replayed, or a landing folder watched.
+
+A stream always reads from the same :class:`Inbox` in its warehouse, and every run first delivers there what
+is new. So a checkpoint never has to follow a change of source, whatever happens to the input between runs.
+"""
 
 from __future__ import annotations
 
 import math
 import time
 import uuid
-import zlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.operators.joins import lookup
+from feedloom.scratch import materialize_as_table
+from feedloom.sources.folders import ReadableFolder
 from feedloom.sources.storage import Storage
-from feedloom.sources.tables import read_table, table_path
+from feedloom.sources.tables import table_path
 from feedloom.sources.transport import RESPONSE_SCHEMA
 from feedloom.sources.warehouse import Warehouse
 
 FILE_SCHEMA = "file_path string, mtime double, body binary"
+LISTING_SCHEMA = "file_path string, mtime double, n_bytes bigint"
 SNAPSHOT_SCHEMA = (
     "row_id bigint, source string, snapshot_date date, landed_at timestamp_ntz, cod_localidad int, id_provincia int, "
     "id_departamento int, categoria string, provincia string, localidad string, nombre string, domicilio string, "
     "cp string, telefono string, mail string, web string, pantallas int, butacas int, espacio_incaa string"
 )
 
+# The first column of each table identifies its rows.
 SCHEMAS = {"landed_files": FILE_SCHEMA, "feed_responses": RESPONSE_SCHEMA, "venue_snapshots": SNAPSHOT_SCHEMA}
 
-# The order in which the rows of each table once arrived.
-ARRIVAL_ORDERS = {
-    "landed_files": ["mtime", "file_path"],
-    "feed_responses": ["response_id"],
-    "venue_snapshots": ["landed_at", "row_id"],
-}
 REPLAY_BATCHES = 3
 
+_INPUT_FILE = {"input_path": "file_path", "input_size": "file_size", "input_time": "file_modification_time"}
+
+
+class Inbox:
+    """Numbered deliveries of rows for the stream ``name``. A delivery appears whole or not at all."""
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self.spark = warehouse.spark
+        self._storage = Storage(warehouse.spark, f"{warehouse.root}/arrivals/{name}")
+
+    def earlier(self, part: str = "rows") -> DataFrame | None:
+        """Read the ``rows`` or the ``receipt`` of all deliveries so far; none before the first."""
+        if not self._storage.names("deliveries"):
+            return None
+        return self.spark.read.parquet(f"{self._storage.root}/deliveries/*/{part}")
+
+    def deliver(
+        self, rows: DataFrame, batches: int, order: Sequence[str] = (), receipt: DataFrame | None = None
+    ) -> None:
+        """Add ``rows`` in enough files for ``batches`` batches, which follow ``order`` if there is one."""
+        draft = f"drafts/{uuid.uuid4().hex}"
+        folder = Storage(self.spark, f"{self._storage.root}/{draft}/rows")
+        if order:
+            rows.repartitionByRange(batches * max(1, rows.rdd.getNumPartitions()), *order).write.parquet(folder.root)
+            # A file stream goes by modification time, and tasks finish in any order.
+            now = int(time.time() * 1000)
+            for place, name in enumerate(_data_files(folder, ".")):
+                folder.set_modified(name, now + place)
+        else:
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder.root)
+        if receipt is not None:
+            receipt.write.parquet(f"{self._storage.root}/{draft}/receipt")
+        self._storage.move(draft, f"deliveries/{len(self._storage.names('deliveries')) + 1:010d}")
+
+    def stream(self, schema: str, batches: int) -> DataFrame:
+        """Stream all deliveries, past and future and however old, at a pace that takes ``batches`` for the last."""
+        last = _data_files(self._storage, f"deliveries/{self._storage.names('deliveries')[-1]}/rows")
+        limits = {"maxFileAge": "36500d", "maxFilesPerTrigger": math.ceil(len(last) / batches)}
+        return self.spark.readStream.schema(schema).options(**limits).parquet(f"{self._storage.root}/deliveries/*/rows")
+
 
 def replay(
-    warehouse: Warehouse,
-    data_dir: str,
-    table: str,
-    batches: int,
-    *,
-    columns: Sequence[str] = ("*",),
-    in_order: bool = False,
+    inbox: Inbox, data_dir: str, table: str, batches: int, *, columns: Sequence[str] = (), order: Sequence[str] = ()
 ) -> DataFrame:
-    """Stream the ``columns`` of an input table in about ``batches`` batches of whole files.
+    """Deliver the rows that an input table has gained since the last run, and stream its ``columns``, or all.
 
-    A table of enough files streams as it lies, unless it must come ``in_order`` of arrival. Otherwise it is
-    cut into files in that order, once per warehouse, so that a restarted stream goes on with the same ones.
+    Rows are new if their file is. Only if an earlier file has changed or gone, as after a compaction, are
+    their ids also compared with those delivered before.
     """
-    spark = warehouse.spark
-    rows = read_table(spark, data_dir, table)
-    path, n_files = table_path(data_dir, table), len(rows.inputFiles())
-    if in_order or n_files < max(batches, 2):
-        copies = Storage(spark, f"{warehouse.root}/arrivals/{table}-{zlib.crc32(','.join(columns).encode()):08x}")
-        if not copies.exists("complete"):
-            ranges = rows.repartitionByRange(batches * rows.rdd.getNumPartitions(), *map(F.expr, ARRIVAL_ORDERS[table]))
-            attempt = uuid.uuid4().hex
-            _write_in_order(ranges.select(*columns), f"{copies.root}/{attempt}")
-            copies.create_text("complete", attempt)
-        path = f"{copies.root}/{copies.read_text('complete')}"
-        n_files = len(_data_files(Storage(spark, path)))
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", math.ceil(n_files / batches))
-    return reader.parquet(path).select(*columns)
-
-
-def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Stream the files that appear below ``root``, however old, but for hidden and empty ones.
-
-    A path counts once, so a file that is overwritten later does not arrive again.
+    stored = inbox.spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    key = stored.columns[0]
+    file = [F.col("_metadata")[field].alias(name) for name, field in _INPUT_FILE.items()]
+    rows = stored.select(*dict.fromkeys([key, *(columns or stored.columns)]), *file)
+    files, known = rows.select(*_INPUT_FILE).distinct(), inbox.earlier("receipt")
+    if known is not None:
+        present = materialize_as_table(files)
+        files = materialize_as_table(present.subtract(known))
+        rows = lookup(rows, files, list(_INPUT_FILE), "left_semi", stored=True)
+        if not known.subtract(present).isEmpty():
+            rows = rows.join(inbox.earlier().select(key), key, "left_anti")
+    rows = rows.drop(*_INPUT_FILE)
+    if known is None or not files.isEmpty():
+        inbox.deliver(rows, batches, order, receipt=files)
+    return inbox.stream(rows.schema.toDDL(), batches).select(*columns or stored.columns)
+
+
+def watch_folder(inbox: Inbox, folder: ReadableFolder, batches: int = 1) -> DataFrame:
+    """Deliver the listing of the files that are new in ``folder``, hidden and empty ones included, and stream it.
+
+    A path counts once, so a file that is overwritten later does not arrive again. While the stream runs, calling
+    this again brings it the files that have landed since.
     """
-    root = Storage(spark, root).root
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(root)
-    )
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("modificationTime").cast("double").alias("mtime"),
-        F.col("content").alias("body"),
-    )
-
-
-def _write_in_order(ranges: DataFrame, path: str) -> None:
-    ranges.write.parquet(path)
-    # A file stream goes by modification time, and tasks finish in any order.
-    folder, now = Storage(ranges.sparkSession, path), int(time.time() * 1000)
-    for age, name in enumerate(reversed(_data_files(folder))):
-        folder.set_modified(name, now - 1000 * age)
-
-
-def _data_files(folder: Storage) -> list[str]:
+    files, known = folder.listing(), inbox.earlier()
+    if known is not None:
+        files = materialize_as_table(files.join(known, "file_path", "left_anti"))
+    if known is None or not files.isEmpty():
+        inbox.deliver(files, batches)
+    return inbox.stream(LISTING_SCHEMA, batches)
+
+
+def _data_files(storage: Storage, folder: str) -> list[str]:
     """List the files that Spark wrote by the number of their partition."""
-    names = [name for name in folder.names() if name.startswith("part-")]
+    names = [name for name in storage.names(folder) if name.startswith("part-")]
     return sorted(names, key=lambda name: int(name.split("-")[1]))

@@ -54,6 +54,16 @@ def merge_into(
     release.replace_partitions(table, combine(rows), partition_by, touched)
 
 
+def append_and_compact(
+    release: Release, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append what ``combine`` makes of ``rows``, and apply it to the whole table each time that has doubled."""
+    size, compact_size = f"{table}.rows", f"{table}.compact_rows"
+    release.marks[size] = release.marks.get(size, 0) + release.append(table, combine(rows)).count()
+    if release.marks[size] > 2 * release.marks.setdefault(compact_size, release.marks[size]):
+        release.marks[size] = release.marks[compact_size] = release.replace(table, combine(release.read(table))).count()
+
+
 def append_unseen(release: Release, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Append the distinct ``rows`` that the table does not hold yet, and return them."""
     rows = materialize(rows.distinct())

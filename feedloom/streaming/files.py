@@ -5,21 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedloom.plans.feed_files import dated_files, file_records, is_loadable, judge_bodies, rejected_files
+from feedloom.plans.feed_files import (
+    Landing,
+    dated_files,
+    file_records,
+    is_loadable,
+    judge_files,
+    open_landing,
+    rejected_files,
+)
 from feedloom.plans.feeds import conformed
 from feedloom.register import VENUE_COLUMNS
 from feedloom.scratch import materialize
 from feedloom.sources.warehouse import Release, Warehouse
-from feedloom.streaming.arrivals import REPLAY_BATCHES, replay, watch_folder
+from feedloom.streaming.arrivals import REPLAY_BATCHES, Inbox, replay, watch_folder
 from feedloom.streaming.batches import drain, each_batch_once
 
 LOADED_TABLE = "loaded_records"
 REJECTED_TABLE = "rejected_arrivals"
 
 
-def keep_loaded_files(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each arriving snapshot to ``loaded_records``, or with the reason to ``rejected_arrivals``."""
-    return each_batch_once(judge_bodies(dated_files(files)), warehouse, LOADED_TABLE, _load)
+def keep_loaded_files(files: DataFrame, landing: Landing, warehouse: Warehouse) -> DataStreamWriter:
+    """Append each arriving snapshot to ``loaded_records``, or with the reason to ``rejected_arrivals``.
+
+    The stream holds rows of the listing of ``landing``. Files may be of any size.
+    """
+
+    def load(batch: DataFrame, release: Release) -> None:
+        judged, origin = materialize(judge_files(landing, batch)), ("source", "snapshot_date")
+        records = conformed(file_records(judged.where(is_loadable()), "file_path", *origin))
+        release.append(LOADED_TABLE, records.select("file_path", "record_no", *origin, *VENUE_COLUMNS))
+        release.append(REJECTED_TABLE, rejected_files(judged))
+
+    return each_batch_once(dated_files(files), warehouse, LOADED_TABLE, load)
 
 
 def stream_load_files(
@@ -31,18 +49,8 @@ def stream_load_files(
     batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Load every snapshot file into a growing table exactly once, from ``landing_root`` or else ``landed_files``."""
-    warehouse = Warehouse(spark, target)
-    files = watch_folder(spark, landing_root) if landing_root else replay(warehouse, data_dir, "landed_files", batches)
-    drain(keep_loaded_files(files, warehouse))
-    if LOADED_TABLE not in warehouse.current():
-        # A folder in which nothing has landed yet gives no batch at all.
-        with warehouse.release() as release:
-            _load(judge_bodies(dated_files(spark.createDataFrame([], files.schema))), release)
+    warehouse, landing = Warehouse(spark, target), open_landing(spark, data_dir, landing_root)
+    inbox = Inbox(warehouse, LOADED_TABLE)
+    files = watch_folder(inbox, landing, batches) if landing_root else replay(inbox, data_dir, "landed_files", batches)
+    drain(keep_loaded_files(files, landing, warehouse))
     return warehouse.read(LOADED_TABLE)
-
-
-def _load(batch: DataFrame, release: Release) -> None:
-    judged, origin = materialize(batch), ("source", "snapshot_date")
-    records = conformed(file_records(judged.where(is_loadable()), "file_path", *origin))
-    release.append(LOADED_TABLE, records.select("file_path", "record_no", *origin, *VENUE_COLUMNS))
-    release.append(REJECTED_TABLE, rejected_files(judged))

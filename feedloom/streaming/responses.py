@@ -17,7 +17,7 @@ from feedloom.scratch import materialize
 from feedloom.sources.tables import read_table
 from feedloom.sources.transport import RESPONSE_ORDER, is_success
 from feedloom.sources.warehouse import Release, Warehouse
-from feedloom.streaming.arrivals import REPLAY_BATCHES, replay
+from feedloom.streaming.arrivals import REPLAY_BATCHES, Inbox, replay
 from feedloom.streaming.batches import append_unseen, drain, each_batch_once, hash_bucket, merge_into
 
 FIGURES_TABLE = "cinema_figures_by_url"
@@ -79,7 +79,7 @@ def stream_cinema_summary(
 ) -> DataFrame:
     """Replay the download log through :func:`keep_cinema_summary` and return the provincial cinema summary."""
     warehouse = Warehouse(spark, target)
-    responses = replay(warehouse, data_dir, "feed_responses", batches)
+    responses = replay(Inbox(warehouse, CINEMA_TABLE), data_dir, "feed_responses", batches)
     drain(keep_cinema_summary(responses, read_table(spark, data_dir, "feed_manifest"), warehouse))
     return warehouse.read(CINEMA_TABLE)
 
@@ -89,7 +89,7 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Replay the download log through :func:`keep_fetch_health` and return each host's sliding weeks."""
     warehouse = Warehouse(spark, target)
-    drain(keep_fetch_health(replay(warehouse, data_dir, "feed_responses", batches), warehouse))
+    drain(keep_fetch_health(replay(Inbox(warehouse, HEALTH_TABLE), data_dir, "feed_responses", batches), warehouse))
     return warehouse.read(HEALTH_TABLE).drop("month")
 
 

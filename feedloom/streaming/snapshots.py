@@ -12,8 +12,8 @@ from feedloom.plans.history.timeline import SNAPSHOT, VENUE_KEY
 from feedloom.plans.reports.counts import at_indicator_grains, indicator_label
 from feedloom.register import CONTACT_COLUMNS
 from feedloom.sources.warehouse import Release, Warehouse
-from feedloom.streaming.arrivals import REPLAY_BATCHES, replay
-from feedloom.streaming.batches import append_unseen, drain, each_batch_once, hash_bucket, merge_into
+from feedloom.streaming.arrivals import REPLAY_BATCHES, Inbox, replay
+from feedloom.streaming.batches import append_and_compact, append_unseen, drain, each_batch_once, merge_into
 
 DAILY_INDICATOR_TABLE = "indicadores_by_day"
 CURRENT_TABLE = "current_venues"
@@ -21,7 +21,8 @@ KEYLESS_TABLE = "rows_without_venue"
 NEWEST_TABLE = "newest_snapshots"
 DISTINCT_TABLE = "distinct_records"
 LATE_TABLE = "late_rows"
-FIRST_LANDING_TABLE = "first_landings"
+LANDING_SPAN_TABLE = "snapshot_landings"
+ROW_LANDING_TABLE = "row_landings"
 
 LANDING_COLUMNS = ("row_id", *SNAPSHOT, "landed_at")
 STATE_COLUMNS = ("row_id", "categoria", "provincia", "domicilio", *CONTACT_COLUMNS, "pantallas", "butacas")
@@ -49,21 +50,17 @@ def keep_indicators(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def keep_current_venues(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``current_venues``, each venue's latest state, which a late old row never overwrites.
 
-    A batch rewrites the hash buckets that it touches. That suits snapshots, which list nearly every venue anew.
-    Rows without a venue key are set aside in ``rows_without_venue``. Read with :func:`current_venues`.
+    A batch appends its own latest states. Only when the table has doubled since it was last compacted are the
+    superseded ones removed, so a row is rewritten a bounded number of times on average, however small the
+    batches. Rows without a venue key are set aside in ``rows_without_venue``. Read with :func:`current_venues`.
     """
 
-    def latest(states: DataFrame) -> DataFrame:
-        merged = last_row_per_key(states, VENUE_KEY, ["last_seen", "row_id"], F.min("first_seen").alias("earliest"))
-        return merged.withColumn("first_seen", F.col("earliest")).drop("earliest")
-
     def upsert(batch: DataFrame, release: Release) -> None:
         keyless = F.col("cod_localidad").isNull() | F.col("nombre").isNull()
         day = F.col("snapshot_date")
-        bucket = hash_bucket(release, CURRENT_TABLE, VENUE_KEY).alias("bucket")
         seen = day.alias("first_seen"), day.alias("last_seen")
-        states = batch.where(~keyless).select(*VENUE_KEY, *STATE_COLUMNS, *seen, bucket)
-        merge_into(release, CURRENT_TABLE, states, ["bucket"], latest)
+        states = batch.where(~keyless).select(*VENUE_KEY, *STATE_COLUMNS, *seen)
+        append_and_compact(release, CURRENT_TABLE, states, _latest_states)
         release.append(KEYLESS_TABLE, batch.where(keyless))
         days = _with_stored(release, NEWEST_TABLE, batch.select(*SNAPSHOT))
         release.replace(NEWEST_TABLE, days.groupBy("source").agg(F.max(day).alias("snapshot_date")))
@@ -77,8 +74,9 @@ def current_venues(warehouse: Warehouse) -> DataFrame:
     That is worked out on reading, or else the first row of a new snapshot would rewrite every venue.
     """
     release = warehouse.current()
-    venues = lookup(release.read(CURRENT_TABLE), release.read(NEWEST_TABLE), ["source"], "inner", stored=True)
-    return venues.withColumn("listed", F.col("last_seen") == F.col("snapshot_date")).drop("bucket", "snapshot_date")
+    states = _latest_states(release.read(CURRENT_TABLE))
+    venues = lookup(states, release.read(NEWEST_TABLE), ["source"], "inner", stored=True)
+    return venues.withColumn("listed", F.col("last_seen") == F.col("snapshot_date")).drop("snapshot_date")
 
 
 def keep_distinct_records(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -93,15 +91,21 @@ def keep_distinct_records(rows: DataFrame, warehouse: Warehouse) -> DataStreamWr
 def keep_late_rows(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``late_rows``: those that landed after a row of a newer snapshot of their source.
 
-    Batches must come in the order of ``landed_at``. All that is remembered is when each snapshot first landed.
+    A batch that landed after all earlier ones just appends its late rows. One that did not may have made earlier
+    rows late, so the table is then worked out again from ``row_landings``, which holds four columns of every row.
     """
 
     def append(batch: DataFrame, release: Release) -> None:
-        landings = _with_stored(release, FIRST_LANDING_TABLE, batch.drop("row_id"))
-        earliest = landings.groupBy(*SNAPSHOT).agg(F.min("landed_at").alias("landed_at"))
-        judged = _with_newest_known(batch, release.replace(FIRST_LANDING_TABLE, earliest))
-        behind = judged.withColumn("days_behind", F.datediff("newest_known", "snapshot_date"))
-        release.append(LATE_TABLE, behind.where(F.col("days_behind") > 0))
+        in_order = LANDING_SPAN_TABLE not in release or _all_after(batch, release.read(LANDING_SPAN_TABLE))
+        batch = release.append(ROW_LANDING_TABLE, batch)
+        own = batch.select(*SNAPSHOT, "landed_at", F.col("landed_at").alias("last_landed_at"))
+        extremes = F.min("landed_at").alias("landed_at"), F.max("last_landed_at").alias("last_landed_at")
+        spans = _with_stored(release, LANDING_SPAN_TABLE, own).groupBy(*SNAPSHOT).agg(*extremes)
+        spans = release.replace(LANDING_SPAN_TABLE, spans)
+        if in_order:
+            release.append(LATE_TABLE, _late_rows(batch, spans))
+        else:
+            release.replace(LATE_TABLE, _late_rows(release.read(ROW_LANDING_TABLE), spans))
 
     return each_batch_once(rows.select(*LANDING_COLUMNS), warehouse, LATE_TABLE, append)
 
@@ -111,8 +115,8 @@ def stream_indicators(
 ) -> DataFrame:
     """Replay the snapshots through :func:`keep_indicators` and return the counts of every download day."""
     warehouse = Warehouse(spark, target)
-    rows = replay(warehouse, data_dir, "venue_snapshots", batches, columns=["snapshot_date", "categoria", "provincia"])
-    drain(keep_indicators(rows, warehouse))
+    inbox, columns = Inbox(warehouse, DAILY_INDICATOR_TABLE), ["snapshot_date", "categoria", "provincia"]
+    drain(keep_indicators(replay(inbox, data_dir, "venue_snapshots", batches, columns=columns), warehouse))
     return warehouse.read(DAILY_INDICATOR_TABLE).drop("month")
 
 
@@ -121,7 +125,7 @@ def stream_current_venues(
 ) -> DataFrame:
     """Replay the snapshots through :func:`keep_current_venues` and return each venue's latest state."""
     warehouse = Warehouse(spark, target)
-    drain(keep_current_venues(replay(warehouse, data_dir, "venue_snapshots", batches), warehouse))
+    drain(keep_current_venues(replay(Inbox(warehouse, CURRENT_TABLE), data_dir, "venue_snapshots", batches), warehouse))
     return current_venues(warehouse)
 
 
@@ -130,7 +134,8 @@ def stream_drop_repeats(
 ) -> DataFrame:
     """Replay the snapshots through :func:`keep_distinct_records` and return each record once."""
     warehouse = Warehouse(spark, target)
-    drain(keep_distinct_records(replay(warehouse, data_dir, "venue_snapshots", batches), warehouse))
+    rows = replay(Inbox(warehouse, DISTINCT_TABLE), data_dir, "venue_snapshots", batches)
+    drain(keep_distinct_records(rows, warehouse))
     return warehouse.read(DISTINCT_TABLE)
 
 
@@ -139,17 +144,28 @@ def stream_late_rows(
 ) -> DataFrame:
     """Replay the snapshots through :func:`keep_late_rows` and return the rows that call for restated summaries."""
     warehouse = Warehouse(spark, target)
-    rows = replay(warehouse, data_dir, "venue_snapshots", batches, columns=LANDING_COLUMNS, in_order=True)
+    inbox = Inbox(warehouse, LATE_TABLE)
+    rows = replay(inbox, data_dir, "venue_snapshots", batches, columns=LANDING_COLUMNS, order=["landed_at", "row_id"])
     drain(keep_late_rows(rows, warehouse))
     return warehouse.read(LATE_TABLE)
 
 
-def _with_newest_known(rows: DataFrame, first_landings: DataFrame) -> DataFrame:
-    """Add the newest snapshot of each row's source that had begun to land before the row did."""
+def _latest_states(states: DataFrame) -> DataFrame:
+    merged = last_row_per_key(states, VENUE_KEY, ["last_seen", "row_id"], F.min("first_seen").alias("earliest"))
+    return merged.withColumn("first_seen", F.col("earliest")).drop("earliest")
+
+
+def _all_after(rows: DataFrame, spans: DataFrame) -> bool:
+    return rows.where(F.col("landed_at") < spans.agg(F.max("last_landed_at")).scalar()).isEmpty()
+
+
+def _late_rows(rows: DataFrame, first_landings: DataFrame) -> DataFrame:
+    """Keep the rows older than the newest snapshot of their source that had begun to land before they did."""
     # A source's list has at most one entry per day, and the rows themselves are never grouped or sorted.
     lists = first_landings.groupBy("source").agg(F.collect_list(F.struct("snapshot_date", "landed_at")).alias("firsts"))
     known = F.filter("firsts", lambda first: first["landed_at"] < F.col("landed_at"))["snapshot_date"]
-    return lookup(rows, lists, ["source"], "inner").withColumn("newest_known", F.array_max(known)).drop("firsts")
+    judged = lookup(rows, lists, ["source"], "inner").withColumn("newest_known", F.array_max(known)).drop("firsts")
+    return judged.withColumn("days_behind", F.datediff("newest_known", "snapshot_date")).where("days_behind > 0")
 
 
 def _with_stored(release: Release, table: str, rows: DataFrame) -> DataFrame:

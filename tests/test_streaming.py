@@ -1,17 +1,27 @@
 """Streams lose nothing and count nothing twice, wherever they stop and however their rows arrive."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedloom.catalog import jobs
 from feedloom.definitions import definition
+from feedloom.sources import csv_files
 from feedloom.sources.storage import Storage
-from feedloom.streaming import arrivals
+from feedloom.streaming.batches import append_and_compact
 from feedloom.streaming.files import stream_load_files
-from tests.support import assert_matches_sql, rows_of, write_files
+from feedloom.streaming.snapshots import stream_indicators
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_sql, rows_of, write_files, write_tables
 from tests.worked_example import FEED_TEXTS
 
 STREAMS = [name for name in jobs() if name.startswith("stream_")]
+STREAMED_TABLES = ["landed_files", "feed_responses", "venue_snapshots"]
+A_MONTH_AGO = time.time() - 31 * 86400
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -26,10 +36,6 @@ def test_a_stream_survives_stops_before_and_after_publishing(spark, odd_dir, war
         raise InterruptedError("stopped by the test")
 
     monkeypatch.setattr(Storage, "create_text", stop_at_second_release)
-    if name != "stream_late_rows":
-        # Orders that part copies and bring old rows after new ones.
-        monkeypatch.setitem(arrivals.ARRIVAL_ORDERS, "venue_snapshots", ["row_id"])
-        monkeypatch.setitem(arrivals.ARRIVAL_ORDERS, "feed_responses", ["monotonically_increasing_id()"])
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             jobs()[name](spark, odd_dir, target=warehouse.root, batches=4)
@@ -37,15 +43,70 @@ def test_a_stream_survives_stops_before_and_after_publishing(spark, odd_dir, war
     assert 3 in warehouse.current().marks.values()
 
 
-def test_a_watched_folder_loads_each_new_file_once(spark, warehouse, tmp_path):
+@pytest.fixture(scope="module")
+def growing_runs(spark, tmp_path_factory):
+    """Run all streams side by side on tables that grow from one file to two and then four, in no order of arrival."""
+
+    def grow_and_compare(name, folder):
+        for parts in ([0], [1], [2, 3]):
+            for table, part in ((table, part) for table in STREAMED_TABLES for part in parts):
+                path, rows = folder / f"{table}.parquet" / f"part-{part}.parquet", odd_tables()[table]
+                path.parent.mkdir(exist_ok=True)
+                pq.write_table(rows.take(list(range(part, len(rows), 4))), path)
+                if part == 2:
+                    os.utime(path, (A_MONTH_AGO, A_MONTH_AGO))
+            write_tables(folder, {"feed_manifest": odd_tables()["feed_manifest"]})
+            assert_matches_sql(jobs()[name](spark, str(folder), target=f"{folder}/target"), folder, definition(name))
+
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        return {name: pool.submit(grow_and_compare, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_each_run_on_a_growing_table_equals_a_fresh_run_over_all_rows(growing_runs, name):
+    growing_runs[name].result()
+
+
+def test_a_rewritten_table_and_a_stopped_delivery_count_nothing_twice(spark, warehouse, tmp_path, monkeypatch):
+    def run(n_rows):
+        folder = write_tables(tmp_path, {"venue_snapshots": odd_tables()["venue_snapshots"][:n_rows]})
+        counts = stream_indicators(spark, folder, target=warehouse.root, batches=1)
+        assert_matches_sql(counts, folder, definition("stream_indicators"))
+
+    run(50)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Storage, "move", lambda *_: 1 / 0)
+        run(100)
+    run(150)
+
+
+def test_a_watched_folder_loads_each_new_file_once(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "PIECE_BYTES", 1000)
     body = FEED_TEXTS["cines"].encode()
+    large = body + body.split(b"\n", 1)[1] * 39
+    good = ["p/cines/2024-4", "p/cines/_old", "p/cines/.bak", "_q/cines"]
     waves = [
-        [("p/cines/2024-4/cines-9-4-2024.csv", 1.7e9, body), ("p/cines/notes.txt", 1.7e9, body)],
-        [("año 1/cines/cines-1-1-2020.csv", 1e9, body), ("p/museos/museos-9-4-2024.csv", 1.7e9, b'"')],
+        [*((f"{folder}/cines-9-4-2024.csv", 1.7e9, body) for folder in good), ("p/cines/notes.txt", 1.7e9, body)],
+        [
+            ("año 1/cines/cines-1-1-2020.csv", 1e9, large),
+            ("p/museos/museos-9-4-2024.csv", 1.7e9, b'"' + large),
+            ("p/museos/museos-8-4-2024.csv", 1.7e9, b""),
+        ],
     ]
-    for wave in [[], *waves]:
+    for wave in [[], *waves, []]:
         root = write_files(tmp_path / "landing", wave)
-        loaded = stream_load_files(spark, "unused", landing_root=root, target=warehouse.root)
-    assert rows_of(loaded.groupBy("file_path").count()) == [(waves[1][0][0], 5), (waves[0][0][0], 5)]
+        loaded = stream_load_files(spark, "unused", landing_root=root, target=warehouse.root, batches=1)
+    counted = loaded.groupBy("file_path").agg({"record_no": "max", "*": "count"})
+    expected = [(f"{folder}/cines-9-4-2024.csv", 5, 5) for folder in good] + [(waves[1][0][0], 200, 200)]
+    assert rows_of(counted) == sorted(expected)
     rejected = warehouse.read("rejected_arrivals").select("source", "reason")
-    assert rows_of(rejected) == [("museos", "malformed: bad_quoting")]
+    assert rows_of(rejected) == [("museos", "malformed: bad_quoting"), ("museos", "malformed: no_header")]
+
+
+def test_appended_changes_are_compacted_only_when_the_table_has_doubled(spark, warehouse):
+    sizes = []
+    for batch in [spark.range(10), *[spark.range(4)] * 4]:
+        with warehouse.release() as release:
+            append_and_compact(release, "t", batch, lambda rows: rows.distinct())
+        sizes.append(warehouse.read("t").count())
+    assert sizes == [10, 14, 18, 10, 14]
