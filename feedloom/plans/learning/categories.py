@@ -1,7 +1,7 @@
 """Proposing a category for rows that are refused for lacking one.
 
-Names open with what a venue is: *Museo de Sitio ...*, *Biblioteca Escolar ...*. The model is a table of
-rules, one per feed and opening, and the longest opening of a name that has a rule decides.
+Names open with what a venue is, and a later word may say what kind: *Museo Municipal de Sitio ...*. The model
+is a table of rules, one per *cue*. Every word of a name is a cue, and the most specific and surest rule decides.
 """
 
 from __future__ import annotations
@@ -21,35 +21,33 @@ from feedloom.sources.warehouse import Warehouse
 RULE_TABLE = "category_rules"
 QUALITY_TABLE = "category_quality"
 
-LONGEST_OPENING = 3
-_DEPTHS = range(LONGEST_OPENING + 2)
-
-# An opening of several words needs this many examples; with fewer it is mostly one venue's own name.
+# A word needs this many examples to be a cue; with fewer it is mostly one venue's own name.
 LEAST_EXAMPLES = 5
 
+_CUE = ["depth", "context", "word"]
+_NAME = ["source", "nombre"]
+
 
 def learn_rules(training: DataFrame) -> DataFrame:
-    """Find the commonest category, ``suggested``, for each ``opening`` of the names in ``training``."""
-    examples = _with_openings(training).select("categoria", F.posexplode("openings").alias("depth", "opening"))
-    counts = examples.groupBy("depth", "opening", "categoria").count()
-    rules = counts.groupBy("depth", "opening").agg(
-        commonest(F.col("categoria"), F.col("count"))["value"].alias("suggested"), F.sum("count").alias("n_examples")
+    """Find for each cue in ``training`` the commonest category, ``suggested``, and the ``confidence`` in it."""
+    counts = _with_cues(training).groupBy(*_CUE, "categoria").count()
+    rules = counts.groupBy(*_CUE).agg(
+        commonest(F.col("categoria"), F.col("count"))["value"].alias("suggested"),
+        F.sum("count").alias("n_examples"),
+        (F.max("count") / (F.sum("count") + 1)).alias("confidence"),
     )
-    n_words = F.col("depth") - 1
-    return rules.where((n_words <= 1) | (F.col("n_examples") >= LEAST_EXAMPLES))
+    return rules.where((F.col("word") == "") | (F.col("n_examples") >= LEAST_EXAMPLES))
 
 
 def apply_rules(rules: DataFrame, rows: DataFrame) -> DataFrame:
     """Add the category ``suggested`` by stored ``rules`` to rows with a ``source`` and a ``nombre``."""
-    matched, deepest_first = _with_openings(rows), _DEPTHS[::-1]
-    for depth in deepest_first:
-        level = rules.where(F.col("depth") == depth).select("opening", F.col("suggested").alias(f"at_{depth}"))
-        matched = lookup(matched.withColumn("opening", F.col("openings")[depth]), level, ["opening"], stored=True)
-    return matched.select(*rows.columns, F.coalesce(*(f"at_{depth}" for depth in deepest_first)).alias("suggested"))
+    matched = lookup(_with_cues(rows.select(*_NAME).distinct()), rules, _CUE, "inner", stored=True)
+    best = F.max(F.struct("depth", "confidence", "suggested"))["suggested"].alias("suggested")
+    return lookup(rows, matched.groupBy(*_NAME).agg(best), _NAME)
 
 
 def suggest_category(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Suggest a category for every feed row with a name, from its feed and the first words of the name.
+    """Suggest a category for every feed row with a name, from its feed and all words of the name.
 
     The rules are saved as ``category_rules``, and their accuracy on held-back rows as ``category_quality``.
     """
@@ -64,8 +62,15 @@ def suggest_category(spark: SparkSession, data_dir: str, *, target: str | None =
     return suggestions
 
 
-def _with_openings(rows: DataFrame) -> DataFrame:
-    """List each row's ``openings`` by depth: nothing, its feed, and its feed with ever more of its first words."""
-    words = with_column_once(rows, "words", F.array_prepend(F.split(fold(F.col("nombre")), " "), F.col("source")))
-    openings = F.array(*(F.array_join(F.slice("words", 1, depth), " ") for depth in _DEPTHS))
-    return words.select(*rows.columns, openings.alias("openings"))
+def _with_cues(rows: DataFrame) -> DataFrame:
+    """Repeat each row for each cue: nothing, its feed, and its feed and first word, the last two with any word."""
+    worded = with_column_once(rows, "words", F.split(fold(F.col("nombre")), " "))
+    feed, opening, no_word = F.col("source"), F.concat_ws(" ", "source", F.col("words")[0]), F.array(F.lit(""))
+    later_words = F.array_except("words", F.slice("words", 1, 1))
+    levels = [(F.lit(""), no_word), (feed, no_word), (feed, later_words), (opening, no_word), (opening, later_words)]
+    cues = (
+        F.struct(F.lit(depth).alias("depth"), context.alias("context"), words.alias("cue_words"))
+        for depth, (context, words) in enumerate(levels)
+    )
+    by_depth = worded.select(*rows.columns, F.inline(F.array(*cues)))
+    return by_depth.withColumn("word", F.explode("cue_words")).drop("cue_words")

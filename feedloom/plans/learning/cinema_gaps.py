@@ -6,7 +6,7 @@ import math
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +33,8 @@ _USUAL_SEATS_PER_SCREEN = 200
 _FEATURES = ("sector_key", "sector_again", "category_key", "log_screens")
 _HASH_SIZE = 256
 
-# Larger cinemas count as this large, so that a mistyped number of screens cannot bend the fit.
-_MOST_SCREENS = 30
+# By default, larger cinemas count as this large, so that a mistyped number of screens cannot bend the fit.
+MOST_SCREENS = 30
 
 # Sums over tasks differ in their last bits from run to run; rounding keeps the predictions repeatable.
 _DIGITS = 4
@@ -53,11 +53,14 @@ def predict_flag(model: PipelineModel, cinemas: DataFrame) -> DataFrame:
     return model.transform(_with_features(cinemas)).select(*cinemas.columns, chance.alias("probability"))
 
 
-def impute_seats(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def impute_seats(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, most_screens: int = MOST_SCREENS
+) -> DataFrame:
     """Estimate the seats of every cinema with screens, above all those that the provincial sums count as zero.
 
     A linear model learns the logarithm of seats per screen, in which a slipped digit does little harm. It is
-    saved as ``seat_model`` with its mean absolute test error beside that of the sector's median.
+    saved as ``seat_model`` with its mean absolute test error beside that of the sector's median. Beyond
+    ``most_screens``, more screens no longer change the seats per screen.
     """
     seats = F.col("butacas")
     cinemas = _model_inputs(read_cinemas(spark, data_dir).where(F.col("pantallas") >= 1))
@@ -66,7 +69,8 @@ def impute_seats(spark: SparkSession, data_dir: str, *, target: str | None = Non
     cinemas = materialize(cinemas.withColumns({"role": role(seats, "impute"), "per_screen": per_screen}))
     training = in_role(cinemas, "train")
     regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-3)
-    model = _fit(regression, training.withColumn("label", F.log("per_screen")), math.log(_USUAL_SEATS_PER_SCREEN))
+    examples = training.withColumn("label", F.log("per_screen"))
+    model = _fit(regression, examples, math.log(_USUAL_SEATS_PER_SCREEN), most_screens)
     predicted = predict_seats(model, cinemas)
 
     medians = median_by_key(_by_sector_and_overall(training), ["overall", "sector"], "per_screen", "baseline")
@@ -79,18 +83,21 @@ def impute_seats(spark: SparkSession, data_dir: str, *, target: str | None = Non
     return predicted.select("row_no", "role", "pantallas", "butacas", "predicted_butacas")
 
 
-def predict_incaa_flag(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def predict_incaa_flag(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, most_screens: int = MOST_SCREENS
+) -> DataFrame:
     """Estimate how likely each cinema is to be a film-institute venue, above all those without a flag.
 
     The logistic model is saved as ``incaa_model`` with its mean squared test error beside that of the
-    sector's share of such venues.
+    sector's share of such venues. Beyond ``most_screens``, more screens no longer change the estimate.
     """
     label = F.col("label")
     is_institute_venue = F.col("espacio_incaa") == INCAA_YES
     cinemas = _model_inputs(read_cinemas(spark, data_dir)).withColumn("label", is_institute_venue.cast("int"))
     cinemas = materialize(cinemas.withColumn("role", role(label, "score")))
     training = in_role(cinemas, "train")
-    model = _fit(LogisticRegression(family="binomial", weightCol="weight", regParam=5e-3, tol=1e-5), training, 0.0)
+    regression = LogisticRegression(family="binomial", weightCol="weight", regParam=5e-3, tol=1e-5)
+    model = _fit(regression, training, 0.0, most_screens)
     predicted = predict_flag(model, cinemas)
 
     shares = _by_sector_and_overall(training).groupBy("overall", "sector").agg(F.avg(label).alias("baseline"))
@@ -109,19 +116,20 @@ def _model_inputs(cinemas: DataFrame) -> DataFrame:
 
 def _with_features(cinemas: DataFrame) -> DataFrame:
     sector = F.coalesce("sector", F.lit(""))
-    screens = F.least(F.greatest("pantallas", F.lit(1)), F.lit(_MOST_SCREENS))
+    screens = F.greatest("pantallas", F.lit(1))
     # The sector matters most, so it is hashed twice: two sectors hardly ever collide both times.
     values = sector, sector, F.coalesce("categoria", F.lit("")), F.log(screens)
     return cinemas.withColumns(dict(zip(_FEATURES, values)))
 
 
-def _fit(estimator: Estimator, training: DataFrame, label_if_empty: float) -> PipelineModel:
+def _fit(estimator: Estimator, training: DataFrame, label_if_empty: float, most_screens: int) -> PipelineModel:
     """Fit to the distinct examples, weighted by how often they occur, which spares the solver most rows."""
     examples = materialize(_with_features(training).groupBy(*_FEATURES, "label").agg(F.count("*").alias("weight")))
     if examples.isEmpty():
         examples = training.sparkSession.createDataFrame([("", "", "", 0.0, label_if_empty, 1)], examples.columns)
-    hasher = FeatureHasher(numFeatures=_HASH_SIZE, inputCols=list(_FEATURES), outputCol="features")
-    return Pipeline(stages=[hasher, estimator]).fit(examples)
+    limiter = SQLTransformer(statement=f"SELECT *, least(log_screens, ln({most_screens:d})) AS size FROM __THIS__")
+    hasher = FeatureHasher(numFeatures=_HASH_SIZE, inputCols=[*_FEATURES[:-1], "size"], outputCol="features")
+    return Pipeline(stages=[limiter, hasher, estimator]).fit(examples)
 
 
 def _by_sector_and_overall(training: DataFrame) -> DataFrame:

@@ -13,24 +13,27 @@ from feedloom.operators.summaries import commonest, count_by_key
 from feedloom.scratch import materialize
 from feedloom.sources.tables import read_table
 
-_STREETS = ("street", "corner")
+_STREETS = ("street", "corner", "second_corner")
 
 
-def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every venue's address into street type, street, number, corner and unit.
+def standardize_addresses(spark: SparkSession, data_dir: str, *, table: str = "stored_venues") -> DataFrame:
+    """Split every address of a table into street type, street, number, corners, unit and district.
 
     A street is spelled as most of its town spell it, whether they name it as their street or their corner;
     spellings belong together if they differ only in case, accents and punctuation. ``standard_address``
     puts the parts together again. All parts are null where the address is missing or a placeholder.
     """
-    parts = materialize(_parts(read_table(spark, data_dir, "stored_venues").select("id", "cod_localidad", "domicilio")))
+    parts = materialize(_parts(read_table(spark, data_dir, table).select("id", "cod_localidad", "domicilio")))
     spellings = materialize(_usual_spellings(parts))
     for street in _STREETS:
         usual = spellings.withColumnRenamed("key", f"{street}_key")
         parts = lookup(parts, usual, ["cod_localidad", f"{street}_key"], stored=True)
         parts = parts.withColumn(street, F.coalesce("spelling", street)).drop("spelling")
-    corner = F.when(F.col("corner").isNotNull(), F.concat_ws(" ", F.lit("y"), "corner_type", "corner"))
-    written = F.concat_ws(", ", F.concat_ws(" ", "street_type", "street", "number", corner), "unit")
+    street, corner, second = (
+        F.when(F.col(name).isNotNull(), F.concat_ws(" ", f"{name}_type", name)) for name in _STREETS
+    )
+    corners = F.coalesce(F.concat(F.lit("entre "), corner, F.lit(" y "), second), F.concat(F.lit("y "), corner))
+    written = F.concat_ws(", ", F.concat_ws(" - ", F.concat_ws(" ", street, "number", corners), "district"), "unit")
     standard = F.when(F.col("street").isNotNull(), written).alias("standard_address")
     return parts.select("id", "cod_localidad", "domicilio", *ADDRESS_PARTS, standard)
 
@@ -38,7 +41,7 @@ def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def _parts(venues: DataFrame) -> DataFrame:
     split = with_column_once(venues, "parts", split_address(F.col("domicilio")))
     parts = {name: F.nullif(F.get("parts", position), F.lit("")) for position, name in enumerate(ADDRESS_PARTS)}
-    parts["number"] = ascii_lower(parts["number"])
+    parts["number"] = F.regexp_replace(ascii_lower(parts["number"]), r"km\.? ?", "km ")
     for street in _STREETS:
         parts[f"{street}_type"] = standard_street_type(parts[f"{street}_type"])
         parts[f"{street}_key"] = F.nullif(fold(parts[street]), F.lit(""))

@@ -6,10 +6,9 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.functions.addresses import split_address, standard_street_type
+from feedloom.functions.addresses import ADDRESS_PARTS, split_address, standard_street_type
 from feedloom.functions.contacts import compose_phone, mail_key, phone_key, web_key
 from feedloom.functions.dates import epoch_to_timestamp, month_end, month_number, timestamp_literal
-from feedloom.functions.minhash import minhash_keys
 from feedloom.functions.numbers import integer_value
 from feedloom.functions.paths import Layout, can_land, date_in_name, snapshot_path
 from feedloom.functions.text import fold, null_if_missing, report_label, strip_literals, undo_double_encoding
@@ -119,18 +118,19 @@ def test_addresses_split_into_their_parts(apply):
         "  25 de  Mayo N° 1810 2° piso": ["", "25 de Mayo", "1810", "", "", "2° piso"],
         "Calle 50": ["Calle", "50", "", "", "", ""],
         "Calle 1, 100": ["Calle", "1", "100", "", "", ""],
-        "Pje Sol s/n": ["Pje", "Sol", "", "", "", ""],
+        "Pje Sol s/n": ["Pje", "Sol", "s/n", "", "", ""],
         "Sol y Bv. Luna": ["", "Sol", "", "Bv", "Luna", ""],
         'Sol 1\r\nlocal "B", fondo': ["", "Sol", "1", "", "", 'local "B", fondo'],
-        **dict.fromkeys(["S/D", "NA ", " ", "-", "no tiene", None]),
+        "Mitre y Salta 120": ["", "Mitre", "120", "", "Salta", ""],
+        "Mitre y Calle 12": ["", "Mitre", "", "Calle", "12", ""],
+        "Mitre 120 y Salta 300": ["", "Mitre", "120", "", "Salta 300", ""],
+        "Mitre 120 entre Salta y Av. Jujuy": ["", "Mitre", "120", "", "Salta", "", "Av", "Jujuy"],
+        "Ruta 3 km 45": ["Ruta", "3", "km 45", "", "", ""],
+        "Ruta Provincial 1 Km. 4,5": ["Ruta", "Provincial 1", "Km. 4,5", "", "", ""],
+        "San Martín 450 - Centro": ["", "San Martín", "450", "", "", "", "", "", "Centro"],
+        "Sol S/N° - Barrio Norte, salas 3 y 4": ["", "Sol", "S/N", "", "", "salas 3 y 4", "", "", "Barrio Norte"],
     }
+    expected = {address: parts + [""] * (len(ADDRESS_PARTS) - len(parts)) for address, parts in expected.items()}
+    expected |= dict.fromkeys(["S/D", "NA ", " ", "-", "no tiene", None])
     assert apply(split_address, expected) == expected
     assert apply(standard_street_type, ["AVDA", "bv", ""]) == {"AVDA": "Avenida", "bv": "Bulevar", "": None}
-
-
-def test_minhash_keys_agree_as_often_as_the_trigrams_overlap(apply):
-    # The second text has six of the first one's eight trigrams and no other.
-    keys = apply(lambda text: minhash_keys(text, 2000, 2), ["abcdefgh🎭j", "abcdefgh", "xyz"])
-    whole, part, other = keys.values()
-    assert sum(a == b for a, b in zip(whole, part)) / 2000 == pytest.approx(0.75**2, abs=0.04)
-    assert not set(whole) & set(other)

@@ -8,11 +8,17 @@ import pytest
 
 from feedloom.definitions import definition
 from feedloom.plans.history.trends import indicator_forecast
-from feedloom.plans.learning.categories import apply_rules, suggest_category
+from feedloom.plans.learning.categories import apply_rules, learn_rules, suggest_category
 from feedloom.plans.learning.cinema_gaps import impute_seats, predict_flag, predict_incaa_flag, predict_seats
 from feedloom.plans.learning.towns import town_segments
 from feedloom.plans.learning.training import load_model
-from feedloom.plans.matching.linkage import learned_record_linkage, link_venues
+from feedloom.plans.matching.linkage import (
+    compared_pairs,
+    known_profiles,
+    learned_record_linkage,
+    link_venues,
+    venue_profile,
+)
 from feedloom.plans.quality.addresses import standardize_addresses
 from feedloom.register import FEEDS
 from tests.odd_tables import feed_schema
@@ -64,6 +70,14 @@ def test_categories_are_suggested_better_than_by_the_first_word(spark, frame, da
     assert later.first().suggested == train.categoria.mode()[0]
 
 
+def test_a_category_that_only_the_fifth_word_shows_is_learned(frame):
+    kinds = {"Escolar": 20, "Popular": 60}
+    rows = [("bibliotecas", f"Biblioteca de la {n} {kind}", kind) for kind in kinds for n in range(kinds[kind])]
+    rules = learn_rules(frame("source string, nombre string, categoria string", rows))
+    later = frame("source string, nombre string", [("bibliotecas", f"Biblioteca de la Nueva {kind}") for kind in kinds])
+    assert [row[-1] for row in rows_of(apply_rules(rules, later))] == list(kinds)
+
+
 def test_forecasts_follow_the_least_squares_line(spark, data_dir):
     keys = ["source", "categoria", "provincia"]
     series = run_sql(data_dir, "FROM venue_snapshots").to_pandas().groupby([*keys, "snapshot_date"]).size()
@@ -165,6 +179,31 @@ def test_linkage_finds_changed_venues_and_leaves_new_ones_unlinked(frame):
     assert model.weights("name")[0] < 0 < model.weights("name")[2]
 
 
+def test_crowding_a_town_a_mail_or_a_name_neither_loses_compared_pairs_nor_multiplies_them(frame):
+    texts = ("categoria", "nombre", "domicilio", "telefono", "mail", "web")
+    columns = ", ".join(["cod_localidad int", *(f"{name} string" for name in texts)])
+    draw, shared_mail = random.Random(3), "cultura@town.example"
+
+    def word():
+        return "".join(draw.choices(string.ascii_lowercase, k=12))
+
+    def venues(count, name=None):
+        mail = None if name else shared_mail
+        return [(1, "Museos", name or word(), f"{word()} 1", None, mail, None) for _ in range(count)]
+
+    def pairs(incoming, stored):
+        profiles = frame(columns, incoming).select(venue_profile().alias("profile"))
+        known = known_profiles(frame(f"id bigint, {columns}", [(n, *row) for n, row in enumerate(stored)]))
+        return set(rows_of(compared_pairs(profiles, known).select("profile.name", "profile.address", "id")))
+
+    stored = venues(20) + venues(20, "Museo Municipal")
+    incoming = [*stored[10:], *((*row[:3], f"{word()} 2", *row[4:]) for row in stored[:10])]
+    few = pairs(incoming, stored)
+    many = pairs(*([*rows, *venues(2000), *venues(2000, "Museo Municipal")] for rows in (incoming, stored)))
+    assert {pair[2] for pair in few} == set(range(40))
+    assert few <= many and len(many) <= len(few) + 2000
+
+
 def test_a_street_gets_the_spelling_that_its_town_uses_most(spark, tmp_path):
     written = [
         (1, "Av. Güemes 10"),
@@ -173,14 +212,16 @@ def test_a_street_gets_the_spelling_that_its_town_uses_most(spark, tmp_path):
         (2, "guemes s/n"),
         (None, "GUEMES 1"),
         (1, "s/d"),
+        (1, "Ruta 3 KM.45 entre guemes y Pje. Sol - Centro"),
     ]
     venues = table_of("id bigint, cod_localidad int, domicilio string", [(n, *row) for n, row in enumerate(written)])
     standardized = standardize_addresses(spark, write_tables(tmp_path, {"stored_venues": venues}))
-    assert [row[3:] for row in rows_of(standardized)] == [
+    assert [(*row[3:9], row[-1]) for row in rows_of(standardized)] == [
         ("Avenida", "Güemes", "10", None, None, None, "Avenida Güemes 10"),
         ("Avenida", "Güemes", "12 bis", None, None, "PB", "Avenida Güemes 12 bis, PB"),
         (None, "Sol", None, None, "Güemes", None, "Sol y Güemes"),
-        (None, "guemes", None, None, None, None, "guemes"),
+        (None, "guemes", "s/n", None, None, None, "guemes s/n"),
         (None, "GUEMES", "1", None, None, None, "GUEMES 1"),
         (None,) * 7,
+        ("Ruta", "3", "km 45", None, "Güemes", None, "Ruta 3 km 45 entre Güemes y Pasaje Sol - Centro"),
     ]

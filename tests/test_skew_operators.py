@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.operators.components import connected_components
-from feedloom.operators.joins import fits_broadcast, join_on, lookup, salted_join
+from feedloom.operators.joins import fits_broadcast, join_on, lookup, salted_join, thinned
 from feedloom.operators.latest import latest_per_group
 from feedloom.operators.ordered import Sequences, allot_numbers, number_by_position
 from feedloom.operators.quantiles import median_by_key
@@ -98,6 +98,9 @@ def test_positions_with_any_gaps_are_numbered_in_order(frame):
     rows = sorted({(draw.randrange(3), draw.randrange(-span, span)) for span in spans for _ in range(300)})
     numbered = number_by_position(frame("g int, p bigint", rows).repartition(3), ["g"], "p", "id", start=2**31)
     assert rows_of(numbered) == [(*row, number) for number, row in enumerate(rows, start=2**31)]
+    table, without = frame("g int, p bigint", rows), frame("g int, p bigint", rows[::2])
+    fewer = number_by_position(table, ["g"], "p", "id", without=without)
+    assert rows_of(fewer) == [(*row, number) for number, row in enumerate(rows[1::2], start=1)]
 
 
 def test_medians_are_exact(frame, skewed):
@@ -135,8 +138,8 @@ def test_edit_distance_pairs_survive_the_division_of_large_blocks(frame):
     assert rows_of(found.selectExpr("left.town", "left.name", "right.name AS other", "distance")) == rows_of(expected)
 
 
-@pytest.mark.parametrize(("largest_block", "least_recall"), [(1000, 1.0), (1, 0.95)])
-def test_trigram_pairs_are_true_and_nearly_complete(frame, largest_block, least_recall):
+@pytest.mark.parametrize(("largest_block", "n_unrelated"), [(1000, 0), (1, 0), (256, 3000)])
+def test_trigram_pairs_are_exact_whatever_the_size_of_the_town(frame, largest_block, n_unrelated):
     draw = random.Random(5)
     stems = ["centro cultural " + "".join(draw.choices("abcdefgh", k=draw.randrange(1, 15))) for _ in range(120)]
     rows = {(1, side, stem + draw.choice(["", "", "x", " sur"])) for stem in [*stems, "ab", "abc"] for side in "abc"}
@@ -147,8 +150,15 @@ def test_trigram_pairs_are_true_and_nearly_complete(frame, largest_block, least_
         if a[1] < b[1] and grams[a[2]]
     }
     true_pairs = {(*pair, similarity) for pair, similarity in similarities.items() if similarity >= 0.75}
-    table = frame("town int, side string, name string", rows)
+    others = ("centro " + "".join(draw.choices("ijklmnopq", k=20)) for _ in range(n_unrelated))
+    unrelated = {(1, draw.choice("abc"), name) for name in others}
+    table = frame("town int, side string, name string", rows | unrelated)
     pairs = trigram_pairs(table, ["town"], "name", "side", "abc", 0.75, largest_block).collect()
     found = {(*pair.left[1:], *pair.right[1:], pair.similarity) for pair in pairs}
-    assert len(found) == len(pairs) >= least_recall * len(true_pairs)
-    assert {pair for pair in true_pairs if pair[1] == pair[3]} <= found <= true_pairs
+    assert len(found) == len(pairs) and found == true_pairs
+
+
+def test_thinning_keeps_every_wanted_row_and_hardly_any_other(spark):
+    rows, wanted = spark.range(200_000), spark.range(0, 200_000, 10).selectExpr("int(id) AS id")
+    kept = {row[0] for row in rows_of(thinned(rows, wanted, ["id"]))}
+    assert set(range(0, 200_000, 10)) <= kept and len(kept) < 20_100
