@@ -32,7 +32,10 @@ LEAST_SHARE = 1 / 128
 
 _TEXT_SLICE_BYTES = 6 << 20
 _TOKEN_SLICE_BYTES = 4 << 20
-_PIECES = "doc bigint, source string, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
+_PIECES = (
+    "doc bigint, source string, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
+    "ids binary"
+)
 
 
 def pack_documents(

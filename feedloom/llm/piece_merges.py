@@ -47,7 +47,8 @@ class MergeTable:
         slots = np.flatnonzero(np.repeat(sizes <= LONGEST_WORD, sizes))
         self._merge_in_rounds(symbols[slots], sizes[sizes <= LONGEST_WORD], slots, result)
         for word in np.flatnonzero(sizes > LONGEST_WORD):
-            result[offsets[word] : offsets[word + 1]] = self._merge_long_word(symbols[offsets[word] : offsets[word + 1]])
+            place = slice(offsets[word], offsets[word + 1])
+            result[place] = self._merge_long_word(symbols[place])
         return result[result != _GONE], offsets_of(result != _GONE)[offsets]
 
     def _merge_in_rounds(self, symbols: np.ndarray, sizes: np.ndarray, slots: np.ndarray, result: np.ndarray) -> None:

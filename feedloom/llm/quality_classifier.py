@@ -132,7 +132,9 @@ def score(features: DataFrame, model: QualityModel) -> DataFrame:
     return features.mapInArrow(model.log_odds, _SCORES).select(id_of(F.col("doc")).alias("doc_id"), *chances)
 
 
-def _most_confident(scores: DataFrame, taught: dict[str, pa.Table], quotas: dict[int, int], confidence: float) -> DataFrame:
+def _most_confident(
+    scores: DataFrame, taught: dict[str, pa.Table], quotas: dict[int, int], confidence: float
+) -> DataFrame:
     """Pick for each view, as ``pupil``, the new texts that the other is surest of, in the labels' proportions.
 
     Copies of a text count once, or a large group of them would fill a round.
@@ -152,7 +154,8 @@ def _most_confident(scores: DataFrame, taught: dict[str, pa.Table], quotas: dict
 
 def _fetch(features: DataFrame, chosen: DataFrame) -> pa.Table:
     """Collect the features of ``chosen`` documents, whose number a limit bounds, in a fixed order."""
-    rows = features.join(F.broadcast(chosen), KEY).groupBy(*chosen.columns).agg(*(F.min(view).alias(view) for view in _VIEWS))
+    rows = features.join(F.broadcast(chosen), KEY)
+    rows = rows.groupBy(*chosen.columns).agg(*(F.min(view).alias(view) for view in _VIEWS))
     return rows.toArrow().sort_by([(name, "ascending") for name in KEY])
 
 
@@ -175,7 +178,8 @@ def _describe(batches: Batches) -> Batches:
     for batch in in_slices(batches, "text", _SLICE_BYTES):
         texts, *metadata = (batch[name].to_pylist() for name in ("text", "source", "lang", "n_chars"))
         described = batch.select(KEY)
-        for view, rows in {"content": map(content_features, texts), "page": map(page_features, texts, *metadata)}.items():
+        features = {"content": map(content_features, texts), "page": map(page_features, texts, *metadata)}
+        for view, rows in features.items():
             flat = np.concatenate(list(rows), dtype=np.float16)
             described = described.append_column(view, binary_array(flat, np.arange(0, len(flat) + 1, _VIEWS[view])))
         yield described

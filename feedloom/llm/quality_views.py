@@ -21,7 +21,10 @@ PAGE_SIZE = 2 * _NAME_BUCKETS + _KNOTS * len(_PAGE_RANGES)
 
 # Bytes by kind: 1 lower case, 2 upper case, 3 digit, 4 white space, 5 beyond ASCII, and 0 for all other signs.
 _KIND_OF_BYTE = np.select(
-    [[test(bytes([byte])) for byte in range(256)] for test in (bytes.islower, bytes.isupper, bytes.isdigit, bytes.isspace)],
+    [
+        [is_of_kind(bytes([byte])) for byte in range(256)]
+        for is_of_kind in (bytes.islower, bytes.isupper, bytes.isdigit, bytes.isspace)
+    ],
     [1, 2, 3, 4],
     np.where(np.arange(256) < 128, 0, 5),
 )

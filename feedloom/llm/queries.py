@@ -96,7 +96,8 @@ def secret_findings(spark: SparkSession, data_dir: str, *, ledger: str | None =
         return F.filter("findings", lambda found: found["kind"].isin(*wanted))
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        written = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        return F.array_join(written, ",")
 
     return find_secrets(read_table(spark, data_dir, "documents"), Warehouse(spark, ledger)).select(
         "doc_id",

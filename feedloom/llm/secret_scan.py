@@ -49,7 +49,12 @@ class SecretRule:
 
 # Assignments to a telling name, access key ids of 16 or more characters, and long hexadecimal strings.
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        least_length=8,
+    ),
     SecretRule("access", "AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", "[0-9a-f]{32,}"),
 )
@@ -58,7 +63,8 @@ BASE_RULES = (
 FORMAT_RULES = (
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----|[A-Za-z0-9+/=\r\n]*+)",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+        r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----|[A-Za-z0-9+/=\r\n]*+)",
     ),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
     SecretRule("service_token", r"(?:gh[pousr]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]{20,}"),
@@ -83,7 +89,8 @@ def find_secrets(docs: DataFrame, ledger: Warehouse | None = None, rules: Sequen
     ordered = F.sort_array(F.collect_list(F.struct("start", rule_number, "kind", "end")))
     listed = F.transform(ordered, lambda found: F.struct(found["kind"], found["start"], found["end"]))
     by_blob = _findings(rows, ledger, rules).groupBy("blob").agg(listed.cast(_FINDINGS_TYPE).alias("findings"))
-    rows = attach(rows, by_blob, ["blob"]).withColumn("findings", F.coalesce("findings", F.array().cast(_FINDINGS_TYPE)))
+    findings = F.coalesce("findings", F.array().cast(_FINDINGS_TYPE))
+    rows = attach(rows, by_blob, ["blob"]).withColumn("findings", findings)
     return restore(rows, docs, "blob", "findings")
 
 
@@ -113,7 +120,8 @@ def _findings(rows: DataFrame, ledger: Warehouse | None, rules: Sequence[SecretR
     with ledger.release() as release:
         due = rows.select("blob").distinct().withColumn("rule_versions", F.lit(versions))
         if SCANS_TABLE in release:
-            done = release.read(SCANS_TABLE).groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("done"))
+            scans = release.read(SCANS_TABLE).groupBy("blob")
+            done = scans.agg(F.flatten(F.collect_list("rule_versions")).alias("done"))
             still_due = F.coalesce(F.array_except("rule_versions", "done"), "rule_versions")
             due = due.join(done, "blob", "left").select("blob", still_due.alias("rule_versions"))
         due = release.append(SCANS_TABLE, due.where(F.size("rule_versions") > 0))

@@ -30,7 +30,7 @@ SPACE_MARK = "▁"
 _SLICE_BYTES = 2 << 20
 
 # Texts on which models of another kind, or with another normalisation, give themselves away.
-_PROBES = ["  Two  spaces,\ta tab\n", "Ｗｉｄｅ ﬁ é \U000e0041", "unbelievably antidisestablishmentarian 2024"]
+_PROBES = ["  Two  spaces,\ta tab\n", "Ｗｉｄｅ ﬁ e\u0301 \U000e0041", "unbelievably antidisestablishmentarian 2024"]
 
 
 def encode_documents(docs: DataFrame, model_path: str, *, add_end: bool = True, round_trip: bool = False) -> DataFrame:
@@ -58,7 +58,8 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 def _encode(model: PieceModel, add_end: bool, round_trip: bool, batches: Batches) -> Batches:
     for batch in in_slices(batches, "text", _SLICE_BYTES):
         ids = model.encode(batch["text"], add_end)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids} | ({"decoded": model.decode(ids)} if round_trip else {}))
+        encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        yield encoded.append_column("decoded", model.decode(ids)) if round_trip else encoded
 
 
 def _decode(model: PieceModel, batches: Batches) -> Batches:
@@ -165,12 +166,13 @@ class PieceModel:
     def _decode_damaged(self, ids: np.ndarray) -> str:
         """Decode one list, with U+FFFD for each byte that is not part of a character."""
         runs = (b"".join(run) for _, run in itertools.groupby(self.surfaces.take(ids).to_pylist(), bool))
-        return re.sub("[\udc80-\udcff]", "�", "".join(run.decode(errors="surrogateescape") for run in runs))
+        return re.sub("[\udc80-\udcff]", "\ufffd", "".join(run.decode(errors="surrogateescape") for run in runs))
 
     def _symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give each known character its id, and each byte of an unknown one the id of that byte."""
         texts = texts.cast(pa.string())
-        data, offsets = flatten_binary(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
+        spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        data, offsets = flatten_binary(spaced)
         of_byte = self.byte_ids.copy()
         of_byte[:128] = np.where(self.character_ids[:128] >= 0, self.character_ids[:128], of_byte[:128])
         symbols = of_byte[data]

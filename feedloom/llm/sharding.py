@@ -119,7 +119,8 @@ class _Node:
         return self.draw() + (first_shard - _least([child.draw() for child in self.children]))
 
     def winner(self) -> Column:
-        entries = [F.struct(child.arrival().alias("at"), F.lit(child.number).alias("node")) for child in self.open_children]
+        children = self.open_children
+        entries = [F.struct(child.arrival().alias("at"), F.lit(child.number).alias("node")) for child in children]
         return _least(entries)["node"]
 
 

@@ -140,7 +140,8 @@ def _route(trees: Sequence[ShardTree], batches: Batches) -> Iterator[pa.RecordBa
     for batch, (view, tree) in ((batch, entry) for batch in batches if len(batch) for entry in enumerate(trees)):
         shards, points = zip(*tree.route(_unsigned(batch["node"])))
         shard = np.repeat(np.array(shards, np.int32), [len(some) for some in points])
-        yield pa.record_batch({"view": np.full_like(shard, view), "shard": shard, "node": np.concatenate(points).view(np.int64)})
+        nodes = np.concatenate(points).view(np.int64)
+        yield pa.record_batch({"view": np.full_like(shard, view), "shard": shard, "node": nodes})
 
 
 def _search(points: np.ndarray, view: View, max_distance: int) -> pa.Table:

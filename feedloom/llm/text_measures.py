@@ -77,5 +77,6 @@ def _repeated_starts(runs: Column) -> Column:
 
 
 def _words_covered(starts: Column) -> Column:
-    new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW_WORDS)))
+    whole_run = F.lit(REPEAT_WINDOW_WORDS)
+    new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), whole_run))
     return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)

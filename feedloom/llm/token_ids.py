@@ -22,7 +22,7 @@ _IDS = pa.list_(pa.uint32())
 _SEPARATOR = "~"
 
 # Every kind of ASCII white space, between words that begin and end in letters, digits, marks and punctuation.
-_PROBE = " The  quick,\tfox's\n\n12 34\r\n(año)\x0b́e\x0c... ! end "
+_PROBE = " The  quick,\tfox's\n\n12 34\r\n(año)\x0b\u0301e\x0c... ! end "
 
 
 class WordwiseTokenizer:

@@ -117,7 +117,8 @@ def _farthest_neighbours(queries: np.ndarray, nodes: np.ndarray, threshold: floa
         similarity = cosines(queries, vectors)
         similarity[(similarity < threshold) | (nodes[:, None] == block["node"].to_numpy())] = np.inf
         farther = similarity.min(axis=1) < least
-        least[farther], neighbours[farther] = similarity[farther].min(axis=1), vectors[similarity[farther].argmin(axis=1)]
+        least[farther] = similarity[farther].min(axis=1)
+        neighbours[farther] = vectors[similarity[farther].argmin(axis=1)]
     found = np.flatnonzero(np.isfinite(least))
     vectors = pa.array(list(neighbours[found]), pa.list_(pa.float64()))
     yield pa.record_batch({"query": found, "cosine": least[found], "vector": vectors})

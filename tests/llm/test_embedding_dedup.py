@@ -47,7 +47,8 @@ def test_the_traversal_visits_cells_in_order_of_distance():
 def test_pairs_just_above_the_threshold_reach_the_recall_and_none_below_is_linked(spark):
     rng = np.random.default_rng(1)
     originals = unit(rng.standard_normal((3000, 64)))
-    vectors = np.vstack([originals, near(originals[:1500], 0.902, rng), near(originals[1500:], 0.898, rng)]).astype(np.float32)
+    partners = near(originals[:1500], 0.902, rng), near(originals[1500:], 0.898, rng)
+    vectors = np.vstack([originals, *partners]).astype(np.float32)
     result = rows_of(embedding_groups(vectors_of(spark, vectors)))
     found, true = (np.array([row[1] for row in rows]) for rows in (result, brute_force(vectors)))
     assert (found <= true).all()
@@ -64,7 +65,8 @@ def test_crowds_copies_and_chains_match_brute_force(spark, block_rows):
     chain = [singles[1:2]]
     for _ in range(30):
         chain.append(near(chain[-1], 0.93, rng))
-    vectors = np.vstack([singles, crowd, *chain, np.repeat(singles[2:4], 200, axis=0), crowd[:9], 4 * singles[2:9]]).astype(np.float32)
+    copies = np.repeat(singles[2:4], 200, axis=0), crowd[:9], 4 * singles[2:9]
+    vectors = np.vstack([singles, crowd, *chain, *copies]).astype(np.float32)
     assert grouped(vectors_of(spark, vectors), target_recall=1.0, block_rows=block_rows) == brute_force(vectors)
 
 

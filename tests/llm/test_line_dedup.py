@@ -16,7 +16,8 @@ def brute_force(rows, width=3):
             if window in seen and "".join(window).encode().strip():
                 removed.update(range(at, at + width))
             seen.add(window)
-        results[doc_id, text] = "\n".join(line for at, line in enumerate(lines) if at not in removed), len(lines), len(removed)
+        kept = "\n".join(line for at, line in enumerate(lines) if at not in removed)
+        results[doc_id, text] = kept, len(lines), len(removed)
     return in_order((doc_id, *results.get((doc_id, text), (text, 0, 0))) for doc_id, text, *_ in rows)
 
 
@@ -27,7 +28,8 @@ def cleaned(spark, rows, width=3):
 
 def test_later_windows_go_and_overlapping_ones_merge(spark):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\nd\ny\nb\nc\nd", "a\nb\nz\nc\nd", "a\nb\nc", "k\n\n\n\n\n\nl", "m\nm\nm\nm"]
-    result = remove_repeated_lines(docs_of(spark, numbered(texts))).selectExpr("doc_id", "text", "n_chars", "string(removed_lines)")
+    result = remove_repeated_lines(docs_of(spark, numbered(texts)))
+    result = result.selectExpr("doc_id", "text", "n_chars", "string(removed_lines)")
     assert rows_of(result) == [
         (0, "a\nb\nc\nd", 7, "[]"),
         (1, "x\ny", 3, "[{1, 5}, {6, 9}]"),

@@ -58,7 +58,8 @@ def test_any_window_starts_with_the_deficits_of_a_plain_loop():
         sent, ahead = schedule.sent_before(queue, np.arange(len(rounds) + 1))
         assert np.diff(sent).tolist() == rounds[:, queue].tolist()
         assert np.diff(ahead).tolist() == rounds[:, :queue].sum(axis=1).tolist()
-        assert schedule.window_of(queue, np.arange(size)).tolist() == np.repeat(range(len(rounds)), rounds[:, queue]).tolist()
+        windows = np.repeat(range(len(rounds)), rounds[:, queue])
+        assert schedule.window_of(queue, np.arange(size)).tolist() == windows.tolist()
 
 
 def test_the_schedule_is_exact_for_tens_of_trillions_of_tokens():
@@ -77,7 +78,7 @@ def test_word_by_word_gives_the_ids_of_the_library(name, monkeypatch):
     monkeypatch.setattr(token_ids, "MEMORY_BYTES", 30_000)
     definition, rng = read_vocabulary(vocabulary_path(name)).decode(), random.Random(0)
     ours, library = token_ids.WordwiseTokenizer(definition), Tokenizer.from_str(definition)
-    bits = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ́\x00aΣİé1.,😀漢", "'s", "'", "The", "<|endoftext|>", "ᄀ", "ᅡ"]
+    bits = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 \u0301\x00aΣİé1.,😀漢", "'s", "'", "The", "<|endoftext|>", "ᄀ", "ᅡ"]
     for extra in ([], ["~"], [], []):
         texts = ["", " ", *("".join(rng.choices(bits + extra, k=rng.randint(1, 30))) for _ in range(200))]
         ids, offsets = ours.encode(pa.array(["skipped", *texts])[1:])
@@ -87,7 +88,8 @@ def test_word_by_word_gives_the_ids_of_the_library(name, monkeypatch):
 
 def test_every_sequence_holds_the_mixture_until_a_source_runs_dry(spark, path):
     rows = [document(n, prose(n, 40 + n % 50), source=["books", "code", "web"][n % 3]) for n in range(150)]
-    pieces = records(pack_documents(docs_of(spark, rows), path, END, mixture={"books": 0.5, "code": 0.2}, sequence_tokens=256))
+    mixture = {"books": 0.5, "code": 0.2}
+    pieces = records(pack_documents(docs_of(spark, rows), path, END, mixture=mixture, sequence_tokens=256))
     assert_sequences_are_full(pieces, 256)
     tokens = collections.defaultdict(collections.Counter)
     for piece in pieces:

@@ -37,7 +37,8 @@ def test_both_views_and_their_combination_predict_held_out_labels(features, labe
 
 def test_with_few_labels_the_weaker_view_learns_from_the_other(features, labels):
     def page_error(rounds):
-        model = co_train(features, labels.where("doc_id % 2 = 0"), max_labelled=100, rounds=rounds, pseudo_labels_per_round=200)
+        given = labels.where("doc_id % 2 = 0")
+        model = co_train(features, given, max_labelled=100, rounds=rounds, pseudo_labels_per_round=200)
         truth, _, page, _ = held_out(features, model, labels)
         return np.mean((page - truth) ** 2)
 
@@ -48,13 +49,15 @@ def test_left_out_scores_undo_nearly_all_the_optimism_of_a_fit():
     rng = np.random.default_rng(0)
     features = rng.standard_normal((80, 5))
     targets = (features[:, 0] + rng.standard_normal(80) > 0).astype(float)
-    refitted = [logistic.fit(np.delete(features, at, 0), np.delete(targets, at), 1.0)[0](features[at]) for at in range(80)]
+    refits = (logistic.fit(np.delete(features, at, 0), np.delete(targets, at), 1.0)[0] for at in range(80))
+    refitted = [refit(row) for refit, row in zip(refits, features)]
     model, left_out = logistic.fit(features, targets, 1.0)
     assert np.abs(left_out - refitted).sum() < 0.05 * np.abs(model(features) - refitted).sum()
 
 
 def test_odd_rows_and_labels_give_every_row_the_same_score_whatever_the_partitioning(spark, frame):
-    labels = frame(LABELS, [(1, 0), (7, 0), (6, 1), (9, 1), (9, 1), (11, 1), (None, 0), (4, None), (8, 0), (8, 1), (99, 1)])
+    useless = [(None, 0), (4, None), (8, 0), (8, 1), (99, 1)]
+    labels = frame(LABELS, [(1, 0), (7, 0), (6, 1), (9, 1), (9, 1), (11, 1), *useless])
     first, second = (rows_of(classify_quality(docs_of(spark, odd_documents(), n), labels)) for n in (1, 4))
     assert len(first) == len(odd_documents())
     assert all(0 < value < 1 for row in first for value in row[1:4])
@@ -62,7 +65,9 @@ def test_odd_rows_and_labels_give_every_row_the_same_score_whatever_the_partitio
     assert len({round(row[3], 9) for row in first if row[0] == 9}) == 1
 
 
-@pytest.mark.parametrize(("given", "side"), [([], 0), ([(8, 0), (8, 1), (4, None)], 0), ([(6, 1), (9, 1)], 1), ([(6, 0)], -1)])
+@pytest.mark.parametrize(
+    ("given", "side"), [([], 0), ([(8, 0), (8, 1), (4, None)], 0), ([(6, 1), (9, 1)], 1), ([(6, 0)], -1)]
+)
 def test_without_two_classes_the_scores_fall_back_on_the_prior(spark, frame, given, side):
     scores = rows_of(classify_quality(docs_of(spark, odd_documents()), frame(LABELS, given)).select("score"))
     assert {np.sign(value - 0.5) for (value,) in scores} == {side}

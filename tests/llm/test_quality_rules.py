@@ -71,7 +71,8 @@ def test_the_trial_measures_cost_and_selectivity_on_a_bounded_sample(spark):
 
 def test_a_rejected_document_never_reaches_later_rules(spark, monkeypatch):
     fussy = Rule("fussy", lambda doc: F.when(doc["n_bytes"] < 5, F.raise_error("reached")).otherwise(False))
-    monkeypatch.setattr("feedloom.llm.quality_rules.try_rules", lambda *_, **__: [Trial(fussy, 1, frozenset()), Trial(RULES[0], 1, frozenset([0]))])
+    trials = [Trial(fussy, 1, frozenset()), Trial(RULES[0], 1, frozenset([0]))]
+    monkeypatch.setattr("feedloom.llm.quality_rules.try_rules", lambda *_, **__: trials)
     judged = judge_quality(docs_of(spark, numbered(["tiny", prose(0, 50)])), [fussy, RULES[0]])
     assert rows_of(judged.select("doc_id", "rejected_by")) == [(0, "too_short"), (1, None)]
 

@@ -37,9 +37,11 @@ def findings_of(row):
 
 def test_findings_match_brute_force(spark):
     rng = random.Random(0)
-    bits = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀é", "AKIA", "MADEUP", "0123456789abcdef", "x"]
+    bits = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀é"]
+    bits += ["AKIA", "MADEUP", "0123456789abcdef", "x"]
     scrambled = ["".join(rng.choices(bits, k=rng.randint(0, 80))) for _ in range(600)]
-    tricky = ["token=token: madeupvalue", "AKIA" + "X" * 11, "AKIA" + "X" * 12, "a" * 31, "😀" + "a" * 32, "é token=madeup00 " * 20_000]
+    tricky = ["token=token: madeupvalue", "AKIA" + "X" * 11, "AKIA" + "X" * 12, "a" * 31, "😀" + "a" * 32]
+    tricky.append("é token=madeup00 " * 20_000)
     rows = [*numbered([*scrambled, *tricky]), *odd_documents()]
     result = records(find_secrets(docs_of(spark, rows), rules=BASE_RULES))
     assert len(result) == len(rows)
@@ -55,7 +57,8 @@ def test_published_formats_are_found(spark):
         "service_token": "ghp_" + "MadeUp" * 6,
         "url_password": "://nobody:madeup@",
     }
-    result = records(find_secrets(docs_of(spark, numbered(f"see {secret} here" for secret in secrets.values()))).orderBy("doc_id"))
+    docs = docs_of(spark, numbered(f"see {secret} here" for secret in secrets.values()))
+    result = records(find_secrets(docs).orderBy("doc_id"))
     assert [findings_of(row) for row in result] == [[(kind, 4, 4 + len(secret))] for kind, secret in secrets.items()]
 
 
@@ -92,7 +95,8 @@ def test_a_scan_that_stops_marks_nothing_as_seen(spark, warehouse, monkeypatch):
 
 def test_redaction_masks_overlapping_findings_once(spark):
     texts = ['añ😀 token = "' + "ab12" * 10 + '" end', "AKIAMADEUPMADEUP é AKIAMADEUPMADEUP", "clean", None]
-    assert rows_of(redact_secrets(docs_of(spark, numbered(texts)), mask="#")) == numbered(['añ😀 #" end', "# é #", "clean", None])
+    redacted = redact_secrets(docs_of(spark, numbered(texts)), mask="#")
+    assert rows_of(redacted) == numbered(['añ😀 #" end', "# é #", "clean", None])
 
 
 def test_the_query_digests_the_base_findings(spark, data_dir):

@@ -59,7 +59,8 @@ def test_any_ids_are_decoded_as_the_library_does(model, library):
     ids = [0, 1, 2, space, word, 5000, *(3 + byte for byte in b" a\xc3\xa9\xe2\x96\x81\xed\xa0\xff")]
     for _ in range(500):
         lists = [rng.choices(ids, k=rng.randint(0, 5)) for _ in range(2)]
-        assert model.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(own) or "" for own in lists]
+        decoded = model.decode(pa.array(lists, pa.list_(pa.int32())))
+        assert decoded.to_pylist() == [library.decode(own) or "" for own in lists]
 
 
 def test_odd_rows_survive_the_round_trip(spark, path, library):
@@ -72,7 +73,8 @@ def test_odd_rows_survive_the_round_trip(spark, path, library):
 
 def test_null_and_unknown_ids_have_a_defined_text(spark, path, library):
     word = library.piece_to_id("▁the")
-    encoded = spark.createDataFrame([(1, None), (2, [word, None, word]), (3, [word, -1, 99_999])], "doc_id bigint, ids array<int>")
+    rows = [(1, None), (2, [word, None, word]), (3, [word, -1, 99_999])]
+    encoded = spark.createDataFrame(rows, "doc_id bigint, ids array<int>")
     assert rows_of(decode_documents(encoded, path)) == [(1, ""), (2, "the the"), (3, library.decode([word, 0, 0]))]
 
 
@@ -82,5 +84,6 @@ def test_the_query_digests_the_ids_of_the_library(spark, data_dir, library):
 
     encoded = {doc_id: library.encode(text, add_eos=True) for doc_id, text, *_ in sample_documents(data_dir)}
     assert rows_of(piece_round_trip(spark, data_dir)) == sorted(
-        (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids))) for doc_id, ids in encoded.items()
+        (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids)))
+        for doc_id, ids in encoded.items()
     )

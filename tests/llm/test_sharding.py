@@ -73,13 +73,15 @@ def test_odd_rows_get_gapless_positions_whatever_the_partitioning(spark):
 
 def test_written_files_hold_consecutive_positions(many, tmp_path):
     write_shards(many, even_layout(5), str(tmp_path / "shards"))
-    files = [pq.ParquetFile(path).read()["position"].to_pylist() for path in tmp_path.glob("shards/*/*/shard=*/*.parquet")]
+    paths = tmp_path.glob("shards/*/*/shard=*/*.parquet")
+    files = [pq.ParquetFile(path).read()["position"].to_pylist() for path in paths]
     assert sum(map(len, files)) == N_ROWS
     assert all(positions == list(range(positions[0], positions[-1] + 1)) for positions in files)
 
 
 @pytest.mark.parametrize(
-    "layout", [[], [Slot("r", "a", "1", None)], [Slot("r", "a", "1", 0), Slot("r", "a", "2", 0)], [Slot("r", "a", "1", 0, 0.0)]]
+    "layout",
+    [[], [Slot("r", "a", "1", None)], [Slot("r", "a", "1", 0), Slot("r", "a", "2", 0)], [Slot("r", "a", "1", 0, 0.0)]],
 )
 def test_a_faulty_layout_is_refused(many, layout):
     with pytest.raises(ValueError):

@@ -21,7 +21,8 @@ def plain_fingerprint(text):
 
 def plain_groups(prints, max_distance=4):
     values = np.array(prints, np.uint64)
-    return least_reachable(len(prints), np.argwhere(np.bitwise_count(values[:, None] ^ values) <= max_distance).tolist())
+    linked = np.bitwise_count(values[:, None] ^ values) <= max_distance
+    return least_reachable(len(prints), np.argwhere(linked).tolist())
 
 
 def brute_force(rows):
@@ -45,17 +46,22 @@ def scattered_points(max_distance):
 
 
 def test_a_fingerprint_follows_its_definition():
-    for text in ["", " \n", "One", "a B c", "a b c d", "a b c d e", "À\xa0b\x1cC d\x0be f g", "a b c d " * 3, prose(0, 40_000)]:
+    short = ["", " \n", "One", "a B c", "a b c d", "a b c d e", "À\xa0b\x1cC d\x0be f g", "a b c d " * 3]
+    for text in [*short, prose(0, 40_000)]:
         assert fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize(("max_distance", "shard_rows", "sample_rows"), [(4, 10**6, 4096), (4, 100, 4096), (4, 200, 10), (1, 300, 500), (7, 300, 500)])
+@pytest.mark.parametrize(
+    ("max_distance", "shard_rows", "sample_rows"),
+    [(4, 10**6, 4096), (4, 100, 4096), (4, 200, 10), (1, 300, 500), (7, 300, 500)],
+)
 def test_the_trees_lose_no_link_however_they_are_sharded(frame, max_distance, shard_rows, sample_rows):
     points = scattered_points(max_distance)
     signed = np.array(points, np.uint64).view(np.int64).tolist()
     links = close_links(frame("node bigint", zip(signed)), max_distance, shard_rows, sample_rows)
     index = {value: at for at, value in enumerate(signed)}
-    assert least_reachable(len(points), ((index[a], index[b]) for a, b in rows_of(links))) == plain_groups(points, max_distance)
+    groups = least_reachable(len(points), ((index[a], index[b]) for a, b in rows_of(links)))
+    assert groups == plain_groups(points, max_distance)
 
 
 def test_triangle_bounds_prune_nearly_all_pairs():
@@ -78,5 +84,6 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 def test_the_query_matches_brute_force_on_the_sample(spark, data_dir):
-    expected = [(doc_id, f"{value:016x}", component) for doc_id, value, component in brute_force(sample_documents(data_dir))]
+    groups = brute_force(sample_documents(data_dir))
+    expected = [(doc_id, f"{value:016x}", component) for doc_id, value, component in groups]
     assert rows_of(simhash_duplicates(spark, data_dir)) == expected

@@ -29,7 +29,8 @@ def brute_force(rows, length):
 
 def assert_matches_brute_force(spark, rows, length, **limits):
     result = remove_repeated_substrings(docs_of(spark, rows), length, **limits)
-    assert rows_of(result.selectExpr("doc_id", "kept_bytes", "size(removed_spans)")) == in_order(brute_force(rows, length))
+    found = rows_of(result.selectExpr("doc_id", "kept_bytes", "size(removed_spans)"))
+    assert found == in_order(brute_force(rows, length))
 
 
 def test_suffixes_are_sorted_within_their_groups():
@@ -59,14 +60,16 @@ def test_periodic_text_yields_few_segments():
 def test_a_repeat_needs_the_full_length_and_never_crosses_documents(spark):
     letters = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=599))
     short, exact, divided = letters[:199], letters[199:399], letters[399:]
-    texts = [f"1{short}2", f"3{short}4", f"5{exact}6", exact, divided[:100], divided[100:], divided, "z" * 200, "y" * 201]
-    result = remove_repeated_substrings(docs_of(spark, numbered(texts), partitions=1)).drop("removed_spans", "kept_bytes")
+    texts = [f"1{short}2", f"3{short}4", f"5{exact}6", exact, divided[:100], divided[100:], divided]
+    texts += ["z" * 200, "y" * 201]
+    docs = docs_of(spark, numbered(texts), partitions=1)
+    result = remove_repeated_substrings(docs).drop("removed_spans", "kept_bytes")
     assert rows_of(result) == numbered([*texts[:2], "56", "", *texts[4:8], ""])
 
 
 def test_a_cut_through_a_character_keeps_exact_bytes_and_a_valid_text(spark):
     result = remove_repeated_substrings(docs_of(spark, numbered(["abcdé", "abcdè"])), 5)
-    assert rows_of(result.select("doc_id", "text", "kept_bytes")) == [(0, "�", b"\xa9"), (1, "�", b"\xa8")]
+    assert rows_of(result.select("doc_id", "text", "kept_bytes")) == [(0, "\ufffd", b"\xa9"), (1, "\ufffd", b"\xa8")]
 
 
 @pytest.mark.parametrize("length", [1, 13, 24])
