@@ -26,9 +26,8 @@ def working_table(docs: DataFrame) -> DataFrame:
     """
     rows = isolate(docs, REQUIRED_COLUMNS, list(OPTIONAL_COLUMNS))
     absent = {name: F.lit(None).cast(kind) for name, kind in OPTIONAL_COLUMNS.items() if name not in docs.columns}
-    content = F.coalesce(F.col("text").cast("string"), F.lit(""))
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID))
-    return rows.withColumns({**absent, "content": content, "doc": doc, "variant": F.xxhash64(content)})
+    return rows.withColumns({**absent, "content": _content(), "doc": doc, "variant": F.xxhash64(_content())})
 
 
 def restore(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
@@ -45,12 +44,17 @@ def rewrite(rows: DataFrame, changed: Column, text: Column) -> DataFrame:
 
 
 def attach(rows: DataFrame, results: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join documents, which are read only once, to ``results`` of one row per key.
+    """:func:`join_results` to a working table, whose texts cross the shuffle once and not also as ``content``."""
+    return join_results(rows.drop("content"), results, keys, how).withColumn("content", _content())
 
-    The results are stored first. Spark then knows their true size when it decides on a broadcast, and
-    otherwise both sides come straight from a shuffle, so adaptive execution can split a hot key.
+
+def join_results(rows: DataFrame, results: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join ``rows``, which are costly and so read only once, to ``results`` of one row per key.
+
+    Results grow with the corpus, so they are never broadcast. They are stored first: both sides then come
+    straight from a shuffle, which lets adaptive execution split a hot key.
     """
-    return rows.join(materialize_as_table(results), list(keys), how)
+    return rows.join(materialize_as_table(results).hint("merge"), list(keys), how)
 
 
 def id_of(doc: Column) -> Column:
@@ -65,6 +69,10 @@ def isolate(table: DataFrame, required: Sequence[str], optional: Sequence[str] =
     return table.toDF(*_working_names(table, [*required, *optional]))
 
 
+def _content() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def _working_names(table: DataFrame, known: Sequence[str]) -> list[str]:
     names = table.columns
     return [name if name in known and names.index(name) == at else f"given_{at}" for at, name in enumerate(names)]

@@ -76,7 +76,7 @@ def drop_near_duplicates(
     rows = working_table(docs)
     groups = _groups(_fingerprints(rows, shingle_words), max_distance, shard_rows, sample_rows)
     leaders = groups.where(F.col("leader") == F.col("first")).select("leader.*")
-    return restore(attach(rows.drop("content").dropDuplicates(KEY), leaders, KEY, "left_semi"), docs)
+    return restore(attach(rows.dropDuplicates(KEY), leaders, KEY, "left_semi"), docs)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

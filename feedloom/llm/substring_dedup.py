@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.anchors import Segmenter
 from feedloom.llm.arrays import Batches, flatten_binary, run_starts
-from feedloom.llm.documents import KEY, attach, restore, rewrite, working_table
+from feedloom.llm.documents import KEY, attach, join_results, restore, rewrite, working_table
 from feedloom.llm.spans import cut_bytes, merge_spans, or_no_spans
 from feedloom.llm.suffix_sort import longest_repeats
 from feedloom.scratch import materialize_as_table
@@ -94,7 +94,7 @@ def _sort_pass(blocks: DataFrame, length: int, anchor_length: int, seed: int, gr
     counts = segments.groupBy("anchor").agg(F.sum(F.when(F.col("reach") > 0, 2).otherwise(1)).alias("count"))
     repeated = counts.where(F.col("count") > 1).select("anchor", F.ceil(F.col("count") / group_rows).alias("parts"))
     listed = F.collect_set(F.struct("start", "size", "lead", "reach", "anchor", "parts")).alias("segments")
-    wanted = attach(segments, repeated, ["anchor"], "inner").groupBy(*_BLOCK).agg(listed)
+    wanted = join_results(segments, repeated, ["anchor"], "inner").groupBy(*_BLOCK).agg(listed)
 
     def cut_out(segment: Column) -> Column:
         begin = (F.col("offset") + segment["start"]).alias("begin")
