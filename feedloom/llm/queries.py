@@ -35,12 +35,13 @@ PACKING_END_ID = 1
 
 def document_shards(spark: SparkSession, data_dir: str, *, n_shards: int = N_SHARDS) -> DataFrame:
     """Place every document in a shard by its id, and show where it would be with one more shard."""
-    docs = read_table(spark, data_dir, "documents")
     data = F.coalesce("text", F.lit("")).cast("binary")
+    digests = {"size": F.length(data).cast("bigint") + 1, "text_crc32": F.crc32(data)}
+    docs = read_table(spark, data_dir, "documents").withColumns(digests)
     return assign_shards(docs, even_layout(n_shards), next_layout=even_layout(n_shards + 1)).select(
         "doc_id",
-        (F.length(data).cast("bigint") + 1).alias("size"),
-        F.crc32(data).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("key").alias("law"),
         "shard",
         F.col("position").alias("slot"),
