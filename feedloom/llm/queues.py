@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import integer_array
+from feedloom.llm.arrays import offsets_of
 from feedloom.llm.documents import KEY
 from feedloom.llm.expressions import uniform
 from feedloom.operators.joins import shuffle_partitions
@@ -22,19 +23,16 @@ def line_up(rows: DataFrame, queue: str, shares: Sequence[float], size: Column,
     ``queue`` is an index into ``shares``, the part of the work that each queue is expected to hold. A queue
     is cut into stretches in proportion to it, each summed by one task. The order does not depend on the cut.
     """
-    stretches = _STRETCHES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    stretches_of_queue = integer_array(max(1, math.ceil(share * stretches)) for share in shares)[F.col(queue)]
-    ticket = uniform(F.lit(seed), *KEY)
-    rows = rows.withColumns({"ticket": ticket, "stretch": F.floor(ticket * stretches_of_queue)})
-
-    # This table has at most a few rows per shuffle partition and one more per queue, whatever the data.
-    totals = rows.groupBy(queue, "stretch").agg(F.sum(size).alias("total"))
-    carried = totals.select(queue, "stretch", _sum_before(F.col("total"), [queue], ["stretch"]).alias("carried"))
-    within = rows.withColumn(name, _sum_before(size, [queue, "stretch"], ["ticket", *KEY]))
-    joined = within.join(F.broadcast(carried), [queue, "stretch"])
-    return joined.withColumn(name, F.col(name) + F.col("carried")).drop("ticket", "stretch", "carried")
-
-
-def _sum_before(value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    wanted = _STRETCHES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    n_stretches = np.maximum(1, np.ceil(np.multiply(shares, wanted))).astype(np.int64)
+    first_stretch, ticket = offsets_of(n_stretches), uniform(F.lit(seed), *KEY)
+    stretch = integer_array(first_stretch)[F.col(queue)] + F.floor(ticket * integer_array(n_stretches)[F.col(queue)])
+    rows = rows.withColumns({"ticket": ticket, "stretch": stretch})
+
+    # There are at most a few stretches per shuffle partition and one more per queue, whatever the data.
+    totals = dict(rows.groupBy("stretch").agg(F.sum(size)).collect())
+    before = offsets_of([totals.get(number, 0) for number in range(first_stretch[-1])])
+    carried = before[:-1] - np.repeat(before[first_stretch[:-1]], n_stretches)
+    ahead = Window.partitionBy("stretch").orderBy("ticket", *KEY).rowsBetween(Window.unboundedPreceding, -1)
+    position = integer_array(carried)[F.col("stretch")] + F.coalesce(F.sum(size).over(ahead), F.lit(0))
+    return rows.withColumn(name, position).drop("ticket", "stretch")
