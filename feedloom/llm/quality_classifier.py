@@ -19,6 +19,7 @@ from feedloom.llm import logistic
 from feedloom.llm.arrays import Batches, binary_array, flatten_binary, in_slices
 from feedloom.llm.documents import KEY, id_of, isolate, working_table
 from feedloom.llm.quality_views import CONTENT_SIZE, PAGE_SIZE, content_features, page_features
+from feedloom.llm.samples import hash_sample
 from feedloom.scratch import materialize_as_table
 
 # The models are fitted on at most this many labelled documents, chosen by hash.
@@ -106,8 +107,8 @@ def co_train(
         .where("label = highest")
         .drop("highest")
     )
-    drawn = features.select(*KEY).distinct().join(known, "doc").orderBy(F.xxhash64(*KEY), *KEY).limit(max_labelled)
-    labelled = _fetch(features, drawn)
+    examples = materialize_as_table(features.select(*KEY).join(known, "doc").distinct())
+    labelled = _fetch(features, hash_sample(examples, KEY, max_labelled, examples.count()))
     taught = {view: labelled.slice(0, 0) for view in _VIEWS}
     model = _fit(labelled, taught)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from feedloom.llm.arrays import Batches
 from feedloom.llm.documents import KEY, attach, id_of, restore, working_table
 from feedloom.llm.groups import with_leaders
+from feedloom.llm.samples import hash_sample
 from feedloom.llm.vantage_tree import ShardTree, View, link_close_points, views_for
 from feedloom.operators.joins import lookup, shuffle_partitions
 from feedloom.scratch import materialize_as_table
@@ -95,7 +96,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def close_links(nodes: DataFrame, max_distance: int, shard_rows: int, sample_rows: int) -> DataFrame:
     """Link distinct fingerprints ``a`` and ``b`` so that chains of links join all pairs within ``max_distance``."""
     views, n_nodes = views_for(max_distance, max_distance // 2 + 1), nodes.count()
-    sample = _unsigned(nodes.orderBy(F.xxhash64("node")).limit(sample_rows).toArrow()["node"])
+    sample = _unsigned(hash_sample(nodes, ["node"], sample_rows, n_nodes).toArrow()["node"])
     for_every_task = max(_FEWEST_SHARD_ROWS, len(views) * n_nodes // shuffle_partitions(nodes.sparkSession))
     shard_rows = min(shard_rows, for_every_task)
     shard_points = max(_FEWEST_SAMPLE_POINTS, shard_rows * len(sample) / max(1, n_nodes))
@@ -136,12 +137,13 @@ def _groups(prints: DataFrame, max_distance: int, shard_rows: int, sample_rows:
     return with_leaders(classes, close_links(classes.select("node"), max_distance, shard_rows, sample_rows))
 
 
-def _route(trees: Sequence[ShardTree], batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch, (view, tree) in ((batch, entry) for batch in batches if len(batch) for entry in enumerate(trees)):
-        shards, points = zip(*tree.route(_unsigned(batch["node"])))
-        shard = np.repeat(np.array(shards, np.int32), [len(some) for some in points])
-        nodes = np.concatenate(points).view(np.int64)
-        yield pa.record_batch({"view": np.full_like(shard, view), "shard": shard, "node": nodes})
+def _route(trees: Sequence[ShardTree], batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        for view, tree in enumerate(trees):
+            shards, points = zip(*tree.route(_unsigned(batch["node"])))
+            shard = np.repeat(np.array(shards, np.int32), [len(some) for some in points])
+            nodes = np.concatenate(points).view(np.int64)
+            yield pa.record_batch({"view": np.full_like(shard, view), "shard": shard, "node": nodes})
 
 
 def _search(points: np.ndarray, view: View, max_distance: int) -> pa.Table:

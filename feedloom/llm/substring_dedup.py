@@ -101,9 +101,12 @@ def _sort_pass(blocks: DataFrame, length: int, anchor_length: int, seed: int, gr
         data = F.substring("data", segment["start"] + 1, segment["size"]).alias("data")
         return F.struct(begin, data, *(segment[name].alias(name) for name in ("lead", "reach", "anchor", "parts")))
 
+    # Repeated rows share their key, and in a later pass their blocks can differ in length.
+    own_segments = F.filter("segments", lambda segment: segment["start"] + segment["size"] <= F.col("n_bytes"))
     return (
-        blocks.join(wanted, _BLOCK)
-        .select(*KEY, F.inline(F.transform("segments", cut_out)))
+        blocks.withColumn("n_bytes", F.length("data"))
+        .join(wanted.hint("merge"), _BLOCK)
+        .select(*KEY, F.inline(F.transform(own_segments, cut_out)))
         .repartition("anchor", F.pmod(F.xxhash64(*KEY, "begin"), F.col("parts")))
         .sortWithinPartitions("anchor")
         .mapInArrow(functools.partial(_sort_segments, length, anchor_length), _FOUND)

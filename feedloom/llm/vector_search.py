@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedloom.llm.arrays import Batches, expand
 from feedloom.llm.expressions import DIGEST
 from feedloom.llm.multi_index import MultiIndex, cosines, turned, unit
+from feedloom.llm.samples import hash_sample
 
 # The grid is sized for this many vectors a cell, up to this many words a codebook.
 CELL_ROWS = 8
@@ -63,7 +64,7 @@ def plan_search(vectors: DataFrame, threshold: float, target_recall: float, samp
         return None
     dimension, n_rows = commonest
     usual = vectors.where(F.size("vector") == dimension)
-    drawn = usual.orderBy(*DIGEST).limit(sample_rows).select("node", "vector").toArrow()
+    drawn = hash_sample(usual, DIGEST, sample_rows, n_rows).select("node", "vector").toArrow()
     sample = unit(matrix_of(drawn["vector"], dimension))
     queries = sample[:QUERY_ROWS]
 
