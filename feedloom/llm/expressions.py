@@ -8,13 +8,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Words are separated by ASCII white space only.
-SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The two halves of a 128-bit hash. With only 64 bits, a corpus of billions of values would hold collisions.
 DIGEST = ["digest_high", "digest_low"]
 
 
+def with_plain_spaces(text: Column) -> Column:
+    """Turn every character that separates words into a space."""
+    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
+
+
+def words_of(text: Column) -> Column:
+    """List the matches of :data:`WORD`. Splitting at one plain character is faster than matching them."""
+    return F.array_remove(F.split(with_plain_spaces(text), " "), "")
+
+
 def digest_of(value: Column) -> list[Column]:
     """Hash a value into the :data:`DIGEST` columns."""
     return [F.xxhash64(F.lit(half), value).alias(name) for half, name in enumerate(DIGEST)]
@@ -30,7 +39,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def positions(begin: Column, end: Column) -> Column:
+    """List the numbers from ``begin`` up to but not including ``end``."""
+    return F.when(end > begin, F.sequence(begin, end - 1)).otherwise(F.array())
+
+
 def window_starts(items: Column, width: int) -> Column:
-    """List the positions, from 1, at which ``width`` consecutive items begin."""
-    last = F.size(items) - (width - 1)
-    return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array())
+    """List the positions, from 0, at which ``width`` consecutive items begin."""
+    return positions(F.lit(0), F.size(items) - (width - 1))
+
+
+def window(items: Column, start: Column, width: int) -> list[Column]:
+    """Take ``width`` consecutive items one by one. Inside a lambda, ``slice`` would copy the whole array each time."""
+    return [F.get(items, start + step) for step in range(width)]

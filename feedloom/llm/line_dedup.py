@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.documents import KEY, attach, restore, rewrite, working_table
-from feedloom.llm.expressions import DIGEST, WORD, digest_of, let, window_starts
+from feedloom.llm.expressions import DIGEST, WORD, digest_of, let, positions, window, window_starts
 from feedloom.llm.spans import between, covered, merge_spans, or_no_spans
 from feedloom.operators.joins import lookup
 from feedloom.scratch import materialize_as_table
@@ -57,16 +57,13 @@ def drop_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> Da
 
 
 def _windows(lines: Column, width: int) -> Column:
-    def window(start: Column) -> Column:
-        return F.slice(lines, start, width)
+    def entry(text: Column, begin: Column) -> Column:
+        return F.when(text.rlike(WORD), F.struct(begin.alias("begin"), *digest_of(text)))
 
-    def entry(start: Column) -> Column:
-        return F.struct((start - 1).alias("begin"), *digest_of(F.concat_ws("\n", window(start))))
-
-    worded = F.filter(window_starts(lines, width), lambda start: F.exists(window(start), lambda line: line.rlike(WORD)))
-    return F.transform(worded, entry)
+    texts = F.transform(window_starts(lines, width), lambda start: F.concat_ws("\n", *window(lines, start, width)))
+    return F.array_compact(F.transform(texts, entry))
 
 
 def _without(lines: Column, spans: Column) -> Column:
-    kept = between(spans, F.size(lines), lambda at, length: F.slice(lines, at, length))
-    return F.array_join(F.flatten(kept), "\n")
+    kept = F.flatten(between(spans, F.size(lines), positions))
+    return F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")

@@ -36,16 +36,16 @@ def covered(spans: Column) -> Column:
 
 
 def between(spans: Column, size: Column, take: Callable[[Column, Column], Column]) -> Column:
-    """List ``take(position from 1, length)`` for the stretches before, between and after merged spans."""
+    """List ``take(begin, end)`` for the stretches before, between and after merged spans."""
     begins, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["begin"], size)
-    return F.zip_with(begins, ends, lambda begin, end: take(begin + 1, end - begin))
+    return F.zip_with(begins, ends, take)
 
 
 def cut_bytes(text: Column, spans: Column, filler: str = "") -> Column:
     """Put ``filler`` in place of merged spans of a text's UTF-8 bytes, in time linear in the text."""
 
     def rest_of(data: Column) -> Column:
-        pieces = between(spans, F.length(data), lambda at, length: F.substring(data, at, length).cast("string"))
-        return F.array_join(pieces, filler)
+        pieces = between(spans, F.length(data), lambda begin, end: F.substring(data, begin + 1, end - begin))
+        return F.array_join(pieces.cast("array<string>"), filler)
 
     return let(text.cast("binary"), rest_of)

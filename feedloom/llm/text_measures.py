@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.llm.expressions import SPACE, WORD, let, window_starts
+from feedloom.llm.expressions import WORD, let, window, window_starts, with_plain_spaces, words_of
 
 # The characters that mark markup, tables and spam rather than prose.
 SYMBOL = "[#*$%&|<>]"
@@ -15,12 +15,12 @@ REPEAT_WINDOW_WORDS = 8
 
 def n_words(text: Column) -> Column:
     """Count the words."""
-    return F.regexp_count(text, F.lit(WORD))
+    return F.size(words_of(text))
 
 
 def word_chars(text: Column) -> Column:
     """Count the code points inside words."""
-    return F.length(F.regexp_replace(text, SPACE, ""))
+    return F.length(F.replace(with_plain_spaces(text), F.lit(" ")))
 
 
 def n_symbols(text: Column) -> Column:
@@ -30,7 +30,7 @@ def n_symbols(text: Column) -> Column:
 
 def n_capitals(text: Column) -> Column:
     """Count the upper-case letters of any script."""
-    return F.length(F.regexp_replace(text, r"\P{Lu}+", ""))
+    return F.regexp_count(text, F.lit(r"\p{Lu}"))
 
 
 def n_dup_lines(text: Column) -> Column:
@@ -41,7 +41,7 @@ def n_dup_lines(text: Column) -> Column:
 
 def n_repeat_words(text: Column) -> Column:
     """Count the words that lie in a run of eight words found twice or more, its first occurrence included."""
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), _repeat_words)
+    return let(words_of(text), _repeat_words)
 
 
 MEASURES = {
@@ -61,9 +61,9 @@ def _repeat_words(words: Column) -> Column:
     starts = window_starts(words, REPEAT_WINDOW_WORDS)
 
     def run(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW_WORDS))
+        return F.concat_ws(" ", *window(words, start, REPEAT_WINDOW_WORDS))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(run(start)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(*window(words, start, REPEAT_WINDOW_WORDS)))
     runs = F.sort_array(F.transform(starts, lambda start: F.struct(run(start).alias("run"), start.alias("start"))))
     repeats = let(let(runs, _repeated_starts), _words_covered)
     return F.when(F.size(F.array_distinct(hashes)) == F.size(starts), 0).otherwise(repeats)
