@@ -13,18 +13,21 @@ is a whole window, and each pass leaves a small fraction of its copies, until on
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.anchors import Segmenter
 from feedloom.llm.arrays import Batches, flatten_binary, run_starts
 from feedloom.llm.documents import KEY, attach, join_results, restore, rewrite, working_table
+from feedloom.llm.expressions import let
 from feedloom.llm.spans import cut_bytes, merge_spans, or_no_spans
 from feedloom.llm.suffix_sort import longest_repeats
 from feedloom.scratch import materialize_as_table
@@ -37,6 +40,7 @@ GROUP_ROWS = 2048
 # Longer texts are worked on in overlapping blocks of this size.
 BLOCK_BYTES = 1 << 20
 
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SORT_ROWS = 8192
 _BLOCK = [*KEY, "offset"]
 _SEGMENTS = "doc bigint, variant bigint, offset int, start int, size int, lead int, reach int, anchor bigint"
@@ -80,7 +84,8 @@ def repeated_spans(rows: DataFrame, length: int, group_rows: int, block_bytes: i
     spans = []
     anchor_lengths = itertools.chain([max(1, length // 3), length - length // 12], itertools.repeat(length))
     for seed, anchor_length in enumerate(anchor_lengths):
-        found = materialize_as_table(_sort_pass(blocks, length, anchor_length, seed, group_rows))
+        with _shuffles_released(rows.sparkSession):
+            found = materialize_as_table(_sort_pass(blocks, length, anchor_length, seed, group_rows))
         spans.append(found.where(F.col("end").isNotNull()).drop("data"))
         blocks = found.where(F.col("end").isNull()).select(*KEY, F.col("begin").alias("offset"), "data")
         if blocks.isEmpty():
@@ -88,6 +93,17 @@ def repeated_spans(rows: DataFrame, length: int, group_rows: int, block_bytes: i
     return merge_spans(functools.reduce(DataFrame.unionByName, spans), KEY)
 
 
+@contextlib.contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a step's shuffle files once its result is stored, and not at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
+
+
 def _sort_pass(blocks: DataFrame, length: int, anchor_length: int, seed: int, group_rows: int) -> DataFrame:
     """Return repeated spans, and without an ``end`` the segments that need another pass."""
     segments = blocks.mapInArrow(functools.partial(_find_segments, length, anchor_length, seed), _SEGMENTS)
@@ -96,17 +112,19 @@ def _sort_pass(blocks: DataFrame, length: int, anchor_length: int, seed: int, gr
     listed = F.collect_set(F.struct("start", "size", "lead", "reach", "anchor", "parts")).alias("segments")
     wanted = join_results(segments, repeated, ["anchor"], "inner").groupBy(*_BLOCK).agg(listed)
 
-    def cut_out(segment: Column) -> Column:
-        begin = (F.col("offset") + segment["start"]).alias("begin")
-        data = F.substring("data", segment["start"] + 1, segment["size"]).alias("data")
-        return F.struct(begin, data, *(segment[name].alias(name) for name in ("lead", "reach", "anchor", "parts")))
+    def cut_out(data: Column) -> Column:
+        def with_bytes(segment: Column) -> Column:
+            begin = (F.col("offset") + segment["start"]).alias("begin")
+            own = F.substring(data, segment["start"] + 1, segment["size"]).alias("data")
+            return F.struct(begin, own, *(segment[name].alias(name) for name in ("lead", "reach", "anchor", "parts")))
+
+        # Repeated rows share their key, and in a later pass their blocks can differ in length.
+        inside = F.filter("segments", lambda segment: segment["start"] + segment["size"] <= F.length(data))
+        return F.transform(inside, with_bytes)
 
-    # Repeated rows share their key, and in a later pass their blocks can differ in length.
-    own_segments = F.filter("segments", lambda segment: segment["start"] + segment["size"] <= F.col("n_bytes"))
     return (
-        blocks.withColumn("n_bytes", F.length("data"))
-        .join(wanted.hint("merge"), _BLOCK)
-        .select(*KEY, F.inline(F.transform(own_segments, cut_out)))
+        blocks.join(wanted.hint("merge"), _BLOCK)
+        .select(*KEY, F.inline(let(F.col("data"), cut_out)))
         .repartition("anchor", F.pmod(F.xxhash64(*KEY, "begin"), F.col("parts")))
         .sortWithinPartitions("anchor")
         .mapInArrow(functools.partial(_sort_segments, length, anchor_length), _FOUND)
