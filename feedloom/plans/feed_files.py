@@ -88,7 +88,8 @@ def rejected_files(judged: DataFrame, columns: Sequence[str] = ("file_path", *FE
 def invalid_values(judged: DataFrame) -> DataFrame:
     """List each value that made a judged file ``invalid_rows``, with its file, record, column and broken rule."""
     records = file_records(judged.where(F.col("verdict") == "invalid_rows"), "file_path")
-    return invalid_rows(records).select("file_path", "record_no", F.inline("reasons"))
+    # From a plain inline Spark infers a filter, and then spends exponential time on what follows from it.
+    return invalid_rows(records).select("file_path", "record_no", F.inline_outer("reasons"))
 
 
 def is_refused(record: Column) -> Column:

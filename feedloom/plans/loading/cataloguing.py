@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +41,16 @@ def publish_to_catalog(
     spark: SparkSession,
     data_dir: str,
     *,
-    namespace: str = "venue_register",
+    namespace: str | None = None,
     target: str | None = None,
     run_time: dt.datetime = DEFAULT_RUN_TIME,
     strict: bool = False,
 ) -> DataFrame:
     """Publish the three tables so that other tools read just the current load, by name or from its folder.
 
-    The result is all rows of the three tables as read by name alone, with ``tabla`` naming each.
+    Without a ``namespace`` a new one is made up, so that a trial run never takes over real names. The result is
+    all rows of the three tables as read by name alone, with ``tabla`` naming each.
     """
+    namespace = namespace or f"register_{uuid.uuid4().hex}"
     refresh_catalog(read_feeds(spark, data_dir), Warehouse(spark, target), namespace, run_time, strict)
     return side_by_side({table: spark.table(catalog_name(namespace, table)) for table in SCHEMAS})
