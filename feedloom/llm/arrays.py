@@ -17,7 +17,10 @@ def in_slices(batches: Batches, column: str, n_bytes: int) -> Batches:
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         cuts = run_starts(offsets_of(sizes)[:-1] // n_bytes)
-        yield from (batch.slice(begin, end - begin) for begin, end in itertools.pairwise([*cuts, len(sizes)]))
+        for begin, end in itertools.pairwise([*cuts, len(sizes)]):
+            yield batch.slice(begin, end - begin)
+            # Workers outlive their tasks, and Arrow's allocator would hold its peak while later stages need it.
+            pa.default_memory_pool().release_unused()
 
 
 def flatten_binary(values: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.arrays import Batches
+from feedloom.llm.arrays import Batches, in_slices
 from feedloom.llm.documents import KEY, attach, id_of, restore, working_table
 from feedloom.llm.groups import with_leaders
 from feedloom.llm.samples import hash_sample
@@ -38,6 +38,7 @@ SAMPLE_ROWS = 1 << 15
 _FEWEST_SHARD_ROWS = 1024
 _FEWEST_SAMPLE_POINTS = 8
 _SHINGLES_AT_ONCE = 1 << 15
+_SLICE_BYTES = 8 << 20
 
 
 def simhash_groups(
@@ -123,7 +124,7 @@ def _fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
         raise ValueError("a shingle needs at least one word")
 
     def compute(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches, "content", _SLICE_BYTES):
             prints = [fingerprint(text.as_py(), shingle_words) for text in batch["content"]]
             yield batch.select(KEY).append_column("node", pa.array(prints, pa.int64()))
 
