@@ -19,10 +19,14 @@ import feedloom.streaming
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Find, by name, the functions of ``(spark, data_dir)`` in the packages of ``plans`` and in ``streaming``."""
     packages = [package for package in _members(feedloom.plans) if hasattr(package, "__path__")]
+    modules = (module for package in (*packages, feedloom.streaming) for module in _members(package))
+    return {name: function for module in modules for name, function in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Find, by name, the functions of ``(spark, data_dir)`` that a module defines."""
     return {
         name: function
-        for package in (*packages, feedloom.streaming)
-        for module in _members(package)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }

@@ -6,7 +6,7 @@ import argparse
 import datetime as dt
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from feedloom.catalog import jobs
 from feedloom.errors import FeedloomError
@@ -30,11 +30,11 @@ class _Pairs(argparse.Action):
         setattr(namespace, self.dest, dict(pair.split("=", 1) for pair in values))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """Make one subcommand per job, with an option for each of the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="feedloom", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", nargs="?", default=".", help="the folder that holds the input tables")
@@ -46,10 +46,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output, master = jobs()[options.pop("job")], options.pop("output"), options.pop("master")
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> int:
+    """Run the job that the arguments name, of those ``offered`` or else of all, and return the exit status."""
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
+    job, output, master = offered[options.pop("job")], options.pop("output"), options.pop("master")
     spark = build_session(master)
     with scratch_scope(spark):
         try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import errno
 import os
 import re
 import uuid
@@ -20,6 +21,8 @@ ReadRange = Callable[[str, int, int], bytes]
 # Files are streamed in blocks of this size.
 BLOCK_BYTES = 1 << 20
 
+_NO_HARD_LINKS = (errno.EPERM, errno.ENOTSUP, errno.ENOSYS)
+
 
 def connect(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Connect from inside a task to the storage of a fully qualified address, and give the path there."""
@@ -94,13 +97,14 @@ class Storage:
 
     def _claim(self, draft, path) -> bool:
         """HDFS refuses to rename onto a file. A mounted folder would overwrite it, but refuses a second link."""
-        if not self.root.startswith("file:"):
-            return not self._fs.exists(path) and self._fs.rename(draft, path)
-        try:
-            os.link(draft.toUri().getPath(), path.toUri().getPath())
-        except FileExistsError:
-            return False
-        return True
+        if self.root.startswith("file:"):
+            try:
+                os.link(draft.toUri().getPath(), path.toUri().getPath())
+                return True
+            except OSError as error:
+                if error.errno not in (errno.EEXIST, *_NO_HARD_LINKS):
+                    raise
+        return not self._fs.exists(path) and self._fs.rename(draft, path)
 
     def _path(self, name: str):
         return self._path_class(f"{self.root}/{name}")

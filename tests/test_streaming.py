@@ -84,6 +84,7 @@ def test_a_watched_folder_loads_each_new_file_once(spark, warehouse, tmp_path, m
     monkeypatch.setattr(csv_files, "PIECE_BYTES", 1000)
     body = FEED_TEXTS["cines"].encode()
     large = body + body.split(b"\n", 1)[1] * 39
+    # The files are made up for the test, and the two museum files are damaged on purpose.
     good = ["p/cines/2024-4", "p/cines/_old", "p/cines/.bak", "_q/cines"]
     waves = [
         [*((f"{folder}/cines-9-4-2024.csv", 1.7e9, body) for folder in good), ("p/cines/notes.txt", 1.7e9, body)],
