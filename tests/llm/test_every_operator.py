@@ -1,6 +1,7 @@
 """What holds for all operators on documents: empty tables, other columns, plans, and agreement with plain SQL."""
 
 import re
+import runpy
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -107,3 +108,11 @@ def test_a_query_matches_its_sql(spark, data_dir, tmp_path, query):
     odd = table_of(SCHEMA, numbered(text for _, text, *_ in odd_documents()))
     for folder in (data_dir, write_tables(tmp_path, {"documents": odd})):
         assert_matches_sql(query(spark, folder), folder, definition(query.__name__))
+
+
+def test_the_command_line_runs_a_query_with_its_options(spark, data_dir, tmp_path, monkeypatch):
+    output = str(tmp_path / "shards")
+    monkeypatch.setattr("sys.argv", ["llm", "document_shards", data_dir, "--n-shards", "3", "--output", output])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("feedloom.llm", run_name="__main__")
+    assert spark.read.parquet(output).select("shard").distinct().count() == 3
