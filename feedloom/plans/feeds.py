@@ -40,13 +40,14 @@ def read_feeds(spark: SparkSession, data_dir: str, sources: Sequence[str] = SOUR
     return {source: read_feed(spark, data_dir, source) for source in sources}
 
 
-def read_feed_csv(folder: Folder, source: str) -> DataFrame:
+def read_feed_csv(folder: Folder, source: str, *, numbered: bool = False) -> DataFrame:
     """Read a feed that lies in CSV files of any size in the shape of its table.
 
     Records are numbered by path and then in their file's order, unless the files bring a ``row_no`` of their own.
+    With ``numbered`` they must, which spares a look at the first header.
     """
     spec, files = feed_spec(source), data_files(folder)
-    if "row_no" in first_header(folder, files):
+    if numbered or "row_no" in first_header(folder, files):
         feed = read_large_csv(folder, ["row_no", *spec.required], spec.optional, files=files)
     else:
         feed = read_large_csv(folder, spec.required, spec.optional, files=files, number_as="row_no")
