@@ -66,14 +66,16 @@ def plan_search(vectors: DataFrame, threshold: float, target_recall: float, samp
     usual = vectors.where(F.size("vector") == dimension)
     drawn = hash_sample(usual, DIGEST, sample_rows, n_rows).select("node", "vector").toArrow()
     sample = unit(matrix_of(drawn["vector"], dimension))
-    queries = sample[:QUERY_ROWS]
+    # The codebooks never see the queries, which would lie closer to their cells than other vectors do.
+    n_queries = min(QUERY_ROWS, len(sample) // 2)
+    queries, training = sample[: max(1, n_queries)], sample[n_queries:]
 
     centres = _crowd_centres(queries, threshold)
-    outside = (sample @ centres.T <= _crowd_cosine(threshold)).all(axis=1)
+    outside = (training @ centres.T <= _crowd_cosine(threshold)).all(axis=1)
     side = min(LARGEST_SIDE, math.ceil(math.sqrt(n_rows / CELL_ROWS)))
-    index = MultiIndex.fit(np.vstack([centres, sample[outside]]), side)
+    index = MultiIndex.fit(np.vstack([centres, training[outside]]), side)
 
-    search = functools.partial(_farthest_neighbours, queries, drawn["node"].to_numpy()[:QUERY_ROWS], threshold)
+    search = functools.partial(_farthest_neighbours, queries, drawn["node"].to_numpy()[: len(queries)], threshold)
     candidates = usual.select("node", "vector").mapInArrow(search, "query bigint, cosine double, vector array<double>")
     true = candidates.groupBy("query").agg(F.min_by("vector", "cosine").alias("vector")).toArrow()
     on_true_pairs = index.recalls(queries[true["query"].to_numpy()], unit(matrix_of(true["vector"], dimension)))

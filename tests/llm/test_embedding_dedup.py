@@ -57,6 +57,15 @@ def test_pairs_just_above_the_threshold_reach_the_recall_and_none_below_is_linke
     assert result[0][-1] >= 0.97
 
 
+def test_the_measured_recall_holds_for_vectors_outside_a_small_sample(spark):
+    rng = np.random.default_rng(3)
+    originals = unit(rng.standard_normal((10_000, 64)))
+    vectors = np.vstack([originals, near(originals, 0.901, rng)]).astype(np.float32)
+    groups = embedding_groups(vectors_of(spark, vectors), sample_rows=800)
+    recall, measured = groups.selectExpr("avg(n_links)", "max(sampled_recall)").first()
+    assert recall == pytest.approx(measured, abs=0.03)
+
+
 @pytest.mark.parametrize("block_rows", [40, 1 << 14])
 def test_crowds_copies_and_chains_match_brute_force(spark, block_rows):
     rng = np.random.default_rng(2)
