@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.arrays import Batches, run_starts
+from feedloom.llm.arrays import Batches, offsets_of, run_starts
 from feedloom.llm.documents import isolate
 from feedloom.llm.expressions import DIGEST, digest_of
 from feedloom.llm.groups import with_leaders
@@ -38,6 +38,7 @@ SAMPLE_ROWS = 1 << 14
 BLOCK_ROWS = 1 << 14
 
 _COMPARISONS_AT_ONCE = 1 << 20
+_INDEX_ROWS = 1024
 _TILE = ["length", "tile"]
 
 
@@ -96,8 +97,9 @@ def embedding_groups(
 
 def _links(vectors: DataFrame, plan: SearchPlan, block_rows: int) -> DataFrame:
     """Return rows that credit a ``node`` with ``links`` and tie it to a ``root``; each link is credited once."""
-    schema = f"{vectors.schema.toDDL()}, cells array<int>, crowd int"
-    indexed = materialize_as_table(vectors.mapInArrow(functools.partial(_index, plan), schema))
+    cells_per_tile = min(plan.index.side, max(1, block_rows // (2 * CELL_ROWS)))
+    schema = f"{vectors.schema.toDDL()}, home int, visits array<array<int>>, crowd int"
+    indexed = materialize_as_table(vectors.mapInArrow(functools.partial(_index, plan, cells_per_tile), schema))
 
     members = indexed.where(F.col("crowd") >= 0)
     crowds = members.groupBy("crowd").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
@@ -107,20 +109,23 @@ def _links(vectors: DataFrame, plan: SearchPlan, block_rows: int) -> DataFrame:
     def verify(block: pa.Table) -> pa.Table:
         return _verify(block, plan.threshold)
 
-    cells_per_tile = min(plan.index.side, max(1, block_rows // (2 * CELL_ROWS)))
     blocks = _blocks(indexed, cells_per_tile, block_rows).groupBy(*_TILE, "shelf", "resident_block", "visitor_block")
     return materialize_as_table(blocks.applyInArrow(verify, "node bigint, links bigint, root bigint").union(counted))
 
 
-def _index(plan: SearchPlan, batches: Batches) -> Batches:
-    for batch in filter(len, batches):
+def _index(plan: SearchPlan, cells_per_tile: int, batches: Batches) -> Batches:
+    """Add each vector's ``home`` cell, its ``visits`` as one list of cells per tile, and its ``crowd``."""
+    for batch in (whole.slice(at, _INDEX_ROWS) for whole in batches for at in range(0, len(whole), _INDEX_ROWS)):
         vectors = unit(matrix_of(batch["vector"], plan.index.dimension))
-        cells = plan.index.nearest_cells(vectors, plan.n_visits).astype(np.int32)
-        offsets = np.arange(0, cells.size + 1, plan.n_visits, dtype=np.int32)
+        nearest = plan.index.nearest_cells(vectors, plan.n_visits).astype(np.int32)
+        cells = np.sort(nearest, axis=1)
+        opens_tile = np.diff(cells // cells_per_tile, axis=1, prepend=-1) != 0
+        by_tile = pa.ListArray.from_arrays(np.append(np.flatnonzero(opens_tile), cells.size), cells.ravel())
+        visits = pa.ListArray.from_arrays(offsets_of(opens_tile.sum(axis=1)), by_tile)
         usual = pc.list_value_length(batch["vector"]).to_numpy() == plan.index.dimension
         crowd = np.where(usual, plan.crowd_of(vectors), -1).astype(np.int32)
-        listed = batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
-        yield listed.append_column("crowd", pa.array(crowd))
+        added = {"home": nearest[:, 0], "visits": visits, "crowd": crowd}
+        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
 
 
 def _blocks(indexed: DataFrame, cells_per_tile: int, block_rows: int) -> DataFrame:
@@ -138,9 +143,11 @@ def _blocks(indexed: DataFrame, cells_per_tile: int, block_rows: int) -> DataFra
     def every(side: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1))
 
-    indexed = indexed.withColumns({"length": F.size("vector"), "home": F.col("cells")[0]})
-    residents = indexed.withColumns({"tile": tile_of(F.col("home")), "shelf": F.col("crowd")})
-    visitors = indexed.withColumn("tile", F.explode(F.array_distinct(F.transform("cells", tile_of))))
+    indexed = indexed.withColumn("length", F.size("vector"))
+    residents = indexed.withColumn("cells", F.flatten("visits")).drop("visits")
+    residents = residents.withColumns({"tile": tile_of(F.col("home")), "shelf": F.col("crowd")})
+    visitors = indexed.withColumn("cells", F.explode("visits")).drop("visits")
+    visitors = visitors.withColumn("tile", tile_of(F.col("cells")[0]))
 
     at_home = F.count_if(tile_of(F.col("home")) == F.col("tile"))
     strangers = F.sum("visitors").over(Window.partitionBy(*_TILE)) - F.expr("if(crowd >= 0, visitors, 0)")
@@ -156,7 +163,6 @@ def _blocks(indexed: DataFrame, cells_per_tile: int, block_rows: int) -> DataFra
         .withColumns({"resident": F.lit(True), "resident_block": own("resident")})
         .withColumn("visitor_block", every("visitor"))
     )
-    visitors = visitors.withColumn("cells", F.filter("cells", lambda cell: tile_of(cell) == F.col("tile")))
     visitors = (
         lookup(visitors, shelves, _TILE, "inner", stored=True)
         .where("crowd < 0 OR crowd != shelf")

@@ -55,8 +55,7 @@ class MultiIndex:
 
     def nearest_cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """List the ``count`` nearest cells of each vector, its home cell first."""
-        blocks = (vectors[at : at + _ROWS_AT_ONCE] for at in range(0, len(vectors), _ROWS_AT_ONCE))
-        return np.vstack([np.column_stack(list(itertools.islice(self.traverse(block), count))) for block in blocks])
+        return np.column_stack(list(itertools.islice(self.traverse(vectors), count)))
 
     def recalls(self, a: np.ndarray, b: np.ndarray) -> Iterator[float]:
         """Yield, for 1, 2, ... visited cells, the share of pairs in which one vector visits the other's home."""
