@@ -1,15 +1,12 @@
 """Grouping near duplicates by SimHash fingerprints, with vantage-point trees.
 
-Equal fingerprints are counted once. The tops of the trees, fitted on a sample, deal all distinct fingerprints
-to shards that overlap at their boundaries; each task grows the rest of the tree for its shard, and returns a
-spanning forest of the exact pairs that it finds. The sample affects only the balance, never the result.
+Texts are read once, to take their fingerprints. Equal fingerprints are counted once, and the distinct ones are
+searched for all close pairs by :mod:`feedloom.llm.hamming_search`.
 """
 
 from __future__ import annotations
 
-import functools
 import itertools
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +17,14 @@ from pyspark.sql import functions as F
 from feedloom.llm.arrays import Batches, in_slices
 from feedloom.llm.documents import KEY, attach, id_of, restore, working_table
 from feedloom.llm.groups import with_leaders
-from feedloom.llm.samples import hash_sample
-from feedloom.llm.vantage_tree import ShardTree, View, link_close_points, views_for
-from feedloom.operators.joins import lookup, shuffle_partitions
+from feedloom.llm.hamming_search import SAMPLE_ROWS, SHARD_ROWS, close_links
+from feedloom.operators.joins import lookup
 from feedloom.scratch import materialize_as_table
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 
-# Shards are fitted to hold this many fingerprints, and no task gets more than about four times as many.
-SHARD_ROWS = 1 << 18
-
-# The trees' tops are fitted on at most this many fingerprints.
-SAMPLE_ROWS = 1 << 15
-
-_FEWEST_SHARD_ROWS = 1024
-_FEWEST_SAMPLE_POINTS = 8
 _SHINGLES_AT_ONCE = 1 << 15
 _SLICE_BYTES = 8 << 20
 
@@ -94,31 +82,6 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), "little", signed=True)
 
 
-def close_links(nodes: DataFrame, max_distance: int, shard_rows: int, sample_rows: int) -> DataFrame:
-    """Link distinct fingerprints ``a`` and ``b`` so that chains of links join all pairs within ``max_distance``."""
-    views, n_nodes = views_for(max_distance, max_distance // 2 + 1), nodes.count()
-    sample = _unsigned(hash_sample(nodes, ["node"], sample_rows, n_nodes).toArrow()["node"])
-    for_every_task = max(_FEWEST_SHARD_ROWS, len(views) * n_nodes // shuffle_partitions(nodes.sparkSession))
-    shard_rows = min(shard_rows, for_every_task)
-    shard_points = max(_FEWEST_SAMPLE_POINTS, shard_rows * len(sample) / max(1, n_nodes))
-    trees = [ShardTree.fit(view, sample, shard_points, most_shards=sample_rows) for view in views]
-    routed = nodes.mapInArrow(functools.partial(_route, trees), "view int, shard int, node bigint")
-
-    # A shard that the tree could not divide is cut into blocks, and every two of its blocks meet in one tile.
-    sizes = routed.groupBy("view", "shard").agg(F.ceil(F.count("*") / (2 * shard_rows)).alias("blocks"))
-    # The trees have at most ``sample_rows`` shards each, which bounds this broadcast.
-    routed = routed.join(F.broadcast(sizes.where(F.col("blocks") > 2)), ["view", "shard"], "left")
-    blocks, block = F.col("blocks"), F.pmod(F.hash("node"), F.col("blocks"))
-    others = F.array_remove(F.sequence(F.lit(0), blocks - 1), block)
-    tiles = F.transform(others, lambda other: F.least(block, other) * blocks + F.greatest(block, other))
-    tiled = routed.select("view", "shard", "node", F.explode_outer(tiles).alias("tile"))
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search(_unsigned(tile["node"]), views[tile["view"][0].as_py()], max_distance)
-
-    return tiled.groupBy("view", "shard", "tile").applyInArrow(search, "a bigint, b bigint")
-
-
 def _fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -136,22 +99,3 @@ def _groups(prints: DataFrame, max_distance: int, shard_rows: int, sample_rows:
     copies = prints.groupBy("node").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"))
     classes = materialize_as_table(copies)
     return with_leaders(classes, close_links(classes.select("node"), max_distance, shard_rows, sample_rows))
-
-
-def _route(trees: Sequence[ShardTree], batches: Batches) -> Batches:
-    for batch in filter(len, batches):
-        for view, tree in enumerate(trees):
-            shards, points = zip(*tree.route(_unsigned(batch["node"])))
-            shard = np.repeat(np.array(shards, np.int32), [len(some) for some in points])
-            nodes = np.concatenate(points).view(np.int64)
-            yield pa.record_batch({"view": np.full_like(shard, view), "shard": shard, "node": nodes})
-
-
-def _search(points: np.ndarray, view: View, max_distance: int) -> pa.Table:
-    points = np.sort(points)
-    roots = points[link_close_points(points, view, max_distance)]
-    return pa.table({"a": roots[roots != points].view(np.int64), "b": points[roots != points].view(np.int64)})
-
-
-def _unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy().view(np.uint64)

@@ -23,13 +23,22 @@ _COMPARISONS_AT_ONCE = 1 << 20
 # A split must leave at most this share of a node's pairs to compare.
 _USEFUL_SPLIT = 0.98
 
+# Each of the views that follow another searches all points, so together they must leave at most this share of the
+# pairs, as measured among this many points. Within a task, they pay off only for nodes of this size.
+_USEFUL_SUCCESSORS = 0.25
+_TRIAL_POINTS = 256
+_FEWEST_FOR_SUCCESSORS = 2048
+
+_ALL_BITS = 2**64 - 1
+
 
 @dataclasses.dataclass(frozen=True)
 class View:
-    """Hamming distance on the bits of ``mask`` alone, searched to ``radius``."""
+    """Hamming distance on the bits of ``mask`` alone, searched to ``radius``. The bits of ``rest`` are still unused."""
 
     mask: np.uint64
     radius: int
+    rest: np.uint64
 
     def distances(self, points: np.ndarray, vantage: np.uint64) -> np.ndarray:
         return np.bitwise_count((points ^ vantage) & self.mask)
@@ -49,15 +58,23 @@ class View:
                 fewest, best = pairs.min(), (vantage, int(pairs.argmin()))
         return best
 
+    def successors(self, points: np.ndarray, max_distance: int) -> list[View]:
+        """Divide the unused bits among new views for points that this one cannot tell apart, if that is of use."""
+        views = views_for(max_distance, int(self.rest))
+        trial = np.random.default_rng(len(points)).choice(points, _TRIAL_POINTS)
+        left = sum(np.mean(view.distances(trial[:, None], trial) <= view.radius) for view in views)
+        return views if left < _USEFUL_SUCCESSORS else []
 
-def views_for(max_distance: int, n_views: int) -> list[View]:
-    """Divide the bits among views, so that a pair within ``max_distance`` is within the radius in at least one.
+
+def views_for(max_distance: int, bits: int = _ALL_BITS) -> list[View]:
+    """Divide ``bits`` among views, so that a pair within ``max_distance`` is within the radius in at least one.
 
     Distances between unrelated 64-bit fingerprints hardly vary, so a tree on all bits would send most points
     down both branches. On a third of the bits, a search to distance 4 or 5 needs a radius of only 1.
     """
-    masks = (sum(1 << bit for bit in range(view, 64, n_views)) for view in range(n_views))
-    return [View(np.uint64(mask), max_distance // n_views) for mask in masks]
+    n_views, values = max_distance // 2 + 1, [1 << bit for bit in range(64) if bits >> bit & 1]
+    masks = (sum(values[view::n_views]) for view in range(n_views))
+    return [View(np.uint64(mask), max_distance // n_views, np.uint64(bits - mask)) for mask in masks]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -80,6 +97,23 @@ class ShardTree:
                     heapq.heappush(fullest, (-int(goes.sum()), child, points[goes]))
         return cls(view, splits)
 
+    def to_bytes(self) -> bytes:
+        """Write the view and then five numbers for each split, so that the tree can be kept in a table."""
+        numbers = [self.view.mask, self.view.radius, self.view.rest]
+        for node, (vantage, boundary, children) in self.splits.items():
+            numbers += [node, vantage, boundary, *children]
+        return np.array(numbers, "<u8").tobytes()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> ShardTree:
+        """Undo :meth:`to_bytes`."""
+        (mask, radius, rest), numbers = np.split(np.frombuffer(stored, "<u8"), [3])
+        splits = {
+            node: (np.uint64(vantage), boundary, (near, far))
+            for node, vantage, boundary, near, far in numbers.reshape(-1, 5).tolist()
+        }
+        return cls(View(mask, int(radius), rest), splits)
+
     def route(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """List the shards that any of ``points`` belong to, each with its points."""
         waiting = [(0, points)]
@@ -105,12 +139,15 @@ def link_close_points(points: np.ndarray, view: View, max_distance: int) -> np.n
 
 
 def _close_pairs(points: np.ndarray, view: View, max_distance: int) -> Iterator[np.ndarray]:
-    waiting = [np.arange(len(points))]
+    waiting = [(view, np.arange(len(points)))]
     while waiting:
-        members = waiting.pop()
+        view, members = waiting.pop()
         values = points[members]
         if len(members) > _LEAF_POINTS and (split := view.best_split(values, tries=3)):
-            waiting += [members[goes] for goes in view.branches(values, *split)]
+            waiting += [(view, members[goes]) for goes in view.branches(values, *split)]
+            continue
+        if len(members) > _FEWEST_FOR_SUCCESSORS and (successors := view.successors(values, max_distance)):
+            waiting += [(following, members) for following in successors]
             continue
         step = max(1, _COMPARISONS_AT_ONCE // max(1, len(values)))
         for at in range(0, len(values), step):

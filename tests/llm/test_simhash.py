@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 import xxhash
 
+from feedloom.llm.hamming_search import close_links, deal_to_tiles
 from feedloom.llm.queries import simhash_duplicates
-from feedloom.llm.simhash import close_links, drop_near_duplicates, fingerprint, simhash_groups
-from feedloom.llm.vantage_tree import ShardTree, views_for
+from feedloom.llm.simhash import drop_near_duplicates, fingerprint, simhash_groups
+from feedloom.llm.vantage_tree import ShardTree, link_close_points, views_for
 from tests.llm.corpus import docs_of, document, least_reachable, odd_documents, prose, sample_documents
 from tests.support import in_order, rows_of
 
@@ -45,6 +46,23 @@ def scattered_points(max_distance):
     return sorted({*points, *(flipped(points[0], 7, range(0, 64, 3)) for _ in range(1000))})
 
 
+def points_alike_in_one_view(n_pairs):
+    """Pairs at distances 4 and 5, two or three bits apart in the other views, that all agree in the first view."""
+    rng = random.Random(0)
+    points = [rng.getrandbits(64) | int(views_for(4)[0].mask) for _ in range(n_pairs)]
+    flips = (rng.sample(range(1, 64, 3), 2) + rng.sample(range(2, 64, 3), 2 + at % 2) for at in range(n_pairs))
+    return sorted({*points, *(point ^ sum(1 << bit for bit in bits) for point, bits in zip(points, flips))})
+
+
+def nodes_of(frame, points):
+    return frame("node bigint", zip(np.array(points, np.uint64).view(np.int64).tolist()))
+
+
+def linked_groups(points, links):
+    index = {value: at for at, value in enumerate(points)}
+    return least_reachable(len(points), ((index[a % 2**64], index[b % 2**64]) for a, b in rows_of(links)))
+
+
 def test_a_fingerprint_follows_its_definition():
     short = ["", " \n", "One", "a B c", "a b c d", "a b c d e", "À\xa0b\x1cC d\x0be f g", "a b c d " * 3]
     for text in [*short, prose(0, 40_000)]:
@@ -53,20 +71,33 @@ def test_a_fingerprint_follows_its_definition():
 
 @pytest.mark.parametrize(
     ("max_distance", "shard_rows", "sample_rows"),
-    [(4, 10**6, 4096), (4, 100, 4096), (4, 200, 10), (1, 300, 500), (7, 300, 500)],
+    [(4, 10**6, 4096), (4, 100, 4096), (4, 200, 10), (4, 50, 40), (1, 300, 500), (7, 300, 500)],
 )
 def test_the_trees_lose_no_link_however_they_are_sharded(frame, max_distance, shard_rows, sample_rows):
     points = scattered_points(max_distance)
-    signed = np.array(points, np.uint64).view(np.int64).tolist()
-    links = close_links(frame("node bigint", zip(signed)), max_distance, shard_rows, sample_rows)
-    index = {value: at for at, value in enumerate(signed)}
-    groups = least_reachable(len(points), ((index[a], index[b]) for a, b in rows_of(links)))
-    assert groups == plain_groups(points, max_distance)
+    links = close_links(nodes_of(frame, points), max_distance, shard_rows, sample_rows)
+    assert linked_groups(points, links) == plain_groups(points, max_distance)
+
+
+def test_points_that_one_view_cannot_tell_apart_are_searched_in_the_next(frame):
+    points = points_alike_in_one_view(2500)
+    expected = plain_groups(points)
+    assert len(set(expected)) < 0.8 * len(points)
+    assert link_close_points(np.array(points, np.uint64), views_for(4)[0], 4).tolist() == expected
+    assert linked_groups(points, close_links(nodes_of(frame, points), 4, 100, 500)) == expected
+
+
+def test_subtrees_keep_pruning_where_the_first_sample_is_too_small(frame):
+    points = points_alike_in_one_view(30_000)
+    tiles = deal_to_tiles(nodes_of(frame, points), 4, shard_rows=100, sample_rows=200)
+    sizes = np.array(rows_of(tiles.groupBy(*tiles.drop("node").columns).count().select("count")))
+    assert sizes.max() < 500
+    assert (sizes**2).sum() < 0.2 * len(points) ** 2
 
 
 def test_triangle_bounds_prune_nearly_all_pairs():
     points = np.random.default_rng(0).integers(1 << 64, size=100_000, dtype=np.uint64)
-    tree = ShardTree.fit(views_for(4, 3)[0], points[:20_000], shard_points=40, most_shards=10_000)
+    tree = ShardTree.fit(views_for(4)[0], points[:20_000], shard_points=40, most_shards=10_000)
     assert sum(len(shard) ** 2 for _, shard in tree.route(points)) < 0.02 * len(points) ** 2
 
 
