@@ -59,8 +59,9 @@ def salted_join(
     """Shuffle-join ``rows`` to ``table``, spreading each hot key of ``rows`` over as many tasks as it needs.
 
     A first pass counts the rows in a fixed number of hash slots. Rows of a crowded slot get a salt from
-    their own values, so a retried task repeats its choice, and the table rows of that slot are copied
-    once for each salt. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    their own values and the partition that they lie in, so a retried task repeats its choice and even
+    identical rows are spread. The table rows of that slot are copied once for each salt.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     _check_join_type(how)
     partitions = shuffle_partitions(rows.sparkSession)
@@ -72,7 +73,7 @@ def salted_join(
         return join_on(rows, table.hint("merge"), keys, how, null_safe=null_safe)
 
     n_salts = integer_array(math.ceil(sizes.get(index, 1) / piece) for index in range(n_slots))[slot]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts))
     # Equal numbers of different types hash differently, so the keys take the types they have in the rows.
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

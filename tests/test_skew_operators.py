@@ -53,6 +53,12 @@ def test_a_salted_join_spreads_the_hot_key(frame, skewed):
     assert largest_share(salted_join(rows, rows.groupBy("k").agg(F.max("v")), ["k"])) < 1 / 3
 
 
+def test_a_salted_join_spreads_identical_rows(spark, frame):
+    rows = spark.range(32_000, numPartitions=32).select(F.least("id", F.lit(1)).alias("k"))
+    joined = salted_join(rows, frame("k bigint, w int", [(1, 7)]), ["k"], "inner")
+    assert joined.count() == 31_999 and largest_share(joined) < 1 / 3
+
+
 def test_a_join_that_keeps_unmatched_table_rows_is_refused(frame):
     with pytest.raises(ValueError, match="full"):
         lookup(frame("k int", []), frame("k int", []), ["k"], "full")
