@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedloom.operators.joins import join_on, shuffle_partitions
+from feedloom.operators.joins import join_on
 from feedloom.scratch import materialize
 from feedloom.sources.warehouse import Release, Warehouse
 
@@ -73,11 +72,5 @@ def append_unseen(release: Release, table: str, rows: DataFrame, partition_by: S
     return release.append(table, rows, partition_by)
 
 
-def hash_bucket(release: Release, table: str, keys: Sequence[str]) -> Column:
-    """Assign keys to a table's buckets. Their number is fixed when the table is first written."""
-    n_buckets = release.marks.setdefault(f"{table}.buckets", shuffle_partitions(release.spark))
-    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
-
-
 def _partitions(rows: DataFrame, partition_by: Sequence[str]) -> list[Row]:
     return rows.select(*partition_by).distinct().collect()

@@ -18,9 +18,10 @@ from feedloom.sources.tables import read_table
 from feedloom.sources.transport import RESPONSE_ORDER, is_success
 from feedloom.sources.warehouse import Release, Warehouse
 from feedloom.streaming.arrivals import REPLAY_BATCHES, Inbox, replay
-from feedloom.streaming.batches import append_unseen, drain, each_batch_once, hash_bucket, merge_into
+from feedloom.streaming.batches import append_and_compact, append_unseen, drain, each_batch_once, merge_into
 
 FIGURES_TABLE = "cinema_figures_by_url"
+TOTALS_TABLE = "cinema_totals"
 HEALTH_TABLE = "fetch_health"
 COUNTED_TABLE = "counted_responses"
 
@@ -28,7 +29,8 @@ COUNTED_TABLE = "counted_responses"
 def keep_cinema_summary(responses: DataFrame, manifest: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``cines`` current, where each cinema url's newest loadable download replaces all that it said before.
 
-    ``cinema_figures_by_url`` holds what each url contributes now, so no earlier body is ever read again.
+    ``cinema_figures_by_url`` remembers what each url has contributed, so no earlier body is ever read again. A
+    batch withdraws the figures of just its own urls from the running ``cinema_totals`` and adds their new ones.
     """
     cinema_urls = materialize(manifest.where(F.col("source") == CINEMA_SOURCE).select("url", "source").distinct())
 
@@ -37,10 +39,11 @@ def keep_cinema_summary(responses: DataFrame, manifest: DataFrame, warehouse: Wa
 
     def update(batch: DataFrame, release: Release) -> None:
         downloads = lookup(batch, cinema_urls, ["url"], "inner", stored=True).dropDuplicates(["url", "response_id"])
-        figures = _provincial_figures(downloads).withColumn("bucket", hash_bucket(release, FIGURES_TABLE, ["url"]))
-        merge_into(release, FIGURES_TABLE, figures, ["bucket"], newest)
-        contributed = release.read(FIGURES_TABLE).select(F.inline("provinces"))
-        release.replace(CINEMA_TABLE, by_key(contributed, ["provincia"]).agg(*added_up(*CINEMA_MEASURES)))
+        arrived = materialize(newest(_provincial_figures(downloads)))
+        known = release.read(FIGURES_TABLE) if FIGURES_TABLE in release else arrived.limit(0)
+        before = materialize(newest(lookup(known, arrived.select("url"), ["url"], "left_semi", stored=True)))
+        append_and_compact(release, FIGURES_TABLE, arrived, newest)
+        _restate_cinemas(release, withdrawn=before, added=newest(before.unionByName(arrived)))
 
     return each_batch_once(responses.where(is_success()), warehouse, CINEMA_TABLE, update)
 
@@ -101,5 +104,23 @@ def _provincial_figures(downloads: DataFrame) -> DataFrame:
     return provinces.groupBy(*download).agg(F.collect_list(F.struct("provincia", *CINEMA_MEASURES)).alias("provinces"))
 
 
+def _restate_cinemas(release: Release, withdrawn: DataFrame, added: DataFrame) -> None:
+    """Change the totals, which also count their urls so that a province or its flag count can vanish again."""
+    flags = F.col("cant_espacios_incaa")
+    amounts = {name: F.coalesce(name, F.lit(0)) for name in CINEMA_MEASURES}
+    amounts |= {"n_urls": F.lit(1), "n_urls_with_flags": flags.isNotNull().cast("int")}
+
+    def signed(figures: DataFrame, sign: int) -> DataFrame:
+        provinces = figures.select(F.inline("provinces"))
+        return provinces.select("provincia", *((sign * amount).alias(name) for name, amount in amounts.items()))
+
+    terms = signed(added, 1).unionByName(signed(withdrawn, -1))
+    if TOTALS_TABLE in release:
+        terms = terms.unionByName(release.read(TOTALS_TABLE))
+    totals = release.replace(TOTALS_TABLE, by_key(terms, ["provincia"]).agg(*added_up(*amounts)).where("n_urls > 0"))
+    summary = totals.withColumn("cant_espacios_incaa", F.when(F.col("n_urls_with_flags") > 0, flags))
+    release.replace(CINEMA_TABLE, summary.select("provincia", *CINEMA_MEASURES))
+
+
 def _month_of(time: str) -> Column:
     return F.trunc(F.to_date(time), "month").alias("month")

@@ -1,5 +1,6 @@
 """Streams lose nothing and count nothing twice, wherever they stop and however their rows arrive."""
 
+import datetime as dt
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -14,9 +15,10 @@ from feedloom.sources import csv_files
 from feedloom.sources.storage import Storage
 from feedloom.streaming.batches import append_and_compact
 from feedloom.streaming.files import stream_load_files
+from feedloom.streaming.responses import stream_cinema_summary
 from feedloom.streaming.snapshots import stream_indicators
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, rows_of, write_files, write_tables
+from tests.support import assert_matches_sql, rows_of, table_of, write_files, write_tables
 from tests.worked_example import FEED_TEXTS
 
 STREAMS = [name for name in jobs() if name.startswith("stream_")]
@@ -104,6 +106,25 @@ def test_a_watched_folder_loads_each_new_file_once(spark, warehouse, tmp_path, m
     assert rows_of(rejected) == [("museos", "malformed: bad_quoting"), ("museos", "malformed: no_header")]
 
 
+def test_a_newer_download_withdraws_provinces_and_flags_and_an_older_one_nothing(spark, warehouse, tmp_path):
+    header = FEED_TEXTS["cines"].split("\n")[0]
+    listed = [(1, "p", "cines", "a"), (2, "q", "cines", "b")]
+    manifest = table_of("ordinal bigint, portal string, source string, url string", listed)
+    schema, log = "response_id bigint, url string, fetched_at timestamp_ntz, http_status int, body binary", []
+
+    def summary_after(*downloads):
+        for url, day, cinemas in downloads:
+            records = (f"1,1,1,Cines,{province},Town,Name,,,,1,{seats},{flag}," for province, seats, flag in cinemas)
+            log.append((len(log), url, dt.datetime(2024, 4, day), 200, "\n".join([header, *records]).encode()))
+        folder = write_tables(tmp_path, {"feed_manifest": manifest, "feed_responses": table_of(schema, log)})
+        return rows_of(stream_cinema_summary(spark, folder, target=warehouse.root, batches=1))
+
+    first = ("a", 2, [("Salta", 100, "Si"), ("Jujuy", 50, "No")]), ("b", 2, [("Salta", 7, "")])
+    assert summary_after(*first) == [("Jujuy", 1, 50, 0), ("Salta", 2, 107, 1)]
+    assert summary_after(("a", 3, [("Salta", 90, "")]), ("b", 1, [("Chaco", 5, "Si")])) == [("Salta", 2, 97, None)]
+    assert summary_after(("b", 4, [])) == [("Salta", 1, 90, None)]
+
+
 def test_appended_changes_are_compacted_only_when_the_table_has_doubled(spark, warehouse):
     sizes = []
     for batch in [spark.range(10), *[spark.range(4)] * 4]:
