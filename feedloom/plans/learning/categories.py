@@ -6,7 +6,7 @@ is a table of rules, one per *cue*. Every word of a name is a cue, and the most
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import fold
@@ -24,6 +24,10 @@ QUALITY_TABLE = "category_quality"
 # A word needs this many examples to be a cue; with fewer it is mostly one venue's own name.
 LEAST_EXAMPLES = 5
 
+# A rule is trusted this many standard errors less than its examples suggest, so that a few that agree by chance
+# don't outvote many.
+DOUBT = 2
+
 _CUE = ["depth", "context", "word"]
 _NAME = ["source", "nombre"]
 
@@ -34,7 +38,7 @@ def learn_rules(training: DataFrame) -> DataFrame:
     rules = counts.groupBy(*_CUE).agg(
         commonest(F.col("categoria"), F.col("count"))["value"].alias("suggested"),
         F.sum("count").alias("n_examples"),
-        (F.max("count") / (F.sum("count") + 1)).alias("confidence"),
+        _wilson_bound(F.max("count"), F.sum("count")).alias("confidence"),
     )
     return rules.where((F.col("word") == "") | (F.col("n_examples") >= LEAST_EXAMPLES))
 
@@ -62,6 +66,11 @@ def suggest_category(spark: SparkSession, data_dir: str, *, target: str | None =
     return suggestions
 
 
+def _wilson_bound(hits: Column, n: Column) -> Column:
+    """Give the least share of hits that is within :data:`DOUBT` standard errors of the one seen."""
+    return (hits + DOUBT**2 / 2 - DOUBT * F.sqrt(hits * (1 - hits / n) + DOUBT**2 / 4)) / (n + DOUBT**2)
+
+
 def _with_cues(rows: DataFrame) -> DataFrame:
     """Repeat each row for each cue: nothing, its feed, and its feed and first word, the last two with any word."""
     worded = with_column_once(rows, "words", F.split(fold(F.col("nombre")), " "))

@@ -9,7 +9,7 @@ from feedloom.functions.addresses import ADDRESS_PARTS, split_address, standard_
 from feedloom.functions.text import ascii_lower, fold
 from feedloom.operators.columns import union_by_name, with_column_once
 from feedloom.operators.joins import lookup
-from feedloom.operators.summaries import commonest, count_by_key
+from feedloom.operators.summaries import by_key, commonest
 from feedloom.scratch import materialize
 from feedloom.sources.tables import read_table
 
@@ -17,18 +17,31 @@ _STREETS = ("street", "corner", "second_corner")
 
 
 def standardize_addresses(spark: SparkSession, data_dir: str, *, table: str = "stored_venues") -> DataFrame:
-    """Split every address of a table into street type, street, number, corners, unit and district.
+    """Split every venue's address into its parts, with one spelling per street and town: see :func:`standardize`."""
+    return standardize(read_table(spark, data_dir, table))
+
+
+def standardize_address_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardize addresses as people typed them, and put back the street types that they left out."""
+    return standardize(read_table(spark, data_dir, "address_entries"), fill_types=True)
+
+
+def standardize(addresses: DataFrame, *, fill_types: bool = False) -> DataFrame:
+    """Split every ``domicilio`` into street type, street, number, corners, unit and district.
 
     A street is spelled as most of its town spell it, whether they name it as their street or their corner;
-    spellings belong together if they differ only in case, accents and punctuation. ``standard_address``
-    puts the parts together again. All parts are null where the address is missing or a placeholder.
+    spellings belong together if they differ only in case, accents and punctuation. With ``fill_types``, a street
+    without a type gets the one that the rest of its town give it, unless they give several: an avenue and a lane
+    may share a name. ``standard_address`` puts the parts together again. All parts are null where the address is
+    missing or a placeholder.
     """
-    parts = materialize(_parts(read_table(spark, data_dir, table).select("id", "cod_localidad", "domicilio")))
-    spellings = materialize(_usual_spellings(parts))
+    parts = materialize(_parts(addresses.select("id", "cod_localidad", "domicilio")))
+    usages = materialize(_usages(parts, fill_types))
     for street in _STREETS:
-        usual = spellings.withColumnRenamed("key", f"{street}_key")
+        usual = usages.withColumnRenamed("key", f"{street}_key")
+        mended = {street: F.coalesce("spelling", street), f"{street}_type": F.coalesce(f"{street}_type", "type")}
         parts = lookup(parts, usual, ["cod_localidad", f"{street}_key"], stored=True)
-        parts = parts.withColumn(street, F.coalesce("spelling", street)).drop("spelling")
+        parts = parts.withColumns(mended).drop("spelling", "type")
     street, corner, second = (
         F.when(F.col(name).isNotNull(), F.concat_ws(" ", f"{name}_type", name)) for name in _STREETS
     )
@@ -48,12 +61,21 @@ def _parts(venues: DataFrame) -> DataFrame:
     return split.withColumns(parts).drop("parts")
 
 
-def _usual_spellings(parts: DataFrame) -> DataFrame:
-    """Find the commonest spelling of just those streets that have several, which keeps the table small."""
+def _usages(parts: DataFrame, fill_types: bool) -> DataFrame:
+    """Find the ``spelling`` and ``type`` of just those streets that need one, which keeps the table small."""
     mentions = union_by_name(
-        parts.select("cod_localidad", F.col(f"{street}_key").alias("key"), F.col(street).alias("spelling"))
+        parts.selectExpr("cod_localidad", f"{street}_key AS key", f"{street} AS spelling", f"{street}_type AS type")
         for street in _STREETS
     )
-    streets = count_by_key(mentions, mentions.columns, "n").groupBy("cod_localidad", "key")
-    usual = commonest(F.col("spelling"), F.col("n"))["value"]
-    return streets.agg(F.when(F.count("*") > 1, usual).alias("spelling")).dropna(subset="spelling")
+    spellings = by_key(mentions, ["cod_localidad", "key", "spelling"]).agg(
+        F.count("*").alias("n"),
+        F.count("type").alias("n_typed"),
+        F.min("type").alias("first_type"),
+        F.max("type").alias("last_type"),
+    )
+    fills = F.lit(fill_types) & (F.sum("n_typed") < F.sum("n")) & (F.min("first_type") == F.max("last_type"))
+    usages = spellings.groupBy("cod_localidad", "key").agg(
+        F.when(F.count("*") > 1, commonest(F.col("spelling"), F.col("n"))["value"]).alias("spelling"),
+        F.when(fills, F.min("first_type")).alias("type"),
+    )
+    return usages.dropna(how="all", subset=["spelling", "type"])

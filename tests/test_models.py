@@ -19,7 +19,7 @@ from feedloom.plans.matching.linkage import (
     link_venues,
     venue_profile,
 )
-from feedloom.plans.quality.addresses import standardize_addresses
+from feedloom.plans.quality.addresses import standardize_address_entries, standardize_addresses
 from feedloom.register import FEEDS
 from tests.odd_tables import feed_schema
 from tests.support import rows_of, run_sql, table_of, write_tables
@@ -78,6 +78,14 @@ def test_a_category_that_only_the_fifth_word_shows_is_learned(frame):
     assert [row[-1] for row in rows_of(apply_rules(rules, later))] == list(kinds)
 
 
+def test_a_few_names_that_agree_by_chance_do_not_outvote_many(frame):
+    examples = [("Biblioteca Mayor", "Popular")] * 70 + [("Biblioteca Mayor", "Escolar")] * 30
+    rows = [("bibliotecas", *example) for example in examples + [("Biblioteca Sol", "Escolar")] * 5]
+    rules = learn_rules(frame("source string, nombre string, categoria string", rows))
+    later = frame("source string, nombre string", [("bibliotecas", "Biblioteca Mayor Sol")])
+    assert apply_rules(rules, later).first().suggested == "Popular"
+
+
 def test_forecasts_follow_the_least_squares_line(spark, data_dir):
     keys = ["source", "categoria", "provincia"]
     series = run_sql(data_dir, "FROM venue_snapshots").to_pandas().groupby([*keys, "snapshot_date"]).size()
@@ -225,3 +233,20 @@ def test_a_street_gets_the_spelling_that_its_town_uses_most(spark, tmp_path):
         (None,) * 7,
         ("Ruta", "3", "km 45", None, "Güemes", None, "Ruta 3 km 45 entre Güemes y Pasaje Sol - Centro"),
     ]
+
+
+def test_a_street_type_is_put_back_only_where_the_town_knows_just_one(spark, tmp_path):
+    expected = {
+        (1, "Av. Güemes 10"): "Avenida Güemes 10",
+        (1, "Güemes 12"): "Avenida Güemes 12",
+        (1, "Luna y GUEMES"): "Luna y Avenida Güemes",
+        (1, "Pje. Sol 1"): "Pasaje Sol 1",
+        (1, "Calle Sol 2"): "Calle Sol 2",
+        (1, "Sol 3"): "Sol 3",
+        (2, "Güemes 5"): "Güemes 5",
+        (None, "Güemes 6"): "Güemes 6",
+        (1, None): None,
+    }
+    entries = table_of("id bigint, cod_localidad int, domicilio string", [(n, *row) for n, row in enumerate(expected)])
+    standardized = standardize_address_entries(spark, write_tables(tmp_path, {"address_entries": entries}))
+    assert [row[-1] for row in rows_of(standardized)] == list(expected.values())
