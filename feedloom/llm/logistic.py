@@ -41,7 +41,8 @@ def fit(features: np.ndarray, targets: np.ndarray, penalty: float) -> tuple[Line
         predicted = probability(design @ weights)
         spread = predicted * (1 - predicted)
         scaled = design * np.sqrt(spread)[:, None]
-        inverse = np.linalg.inv(scaled.T @ scaled + np.diag(penalties))
+        # The threaded LU behind ``inv`` can hang in a process that has forked, as one that starts Spark has.
+        inverse = np.linalg.pinv(scaled.T @ scaled + np.diag(penalties), hermitian=True)
         step = inverse @ (design.T @ (predicted - targets) + penalties * weights)
         if np.abs(step).max() < 1e-3:
             break
