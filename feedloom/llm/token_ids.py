@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 import os
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from feedloom.llm.arrays import offsets_of
 
@@ -22,23 +24,25 @@ _IDS = pa.list_(pa.uint32())
 _SEPARATOR = "~"
 
 # Every kind of ASCII white space, between words that begin and end in letters, digits, marks and punctuation.
-_PROBE = " The  quick,\tfox's\n\n12 34\r\n(año)\x0b\u0301e\x0c... ! end "
+_PROBE = " The  quick,\tfox's\n\n12 34\r\n(año)\x0b\u0301e\x0c... ! yes; no: why?! end. "
 
 
 class WordwiseTokenizer:
     """Gives the same ids as the library does without special tokens added.
 
-    A tokenizer that drops white space and never looks across it can be applied word by word, and most words
-    have been seen before. Any other tokenizer is applied to whole texts.
+    A tokenizer that drops white space, never looks across it and sets punctuation apart can be applied word by
+    word, and most words have been seen before. Any other tokenizer is applied to whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
+        self._ends_word = _word_ends(self._tokenizer)
+        self.n_ids = len(self._ends_word)
         self._separator = self._ids(_SEPARATOR)
-        by_word = [token for word in _PROBE.split() for token in self._ids(word)]
+        probed = " ".join(_detach_punctuation(pa.array(_PROBE.split())).to_pylist())
+        by_word = [token for word in probed.split() for token in self._ids(word)]
         self._wordwise = self._ids(_PROBE) == by_word and len(self._separator) == 1
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
 
@@ -46,30 +50,42 @@ class WordwiseTokenizer:
         """Return the ids of all ``texts`` in one array, with the offsets between the texts."""
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if not self._wordwise:
+        if self._wordwise:
+            ids = _by_word(texts.cast(pa.string()), lambda words: _by_word(_detach_punctuation(words), self._recall))
+        else:
             ids = pa.array([self._ids(text) for text in texts.to_pylist()], _IDS)
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        ids = self._recall(coded.dictionary).take(coded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """Give the ids of distinct words, from memory where possible."""
         met = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        calls = (new_words[at : at + _WORDS_PER_CALL] for at in range(0, len(new_words), _WORDS_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *(self._encode_words(call.to_pylist()) for call in calls)])
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        new_plain, new_other = (np.flatnonzero((places < 0) & kind) for kind in (plain, ~plain))
+        new = np.append(new_plain, new_other)
+        new_words, places[new] = words.take(new), len(self._words) + np.arange(len(new))
+        word_ids = pa.concat_arrays(
+            [
+                self._word_ids,
+                *map(self._encode_plain_words, _in_calls(words.take(new_plain))),
+                *map(self._encode_words, _in_calls(words.take(new_other))),
+            ]
+        )
         if self._words.nbytes + new_words.nbytes + word_ids.nbytes <= MEMORY_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         return word_ids.take(places)
 
+    def _encode_plain_words(self, words: list[str]) -> pa.Array:
+        """Words of letters need no separator: each has at least one end, so as many ends as words are theirs."""
+        ids = np.array(self._ids(" ".join(words)), np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(words):
+            return self._encode_words(words)
+        return pa.ListArray.from_arrays(np.append(0, ends + 1).astype(np.int32), ids)
+
     def _encode_words(self, words: list[str]) -> pa.Array:
-        text = f" {_SEPARATOR} ".join(itertools.chain(words, [""]))
-        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        ids = np.array(self._ids(f" {_SEPARATOR} ".join(itertools.chain(words, [""]))), np.uint32)
         ends = np.flatnonzero(ids == self._separator[0])
         if len(ends) != len(words):
             return pa.array([self._ids(word) for word in words], _IDS)
@@ -77,4 +93,30 @@ class WordwiseTokenizer:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.delete(ids, ends))
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """Tell for each id whether it ends a word. None does unless the vocabulary can end a word at any byte."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet()):
+        ends[[id_ for token, id_ in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends
+
+
+def _by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+    """Ask for the ids of the distinct words of ``texts``, and string them together for each text."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    ids = ids_of(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+
+def _detach_punctuation(words: pa.Array) -> pa.Array:
+    """Put a space before closing punctuation. Only after an ASCII letter is that safe from normalisation."""
+    return pc.replace_substring_regex(words, r"([A-Za-z])([.,;:!?]+)$", r"\1 \2")
+
+
+def _in_calls(words: pa.Array) -> Iterator[list[str]]:
+    return (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))

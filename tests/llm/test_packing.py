@@ -86,6 +86,17 @@ def test_word_by_word_gives_the_ids_of_the_library(name, monkeypatch):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("letters", ["abTßéñΣж漢", "abİ\u0958\U0001e4d0ᄀ"], ids=["one piece a word", "several pieces"])
+def test_words_of_letters_and_closing_punctuation_give_the_ids_of_the_library(path, ids_of, letters):
+    ours, rng = token_ids.WordwiseTokenizer(read_vocabulary(path).decode()), random.Random(0)
+    endings = ["", "", "", ".", ",", "?!", "...", ".)", ").", "'s.", ".\u0301", "\u0301."]
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 7))) + rng.choice(endings) for _ in range(5000)]
+    for n_texts in (100, 0, 100):
+        texts = [" ".join(rng.choices(words, k=40)) for _ in range(n_texts)]
+        ids, offsets = ours.encode(pa.array(texts, pa.string()))
+        assert pa.ListArray.from_arrays(offsets, ids).to_pylist() == [ids_of(text)[:-1].tolist() for text in texts]
+
+
 def test_every_sequence_holds_the_mixture_until_a_source_runs_dry(spark, path):
     rows = [document(n, prose(n, 40 + n % 50), source=["books", "code", "web"][n % 3]) for n in range(150)]
     mixture = {"books": 0.5, "code": 0.2}
