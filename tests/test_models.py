@@ -212,6 +212,50 @@ def test_crowding_a_town_a_mail_or_a_name_neither_loses_compared_pairs_nor_multi
     assert few <= many and len(many) <= len(few) + 2000
 
 
+def linked_ids(frame, incoming, stored):
+    """Link made-up rows beside 300 others, mostly unchanged, from which the model learns. Ids count from 0."""
+    draw = random.Random(5)
+
+    def word():
+        return "".join(draw.choices(string.ascii_lowercase, k=12))
+
+    others = [
+        (100 + n % 50, "Cines", word(), f"{word()} 1", f"011-{5000000 + n}", f"{word()}@x.example", f"{word()}.example")
+        for n in range(300)
+    ]
+    changed = [list(row) for row in others]
+    for n, row in enumerate(changed[:90]):
+        field, value = [(2, row[2][1:]), (3, row[3][1:]), (2, word())][n % 3]
+        row[field] = value
+    texts = ("categoria", "nombre", "domicilio", "telefono", "mail", "web")
+    columns = ", ".join(["cod_localidad int", *(f"{name} string" for name in texts)])
+    rows = [("museos", n, *row) for n, row in enumerate(incoming + changed)]
+    links, _ = link_venues(
+        frame(f"source string, row_no bigint, {columns}", rows),
+        frame(f"id bigint, {columns}", [(n, *row) for n, row in enumerate(stored + others)]),
+        least_probability=0.5,
+    )
+    return [venue_id for _, venue_id in rows_of(links.select("row_no", "id"))][: len(incoming)]
+
+
+def test_linkage_needs_neither_an_equal_text_nor_a_town(frame):
+    # The venues, their contacts and the typos are made up for the test.
+    shared = ("011-4000000", "cultura@town.example", "town.example")
+    stored = [(1, "Museos", f"Sala {n:03}{n:03}", f"Luna {n}", *shared) for n in range(30)]
+    cases = [
+        ((1, "Museo Nororán", "Mitre 1", *shared), (1, "Museo Norborán", None, *shared)),
+        ((1, "Casa Azul", "Sol 2", *shared), (None, "Casa Azul Anexo", None, None, shared[1], None)),
+        ((2, "El Faro", "Paz 3", None, None, "faro.example"), (None, "El Faro", None, None, None, "faro.example")),
+        ((3, "El Molino", "Río 4", "011-4000001", None, None), (3, "La Usina", None, "011-4000001", None, None)),
+        ((4, "Torre Vieja", "Mar 5", None, None, None), (4, "Tore Vieja", None, None, None, None)),
+        ((5, "Patio Verde", "Olmo 60", None, None, None), (None, "Patio Berde", "Olmo 6", None, None, None)),
+        ((6, "La Posta", "Sur 7", *shared), (6, "Espacio Norte", None, *shared)),
+    ]
+    stored += [(old[0], "Museos", *old[1:]) for old, _ in cases]
+    incoming = [(new[0], "Museos", *new[1:]) for _, new in cases]
+    assert linked_ids(frame, incoming, stored) == list(range(30, 30 + len(cases)))
+
+
 def test_a_street_gets_the_spelling_that_its_town_uses_most(spark, tmp_path):
     written = [
         (1, "Av. Güemes 10"),
