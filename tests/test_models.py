@@ -256,6 +256,17 @@ def test_linkage_needs_neither_an_equal_text_nor_a_town(frame):
     assert linked_ids(frame, incoming, stored) == list(range(30, 30 + len(cases)))
 
 
+def test_a_slightly_changed_text_picks_its_venue_among_those_of_one_name_or_address(frame):
+    # The venues and the changes to their texts are made up for the test.
+    def venues(addresses, names):
+        texts = [*(("Museo Municipal", address) for address in addresses), *((name, "Plaza 1") for name in names)]
+        return [(1, "Museos", name, address, None, None, None) for name, address in texts]
+
+    stored = venues(["Belgrano 7", "Sarmiento 950", "Mitre 120"], ["El Faro", "Sala Sur"])
+    incoming = venues(["Mitre 120 PB", "Mitre 12"], ["Sala Sud", "Sala Sur Anexo"])
+    assert linked_ids(frame, incoming, stored) == [2, 2, 4, 4]
+
+
 def test_a_street_gets_the_spelling_that_its_town_uses_most(spark, tmp_path):
     written = [
         (1, "Av. Güemes 10"),
