@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import Batches, binary_array, expand, flatten_binary, in_slices, offsets_of
 from feedloom.llm.documents import KEY, id_of, working_table
-from feedloom.llm.queues import line_up
+from feedloom.llm.queues import interleave, line_up
 from feedloom.llm.round_robin import RoundRobin
 from feedloom.llm.token_ids import WordwiseTokenizer
 from feedloom.llm.vocabularies import read_vocabulary
@@ -28,6 +28,7 @@ from feedloom.scratch import materialize_as_table
 SEQUENCE_TOKENS = 2048
 
 # Sources with less than this part of all tokens share one queue, which keeps their pieces from becoming slivers.
+# There they take turns by whole documents, each source by its own deficit.
 LEAST_SHARE = 1 / 128
 
 _TEXT_SLICE_BYTES = 6 << 20
@@ -59,6 +60,9 @@ def pack_documents(
     source is used up, the others fill its room. ``seed`` shuffles the documents within each source, and the
     result does not depend on how the input is partitioned.
 
+    Sources with less than ``least_share`` of the tokens, unless ``mixture`` names them, get their part of every
+    sequence together. Within it each keeps to its own share as closely as whole documents allow.
+
     A null or empty text is just ``end_id``. A long text spans as many sequences as it needs. Null sources
     go with the small ones. Repeated rows are each packed.
     """
@@ -71,14 +75,17 @@ def pack_documents(
     tokenize = functools.partial(_tokenize, shared, end_id, id_type)
     texts = working_table(docs).select(*KEY, F.col("source").cast("string"), F.make_valid_utf8("content").alias("text"))
     schema = "doc bigint, variant bigint, source string, n_tokens bigint, ids binary"
-    tokens = materialize_as_table(texts.mapInArrow(tokenize, schema))
+    tokens = materialize_as_table(texts.mapInArrow(tokenize, schema).withColumn("row", F.monotonically_increasing_id()))
 
     sources, sizes = _queues(tokens, list(mixture), least_share)
     schedule = RoundRobin.plan(sizes, _weights(sources, sizes, mixture), sequence_tokens)
     named = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     queued = tokens.withColumn("queue", F.when(named > 0, named - 1).otherwise(len(sources)).cast("int"))
-    shares = [size / max(1, sum(sizes)) for size in sizes]
-    lined_up = line_up(queued, "queue", shares, F.col("n_tokens"), "position", seed)
+    shares, has_own = [size / max(1, sum(sizes[:-1])) for size in [*sizes[:-1], 0]], F.col("queue") < len(sources)
+    lined_up = line_up(queued.where(has_own).drop("row"), "queue", shares, F.col("n_tokens"), "position", seed)
+    if sizes[-1]:
+        small = interleave(queued.where(~has_own), "row", "source", "n_tokens", "position", seed)
+        lined_up = lined_up.unionByName(small.drop("row"))
     pieces = lined_up.mapInArrow(functools.partial(_cut, schedule, id_type), _PIECES)
     return pieces.withColumn("doc", id_of(F.col("doc"))).withColumnRenamed("doc", "doc_id")
 

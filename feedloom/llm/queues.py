@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import integer_array
 from feedloom.llm.arrays import offsets_of
-from feedloom.llm.documents import KEY
+from feedloom.llm.documents import KEY, join_results
 from feedloom.llm.expressions import uniform
-from feedloom.operators.joins import shuffle_partitions
+from feedloom.operators.joins import lookup, shuffle_partitions
+from feedloom.operators.ordered import Sequences, allot_numbers
 
 _STRETCHES_PER_PARTITION = 8
 
@@ -36,3 +37,19 @@ def line_up(rows: DataFrame, queue: str, shares: Sequence[float], size: Column,
     ahead = Window.partitionBy("stretch").orderBy("ticket", *KEY).rowsBetween(Window.unboundedPreceding, -1)
     position = integer_array(carried)[F.col("stretch")] + F.coalesce(F.sum(size).over(ahead), F.lit(0))
     return rows.withColumn(name, position).drop("ticket", "stretch")
+
+
+def interleave(rows: DataFrame, key: str, group: str, size: str, name: str, seed: int) -> DataFrame:
+    """Merge any number of groups into one queue in which each keeps its share, and add the total ``size`` ahead.
+
+    The documents of a group, told apart by the stored column ``key``, come in a seeded random order. Each is due
+    at its offset in its group divided by the group's size, so the group that lags most behind its share goes next.
+    """
+    slim = rows.select(key, group, size, *KEY, uniform(F.lit(seed), *KEY).alias("ticket"))
+    in_groups = Sequences.of(slim, [group], ["ticket", *KEY, key]).with_sum_before("ahead", F.col(size)).rows
+    totals = slim.groupBy(group).agg(F.sum(size).alias("total"))
+    # Each group counts from its own point within a document, or all groups of one document would be due at once.
+    due = (F.col("ahead") + uniform(F.lit(seed), F.col(group)) * F.col(size)) / F.col("total")
+    timed = lookup(in_groups, totals, [group], null_safe=True).select(key, group, size, "ahead", due.alias("due"))
+    placed = allot_numbers(timed, ["due", group, "ahead"], F.col(size), name, start=0)
+    return join_results(rows, placed.select(key, name), [key], "inner")

@@ -112,6 +112,22 @@ def test_every_sequence_holds_the_mixture_until_a_source_runs_dry(spark, path):
         assert [tokens[source][sequence] for source in ("books", "code", "web")] == pytest.approx(target, abs=2)
 
 
+@pytest.mark.parametrize("n_hot", [0, 1000], ids=["similar sources", "a hot source and a tail"])
+def test_each_of_hundreds_of_small_sources_keeps_its_share(spark, path, ids_of, n_hot):
+    text, small = prose(0, 10), [None, *(f"site{n}" for n in range(199))]
+    rows = [document(n, text, source=source) for n, source in enumerate(small * 9 + ["hot"] * n_hot)]
+    rows += rows[: len(small)]
+    packed = [pack_documents(docs_of(spark, rows, n), path, END, sequence_tokens=256) for n in (1, 4)]
+    assert rows_of(packed[0]) == rows_of(packed[1])
+    pieces, sent, doc_tokens = records(packed[0]), dict.fromkeys(small, 0), len(ids_of(text))
+    assert_sequences_are_full(pieces, 256)
+    for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])):
+        if piece["source"] in sent:
+            sent[piece["source"]] += piece["length"]
+            assert max(sent.values()) - min(sent.values()) <= doc_tokens
+    assert set(sent.values()) == {10 * doc_tokens}
+
+
 def test_odd_rows_are_packed_whole_whatever_the_partitioning(spark, path, ids_of):
     rows = [*odd_documents(), document(20, "a rare source", source="rare")]
     packed = [pack_documents(docs_of(spark, rows, n), path, END, least_share=1e-6) for n in (1, 4)]
