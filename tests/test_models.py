@@ -2,9 +2,11 @@
 
 import random
 import string
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.definitions import definition
 from feedloom.plans.history.trends import indicator_forecast
@@ -13,6 +15,8 @@ from feedloom.plans.learning.cinema_gaps import impute_seats, predict_flag, pred
 from feedloom.plans.learning.towns import town_segments
 from feedloom.plans.learning.training import load_model
 from feedloom.plans.matching.linkage import (
+    N_LEVELS,
+    candidate_pairs,
     compared_pairs,
     known_profiles,
     learned_record_linkage,
@@ -21,6 +25,7 @@ from feedloom.plans.matching.linkage import (
 )
 from feedloom.plans.quality.addresses import standardize_address_entries, standardize_addresses
 from feedloom.register import FEEDS
+from feedloom.scratch import shared_folder
 from tests.odd_tables import feed_schema
 from tests.support import rows_of, run_sql, table_of, write_tables
 
@@ -267,6 +272,60 @@ def test_a_slightly_changed_text_picks_its_venue_among_those_of_one_name_or_addr
     assert linked_ids(frame, incoming, stored) == [2, 2, 4, 4]
 
 
+def test_linkage_keeps_only_its_result_on_disk(spark, frame):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {path for path in files.mkString("\n").split("\n") if path.endswith(".data")}
+
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    folders, shuffles, settings = set(scratch.iterdir()), shuffle_files(), spark.conf.getAll
+    linked_ids(frame, [], [])
+    # A checkpoint without rows still has a short header.
+    parts = [part for folder in set(scratch.iterdir()) - folders for part in folder.glob("part-*")]
+    assert len({part.parent for part in parts if part.stat().st_size > 64}) == 1
+    assert not shuffle_files() - shuffles
+    assert spark.conf.getAll == settings
+
+
+def test_each_row_meets_the_least_id_of_each_kind_in_each_block_once_whatever_the_portions(frame):
+    # The profiles and their typos are made up for the test.
+    draw = random.Random(7)
+
+    def profile():
+        name = draw.choice([None, "sala", "sala sur", "sala sud", "el faro", f"cine {draw.randrange(1000)}"])
+        address = draw.choice([None, "mitre 1", "mitre 12", "mitre 12 pb", f"luna {draw.randrange(5000)}"])
+        contacts = (draw.choice([None, None, "common", str(draw.randrange(60))]) for _ in range(3))
+        return name, address, draw.choice([None, 1, 1, 2]), draw.choice("ab"), *contacts
+
+    ours = [*(profile() for _ in range(80)), ("patio berde", "olmo 6", None, "a", None, None, None)]
+    theirs = [profile() for _ in range(150)]
+    theirs += [("patio verde", address, 3, "a", None, None, None) for address in ("sarmiento 950", "olmo 60")]
+    texts = frame("text string", {(text,) for row in ours + theirs for text in row[:2] if text})
+    is_near = "levenshtein(text, other) <= 2 OR startswith(text, other || ' ') OR startswith(other, text || ' ')"
+    near = set(rows_of(texts.crossJoin(texts.toDF("other")).where(is_near)))
+
+    def level(field, a, b):
+        return None if None in (a, b) else (a == b) + (field < 2 and (a, b) in near)
+
+    expected = []
+    for row, own in enumerate(ours):
+        compared = [list(map(level, range(7), own, venue)) for venue in theirs]
+        in_scope = {venue[1] for venue, of in zip(theirs, compared) if of[0] == 2 or of[2] or any(of[4:])}
+        for venue_id, levels in enumerate(compared):
+            name, address, _, _, *contacts = levels
+            if name or any(contacts) or address == 2 or (address and theirs[venue_id][1] in in_scope):
+                blocks = [[value if alike else value is None for value, alike in zip(of, levels)] for of in theirs]
+                if blocks.index(blocks[venue_id]) == venue_id:
+                    expected.append((row, venue_id, *levels))
+
+    def table(key, profiles):
+        columns = ", ".join(f"{field} {'int' if field == 'town' else 'string'}" for field in N_LEVELS)
+        rows = frame(f"{key} bigint, {columns}", [(n, *row) for n, row in enumerate(profiles)])
+        return rows.select(F.struct(*N_LEVELS).alias("profile"), key)
+
+    assert rows_of(candidate_pairs(table("row", ours), table("id", theirs), portion_rows=500)) == expected
+
+
 def test_a_street_gets_the_spelling_that_its_town_uses_most(spark, tmp_path):
     written = [
         (1, "Av. Güemes 10"),

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from feedloom.errors import FeedloomError, LayoutError, ReleaseConflict
-from feedloom.scratch import materialize_as_table, new_folder, scratch_scope, shared_folder
+from feedloom.scratch import materialize_as_table, new_folder, passing_tables, scratch_scope, shared_folder
 from feedloom.sources.database import Database, DatabaseTable
 from feedloom.sources.folders import Folder
 from feedloom.sources.storage import Storage
@@ -40,6 +40,17 @@ def test_a_scope_removes_its_own_scratch_folders_and_nothing_else(spark, warehou
     assert rows_of(warehouse.read("t")) == rows_of(earlier) == [(0,), (1,)]
 
 
+def test_passing_tables_go_even_after_an_error_and_take_no_other_table_along(spark):
+    scratch = Storage(spark, shared_folder(spark))
+    before = set(scratch.names())
+    with pytest.raises(InterruptedError), passing_tables(spark) as keep:
+        lasting = materialize_as_table(keep(spark.range(2)))
+        assert len(set(scratch.names()) - before) == 2
+        raise InterruptedError
+    assert len(set(scratch.names()) - before) == 1
+    assert rows_of(lasting) == [(0,), (1,)]
+
+
 def test_of_writers_that_race_for_a_file_exactly_one_wins(spark, tmp_path):
     storage = Storage(spark, str(tmp_path))
     with ThreadPoolExecutor(8) as pool:
