@@ -150,7 +150,7 @@ def test_edit_distance_pairs_survive_the_division_within_a_task(frame, edits):
     forms = ["{}", "sala del sol {}", "{} de la luna"]
     names = {draw.choice(forms).format("".join(draw.choices("ašñ😀", k=draw.randrange(7)))) for _ in range(1200)}
     table = frame("town int, name string", [(1, None), (None, "a"), *((1, name) for name in names)])
-    found = edit_distance_pairs(table.union(table), ["town"], "name", edits)
+    found = edit_distance_pairs(table.union(table), ["town"], "name", edits, largest_block=10_000)
     every_pair = table.join(table.toDF("town", "other"), "town").withColumn("distance", F.levenshtein("name", "other"))
     expected = every_pair.where(f"name < other AND distance <= {edits}")
     assert rows_of(found.selectExpr("left.town", "left.name", "right.name AS other", "distance")) == rows_of(expected)
